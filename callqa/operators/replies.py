@@ -126,33 +126,45 @@ def parse_judge_replies(replies: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- enrichment
 
-def enrichment_fields(task: Column, reply: Column) -> list[Column]:
-    """Typed enrichment fields with the audio pipeline's defaults; fields of other
-    tasks are NULL."""
+def enrichment_values(task: str, reply: Column) -> dict[str, Column]:
+    """Typed fields of one enrichment task's reply, with the audio defaults."""
+    if task == "audio_category":
+        return {"call_category": F.coalesce(R.label_in(reply, AUDIO_CATEGORIES), F.lit("Other"))}
     v = R.parse_object(reply)
+    if task == "sentiment_detail":
+        return {
+            "sentiment": F.coalesce(R.text_value(v, "sentiment"), F.lit("Unknown")),
+            "sentiment_confidence": F.coalesce(R.number_value(v, "confidence"), F.lit(0.0)),
+        }
+    if task == "topics":
+        return {
+            "topics": F.coalesce(R.array_json(v, "topics"), F.lit("[]")),
+            "intent": F.coalesce(R.text_value(v, "intent"), F.lit("Unknown")),
+        }
+    if task == "rubric_assessment":
+        return {
+            "overall_qa_score": F.coalesce(R.number_value(v, "overall_score"), F.lit(0.0)),
+            "compliance_flags": F.coalesce(R.array_json(v, "compliance_flags"), F.lit("[]")),
+            "coaching_notes": F.coalesce(R.string_value(v, "coaching_notes"), F.lit("")),
+            "requires_human_review": F.coalesce(R.bool_value(v, "requires_human_review"),
+                                                F.lit(False)),
+        }
+    raise ValueError(f"not an enrichment task: {task}")
+
+
+ENRICHMENT_FIELD_ORDER = ["sentiment", "sentiment_confidence", "topics", "intent", "call_category",
+                          "overall_qa_score", "compliance_flags", "coaching_notes",
+                          "requires_human_review"]
 
-    def when_task(name: str, value: Column) -> Column:
-        return F.when(task == name, value)
-
-    category = F.coalesce(R.label_in(reply, AUDIO_CATEGORIES), F.lit("Other"))
-    return [
-        when_task("sentiment_detail", F.coalesce(R.text_value(v, "sentiment"), F.lit("Unknown")))
-        .alias("sentiment"),
-        when_task("sentiment_detail", F.coalesce(R.number_value(v, "confidence"), F.lit(0.0)))
-        .alias("sentiment_confidence"),
-        when_task("topics", F.coalesce(R.array_json(v, "topics"), F.lit("[]"))).alias("topics"),
-        when_task("topics", F.coalesce(R.text_value(v, "intent"), F.lit("Unknown"))).alias("intent"),
-        when_task("audio_category", category).alias("call_category"),
-        when_task("rubric_assessment", F.coalesce(R.number_value(v, "overall_score"), F.lit(0.0)))
-        .alias("overall_qa_score"),
-        when_task("rubric_assessment",
-                  F.coalesce(R.array_json(v, "compliance_flags"), F.lit("[]"))).alias("compliance_flags"),
-        when_task("rubric_assessment",
-                  F.coalesce(R.string_value(v, "coaching_notes"), F.lit(""))).alias("coaching_notes"),
-        when_task("rubric_assessment",
-                  F.coalesce(R.bool_value(v, "requires_human_review"), F.lit(False)))
-        .alias("requires_human_review"),
-    ]
+
+def enrichment_fields(task: Column, reply: Column) -> list[Column]:
+    """Typed enrichment fields of a reply of any enrichment task; fields of other
+    tasks are NULL."""
+    by_field: dict[str, Column] = {}
+    for t in ENRICHMENT_TASKS:
+        for name, value in enrichment_values(t, reply).items():
+            by_field[name] = F.when(task == t, value)
+    return [by_field[name].alias(name) for name in ENRICHMENT_FIELD_ORDER]
 
 
 def parse_enrichment_replies(replies: DataFrame) -> DataFrame:
