@@ -190,11 +190,6 @@ def audio_weighted_scores(spark: SparkSession, root: str) -> DataFrame:
                                     _t(spark, root, "rubric_criteria"))
 
 
-def text_weighted_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Weighted text rubric score and review flag per scorecard."""
-    return sc.text_weighted_scores(_t(spark, root, "scorecards"), _t(spark, root, "rubric_criteria"))
-
-
 def rubric_prompt_text(spark: SparkSession, root: str) -> DataFrame:
     """The prompt block of each rubric set."""
     return sc.rubric_text(_t(spark, root, "rubric_criteria"))
