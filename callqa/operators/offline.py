@@ -71,10 +71,40 @@ def _has(text: Column, pattern: str) -> Column:
     return _low(text).rlike(pattern)
 
 
-def sentiment(text: Column) -> tuple[Column, Column]:
+class Signals:
+    """Lexicon and phrase counts of one transcript, shared by every offline rule.
+
+    ``Signals.of(text)`` computes them inline; after ``with_signals`` has added them
+    to a plan, ``Signals.columns()`` reads them, so the transcript is scanned once
+    per count however many rules use it.
+    """
+
+    NAMES = ("_pos", "_neg", "_emp", "_fru")
+
+    def __init__(self, pos: Column, neg: Column, emp: Column, fru: Column):
+        self.pos, self.neg, self.emp, self.fru = pos, neg, emp, fru
+
+    @classmethod
+    def of(cls, text: Column) -> "Signals":
+        return cls(_count_words(text, POSITIVE_WORDS), _count_words(text, NEGATIVE_WORDS),
+                   signal_count(text, EMPATHY_PATTERNS), signal_count(text, FRUSTRATION_PATTERNS))
+
+    @classmethod
+    def columns(cls) -> "Signals":
+        return cls(*[F.col(n) for n in cls.NAMES])
+
+
+def with_signals(df, text_col: str):
+    """``df`` with the four signal counts of ``text_col`` added as columns."""
+    sig = Signals.of(F.col(text_col))
+    return df.select("*", sig.pos.alias("_pos"), sig.neg.alias("_neg"), sig.emp.alias("_emp"),
+                     sig.fru.alias("_fru"))
+
+
+def sentiment(text: Column, sig: Signals | None = None) -> tuple[Column, Column]:
     """(label, confidence): lexicon counts of positive and negative words."""
-    p = _count_words(text, POSITIVE_WORDS)
-    n = _count_words(text, NEGATIVE_WORDS)
+    sig = sig or Signals.of(text)
+    p, n = sig.pos, sig.neg
     label = (F.when((p == 0) & (n == 0), "neutral")
              .when((p > 0) & (n > 0) & (F.least(p, n) * 2 >= F.greatest(p, n)), "mixed")
              .when(p > n, "positive").when(n > p, "negative").otherwise("mixed"))
@@ -83,14 +113,14 @@ def sentiment(text: Column) -> tuple[Column, Column]:
     return label, conf
 
 
-def sentiment_reply(text: Column) -> Column:
+def sentiment_reply(text: Column, sig: Signals | None = None) -> Column:
     """Text pipeline sentiment reply: a bare lower-case label."""
-    return sentiment(text)[0]
+    return sentiment(text, sig)[0]
 
 
-def sentiment_detail_reply(text: Column) -> Column:
+def sentiment_detail_reply(text: Column, sig: Signals | None = None) -> Column:
     """Audio pipeline sentiment reply: {"sentiment": "Positive", "confidence": 0.8}."""
-    label, conf = sentiment(text)
+    label, conf = sentiment(text, sig)
     return F.to_json(F.struct(F.initcap(label).alias("sentiment"), conf.alias("confidence")))
 
 
@@ -112,9 +142,9 @@ def audio_category_reply(text: Column) -> Column:
     return category_reply(text, AUDIO_CATEGORY_KEYWORDS, "Other")
 
 
-def disposition_reply(text: Column) -> Column:
-    frustration = signal_count(text, FRUSTRATION_PATTERNS)
-    empathy = signal_count(text, EMPATHY_PATTERNS)
+def disposition_reply(text: Column, sig: Signals | None = None) -> Column:
+    sig = sig or Signals.of(text)
+    frustration, empathy = sig.fru, sig.emp
     return (F.when(_has(text, ESCALATION) | (frustration >= 3), "escalate_to_supervisor")
             .when((frustration >= 1) & (empathy == 0), "coaching_opportunity")
             .otherwise("routine"))
@@ -127,10 +157,11 @@ def protocol_reply(text: Column) -> Column:
             .otherwise("non_compliant"))
 
 
-def criterion_scores(text: Column, greeting: Column, closing: Column) -> dict[str, Column]:
+def criterion_scores(text: Column, greeting: Column, closing: Column,
+                     sig: Signals | None = None) -> dict[str, Column]:
     """Offline 1-5 score per text rubric criterion."""
-    empathy = signal_count(text, EMPATHY_PATTERNS)
-    frustration = signal_count(text, FRUSTRATION_PATTERNS)
+    sig = sig or Signals.of(text)
+    empathy, frustration = sig.emp, sig.fru
     return {
         "greeting": F.when(_has(greeting, r"thank(s| you) for calling"), 5)
         .when(_has(greeting, r"\b(hello|hi|good (morning|afternoon|evening))\b"), 3).otherwise(1),
@@ -147,9 +178,11 @@ def criterion_scores(text: Column, greeting: Column, closing: Column) -> dict[st
     }
 
 
-def scorecard_reply(text: Column, greeting: Column, closing: Column) -> Column:
-    """Ten-criterion scorecard reply as JSON, in the format the parser expects."""
-    scores = criterion_scores(text, greeting, closing)
+def scorecard_reply(text: Column, greeting: Column, closing: Column,
+                    sig: Signals | None = None, scores: dict[str, Column] | None = None) -> Column:
+    """Ten-criterion scorecard reply as JSON, in the format the parser expects.
+    ``scores`` may hold criterion columns computed in an earlier projection."""
+    scores = scores or criterion_scores(text, greeting, closing, sig)
     mean = sum(scores.values(), F.lit(0)) / F.lit(float(len(scores)))
     overall = F.round(mean, 1)
     worst = F.array_min(F.array(*[F.struct(v.alias("s"), F.lit(k).alias("c"))
@@ -160,11 +193,11 @@ def scorecard_reply(text: Column, greeting: Column, closing: Column) -> Column:
                               (overall < 3.0).alias("requires_human_review")))
 
 
-def judge_reply(text: Column) -> Column:
+def judge_reply(text: Column, sig: Signals | None = None) -> Column:
     """Independent 1-5 judge reply {"score": n, "summary": "..."} from transcript
     signals other than the rubric's: empathy, frustration, resolution and closing."""
-    empathy = signal_count(text, EMPATHY_PATTERNS)
-    frustration = signal_count(text, FRUSTRATION_PATTERNS)
+    sig = sig or Signals.of(text)
+    empathy, frustration = sig.emp, sig.fru
     raw = (F.lit(2) + F.when(empathy >= 1, 1).otherwise(0)
            + F.when(_has(text, RESOLUTION), 1).otherwise(0)
            + F.when(_has(text, CLOSING), 1).otherwise(0)
@@ -179,27 +212,29 @@ TOPIC_WORDS = sorted({w for ws in TEXT_CATEGORY_KEYWORDS.values() for w in ws if
                      | {w for ws in AUDIO_CATEGORY_KEYWORDS.values() for w in ws if " " not in w})
 
 
-def topics_reply(text: Column) -> Column:
-    """{"topics": [...2-5...], "intent": "...", "improvement_areas": [...0-3...]}."""
-    low = _low(text)
-    found = F.filter(F.array(*[F.when(low.rlike(r"\b" + w), F.lit(w)) for w in TOPIC_WORDS]),
-                     lambda x: x.isNotNull())
+def topics_reply(text: Column, sig: Signals | None = None) -> Column:
+    """{"topics": [...2-5...], "intent": "...", "improvement_areas": [...0-3...]}:
+    topic keywords in order of first mention."""
+    sig = sig or Signals.of(text)
+    pattern = r"\b(" + "|".join(TOPIC_WORDS) + ")"
+    found = F.array_distinct(F.regexp_extract_all(_low(text), F.lit(pattern), 1))
     padded = F.concat(found, F.array(F.lit("general"), F.lit("call")))
     topics = F.slice(F.array_distinct(padded), 1, 5)
     topics = F.when(F.size(found) >= 2, F.slice(found, 1, 5)).otherwise(F.slice(topics, 1, 2))
     intent = F.concat(topics[0], F.lit(" request"))
     areas = F.filter(F.array(
-        F.when(signal_count(text, EMPATHY_PATTERNS) == 0, F.lit("empathy")),
+        F.when(sig.emp == 0, F.lit("empathy")),
         F.when(~_has(text, IDENTITY_CHECK), F.lit("identity verification")),
         F.when(~_has(text, FURTHER_ASSISTANCE), F.lit("closing"))), lambda x: x.isNotNull())
     return F.to_json(F.struct(topics.alias("topics"), intent.alias("intent"),
                               areas.alias("improvement_areas")))
 
 
-def rubric_assessment_reply(text: Column, categories: list[str]) -> Column:
+def rubric_assessment_reply(text: Column, categories: list[str],
+                            sig: Signals | None = None) -> Column:
     """Audio rubric reply: overall score, criterion map keyed by category, flags,
     notes and review flag."""
-    empathy = signal_count(text, EMPATHY_PATTERNS)
+    empathy = (sig or Signals.of(text)).emp
     base = {
         "greeting": F.when(_has(text, r"thank(s| you) for calling"), 5).otherwise(3),
         "empathy": F.when(empathy >= 3, 5).when(empathy >= 1, 4).otherwise(2),

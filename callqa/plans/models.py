@@ -53,9 +53,10 @@ def call_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def label_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Overall sentiment of every call; audio calls also get a confidence."""
-    calls = call_texts(spark, root)
-    text_reply = off.sentiment_reply(F.col("transcript"))
-    audio_reply = off.sentiment_detail_reply(F.col("transcript"))
+    calls = off.with_signals(call_texts(spark, root), "transcript")
+    sig = off.Signals.columns()
+    text_reply = off.sentiment_reply(F.col("transcript"), sig)
+    audio_reply = off.sentiment_detail_reply(F.col("transcript"), sig)
     audio_fields = rp.enrichment_values("sentiment_detail", audio_reply)
     is_text = F.col("source") == "text"
     return calls.select(
@@ -69,7 +70,8 @@ def label_sentiment(spark: SparkSession, root: str) -> DataFrame:
 def classify_calls(spark: SparkSession, root: str) -> DataFrame:
     """One category per call from its pipeline's list; text calls also get a
     disposition and a protocol-adherence label."""
-    calls = call_texts(spark, root)
+    calls = off.with_signals(call_texts(spark, root), "transcript")
+    sig = off.Signals.columns()
     t = F.col("transcript")
     is_text = F.col("source") == "text"
     audio_category = rp.enrichment_values("audio_category", off.audio_category_reply(t))
@@ -77,15 +79,15 @@ def classify_calls(spark: SparkSession, root: str) -> DataFrame:
         "source", "call_key",
         F.when(is_text, R.label_in(off.text_category_reply(t), rp.TEXT_CATEGORIES))
         .otherwise(audio_category["call_category"]).alias("call_category"),
-        F.when(is_text, R.label_in(off.disposition_reply(t), rp.DISPOSITIONS)).alias("disposition"),
+        F.when(is_text, R.label_in(off.disposition_reply(t, sig), rp.DISPOSITIONS)).alias("disposition"),
         F.when(is_text, R.label_in(off.protocol_reply(t), rp.PROTOCOL_ADHERENCE))
         .alias("protocol_adherence"))
 
 
 def extract_topics_intent(spark: SparkSession, root: str) -> DataFrame:
     """Topics (2-5), customer intent and agent improvement areas (0-3) per call."""
-    calls = call_texts(spark, root)
-    reply = off.topics_reply(F.col("transcript"))
+    calls = off.with_signals(call_texts(spark, root), "transcript")
+    reply = off.topics_reply(F.col("transcript"), off.Signals.columns())
     fields = rp.enrichment_values("topics", reply)
     v = R.parse_object(reply)
     return calls.select("source", "call_key", fields["topics"].alias("topics"),
@@ -136,9 +138,11 @@ def judge_calls(spark: SparkSession, root: str) -> DataFrame:
     """An independent 1-5 score and summary for every scored call, judged from its
     transcript cut at 20,000 characters, beside the pipeline's rounded score."""
     cards = _t(spark, root, "scorecards")
-    cut = F.substring(F.col("full_transcript"), 1, JUDGE_INPUT_CHARS)
-    reply = off.judge_reply(cut)
-    return cards.select("interaction_id",
+    cut = cards.select("interaction_id", "overall_qa_score",
+                       F.substring(F.col("full_transcript"), 1, JUDGE_INPUT_CHARS).alias("judge_input"))
+    cut = off.with_signals(cut, "judge_input")
+    reply = off.judge_reply(F.col("judge_input"), off.Signals.columns())
+    return cut.select("interaction_id",
                         F.round(F.col("overall_qa_score"), 0).alias("pipeline_score"),
                         rp.judge_score(reply).alias("judge_score"),
                         rp.judge_summary(reply).alias("summary"),
@@ -185,16 +189,23 @@ def score_conversations(spark: SparkSession, root: str, evaluated_at=None,
     silver = conv.silver_conversations(utterances, _t(spark, root, "interactions"))
     lines = conv.script_lines(utterances)
     names = _agent_names(utterances)
-    calls = silver.join(lines, "interaction_id", "left").join(names, "interaction_id", "left")
+    calls = off.with_signals(
+        silver.join(lines, "interaction_id", "left").join(names, "interaction_id", "left"),
+        "full_transcript")
     t = F.col("full_transcript")
-    card = rp.scorecard_fields(off.scorecard_reply(t, F.col("greeting"), F.col("closing")))
+    sig = off.Signals.columns()
+    crit = off.criterion_scores(t, F.col("greeting"), F.col("closing"), sig)
+    calls = calls.select("*", *[v.alias(f"_c_{k}") for k, v in crit.items()])
+    reply = off.scorecard_reply(t, F.col("greeting"), F.col("closing"),
+                                scores={k: F.col(f"_c_{k}") for k in crit})
+    card = rp.scorecard_fields(reply)
     scored = calls.select(
         "interaction_id", "agent_name", "queue", "direction", "division",
         F.col("num_utterances"), F.col("call_duration_seconds").cast("int").alias("call_duration_seconds"),
         "full_transcript",
-        text_sentiment(off.sentiment_reply(t)).alias("sentiment"),
+        text_sentiment(off.sentiment_reply(t, sig)).alias("sentiment"),
         R.label_in(off.text_category_reply(t), rp.TEXT_CATEGORIES).alias("call_category"),
-        R.label_in(off.disposition_reply(t), rp.DISPOSITIONS).alias("disposition"),
+        R.label_in(off.disposition_reply(t, sig), rp.DISPOSITIONS).alias("disposition"),
         R.label_in(off.protocol_reply(t), rp.PROTOCOL_ADHERENCE).alias("protocol_adherence"),
         *card[1:11], card[11].alias("overall_qa_score"), card[12], card[13],
         script_similarity(F.col("greeting"), GREETING_SCRIPT).cast("double").alias("greeting_adherence"),
