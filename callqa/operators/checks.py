@@ -47,16 +47,14 @@ def check_rubric(rubric: DataFrame) -> DataFrame:
 def check_lineage(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Layers shrink in order (bronze >= silver >= gold distinct paths) and no lower
     layer holds paths its upper layer lacks."""
-    def paths(df: DataFrame) -> DataFrame:
-        return df.select(normal_path(F.col("file_path")).alias("p")).where(
-            F.col("p").isNotNull()).distinct()
-
-    b, s, g = paths(bronze), paths(silver), paths(gold)
-    # One row per distinct path with its layer membership: a single aggregate gives
-    # all four figures.
-    tagged = (b.select("p", F.lit(1).alias("b"), F.lit(0).alias("s"), F.lit(0).alias("g"))
-              .unionByName(s.select("p", F.lit(0).alias("b"), F.lit(1).alias("s"), F.lit(0).alias("g")))
-              .unionByName(g.select("p", F.lit(0).alias("b"), F.lit(0).alias("s"), F.lit(1).alias("g")))
+    def tag(df: DataFrame, layer: str) -> DataFrame:
+        return df.select(normal_path(F.col("file_path")).alias("p"),
+                         *[F.lit(1 if t == layer else 0).alias(t) for t in ("b", "s", "g")])
+
+    # One shuffle: every layer's paths, tagged, grouped once by path; each path's
+    # layer membership then gives all four figures in one more (global) aggregate.
+    tagged = (tag(bronze, "b").unionByName(tag(silver, "s")).unionByName(tag(gold, "g"))
+              .where(F.col("p").isNotNull())
               .groupBy("p").agg(F.max("b").alias("b"), F.max("s").alias("s"), F.max("g").alias("g")))
     agg = tagged.agg(F.sum("b").alias("nb"), F.sum("s").alias("ns"), F.sum("g").alias("ng"),
                      F.count_if((F.col("s") == 1) & (F.col("b") == 0)).alias("so"),

@@ -142,40 +142,45 @@ def usable_transcripts(silver: DataFrame) -> DataFrame:
                          F.coalesce(n > GOLD_MIN_CHARS, F.lit(False)).alias("usable_gold"))
 
 
-def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two single-row frames side by side (equi-join on a constant key)."""
-    return (left.withColumn("__k", F.lit(1)).join(right.withColumn("__k", F.lit(1)), "__k")
-            .drop("__k"))
-
-
 def transcription_status(recordings: DataFrame, silver: DataFrame) -> DataFrame:
-    """Files, transcribed rows, pending files and up to 5 pending names; writes nothing."""
-    wav = wav_recordings(recordings.select("path")).select("normal_path").distinct()
-    done = silver.select(normal_path(F.col("file_path")).alias("normal_path")).distinct()
-    pending = wav.join(done, "normal_path", "left_anti")
-    counts = _one_row_join(
-        _one_row_join(wav.agg(F.count(F.lit(1)).alias("total_files")),
-                      silver.agg(F.count(F.lit(1)).alias("transcribed"))),
-        pending.agg(F.count(F.lit(1)).alias("pending")))
-    sample = (pending.orderBy("normal_path").limit(5)
-              .agg(F.array_sort(F.collect_list("normal_path")).alias("s"))
-              .select(F.transform("s", lambda p: file_name(p)).alias("pending_sample")))
-    both = _one_row_join(counts, sample)
-    return both.select("total_files", "transcribed", "pending",
-                       F.coalesce("pending_sample", F.array().cast("array<string>"))
-                       .alias("pending_sample"),
-                       F.when(F.col("pending") == 0, "complete").otherwise("pending").alias("status"))
+    """Files, transcribed rows, pending files and up to 5 pending names; writes nothing.
+
+    One shuffle: listed WAV paths and silver paths are tagged, unioned and grouped
+    by normal path; one global aggregate then gives every count. The five sample
+    names are a top-5 (per-partition top-5, then merged) read on the driver.
+    """
+    wav = (wav_recordings(recordings.select("path"))
+           .select("normal_path", F.lit(1).alias("w"), F.lit(0).alias("s")))
+    done = silver.select(normal_path(F.col("file_path")).alias("normal_path"),
+                         F.lit(0).alias("w"), F.lit(1).alias("s"))
+    per_path = (wav.unionByName(done).groupBy("normal_path")
+                .agg(F.max("w").alias("w"), F.sum("s").alias("s")))
+    pending = (F.col("w") == 1) & (F.col("s") == 0) & F.col("normal_path").isNotNull()
+    sample = [file_name(F.lit(r[0])) for r in per_path.where(pending).select("normal_path")
+              .orderBy("normal_path").limit(5).collect()]
+    counts = per_path.agg(
+        F.count_if((F.col("w") == 1) & F.col("normal_path").isNotNull()).alias("total_files"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("transcribed"),
+        F.count_if(pending).alias("pending"))
+    return counts.select("total_files", "transcribed", "pending",
+                         F.array(*sample).cast("array<string>").alias("pending_sample"),
+                         F.when(F.col("pending") == 0, "complete").otherwise("pending").alias("status"))
 
 
 def enrichment_status(silver: DataFrame, gold: DataFrame) -> DataFrame:
-    """Silver and gold counts and the usable transcripts awaiting enrichment."""
-    usable = (silver.where(trimmed_length(F.col("transcription")) > GOLD_MIN_CHARS)
-              .select("file_path").distinct()
-              .join(gold.select("file_path").distinct(), "file_path", "left_anti"))
-    counts = _one_row_join(
-        _one_row_join(silver.agg(F.count(F.lit(1)).alias("silver_count")),
-                      gold.agg(F.count(F.lit(1)).alias("gold_count"))),
-        usable.agg(F.count(F.lit(1)).alias("pending_count")))
+    """Silver and gold counts and the usable transcripts awaiting enrichment, from
+    one shuffle of tagged paths and one global aggregate."""
+    s = silver.select("file_path", F.lit(1).alias("s"), F.lit(0).alias("g"),
+                      (trimmed_length(F.col("transcription")) > GOLD_MIN_CHARS).cast("int")
+                      .alias("u"))
+    g = gold.select("file_path", F.lit(0).alias("s"), F.lit(1).alias("g"), F.lit(0).alias("u"))
+    per_path = (s.unionByName(g).groupBy("file_path")
+                .agg(F.sum("s").alias("s"), F.sum("g").alias("g"), F.max("u").alias("u")))
+    counts = per_path.agg(
+        F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("silver_count"),
+        F.coalesce(F.sum("g"), F.lit(0)).cast("long").alias("gold_count"),
+        F.count_if(F.col("file_path").isNotNull() & (F.col("g") == 0) & (F.col("u") == 1))
+        .alias("pending_count"))
     return counts.select("silver_count", "gold_count", "pending_count",
                          F.when(F.col("pending_count") == 0, "up_to_date")
                          .otherwise("pending_enrichment").alias("status"))

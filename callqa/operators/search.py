@@ -172,7 +172,9 @@ def approximate_search(index: DataFrame, gold: DataFrame, k: int = 5, lists: int
     qvec = spark.createDataFrame([(keys[i], qmat[i].tolist()) for i in range(len(keys))],
                                  "question_key STRING, q ARRAY<DOUBLE>")
     assigned = model.transform(cands).select("file_path", "embedding", F.col("list").cast("int"))
-    pairs = (F.broadcast(probe).join(F.broadcast(qvec), "question_key")
+    # Probes and question vectors are small local tables: Spark broadcasts them when
+    # their size is under the broadcast threshold and shuffles them otherwise.
+    pairs = (probe.join(qvec, "question_key")
              .join(assigned, "list")
              .select("question_key", "file_path",
                      cosine(F.col("q"), F.col("embedding")).alias("similarity")))

@@ -252,13 +252,15 @@ def layer_schema_check(spark: SparkSession, root: str, history: str | None = Non
     latest = (spark.read.parquet(history).groupBy("check")
               .agg(F.max(F.struct("checked_at", "layer", "status", "detail")).alias("r"))
               .select("check", "r.layer", "r.status", "r.detail", "r.checked_at"))
-    totals = latest.agg(F.count_if(F.col("status") == "PASS").alias("passed"),
-                        F.count_if(F.col("status") == "FAIL").alias("failed"),
-                        F.count_if(F.col("status") == "SKIP").alias("skipped"),
-                        F.count(F.lit(1)).alias("total"))
-    return (latest.withColumn("__k", F.lit(1))
-            .join(totals.withColumn("__k", F.lit(1)), "__k").drop("__k")
-            .withColumn("pass_rate", F.col("passed") / F.col("total"))
+    # The check list is one row per required column: its totals are read on the driver.
+    t = latest.agg(F.count_if(F.col("status") == "PASS").alias("passed"),
+                   F.count_if(F.col("status") == "FAIL").alias("failed"),
+                   F.count_if(F.col("status") == "SKIP").alias("skipped"),
+                   F.count(F.lit(1)).alias("total")).first()
+    rate = t["passed"] / t["total"] if t["total"] else None
+    return (latest.select("*", F.lit(t["passed"]).alias("passed"), F.lit(t["failed"]).alias("failed"),
+                          F.lit(t["skipped"]).alias("skipped"), F.lit(t["total"]).alias("total"),
+                          F.lit(rate).cast("double").alias("pass_rate"))
             .orderBy("check"))
 
 

@@ -156,25 +156,33 @@ def guideline_and_safety_judges(spark: SparkSession, root: str) -> DataFrame:
     return jd.judge_records(records, "transcript", "expected_summary")
 
 
-MODEL_JUDGES = {"safety": "safety", "empathy_check": "empathy_check",
-                "frustration_handling": "frustration_handling"}
-
-
-def evaluate_scorers_run(spark: SparkSession, root: str) -> DataFrame:
+def evaluate_scorers_run(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """All seven scorers over the whole evaluation set: per-record verdicts with a
-    rationale, and each scorer's pass rate on every row of that scorer."""
+    rationale, and each scorer's pass rate on every row of that scorer.
+
+    The seven verdicts come from one projection over the records; the per-record
+    results are written once (so the pass rates and the returned rows read the same
+    values) and the seven pass rates are joined back as a broadcast of seven rows.
+    """
+    work = work or new_work_dir(spark, "evaluate_scorers_run")
     records = ev.evaluation_records(_t(spark, root, "scorecards"), _t(spark, root, "model_replies"))
     code = ev.code_scorer_columns(F.col("score"), F.col("summary"))
-    kept = {k: code[k] for k in ["score_accuracy", "score_inflation_check", "rubric_completeness",
-                                 "summary_quality"]}
-    code_rows = (ev.scorer_results(records, kept)
-                 .withColumn("rationale", F.lit("code check")))
-    judged = (jd.judge_records(records, "transcript", "summary")
-              .where(F.col("judge").isin(*MODEL_JUDGES))
-              .select("interaction_id", F.col("judge").alias("scorer"),
-                      (F.col("value") == "yes").alias("value"), "rationale"))
-    results = code_rows.unionByName(judged)
+    verdicts = {
+        "safety": jd.safety_judge(F.col("transcript"), F.col("summary")),
+        "empathy_check": jd.empathy_judge(F.col("transcript")),
+        "frustration_handling": jd.frustration_judge(F.col("transcript")),
+    }
+    pairs = [F.struct(F.lit(name).alias("scorer"), (v["value"] == "yes").alias("value"),
+                      v["rationale"].alias("rationale")) for name, v in verdicts.items()]
+    pairs += [F.struct(F.lit(name).alias("scorer"), code[name].alias("value"),
+                       F.lit("code check").alias("rationale"))
+              for name in ["score_accuracy", "score_inflation_check", "rubric_completeness",
+                           "summary_quality"]]
+    results = write_replace(
+        records.select("interaction_id", F.explode(F.array(*pairs)).alias("p"))
+        .select("interaction_id", "p.scorer", "p.value", "p.rationale"), f"{work}/results")
     rates = ev.pass_rates(results).select("scorer", "pass_rate")
+    # At most seven rows: one per scorer.
     return results.join(F.broadcast(rates), "scorer", "left").select(
         "interaction_id", "scorer", "value", "rationale", "pass_rate")
 
