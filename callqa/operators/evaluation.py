@@ -370,3 +370,54 @@ def gated(report, history: DataFrame) -> DataFrame:
         raise GateClosed(f"Report withheld: newest quality gate (run {row['run_id']}) is "
                          f"{row['quality_gate']}.")
     return report()
+
+
+def reviewer_agreement(reviews: DataFrame) -> DataFrame:
+    """How often each reviewer agrees (within one point) with the other reviewers of
+    the same call and criterion.
+
+    Each reviewer's latest approved score per (call, criterion) is compared with the
+    mean of the other reviewers' scores there, taken from the group's sum and count
+    (no reviewer pairs are formed). Only groups with two or more reviewers count.
+    """
+    ok = approved_reviews(reviews)
+    latest = (ok.groupBy("reviewer", "interaction_id", "criterion")
+              .agg(F.max(F.struct("reviewed_at", "review_id", "score")).alias("b"))
+              .select("reviewer", "interaction_id", "criterion", F.col("b.score").alias("score")))
+    groups = (latest.groupBy("interaction_id", "criterion")
+              .agg(F.sum("score").alias("gs"), F.count(F.lit(1)).alias("gn"))
+              .where(F.col("gn") >= 2))
+    cmp = latest.join(groups, ["interaction_id", "criterion"], "inner")
+    # |score - (gs - score)/(gn - 1)| <= 1  <=>  |score*(gn-1) - (gs - score)| <= gn - 1
+    diff = F.abs(F.col("score") * (F.col("gn") - 1) - (F.col("gs") - F.col("score")))
+    agg = cmp.groupBy("reviewer").agg(
+        F.count(F.lit(1)).alias("n_compared"),
+        F.count_if(diff <= F.col("gn") - 1).alias("_w1"),
+        F.avg(diff / (F.col("gn") - 1)).alias("_mad"))
+    return (agg.select("reviewer", "n_compared",
+                       pct_half_up(F.col("_w1"), F.col("n_compared"), 1).alias("pct_within_1_point"),
+                       F.round(F.col("_mad"), 2).alias("mean_abs_diff"))
+            .orderBy(F.col("pct_within_1_point").asc(), F.col("reviewer").asc()))
+
+
+def judge_bias_by_agent(judged: DataFrame, scorecards: DataFrame) -> DataFrame:
+    """Per agent: judged calls, mean pipeline and judge scores, and their gap
+    (pipeline minus judge), largest over-rating first."""
+    agents = scorecards.select("interaction_id", "agent_name").dropDuplicates(["interaction_id"])
+    both = (judged.where(F.col("pipeline_score").isNotNull() & F.col("judge_score").isNotNull())
+            .join(agents, "interaction_id", "inner"))
+    p, j = F.col("pipeline_score").cast("long"), F.col("judge_score").cast("long")
+    agg = both.groupBy("agent_name").agg(F.count(F.lit(1)).alias("judged_calls"),
+                                         F.sum(p).alias("_sp"), F.sum(j).alias("_sj"))
+    n = F.col("judged_calls")
+    gap = F.col("_sp") - F.col("_sj")
+    # Half-up away from zero on the exact gap (it may be negative).
+    exact_gap = F.when(gap >= 0, half_up_ratio(gap, n, 2)).otherwise(-half_up_ratio(-gap, n, 2))
+    return (agg.select("agent_name", "judged_calls",
+                       half_up_ratio(F.col("_sp"), n, 2).alias("avg_pipeline_score"),
+                       half_up_ratio(F.col("_sj"), n, 2).alias("avg_judge_score"),
+                       (gap / n).alias("_gap"), exact_gap.alias("score_gap"))
+            .select("agent_name", "judged_calls", "avg_pipeline_score", "avg_judge_score",
+                    "score_gap", "_gap")
+            .orderBy(F.col("_gap").desc(), F.col("agent_name").asc_nulls_last())
+            .drop("_gap"))

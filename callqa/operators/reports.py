@@ -268,3 +268,23 @@ def latest_transcripts(transcripts: DataFrame, k: int = 10) -> DataFrame:
             .select("filename", "agent_id", word_count(F.col("transcription")).alias("word_count"),
                     F.substring("transcription", 1, 120).alias("transcription_preview"),
                     "transcribed_at"))
+
+
+def agent_weekly_trend(scorecards: DataFrame) -> DataFrame:
+    """Per agent and week (Monday of the UTC evaluation date): calls, exact mean
+    overall score (2 dp) and the change from the agent's previous scored week.
+
+    The window runs over the weekly aggregate, so a busy agent contributes one row
+    per week to it, never one per call.
+    """
+    from pyspark.sql import Window
+
+    week = F.date_trunc("week", utc_date(F.col("evaluated_at")).cast("timestamp")).cast("date")
+    weekly = (scorecards.groupBy("agent_name", week.alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("calls"),
+                   _dmean("overall_qa_score", 2).alias("avg_score")))
+    w = Window.partitionBy("agent_name").orderBy("week_start")
+    prev = F.lag("avg_score").over(w)
+    return (weekly.select("agent_name", "week_start", "calls", "avg_score",
+                          F.round(F.col("avg_score") - prev, 2).alias("change"))
+            .orderBy(F.col("agent_name").asc_nulls_last(), F.col("week_start").asc_nulls_last()))

@@ -180,3 +180,13 @@ def record_run_metrics(spark: SparkSession, root: str, evaluated_at=None,
         .parquet(target)
     return spark.read.option("mergeSchema", "true").parquet(target).select(
         *[f.name for f in full.fields])
+
+
+def reviewer_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer: agreement with the other reviewers of the same calls."""
+    return ev.reviewer_agreement(_t(spark, root, "reviewer_scores"))
+
+
+def judge_bias_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent: how far the pipeline's scores sit above or below the judge's."""
+    return ev.judge_bias_by_agent(_judged(spark, root), _t(spark, root, "scorecards"))

@@ -114,3 +114,8 @@ def conversation_stats(spark: SparkSession, root: str) -> DataFrame:
 def longest_conversations(spark: SparkSession, root: str) -> DataFrame:
     """The five longest stitched conversations with previews."""
     return conv.longest_conversations(_silver(spark, root), 5)
+
+
+def agent_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly calls and mean score per agent, with the week-over-week change."""
+    return rep.agent_weekly_trend(_scorecards(spark, root))
