@@ -215,3 +215,23 @@ def test_agreement_metrics_half_up_and_gate(spark):
     assert m["pct_within_1_point"] == 66.7 and m["pct_exact_match"] == 33.3
     assert m["avg_pipeline_score"] == 3.0 and m["avg_judge_score"] == 2.67
     assert m["quality_gate"] == "PASS"
+
+
+def test_list_recordings_reads_only_heads(spark, tmp_path):
+    folder = tmp_path / "landing" / "2026-01-02"
+    folder.mkdir(parents=True)
+    # Made-up recordings: two valid WAV files, one corrupt, one non-audio note.
+    (folder / "Speaker_0003_00000001.wav").write_bytes(_wav(data=8000 * 2 * 7) + b"\x00" * 9000)
+    (folder / "speaker_0012_00000002.WAV").write_bytes(_wav(rate=16000, data=32000 * 2))
+    (folder / "Speaker_0004_00000003.wav").write_bytes(b"not a wav at all")
+    (folder / "notes.txt").write_bytes(b"x")
+    listing = rec.list_recordings(spark, str(tmp_path / "landing"))
+    assert listing.where(F.length("head") > rec.HEAD_BYTES).count() == 0
+    catalog = {r["filename"]: r for r in rec.recording_catalog(listing).collect()}
+    assert set(catalog) == {"Speaker_0003_00000001.wav", "speaker_0012_00000002.WAV",
+                            "Speaker_0004_00000003.wav"}
+    durations = {r["path"].rsplit("/", 1)[1]: r["duration_seconds"]
+                 for r in rec.recording_durations(listing).collect()}
+    assert durations["Speaker_0003_00000001.wav"] == 7
+    assert durations["speaker_0012_00000002.WAV"] == 2
+    assert durations["Speaker_0004_00000003.wav"] is None
