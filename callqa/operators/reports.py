@@ -288,3 +288,61 @@ def agent_weekly_trend(scorecards: DataFrame) -> DataFrame:
     return (weekly.select("agent_name", "week_start", "calls", "avg_score",
                           F.round(F.col("avg_score") - prev, 2).alias("change"))
             .orderBy(F.col("agent_name").asc_nulls_last(), F.col("week_start").asc_nulls_last()))
+
+
+AUDIO_CRITERIA = ["greeting", "empathy", "accuracy", "escalation", "compliance"]
+
+
+def _audio_criterion_means() -> list[Column]:
+    return [_mean2(f"{c}_score").alias(f"avg_{c}") for c in AUDIO_CRITERIA]
+
+
+def audio_kpi_summary(enriched: DataFrame) -> DataFrame:
+    """Headline KPIs of the enriched audio calls (one row)."""
+    flagged = F.count_if(F.col("requires_human_review"))
+    total = F.count(F.lit(1))
+    return enriched.agg(
+        total.alias("total_calls_evaluated"),
+        _dmean("overall_qa_score", 2).alias("avg_qa_score"),
+        flagged.alias("flagged_for_review"),
+        pct_half_up(flagged, total, 1).alias("pct_flagged"),
+        *_audio_criterion_means())
+
+
+def audio_agent_leaderboard(enriched: DataFrame) -> DataFrame:
+    """Per audio agent: calls, mean / min / max score, criterion means, flagged
+    calls; best first (ties by agent id)."""
+    agg = enriched.groupBy("agent_id").agg(
+        F.count(F.lit(1)).alias("calls_evaluated"),
+        _dmean("overall_qa_score", 2).alias("avg_score"),
+        F.min("overall_qa_score").alias("min_score"),
+        F.max("overall_qa_score").alias("max_score"),
+        *_audio_criterion_means(),
+        F.count_if(F.col("requires_human_review")).alias("flagged_calls"))
+    return agg.orderBy(F.col("avg_score").desc_nulls_last(), F.col("agent_id").asc_nulls_last())
+
+
+def audio_flagged_calls(enriched: DataFrame) -> DataFrame:
+    """Audio calls flagged for review, lowest score first, then newest."""
+    cols = ["call_id", "agent_id", "queue_type", "overall_qa_score",
+            *[f"{c}_score" for c in AUDIO_CRITERIA], "compliance_flags", "coaching_notes",
+            "evaluated_at", "file_path"]
+    return (enriched.where(F.col("requires_human_review")).select(*cols)
+            .orderBy(F.col("overall_qa_score").asc_nulls_last(), F.col("evaluated_at").desc(),
+                     F.col("file_path").asc()))
+
+
+def audio_queue_performance(enriched: DataFrame) -> DataFrame:
+    """Per queue type: calls, mean score, criterion means, flagged calls and the
+    share of excellent (>= 4) calls."""
+    s = F.col("overall_qa_score")
+    agg = enriched.groupBy("queue_type").agg(
+        F.count(F.lit(1)).alias("total_calls"),
+        _dmean("overall_qa_score", 2).alias("avg_score"),
+        *_audio_criterion_means(),
+        F.count_if(F.col("requires_human_review")).alias("flagged_calls"),
+        F.count_if(s >= 4).alias("_excellent"))
+    return (agg.select("queue_type", "total_calls", "avg_score",
+                       *[f"avg_{c}" for c in AUDIO_CRITERIA], "flagged_calls",
+                       pct_half_up(F.col("_excellent"), F.col("total_calls"), 1).alias("pct_excellent"))
+            .orderBy(F.col("avg_score").desc_nulls_last(), F.col("queue_type").asc_nulls_last()))

@@ -119,3 +119,23 @@ def longest_conversations(spark: SparkSession, root: str) -> DataFrame:
 def agent_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Weekly calls and mean score per agent, with the week-over-week change."""
     return rep.agent_weekly_trend(_scorecards(spark, root))
+
+
+def audio_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Headline KPIs of the enriched audio calls."""
+    return rep.audio_kpi_summary(_enriched(spark, root))
+
+
+def audio_agent_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Per-agent leaderboard of the audio calls, best first."""
+    return rep.audio_agent_leaderboard(_enriched(spark, root))
+
+
+def audio_flagged_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Audio calls flagged for review, lowest score first."""
+    return rep.audio_flagged_calls(_enriched(spark, root))
+
+
+def audio_queue_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per-queue quality of the audio calls."""
+    return rep.audio_queue_performance(_enriched(spark, root))
