@@ -89,3 +89,29 @@ def rubric_text(rubric: DataFrame) -> DataFrame:
             .select("rubric_set",
                     F.array_join(F.transform("lines", lambda x: x["l"]), "\n").alias("prompt_block"),
                     "n_criteria", "total_weight"))
+
+
+SCORING_INSTRUCTIONS = (
+    "You are a contact-centre quality analyst. Score the call transcript below against "
+    "each rubric criterion from 1 (poor) to 5 (excellent). Reply with one JSON object with "
+    "the keys <criterion>_score for every criterion, overall_score (the weighted mean, one "
+    "decimal), coaching_notes (one sentence) and requires_human_review (true when the "
+    "overall score is below 3.0 or a critical violation occurred).")
+
+
+def rubric_block(rubric: DataFrame, rubric_set: str) -> str:
+    """The prompt block of one rubric set (a rubric is a handful of rows)."""
+    rows = rubric_text(rubric.where(F.col("rubric_set") == rubric_set)).limit(1).collect()
+    return rows[0]["prompt_block"] if rows else ""
+
+
+def scoring_requests(calls: DataFrame, rubric: DataFrame, rubric_set: str = "text",
+                     transcript: str = "full_transcript", key: str = "interaction_id") -> DataFrame:
+    """One scorecard request per call: instructions, the rubric block and the
+    transcript. The rubric text is a literal in the projection, so attaching it to
+    every call needs no join."""
+    block = rubric_block(rubric, rubric_set)
+    request = F.concat(F.lit(SCORING_INSTRUCTIONS + "\n\nRubric:\n" + block + "\n\nTranscript:\n"),
+                       F.coalesce(F.col(transcript), F.lit("")))
+    return calls.select(F.col(key).alias("subject_id"), F.lit("scorecard").alias("task"),
+                        request.alias("request"))

@@ -21,6 +21,9 @@ from callqa.operators import replies as rp
 from callqa.operators.inference import infer
 from callqa.operators.redaction import mask_pii as mask_text
 from callqa.operators.redaction import script_similarity
+from callqa.operators import scorecards as sc
+from callqa.operators import scoring
+from callqa.operators.replies import audio_rubric_keys
 from callqa.operators.scorecards import text_sentiment
 from callqa.session import new_work_dir, run_time
 from callqa.sources.sinks import write_append, write_replace
@@ -187,16 +190,80 @@ def evaluate_scorers_run(spark: SparkSession, root: str, work: str | None = None
         "interaction_id", "scorer", "value", "rationale", "pass_rate")
 
 
+LABEL_PROMPTS = {
+    "sentiment": "Classify the customer's overall sentiment as positive, negative, neutral or "
+                 "mixed. Reply with the label only.",
+    "call_category": "Classify the call into exactly one of: " + ", ".join(rp.TEXT_CATEGORIES)
+                     + ". Reply with the label only.",
+    "disposition": "Choose the call disposition, exactly one of: " + ", ".join(rp.DISPOSITIONS)
+                   + ". Reply with the label only.",
+    "protocol_adherence": "Rate protocol adherence, exactly one of: "
+                          + ", ".join(rp.PROTOCOL_ADHERENCE) + ". Reply with the label only.",
+}
+
+
+def text_requests(silver: DataFrame, rubric: DataFrame) -> DataFrame:
+    """The five model requests of each stitched call: four labels and the rubric
+    scorecard (subject_id, task, request)."""
+    labels = silver.select(
+        F.col("interaction_id").alias("subject_id"),
+        F.explode(F.array(*[F.struct(F.lit(task).alias("task"), F.concat(
+            F.lit(prompt + "\n\nTranscript:\n"), F.coalesce(F.col("full_transcript"), F.lit("")))
+            .alias("request")) for task, prompt in LABEL_PROMPTS.items()])).alias("r")
+    ).select("subject_id", "r.task", "r.request")
+    return labels.unionByName(scoring.scoring_requests(silver, rubric, "text"))
+
+
+def store_replies(answered: DataFrame, model: str, requested_at, target: str) -> DataFrame:
+    """Write answered requests to a reply store in the ``model_replies`` layout."""
+    rows = answered.select(
+        F.xxhash64("subject_id", "task", F.lit(model)).alias("reply_id"), "subject_id", "task",
+        F.lit(model).alias("model"),
+        F.sha2(F.concat_ws("\x1f", F.lit(model), F.col("task"), F.col("request")), 256)
+        .alias("request_hash"),
+        "reply", "error", F.lit(requested_at).cast("timestamp").alias("requested_at"))
+    return write_replace(rows, target)
+
+
+def _call_extras(calls: DataFrame) -> DataFrame:
+    """Script adherence, summary and redacted transcript of each call (JVM-side)."""
+    t = F.col("full_transcript")
+    return calls.select(
+        "interaction_id",
+        script_similarity(F.col("greeting"), GREETING_SCRIPT).cast("double").alias("greeting_adherence"),
+        script_similarity(F.col("closing"), CLOSING_SCRIPT).cast("double").alias("closing_adherence"),
+        off.summary_reply(t).alias("call_summary"),
+        mask_text(t, F.coalesce(F.col("names"), F.array().cast("array<string>")))
+        .alias("redacted_transcript"))
+
+
 def score_conversations(spark: SparkSession, root: str, evaluated_at=None,
-                        target: str | None = None) -> DataFrame:
+                        target: str | None = None, backend=None,
+                        model: str = "configured-model") -> DataFrame:
     """Score every stitched call: labels, ten-criterion scorecard, notes, summary,
-    script adherence and redacted transcript; replaces the gold scorecard table."""
+    script adherence and redacted transcript; replaces the gold scorecard table.
+
+    With ``backend`` (an ``infer`` client factory) the five requests per call go to
+    the model, the replies are stored first and the gold rows are assembled from
+    the stored replies; without it the offline rules answer in the same formats.
+    """
     evaluated_at = evaluated_at or run_time()
-    target = target or f"{new_work_dir(spark, 'score_conversations')}/scorecards"
+    work = new_work_dir(spark, "score_conversations")
+    target = target or f"{work}/scorecards"
     utterances = _t(spark, root, "utterances")
     silver = conv.silver_conversations(utterances, _t(spark, root, "interactions"))
     lines = conv.script_lines(utterances)
     names = _agent_names(utterances)
+    columns = [f.name for f in schema_of("scorecards").fields]
+    if backend is not None:
+        silver = write_replace(silver, f"{work}/silver")
+        requests = text_requests(silver, _t(spark, root, "rubric_criteria"))
+        replies = store_replies(infer(requests, "task", "request", backend), model, evaluated_at,
+                                f"{work}/model_replies")
+        cards = sc.assemble_scorecards(silver, replies, evaluated_at)
+        extras = _call_extras(silver.join(lines, "interaction_id", "left")
+                              .join(names, "interaction_id", "left"))
+        return write_replace(cards.join(extras, "interaction_id", "left").select(*columns), target)
     calls = off.with_signals(
         silver.join(lines, "interaction_id", "left").join(names, "interaction_id", "left"),
         "full_transcript")
@@ -222,7 +289,6 @@ def score_conversations(spark: SparkSession, root: str, evaluated_at=None,
         mask_text(t, F.coalesce(F.col("names"), F.array().cast("array<string>")))
         .alias("redacted_transcript"),
         F.lit(evaluated_at).cast("timestamp").alias("evaluated_at"))
-    columns = [f.name for f in schema_of("scorecards").fields]
     return write_replace(scored.select(*columns), target)
 
 
@@ -312,3 +378,64 @@ def transcribe_pending_recordings(spark: SparkSession, root: str, speech_factory
         *[f.name for f in schema_of("speech_transcripts").fields])
     write_append(usable, target, f"{work}/staging")
     return written
+
+
+# ---------------------------------------------------------------- enrichment
+
+AUDIO_PROMPTS = {
+    "sentiment_detail": "Return JSON {\"sentiment\": Positive|Negative|Neutral|Mixed, "
+                        "\"confidence\": 0-1} for the customer's overall sentiment.",
+    "topics": "Return JSON {\"topics\": [2-5 short topics], \"intent\": the customer's intent, "
+              "\"improvement_areas\": [0-3 agent improvement areas]}.",
+    "audio_category": "Classify the call into exactly one of: " + ", ".join(rp.AUDIO_CATEGORIES)
+                      + ", Other. Reply with the label only.",
+    "rubric_assessment": "Assess the call against the rubric. Return JSON {\"overall_score\": 1-5, "
+                         "\"assessment\": text, \"criterion_scores\": {category: 1-5}, "
+                         "\"compliance_flags\": [..], \"coaching_notes\": text, "
+                         "\"requires_human_review\": bool}.",
+}
+
+
+def enrich_pending_recordings(spark: SparkSession, root: str, backend=None, evaluated_at=None,
+                              target: str | None = None, model: str = "offline-rules") -> DataFrame:
+    """Enrich every usable silver transcript not yet in gold: four requests per file
+    (sentiment, topics, category, rubric assessment), replies stored first, then the
+    gold rows built from the stored replies and appended. Without ``backend`` the
+    offline rules answer. A rerun finds nothing pending and requests nothing."""
+    evaluated_at = evaluated_at or run_time()
+    work = new_work_dir(spark, "enrich_pending_recordings")
+    if target is None:
+        target = f"{work}/enriched_calls"
+        write_replace(_t(spark, root, "enriched_calls"), target)
+    gold = spark.read.schema(schema_of("enriched_calls")).parquet(target)
+    pending = write_replace(inc.pending_enrichment(_t(spark, root, "speech_transcripts"), gold, None),
+                            f"{work}/pending")
+    rubric = _t(spark, root, "rubric_criteria")
+    keys = audio_rubric_keys(rubric)
+    block = scoring.rubric_block(rubric, "audio")
+    t = F.coalesce(F.col("transcription"), F.lit(""))
+    if backend is not None:
+        requests = pending.select(F.col("file_path").alias("subject_id"), F.explode(F.array(*[
+            F.struct(F.lit(task).alias("task"), F.concat(
+                F.lit(prompt + ("\n\nRubric:\n" + block if task == "rubric_assessment" else "")
+                      + "\n\nTranscript:\n"), t).alias("request"))
+            for task, prompt in AUDIO_PROMPTS.items()])).alias("r")).select(
+            "subject_id", "r.task", "r.request")
+        answered = infer(requests, "task", "request", backend)
+    else:
+        categories = [k[0] for k in keys if k is not None]
+        with_sig = off.with_signals(pending, "transcription")
+        sig = off.Signals.columns()
+        answered = with_sig.select(F.col("file_path").alias("subject_id"), F.explode(F.array(
+            F.struct(F.lit("sentiment_detail").alias("task"),
+                     off.sentiment_detail_reply(t, sig).alias("reply")),
+            F.struct(F.lit("topics").alias("task"), off.topics_reply(t, sig).alias("reply")),
+            F.struct(F.lit("audio_category").alias("task"), off.audio_category_reply(t).alias("reply")),
+            F.struct(F.lit("rubric_assessment").alias("task"),
+                     off.rubric_assessment_reply(t, categories, sig).alias("reply")))).alias("r")
+        ).select("subject_id", "r.task", "r.reply", F.lit(None).cast("string").alias("error"),
+                 F.lit("").alias("request"))
+    replies = store_replies(answered, model, evaluated_at, f"{work}/model_replies")
+    rows = inc.enrich_from_replies(pending, _t(spark, root, "bronze_calls"), replies, keys,
+                                   evaluated_at)
+    return write_append(rows.select(*inc.GOLD_COLUMNS), target, f"{work}/staging")

@@ -121,3 +121,13 @@ def require_columns(stored: T.StructType, declared: T.StructType, name: str) ->
 def stored_column_count(spark: SparkSession, root: str, name: str) -> int:
     """Number of columns the stored export actually has (footer read only)."""
     return len(spark.read.parquet(table_path(root, name)).schema.fields)
+
+
+def read_export(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read an export of table ``name`` from ``path`` with the declared schema: a
+    Parquet folder or file, or a CSV file with a header row (for example reviewer
+    scores typed into a form and exported)."""
+    reader = spark.read.schema(schema_of(name))
+    if fmt == "csv":
+        return reader.option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    return reader.format(fmt).load(path)

@@ -96,3 +96,51 @@ def test_infer_sends_each_row_once(spark, tmp_path):
     with open(log) as fh:
         sent = fh.read().split()
     assert sorted(sent) == sorted(f"r{i}" for i in range(50))
+
+
+def test_read_reviewer_export_csv(spark, tmp_path):
+    from callqa.operators.evaluation import approved_reviews
+    from callqa.sources.tables import read_export
+    path = tmp_path / "reviews.csv"
+    # Made-up reviewer form export.
+    path.write_text(
+        "review_id,interaction_id,reviewer,criterion,score,status,comment,reviewed_at\n"
+        "1,c1,Ann ,overall, 4,Approved,,2026-01-02 10:00:00\n"
+        "2,c1,ann,overall,4.0,approved,,2026-01-02 11:00:00\n"
+        "3,c2,bo,empathy,n/a,APPROVED ,,2026-01-03 09:00:00\n"
+        "4,c2,bo,empathy,5,pending,,2026-01-03 09:00:00\n")
+    rows = approved_reviews(read_export(spark, str(path), "reviewer_scores", "csv")).collect()
+    assert [(r["review_id"], r["reviewer"], r["score"]) for r in rows] == [(1, "ann", 4)]
+
+
+def test_score_conversations_with_a_model_backend(spark):
+    from callqa.plans import models
+
+    def factory():
+        # A fake model, made up for the test, answering every task in its format.
+        import json
+
+        def client(tasks, requests):
+            out = []
+            for t in tasks:
+                if t == "scorecard":
+                    card = {f"{c}_score": 4 for c in (
+                        "greeting", "identity_verification", "empathy", "commitment", "branding",
+                        "compliance", "resolution", "further_assistance", "closing",
+                        "customer_service")}
+                    card.update(overall_score=4.0, coaching_notes="Keep it up.",
+                                requires_human_review=False)
+                    out.append(("```json\n" + json.dumps(card) + "\n```", None))
+                else:
+                    out.append(({"sentiment": " Positive", "call_category": "complaint",
+                                 "disposition": "routine"}.get(t, "Category: compliant"), None))
+            return out
+        return client
+
+    root = data_root("sf0.001")
+    gold = models.score_conversations(spark, root, backend=factory)
+    rows = gold.collect()
+    assert rows and all(r["sentiment"] == "positive" and r["call_category"] == "Complaint"
+                        and r["protocol_adherence"] is None and r["greeting_score"] == 4
+                        for r in rows)
+    assert gold.columns == [f.name for f in spark.read.parquet(f"{root}/scorecards.parquet").schema]
