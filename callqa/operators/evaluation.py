@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from callqa.functions.numeric import half_up_ratio, pct_half_up, round_half_up_int
 from callqa.functions.text import strip_ws
-from callqa.operators.replies import judge_score, judge_summary, latest_reply_per_subject
+from callqa.operators.replies import (judge_score, judge_summary, latest_reply_per_subject,
+                                      with_parsed)
 
 REVIEW_CRITERIA = ["overall", "greeting", "empathy", "resolution", "compliance"]
 
@@ -65,10 +66,11 @@ def build_eval_set(scorecards: DataFrame) -> DataFrame:
 
 def judge_outputs(replies: DataFrame) -> DataFrame:
     """Per call: the parsed score and summary of its latest judge reply."""
-    latest = latest_reply_per_subject(replies, "judge")
+    latest = with_parsed(latest_reply_per_subject(replies, "judge"), "reply", raw=True)
+    raw, v = F.col("_raw"), F.col("_v")
     return latest.select(F.col("subject_id").alias("interaction_id"),
-                         judge_score(F.col("reply")).alias("judge_score"),
-                         judge_summary(F.col("reply")).alias("judge_summary"))
+                         judge_score(F.col("reply"), raw, v).alias("judge_score"),
+                         judge_summary(F.col("reply"), raw, v).alias("judge_summary"))
 
 
 def judged_calls(scorecards: DataFrame, replies: DataFrame) -> DataFrame:
@@ -81,16 +83,20 @@ def judged_calls(scorecards: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def agreement_metrics(judged: DataFrame) -> DataFrame:
-    """One row of agreement figures over rows with both scores (exact, half-up)."""
-    both = judged.where(F.col("pipeline_score").isNotNull() & F.col("judge_score").isNotNull())
+    """One row of agreement figures over rows with both scores (exact, half-up).
+
+    Rows without both scores are masked inside the aggregate rather than filtered
+    out before it, so the judge-reply parsing above it stays one compact projection.
+    """
+    both = F.col("pipeline_score").isNotNull() & F.col("judge_score").isNotNull()
     p = F.col("pipeline_score").cast("long")
     j = F.col("judge_score").cast("long")
     diff = F.abs(p - j)
-    n = F.count(F.lit(1))
-    agg = both.agg(n.alias("total_evaluated"),
-                   F.sum(diff).alias("_sd"), F.count_if(diff <= 1).alias("_w1"),
-                   F.count_if(diff == 0).alias("_eq"),
-                   F.sum(p).alias("_sp"), F.sum(j).alias("_sj"))
+    agg = judged.agg(F.count_if(both).alias("total_evaluated"),
+                     F.sum(F.when(both, diff)).alias("_sd"),
+                     F.count_if(both & (diff <= 1)).alias("_w1"),
+                     F.count_if(both & (diff == 0)).alias("_eq"),
+                     F.sum(F.when(both, p)).alias("_sp"), F.sum(F.when(both, j)).alias("_sj"))
     total = F.col("total_evaluated")
     return agg.select(
         "total_evaluated",
@@ -404,11 +410,12 @@ def judge_bias_by_agent(judged: DataFrame, scorecards: DataFrame) -> DataFrame:
     """Per agent: judged calls, mean pipeline and judge scores, and their gap
     (pipeline minus judge), largest over-rating first."""
     agents = scorecards.select("interaction_id", "agent_name").dropDuplicates(["interaction_id"])
-    both = (judged.where(F.col("pipeline_score").isNotNull() & F.col("judge_score").isNotNull())
-            .join(agents, "interaction_id", "inner"))
+    both = F.col("pipeline_score").isNotNull() & F.col("judge_score").isNotNull()
     p, j = F.col("pipeline_score").cast("long"), F.col("judge_score").cast("long")
-    agg = both.groupBy("agent_name").agg(F.count(F.lit(1)).alias("judged_calls"),
-                                         F.sum(p).alias("_sp"), F.sum(j).alias("_sj"))
+    agg = (judged.join(agents, "interaction_id", "inner").groupBy("agent_name")
+           .agg(F.count_if(both).alias("judged_calls"),
+                F.sum(F.when(both, p)).alias("_sp"), F.sum(F.when(both, j)).alias("_sj"))
+           .where(F.col("judged_calls") > 0))
     n = F.col("judged_calls")
     gap = F.col("_sp") - F.col("_sj")
     # Half-up away from zero on the exact gap (it may be negative).

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from callqa.functions.text import (file_name, length_class, normal_path, trimmed_length,
                                    word_count)
+from callqa.functions import replies as R
 from callqa.operators import replies as rp
 from callqa.sources.recordings import (agent_id, recording_bytes, speaker_number,
                                        wav_duration_seconds, wav_recordings)
@@ -218,11 +219,17 @@ def enrichment_reply_fields(replies: DataFrame, keys) -> DataFrame:
     complete = per_file.where(F.col("sentiment_detail").isNotNull() & F.col("topics").isNotNull()
                               & F.col("audio_category").isNotNull()
                               & F.col("rubric_assessment").isNotNull())
+    replies_of = complete.select(
+        "file_path", *[F.col(f"{t}.reply").alias(f"_r_{t}") for t in rp.ENRICHMENT_TASKS])
+    # Parse each JSON reply once; every field below reads the parsed column.
+    parsed = replies_of.select("*", *[R.parse_object(F.col(f"_r_{t}")).alias(f"_v_{t}")
+                                      for t in rp.ENRICHMENT_TASKS if t != "audio_category"])
     values: dict[str, Column] = {}
     for t in rp.ENRICHMENT_TASKS:
-        values.update(rp.enrichment_values(t, F.col(f"{t}.reply")))
-    scores = rp.criterion_scores(F.col("rubric_assessment.reply"), keys)
-    return complete.select(
+        v = None if t == "audio_category" else F.col(f"_v_{t}")
+        values.update(rp.enrichment_values(t, F.col(f"_r_{t}"), v))
+    scores = rp.criterion_scores(F.col("_r_rubric_assessment"), keys, F.col("_v_rubric_assessment"))
+    return parsed.select(
         "file_path",
         *[values[c].alias(c) for c in ["sentiment", "topics", "call_category", "compliance_flags",
                                        "coaching_notes", "overall_qa_score",

@@ -58,10 +58,20 @@ def latest_reply_per_subject(replies: DataFrame, task: str) -> DataFrame:
 
 # ----------------------------------------------------------------- scorecards
 
-def scorecard_fields(reply: Column) -> list[Column]:
+def with_parsed(df: DataFrame, reply: str, raw: bool = False) -> DataFrame:
+    """``df`` with ``_v``, the reply's JSON object parsed once (and ``_raw``, the
+    trimmed reply, with ``raw``). Later projections read these columns instead of
+    re-parsing the reply for every field."""
+    text = F.regexp_replace(F.col(reply), r"^\s+|\s+$", "") if raw else F.col(reply)
+    cols = [text.alias("_raw")] if raw else []
+    return df.select("*", *cols, R.parse_object(text).alias("_v"))
+
+
+def scorecard_fields(reply: Column, v: Column | None = None) -> list[Column]:
     """Typed scorecard fields of one reply: parse_ok, ten scores, overall score,
-    coaching notes and review flag (all NULL when the JSON object is invalid)."""
-    v = R.parse_object(reply)
+    coaching notes and review flag (all NULL when the JSON object is invalid).
+    ``v`` may be the reply already parsed (see ``with_parsed``)."""
+    v = R.parse_object(reply) if v is None else v
     cols = [v.isNotNull().alias("parse_ok")]
     for c in TEXT_CRITERIA:
         cols.append(R.int_value(v, f"{c}_score", digit_strings=True).alias(f"{c}_score"))
@@ -78,21 +88,24 @@ def parse_text_scorecards(replies: DataFrame) -> DataFrame:
     parse_ok false and NULL fields."""
     r = replies.where((F.col("task") == "scorecard") & F.col("reply").isNotNull()
                       & (F.regexp_replace("reply", r"^\s+|\s+$", "") != ""))
-    return r.select("reply_id", F.col("subject_id").alias("interaction_id"),
-                    *scorecard_fields(F.col("reply")))
+    parsed = with_parsed(r.select("reply_id", "subject_id", "reply"), "reply")
+    return parsed.select("reply_id", F.col("subject_id").alias("interaction_id"),
+                         *scorecard_fields(F.col("reply"), F.col("_v")))
 
 
 # ---------------------------------------------------------------------- judge
 
-def judge_score(reply: Column) -> Column:
+def judge_score(reply: Column, raw: Column | None = None, v: Column | None = None) -> Column:
     """Integer 1-5 read from a free-form judge reply, NULL when there is none.
 
     A JSON object: the first present key of score / Score / overall_score, and the
     first digit 1-5 of its value written as text (4.8 -> 4, '2/5' -> 2, 10 -> 1).
     Otherwise the digit after '"score":', else the first standalone digit 1-5.
+    ``raw`` (the trimmed reply) and ``v`` (its parsed object) may come from
+    ``with_parsed(..., raw=True)``.
     """
-    raw = F.regexp_replace(reply, r"^\s+|\s+$", "")
-    v = R.parse_object(raw)
+    raw = F.regexp_replace(reply, r"^\s+|\s+$", "") if raw is None else raw
+    v = R.parse_object(raw) if v is None else v
     value = (F.when(R.is_present(v, "score"), R.text_value(v, "score"))
              .when(R.is_present(v, "Score"), R.text_value(v, "Score"))
              .when(R.is_present(v, "overall_score"), R.text_value(v, "overall_score")))
@@ -104,11 +117,11 @@ def judge_score(reply: Column) -> Column:
     return F.when(digit != "", digit.cast("int"))
 
 
-def judge_summary(reply: Column) -> Column:
+def judge_summary(reply: Column, raw: Column | None = None, v: Column | None = None) -> Column:
     """Summary of a judge reply: key summary / Summary of a JSON object, else ''; for
     other replies the quoted text after '"summary":', else 'Score assessment'."""
-    raw = F.regexp_replace(reply, r"^\s+|\s+$", "")
-    v = R.parse_object(raw)
+    raw = F.regexp_replace(reply, r"^\s+|\s+$", "") if raw is None else raw
+    v = R.parse_object(raw) if v is None else v
     from_json = F.coalesce(R.text_value(v, "summary"), R.text_value(v, "Summary"), F.lit(""))
     quoted = F.regexp_extract(raw, r'"summary":\s*"([^"]*)"', 1)
     quoted_present = raw.rlike(r'"summary":\s*"[^"]*"')
@@ -119,18 +132,26 @@ def judge_summary(reply: Column) -> Column:
 def parse_judge_replies(replies: DataFrame) -> DataFrame:
     """One row per judge reply: interaction_id, judge_score (1-5 or NULL), summary."""
     r = replies.where((F.col("task") == "judge") & F.col("reply").isNotNull())
-    return r.select("reply_id", F.col("subject_id").alias("interaction_id"),
-                    judge_score(F.col("reply")).alias("judge_score"),
-                    judge_summary(F.col("reply")).alias("summary"))
+    parsed = with_parsed(r.select("reply_id", "subject_id", "reply"), "reply", raw=True)
+    return parsed.select("reply_id", F.col("subject_id").alias("interaction_id"),
+                         *judge_fields())
+
+
+def judge_fields(reply: str = "reply") -> list[Column]:
+    """judge_score and summary from a frame prepared by ``with_parsed(raw=True)``."""
+    raw, v = F.col("_raw"), F.col("_v")
+    return [judge_score(F.col(reply), raw, v).alias("judge_score"),
+            judge_summary(F.col(reply), raw, v).alias("summary")]
 
 
 # ----------------------------------------------------------------- enrichment
 
-def enrichment_values(task: str, reply: Column) -> dict[str, Column]:
-    """Typed fields of one enrichment task's reply, with the audio defaults."""
+def enrichment_values(task: str, reply: Column, v: Column | None = None) -> dict[str, Column]:
+    """Typed fields of one enrichment task's reply, with the audio defaults. ``v``
+    may be the reply already parsed (see ``with_parsed``)."""
     if task == "audio_category":
         return {"call_category": F.coalesce(R.label_in(reply, AUDIO_CATEGORIES), F.lit("Other"))}
-    v = R.parse_object(reply)
+    v = R.parse_object(reply) if v is None else v
     if task == "sentiment_detail":
         return {
             "sentiment": F.coalesce(R.text_value(v, "sentiment"), F.lit("Unknown")),
@@ -157,12 +178,12 @@ ENRICHMENT_FIELD_ORDER = ["sentiment", "sentiment_confidence", "topics", "intent
                           "requires_human_review"]
 
 
-def enrichment_fields(task: Column, reply: Column) -> list[Column]:
+def enrichment_fields(task: Column, reply: Column, v: Column | None = None) -> list[Column]:
     """Typed enrichment fields of a reply of any enrichment task; fields of other
     tasks are NULL."""
     by_field: dict[str, Column] = {}
     for t in ENRICHMENT_TASKS:
-        for name, value in enrichment_values(t, reply).items():
+        for name, value in enrichment_values(t, reply, v).items():
             by_field[name] = F.when(task == t, value)
     return [by_field[name].alias(name) for name in ENRICHMENT_FIELD_ORDER]
 
@@ -170,8 +191,9 @@ def enrichment_fields(task: Column, reply: Column) -> list[Column]:
 def parse_enrichment_replies(replies: DataFrame) -> DataFrame:
     """One typed row per enrichment reply (sentiment, topics, category, rubric)."""
     r = replies.where(F.col("task").isin(*ENRICHMENT_TASKS) & F.col("reply").isNotNull())
-    return r.select("reply_id", F.col("subject_id").alias("file_path"), "task",
-                    *enrichment_fields(F.col("task"), F.col("reply")))
+    parsed = with_parsed(r.select("reply_id", "subject_id", "task", "reply"), "reply")
+    return parsed.select("reply_id", F.col("subject_id").alias("file_path"), "task",
+                         *enrichment_fields(F.col("task"), F.col("reply"), F.col("_v")))
 
 
 # ------------------------------------------------------------ criterion scores
@@ -193,11 +215,12 @@ def audio_rubric_keys(rubric: DataFrame) -> list[tuple[str, str] | None]:
     return [by_id.get(i) for i in range(1, 6)]
 
 
-def criterion_scores(reply: Column, keys: list[tuple[str, str] | None]) -> list[Column]:
+def criterion_scores(reply: Column, keys: list[tuple[str, str] | None],
+                     v: Column | None = None) -> list[Column]:
     """The five audio score columns from a rubric reply's criterion_scores object:
     the value under the category key, else under the criterion sentence, when it is
     an integer; otherwise 0."""
-    v = R.parse_object(reply)
+    v = R.parse_object(reply) if v is None else v
     scores = R.field(v, "criterion_scores")
     cols = []
     for name, key in zip(AUDIO_SCORE_COLUMNS, keys):
@@ -216,5 +239,6 @@ def criterion_columns(replies: DataFrame, rubric: DataFrame) -> DataFrame:
     """Per rubric assessment reply, the five audio criterion score columns."""
     keys = audio_rubric_keys(rubric)
     r = replies.where((F.col("task") == "rubric_assessment") & F.col("reply").isNotNull())
-    return r.select("reply_id", F.col("subject_id").alias("file_path"),
-                    *criterion_scores(F.col("reply"), keys))
+    parsed = with_parsed(r.select("reply_id", "subject_id", "reply"), "reply")
+    return parsed.select("reply_id", F.col("subject_id").alias("file_path"),
+                         *criterion_scores(F.col("reply"), keys, F.col("_v")))

@@ -48,7 +48,8 @@ def assemble_scorecards(silver: DataFrame, replies: DataFrame, evaluated_at) ->
     complete = per_call
     for t in LABEL_TASKS:
         complete = complete.where(F.col(t).isNotNull())
-    card = rp.scorecard_fields(F.col("scorecard"))
+    complete = rp.with_parsed(complete, "scorecard")
+    card = rp.scorecard_fields(F.col("scorecard"), F.col("_v"))
     joined = silver.join(complete.withColumnRenamed("subject_id", "interaction_id"),
                          "interaction_id", "inner")
     return joined.select(
@@ -69,10 +70,9 @@ def assemble_scorecards(silver: DataFrame, replies: DataFrame, evaluated_at) ->
 def agent_scores_from_replies(replies: DataFrame, interactions: DataFrame) -> DataFrame:
     """Per agent: calls, mean (2 dp), min and max of the overall score of each call's
     latest scorecard reply, for calls present in the call metadata."""
-    latest = rp.latest_reply_per_subject(replies, "scorecard")
-    v = R.parse_object(F.col("reply"))
+    latest = rp.with_parsed(rp.latest_reply_per_subject(replies, "scorecard"), "reply")
     scored = latest.select(F.col("subject_id").alias("interaction_id"),
-                           R.number_value(v, "overall_score").alias("overall_score"))
+                           R.number_value(F.col("_v"), "overall_score").alias("overall_score"))
     meta = call_metadata(interactions).select("interaction_id", "agent_name")
     joined = scored.where(F.col("overall_score").isNotNull()).join(meta, "interaction_id", "inner")
     s = F.col("overall_score")

@@ -20,7 +20,7 @@ from callqa.operators import conversations as conv
 from callqa.operators import evaluation as ev
 from callqa.operators import incremental as inc
 from callqa.operators import judges as jd
-from callqa.operators.replies import audio_rubric_keys, judge_score
+from callqa.operators.replies import audio_rubric_keys, judge_score, with_parsed
 from callqa.session import new_work_dir
 from callqa.sources.sinks import write_replace
 from callqa.sources.tables import read_table, schema_of, table_path
@@ -93,8 +93,9 @@ def stream_recording_folder(spark: SparkSession, folder: str, target: str, check
 
 def drift_rows(replies: DataFrame) -> DataFrame:
     """Per judge reply: parsed score and whether it passes the drift check."""
-    judge = replies.where((F.col("task") == "judge") & F.col("reply").isNotNull())
-    score = judge_score(F.col("reply"))
+    judge = with_parsed(replies.where((F.col("task") == "judge") & F.col("reply").isNotNull()),
+                        "reply", raw=True)
+    score = judge_score(F.col("reply"), F.col("_raw"), F.col("_v"))
     return judge.select("reply_id", F.col("subject_id").alias("interaction_id"),
                         score.alias("judge_score"), jd.drift_ok(score).alias("drift_ok"),
                         "requested_at")
