@@ -60,8 +60,3 @@ def pct_half_up(part: Column, whole: Column, dp: int = 1) -> Column:
 def round_half_up_int(c: Column) -> Column:
     """A stored double rounded half-up to a whole number, as INT (2.5 -> 3)."""
     return F.round(c, 0).cast("int")
-
-
-def exact_mean_key(c: Column, scale: int = 0) -> tuple[Column, Column]:
-    """(scaled sum, count) of ``c``: compare means exactly by cross-multiplying."""
-    return scaled_sum(c, scale), F.count(c)

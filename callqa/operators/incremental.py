@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callqa.functions import replies as R
 from callqa.functions.text import (file_name, length_class, normal_path, trimmed_length,
                                    word_count)
-from callqa.functions import replies as R
 from callqa.operators import replies as rp
 from callqa.sources.recordings import (agent_id, recording_bytes, speaker_number,
                                        wav_duration_seconds, wav_recordings)
+from callqa.sources.sinks import backfill_nulls
 
 BRONZE_COLUMNS = ["call_id", "filename", "file_path", "agent_id", "queue_type",
                   "call_duration_seconds", "file_size_bytes", "call_timestamp", "ingested_at"]
@@ -86,13 +87,10 @@ def duration_by_path(recordings: DataFrame) -> DataFrame:
 def backfill_durations(bronze: DataFrame, recordings: DataFrame) -> DataFrame:
     """Every bronze row with NULL durations filled from the recording headers; no
     row added or removed, other columns unchanged."""
-    durations = duration_by_path(recordings)
+    updates = duration_by_path(recordings).select(
+        F.col("normal_path").alias("__np"), F.col("d").alias("call_duration_seconds"))
     keyed = bronze.withColumn("__np", normal_path(F.col("file_path")))
-    joined = keyed.join(durations, keyed["__np"] == durations["normal_path"], "left")
-    cols = [F.coalesce(F.col("call_duration_seconds"), F.col("d")).cast("int")
-            .alias("call_duration_seconds") if c == "call_duration_seconds" else F.col(c)
-            for c in bronze.columns]
-    return joined.select(*cols)
+    return backfill_nulls(keyed, updates, "__np", "call_duration_seconds").drop("__np")
 
 
 def pending_transcription(bronze: DataFrame, silver: DataFrame, n: int | None = 100) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callqa.operators.evaluation import EMPATHY_PATTERNS, FRUSTRATION_PATTERNS
-from callqa.operators.replies import AUDIO_CATEGORIES, TEXT_CATEGORIES
 
 POSITIVE_WORDS = ["thank", "thanks", "great", "perfect", "appreciate", "helpful", "wonderful",
                   "excellent", "glad", "happy", "resolved", "awesome"]
@@ -270,5 +269,3 @@ def summary_reply(transcript: Column, max_words: int = 20) -> Column:
     opening = F.array_join(F.slice(words, 1, max_words), " ")
     return F.when(F.size(words) > 0, opening).otherwise(F.lit("No customer request recorded."))
 
-
-CATEGORY_LISTS = {"text": TEXT_CATEGORIES, "audio": AUDIO_CATEGORIES}

@@ -131,6 +131,10 @@ def cosine(a: F.Column, b: F.Column) -> F.Column:
     return dot / (na * nb)
 
 
+MAX_LISTS = 1024
+TRAIN_VECTORS = 200_000
+
+
 def approximate_search(index: DataFrame, gold: DataFrame, k: int = 5, lists: int | None = None,
                        probes: int | None = None, seed: int = 7) -> DataFrame:
     """Inverted-list search: transcripts are clustered by k-means on unit vectors;
@@ -139,10 +143,12 @@ def approximate_search(index: DataFrame, gold: DataFrame, k: int = 5, lists: int
     answered exactly, so every question with at least ``k`` candidates gets ``k``
     rows. Returned similarities are the true cosine of the returned pair.
 
-    Recall grows with ``probes / lists``; the defaults (about sqrt(n) lists, a
-    quarter of them probed) keep recall of the exact top 5 above 90% on 32-dim
-    embeddings. Centroids and questions are both small (checked); transcripts are
-    only scanned and joined to their list.
+    Recall grows with ``probes / lists``; the defaults (about sqrt(n) lists, at
+    most ``MAX_LISTS``, a quarter of them probed) keep recall of the exact top 5
+    above 90% on 32-dim embeddings. Centroids are trained on a random subset of at
+    most ``TRAIN_VECTORS`` vectors; every transcript is then assigned to its nearest
+    list, so no candidate is left out. Centroids and questions are both small
+    (checked); transcripts are only scanned and joined to their list.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -157,10 +163,11 @@ def approximate_search(index: DataFrame, gold: DataFrame, k: int = 5, lists: int
     empty = spark.createDataFrame([], "question_key STRING, file_path STRING, similarity DOUBLE")
     if n == 0 or not keys:
         return rank_and_describe(empty, gold, k)
-    lists = min(lists or max(1, int(round(n ** 0.5))), n)
+    lists = min(lists or max(1, min(int(round(n ** 0.5)), MAX_LISTS)), n)
     probes = min(probes or max(1, (lists + 3) // 4), lists)
+    train = cands if n <= TRAIN_VECTORS else cands.sample(fraction=TRAIN_VECTORS / n, seed=seed)
     model = KMeans(k=lists, seed=seed, featuresCol="features", predictionCol="list",
-                   maxIter=20).fit(cands)
+                   maxIter=20).fit(train)
     centers = np.array([c.tolist() for c in model.clusterCenters()], dtype=np.float64)
     with np.errstate(divide="ignore", invalid="ignore"):
         qc = (qmat @ centers.T) / np.outer(np.linalg.norm(qmat, axis=1),
