@@ -18,7 +18,7 @@ from callqa.operators import incremental as inc
 from callqa.operators import judges as jd
 from callqa.operators import offline as off
 from callqa.operators import replies as rp
-from callqa.operators.inference import infer
+from callqa.operators.inference import infer, missing_requests, with_request_keys
 from callqa.operators.redaction import mask_pii as mask_text
 from callqa.operators.redaction import script_similarity
 from callqa.operators import scorecards as sc
@@ -26,7 +26,7 @@ from callqa.operators import scoring
 from callqa.operators.replies import audio_rubric_keys
 from callqa.operators.scorecards import text_sentiment
 from callqa.session import new_work_dir, run_time
-from callqa.sources.sinks import write_append, write_replace
+from callqa.sources.sinks import table_exists, write_append, write_replace
 from callqa.sources.tables import read_table, schema_of
 
 # Scripted agent lines that greetings and closings are compared with.
@@ -225,6 +225,30 @@ def store_replies(answered: DataFrame, model: str, requested_at, target: str) ->
     return write_replace(rows, target)
 
 
+def ask_through_store(requests: DataFrame, backend, model: str, requested_at, store: str,
+                      staging: str) -> DataFrame:
+    """Answer ``requests`` (subject_id, task, request) through a reply store.
+
+    Requests whose hash already has a reply in ``store`` are not sent again; the
+    others go to ``backend`` and their replies (or errors) are appended to the
+    store. Returns the stored replies of these requests, old and new.
+    """
+    spark = requests.sparkSession
+    keyed = with_request_keys(requests, "task", "request", model)
+    reply_schema = schema_of("model_replies")
+    stored = (spark.read.schema(reply_schema).parquet(store) if table_exists(spark, store)
+              else spark.createDataFrame([], reply_schema))
+    todo = missing_requests(keyed, stored)
+    answered = infer(todo, "task", "request", backend)
+    fresh = answered.select(
+        F.xxhash64("request_hash", F.lit(str(requested_at))).alias("reply_id"), "subject_id",
+        "task", F.lit(model).alias("model"), "request_hash", "reply", "error",
+        F.lit(requested_at).cast("timestamp").alias("requested_at"))
+    write_append(fresh, store, staging)
+    return (spark.read.schema(reply_schema).parquet(store)
+            .join(keyed.select("request_hash").distinct(), "request_hash", "left_semi"))
+
+
 def _call_extras(calls: DataFrame) -> DataFrame:
     """Script adherence, summary and redacted transcript of each call (JVM-side)."""
     t = F.col("full_transcript")
@@ -239,13 +263,15 @@ def _call_extras(calls: DataFrame) -> DataFrame:
 
 def score_conversations(spark: SparkSession, root: str, evaluated_at=None,
                         target: str | None = None, backend=None,
-                        model: str = "configured-model") -> DataFrame:
+                        model: str = "configured-model", reply_store: str | None = None) -> DataFrame:
     """Score every stitched call: labels, ten-criterion scorecard, notes, summary,
     script adherence and redacted transcript; replaces the gold scorecard table.
 
     With ``backend`` (an ``infer`` client factory) the five requests per call go to
-    the model, the replies are stored first and the gold rows are assembled from
-    the stored replies; without it the offline rules answer in the same formats.
+    the model, the replies are stored first (in ``reply_store`` when given, so a
+    rerun sends only requests without a stored reply) and the gold rows are
+    assembled from the stored replies; without it the offline rules answer in the
+    same formats.
     """
     evaluated_at = evaluated_at or run_time()
     work = new_work_dir(spark, "score_conversations")
@@ -258,8 +284,8 @@ def score_conversations(spark: SparkSession, root: str, evaluated_at=None,
     if backend is not None:
         silver = write_replace(silver, f"{work}/silver")
         requests = text_requests(silver, _t(spark, root, "rubric_criteria"))
-        replies = store_replies(infer(requests, "task", "request", backend), model, evaluated_at,
-                                f"{work}/model_replies")
+        replies = ask_through_store(requests, backend, model, evaluated_at,
+                                    reply_store or f"{work}/model_replies", f"{work}/staging")
         cards = sc.assemble_scorecards(silver, replies, evaluated_at)
         extras = _call_extras(silver.join(lines, "interaction_id", "left")
                               .join(names, "interaction_id", "left"))
@@ -397,7 +423,8 @@ AUDIO_PROMPTS = {
 
 
 def enrich_pending_recordings(spark: SparkSession, root: str, backend=None, evaluated_at=None,
-                              target: str | None = None, model: str = "offline-rules") -> DataFrame:
+                              target: str | None = None, model: str = "offline-rules",
+                              reply_store: str | None = None) -> DataFrame:
     """Enrich every usable silver transcript not yet in gold: four requests per file
     (sentiment, topics, category, rubric assessment), replies stored first, then the
     gold rows built from the stored replies and appended. Without ``backend`` the
@@ -421,7 +448,8 @@ def enrich_pending_recordings(spark: SparkSession, root: str, backend=None, eval
                       + "\n\nTranscript:\n"), t).alias("request"))
             for task, prompt in AUDIO_PROMPTS.items()])).alias("r")).select(
             "subject_id", "r.task", "r.request")
-        answered = infer(requests, "task", "request", backend)
+        replies = ask_through_store(requests, backend, model, evaluated_at,
+                                    reply_store or f"{work}/model_replies", f"{work}/staging_replies")
     else:
         categories = [k[0] for k in keys if k is not None]
         with_sig = off.with_signals(pending, "transcription")
@@ -435,7 +463,7 @@ def enrich_pending_recordings(spark: SparkSession, root: str, backend=None, eval
                      off.rubric_assessment_reply(t, categories, sig).alias("reply")))).alias("r")
         ).select("subject_id", "r.task", "r.reply", F.lit(None).cast("string").alias("error"),
                  F.lit("").alias("request"))
-    replies = store_replies(answered, model, evaluated_at, f"{work}/model_replies")
+        replies = store_replies(answered, model, evaluated_at, f"{work}/model_replies")
     rows = inc.enrich_from_replies(pending, _t(spark, root, "bronze_calls"), replies, keys,
                                    evaluated_at)
     return write_append(rows.select(*inc.GOLD_COLUMNS), target, f"{work}/staging")

@@ -144,3 +144,28 @@ def test_score_conversations_with_a_model_backend(spark):
                         and r["protocol_adherence"] is None and r["greeting_score"] == 4
                         for r in rows)
     assert gold.columns == [f.name for f in spark.read.parquet(f"{root}/scorecards.parquet").schema]
+
+
+def test_stored_replies_are_not_requested_again(spark, tmp_path):
+    from callqa.plans import models
+    log = str(tmp_path / "sent.log")
+
+    def factory():
+        # A fake model, made up for the test, that logs each request it receives.
+        def client(tasks, requests):
+            with open(log, "a") as fh:
+                fh.writelines(t + "\n" for t in tasks)
+            return [("neutral" if t != "scorecard" else '{"greeting_score": 3}', None)
+                    for t in tasks]
+        return client
+
+    root = data_root("sf0.001")
+    store = str(tmp_path / "replies")
+    first = models.score_conversations(spark, root, backend=factory, reply_store=store)
+    with open(log) as fh:
+        sent_first = len(fh.read().split())
+    assert sent_first == 5 * first.count()
+    second = models.score_conversations(spark, root, backend=factory, reply_store=store)
+    with open(log) as fh:
+        assert len(fh.read().split()) == sent_first
+    assert second.count() == first.count()
