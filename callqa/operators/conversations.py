@@ -139,8 +139,8 @@ def conversation_stats(silver: DataFrame) -> DataFrame:
         F.sum(n).alias("total_utterances"),
         F.min(n).alias("shortest_call_lines"),
         F.max(n).alias("longest_call_lines"),
-        mean_half_up(n, 1).alias("avg_lines_per_call"),
-        mean_half_up(F.col("call_duration_seconds"), 0).alias("avg_duration_sec"),
+        mean_half_up("num_utterances", 1).alias("avg_lines_per_call"),
+        mean_half_up("call_duration_seconds", 0).alias("avg_duration_sec"),
         F.count_if(n <= 5).alias("short_calls"),
         F.count_if(n >= 12).alias("extended_calls"))
 

@@ -46,11 +46,11 @@ TEXT_COACHING_BANDS = [(2.5, "URGENT"), (3.5, "COACH")]
 
 
 def _mean2(c: str) -> Column:
-    return mean_half_up(F.col(c), 2)
+    return mean_half_up(c, 2)
 
 
 def _dmean(c: str, dp: int) -> Column:
-    return mean_half_up(F.col(c), dp, DOUBLE_SCALE)
+    return mean_half_up(c, dp, DOUBLE_SCALE)
 
 
 def agent_leaderboard(scorecards: DataFrame) -> DataFrame:
@@ -80,8 +80,7 @@ def queue_performance(scorecards: DataFrame) -> DataFrame:
         F.count_if(s < 3).alias("poor_calls"),
         F.count_if(F.col("requires_human_review")).alias("flagged"))
     return (agg.select("queue", "total_calls", "avg_score", "avg_empathy", "excellent_calls",
-                       pct_half_up(F.col("excellent_calls"), F.col("total_calls"), 1)
-                       .alias("pct_excellent"),
+                       pct_half_up("excellent_calls", "total_calls", 1).alias("pct_excellent"),
                        "poor_calls", "flagged")
             .orderBy(F.col("avg_score").desc_nulls_last(), F.col("queue").asc_nulls_last()))
 
@@ -116,7 +115,7 @@ def _coaching(df: DataFrame, group: str, criteria, bands, label_col: str) -> Dat
     top = bands[-1][0]
     return (long.where(F.col("s") * F.lit(10) < F.lit(int(round(top * 10))) * F.col("n"))
             .select(group, "criterion",
-                    half_up_ratio(F.col("s"), F.col("n"), 2).alias("avg_criterion_score"),
+                    half_up_ratio("s", "n", 2).alias("avg_criterion_score"),
                     _band(F.col("s"), F.col("n"), bands).alias(label_col),
                     (F.col("s") / F.col("n")).alias("_m"))
             .orderBy(F.col("_m").asc(), F.col(group).asc_nulls_last(), F.col("criterion").asc())
@@ -137,13 +136,11 @@ def audio_coaching_opportunities(enriched: DataFrame) -> DataFrame:
 
 def kpi_summary(scorecards: DataFrame) -> DataFrame:
     """Headline KPIs of the text scorecards (one row)."""
-    flagged = F.count_if(F.col("requires_human_review"))
-    total = F.count(F.lit(1))
     return scorecards.agg(
-        total.alias("total_calls_evaluated"),
+        F.count(F.lit(1)).alias("total_calls_evaluated"),
         _dmean("overall_qa_score", 2).alias("avg_qa_score"),
-        flagged.alias("flagged_for_review"),
-        pct_half_up(flagged, total, 1).alias("pct_flagged"),
+        F.count_if(F.col("requires_human_review")).alias("flagged_for_review"),
+        pct_half_up("count_if(requires_human_review)", "count(1)", 1).alias("pct_flagged"),
         _mean2("greeting_score").alias("avg_greeting"),
         _mean2("identity_verification_score").alias("avg_identity_check"),
         _mean2("empathy_score").alias("avg_empathy"),
@@ -192,7 +189,7 @@ def score_breakdown(scorecards: DataFrame, dimensions: list[str], metric: str,
     agg = (df.groupBy(*dimensions)
            .agg(F.count(F.lit(1)).alias("calls"), F.count(metric).alias("_n"),
                 F.avg(F.col(metric).cast("double")).alias("_m"),
-                mean_half_up(F.col(metric), 2,
+                mean_half_up(metric, 2,
                              0 if _is_integral(df, metric) else DOUBLE_SCALE).alias("avg_metric"))
            .where((F.col("calls") >= min_calls) & (F.col("_n") > 0)))
     order = F.col("_m").asc() if lowest else F.col("_m").desc()
@@ -299,13 +296,11 @@ def _audio_criterion_means() -> list[Column]:
 
 def audio_kpi_summary(enriched: DataFrame) -> DataFrame:
     """Headline KPIs of the enriched audio calls (one row)."""
-    flagged = F.count_if(F.col("requires_human_review"))
-    total = F.count(F.lit(1))
     return enriched.agg(
-        total.alias("total_calls_evaluated"),
+        F.count(F.lit(1)).alias("total_calls_evaluated"),
         _dmean("overall_qa_score", 2).alias("avg_qa_score"),
-        flagged.alias("flagged_for_review"),
-        pct_half_up(flagged, total, 1).alias("pct_flagged"),
+        F.count_if(F.col("requires_human_review")).alias("flagged_for_review"),
+        pct_half_up("count_if(requires_human_review)", "count(1)", 1).alias("pct_flagged"),
         *_audio_criterion_means())
 
 
@@ -344,5 +339,5 @@ def audio_queue_performance(enriched: DataFrame) -> DataFrame:
         F.count_if(s >= 4).alias("_excellent"))
     return (agg.select("queue_type", "total_calls", "avg_score",
                        *[f"avg_{c}" for c in AUDIO_CRITERIA], "flagged_calls",
-                       pct_half_up(F.col("_excellent"), F.col("total_calls"), 1).alias("pct_excellent"))
+                       pct_half_up("_excellent", "total_calls", 1).alias("pct_excellent"))
             .orderBy(F.col("avg_score").desc_nulls_last(), F.col("queue_type").asc_nulls_last()))

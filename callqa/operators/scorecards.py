@@ -78,6 +78,6 @@ def agent_scores_from_replies(replies: DataFrame, interactions: DataFrame) -> Da
     s = F.col("overall_score")
     return (joined.groupBy("agent_name")
             .agg(F.count(F.lit(1)).alias("calls"),
-                 mean_half_up(s, 2, DOUBLE_SCALE).alias("avg_score"),
+                 mean_half_up("overall_score", 2, DOUBLE_SCALE).alias("avg_score"),
                  F.min(s).alias("min_score"), F.max(s).alias("max_score"))
             .orderBy(F.col("avg_score").desc_nulls_last(), F.col("agent_name").asc_nulls_last()))
