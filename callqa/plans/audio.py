@@ -17,8 +17,8 @@ from callqa.operators.lookup import find_recordings as resolve_requests
 from callqa.operators.replies import audio_rubric_keys
 from callqa.session import new_work_dir, run_time
 from callqa.sources import recordings as rec
-from callqa.sources.sinks import table_exists, write_append, write_replace
-from callqa.sources.tables import SCHEMAS, read_table, schema_of, stored_column_count
+from callqa.sources.sinks import Layer, table_exists, write_replace
+from callqa.sources.tables import SCHEMAS, read_table, schema_of, stored_column_count, table_path
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,23 +61,23 @@ def find_recordings(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- bronze
 
-def _layer_copy(spark: SparkSession, root: str, name: str, work: str) -> str:
-    """Copy layer table ``name`` into ``work`` and return its new path."""
-    target = f"{work}/{name}"
-    write_replace(_t(spark, root, name), target)
-    return target
+def layer(spark: SparkSession, root: str, name: str, work: str, target: str | None) -> Layer:
+    """The layer table a job appends to: ``target`` itself when given, else the
+    input table under ``root`` as a read-only base with a new delta folder."""
+    if target is not None:
+        return Layer(spark, schema_of(name), target)
+    return Layer(spark, schema_of(name), f"{work}/{name}", table_path(root, name))
 
 
 def ingest_new_recordings(spark: SparkSession, root: str, ingested_at=None,
                           target: str | None = None) -> DataFrame:
     """Append one bronze row per WAV recording not yet ingested; returns the rows
-    appended. A second run on the same input appends nothing."""
+    appended. A second run on the same layer appends nothing."""
     ingested_at = ingested_at or run_time()
     work = new_work_dir(spark, "ingest_new_recordings")
-    target = target or _layer_copy(spark, root, "bronze_calls", work)
-    bronze = spark.read.schema(schema_of("bronze_calls")).parquet(target)
-    rows = inc.new_bronze_rows(_t(spark, root, "recordings"), bronze, ingested_at)
-    return write_append(rows.select(*inc.BRONZE_COLUMNS), target, f"{work}/staging")
+    bronze = layer(spark, root, "bronze_calls", work, target)
+    rows = inc.new_bronze_rows(_t(spark, root, "recordings"), bronze.read(), ingested_at)
+    return bronze.append(rows, f"{work}/staging")
 
 
 def backfill_recording_durations(spark: SparkSession, root: str,
@@ -99,15 +99,14 @@ def drain_pending_in_batches(spark: SparkSession, root: str, batch_size: int = 5
     """
     ingested_at = ingested_at or run_time()
     work = new_work_dir(spark, "drain_pending_in_batches")
-    target = _layer_copy(spark, root, "bronze_calls", work)
+    bronze = layer(spark, root, "bronze_calls", work, None)
     recordings = _t(spark, root, "recordings")
     rounds_path = f"{work}/rounds"
     n_round = 0
     while max_rounds is None or n_round < max_rounds:
-        bronze = spark.read.schema(schema_of("bronze_calls")).parquet(target)
-        batch = (inc.new_bronze_rows(recordings, bronze, ingested_at)
+        batch = (inc.new_bronze_rows(recordings, bronze.read(), ingested_at)
                  .orderBy(F.col("filename").asc(), F.col("file_path").asc()).limit(batch_size))
-        written = write_append(batch.select(*inc.BRONZE_COLUMNS), target, f"{work}/staging")
+        written = bronze.append(batch, f"{work}/staging")
         if written.isEmpty():
             break
         n_round += 1
@@ -168,13 +167,12 @@ def enrich_pending_from_replies(spark: SparkSession, root: str, evaluated_at=Non
     """
     evaluated_at = evaluated_at or run_time()
     work = new_work_dir(spark, "enrich_pending_from_replies")
-    target = target or _layer_copy(spark, root, "enriched_calls", work)
-    gold = spark.read.schema(schema_of("enriched_calls")).parquet(target)
-    pending = inc.pending_enrichment(_t(spark, root, "speech_transcripts"), gold, None)
+    gold = layer(spark, root, "enriched_calls", work, target)
+    pending = inc.pending_enrichment(_t(spark, root, "speech_transcripts"), gold.read(), None)
     keys = audio_rubric_keys(_t(spark, root, "rubric_criteria"))
     rows = inc.enrich_from_replies(pending, _t(spark, root, "bronze_calls"),
                                    _t(spark, root, "model_replies"), keys, evaluated_at)
-    return write_append(rows.select(*inc.GOLD_COLUMNS), target, f"{work}/staging")
+    return gold.append(rows, f"{work}/staging")
 
 
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:

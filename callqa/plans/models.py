@@ -25,6 +25,7 @@ from callqa.operators import scorecards as sc
 from callqa.operators import scoring
 from callqa.operators.replies import audio_rubric_keys
 from callqa.operators.scorecards import text_sentiment
+from callqa.plans.audio import layer
 from callqa.session import new_work_dir, run_time
 from callqa.sources.sinks import table_exists, write_append, write_replace
 from callqa.sources.tables import read_table, schema_of
@@ -374,11 +375,8 @@ def transcribe_pending_recordings(spark: SparkSession, root: str, speech_factory
     speech_factory = speech_factory or no_speech_model_factory
     transcribed_at = transcribed_at or run_time()
     work = new_work_dir(spark, "transcribe_pending_recordings")
-    if target is None:
-        target = f"{work}/speech_transcripts"
-        write_replace(_t(spark, root, "speech_transcripts"), target)
-    silver = spark.read.schema(schema_of("speech_transcripts")).parquet(target)
-    pending = inc.pending_transcription(_t(spark, root, "bronze_calls"), silver, None)
+    silver_layer = layer(spark, root, "speech_transcripts", work, target)
+    pending = inc.pending_transcription(_t(spark, root, "bronze_calls"), silver_layer.read(), None)
     listing = (_t(spark, root, "recordings")
                .select(normal_path(F.col("path")).alias("file_path"), "head")
                .groupBy("file_path").agg(F.min("head").alias("head")))
@@ -400,9 +398,7 @@ def transcribe_pending_recordings(spark: SparkSession, root: str, speech_factory
         .when(n > inc.SILVER_MIN_CHARS, "transcribed").otherwise("rejected: too short")
         .alias("status"))
     written = write_replace(out, f"{work}/attempts")
-    usable = written.where(F.col("status") == "transcribed").select(
-        *[f.name for f in schema_of("speech_transcripts").fields])
-    write_append(usable, target, f"{work}/staging")
+    silver_layer.append(written.where(F.col("status") == "transcribed"), f"{work}/staging")
     return written
 
 
@@ -431,12 +427,9 @@ def enrich_pending_recordings(spark: SparkSession, root: str, backend=None, eval
     offline rules answer. A rerun finds nothing pending and requests nothing."""
     evaluated_at = evaluated_at or run_time()
     work = new_work_dir(spark, "enrich_pending_recordings")
-    if target is None:
-        target = f"{work}/enriched_calls"
-        write_replace(_t(spark, root, "enriched_calls"), target)
-    gold = spark.read.schema(schema_of("enriched_calls")).parquet(target)
-    pending = write_replace(inc.pending_enrichment(_t(spark, root, "speech_transcripts"), gold, None),
-                            f"{work}/pending")
+    gold = layer(spark, root, "enriched_calls", work, target)
+    pending = write_replace(inc.pending_enrichment(_t(spark, root, "speech_transcripts"),
+                                                   gold.read(), None), f"{work}/pending")
     rubric = _t(spark, root, "rubric_criteria")
     keys = audio_rubric_keys(rubric)
     block = scoring.rubric_block(rubric, "audio")
@@ -466,4 +459,4 @@ def enrich_pending_recordings(spark: SparkSession, root: str, backend=None, eval
         replies = store_replies(answered, model, evaluated_at, f"{work}/model_replies")
     rows = inc.enrich_from_replies(pending, _t(spark, root, "bronze_calls"), replies, keys,
                                    evaluated_at)
-    return write_append(rows.select(*inc.GOLD_COLUMNS), target, f"{work}/staging")
+    return gold.append(rows, f"{work}/staging")

@@ -62,3 +62,40 @@ def backfill_nulls(target_df: DataFrame, updates: DataFrame, key: str, column: s
     cols = [F.coalesce(F.col(column), F.col("__v")).cast(target_df.schema[column].dataType)
             .alias(column) if c == column else F.col(c) for c in target_df.columns]
     return target_df.join(upd, target_df[key] == upd["__k"], "left").select(*cols)
+
+
+class Layer:
+    """An append-only layer table: an optional read-only base plus the folder new
+    rows are appended to.
+
+    Jobs that must not write into their input folder append to a separate delta
+    folder and read ``base UNION delta`` as the layer, so nothing is copied; in
+    production ``base`` is None and ``delta`` is the layer table itself.
+    """
+
+    def __init__(self, spark: SparkSession, name_schema, delta: str, base: str | None = None):
+        self.spark, self.schema, self.delta, self.base = spark, name_schema, delta, base
+
+    def read(self) -> DataFrame:
+        """The layer as it is now: base rows and every appended row."""
+        parts = []
+        if self.base is not None:
+            parts.append(self.spark.read.schema(self.schema).parquet(self.base))
+        if table_exists(self.spark, self.delta):
+            parts.append(self.spark.read.schema(self.schema).parquet(self.delta))
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def appended(self) -> DataFrame:
+        """Only the rows appended to the delta folder."""
+        if table_exists(self.spark, self.delta):
+            return self.spark.read.schema(self.schema).parquet(self.delta)
+        return self.spark.createDataFrame([], self.schema)
+
+    def append(self, df: DataFrame, staging_root: str) -> DataFrame:
+        """Append ``df`` to the delta folder and return exactly the appended rows."""
+        return write_append(df.select(*self.schema.fieldNames()), self.delta, staging_root)

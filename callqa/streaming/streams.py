@@ -22,7 +22,7 @@ from callqa.operators import incremental as inc
 from callqa.operators import judges as jd
 from callqa.operators.replies import audio_rubric_keys, judge_score, with_parsed
 from callqa.session import new_work_dir
-from callqa.sources.sinks import write_replace
+from callqa.sources.sinks import Layer
 from callqa.sources.tables import read_table, schema_of, table_path
 
 
@@ -161,28 +161,26 @@ def stream_enrich_from_replies(spark: SparkSession, root: str, gold_target: str
     work = new_work_dir(spark, "stream_enrich_from_replies")
     checkpoint = checkpoint or f"{work}/checkpoint"
     if gold_target is None:
-        gold_target = f"{work}/enriched_calls"
-        write_replace(read_table(spark, root, "enriched_calls"), gold_target)
+        gold = Layer(spark, schema_of("enriched_calls"), f"{work}/enriched_calls",
+                     table_path(root, "enriched_calls"))
+    else:
+        gold = Layer(spark, schema_of("enriched_calls"), gold_target)
     replies = read_table(spark, root, "model_replies")
     bronze = read_table(spark, root, "bronze_calls")
     keys = audio_rubric_keys(read_table(spark, root, "rubric_criteria"))
-    gold_schema = schema_of("enriched_calls")
 
     def enrich_batch(batch: DataFrame, batch_id: int) -> None:
-        gold = batch.sparkSession.read.schema(gold_schema).parquet(gold_target)
-        pending = inc.pending_enrichment(batch, gold, None)
+        pending = inc.pending_enrichment(batch, gold.read(), None)
         rows = (inc.enrich_from_replies(pending, bronze, replies, keys, None)
-                .withColumn("evaluated_at", F.current_timestamp())
-                .select(*inc.GOLD_COLUMNS))
-        staged = f"{work}/batches/{batch_id}"
-        rows.write.mode("overwrite").parquet(staged)
-        batch.sparkSession.read.parquet(staged).write.mode("append").parquet(gold_target)
+                .withColumn("evaluated_at", F.current_timestamp()))
+        gold.append(rows, f"{work}/batches/{batch_id}")
 
     stream = read_stream(spark, root, "speech_transcripts")
     _run(stream.writeStream.foreachBatch(enrich_batch).option("checkpointLocation", checkpoint))
+    if gold_target is None:
+        return gold.appended()
     before = read_table(spark, root, "enriched_calls").select("file_path").distinct()
-    return (spark.read.schema(gold_schema).parquet(gold_target)
-            .join(before, "file_path", "left_anti").select(*inc.GOLD_COLUMNS))
+    return gold.read().join(before, "file_path", "left_anti").select(*inc.GOLD_COLUMNS)
 
 
 # ------------------------------------------------------- conversation stitching
