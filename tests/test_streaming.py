@@ -81,3 +81,14 @@ def test_stitch_stream_matches_batch_for_closed_calls(spark, tmp_path):
     assert set(got) <= set(batch)
     assert all(got[k] <= batch[k] for k in got)
     assert len(got) >= 0.9 * len(batch)
+
+
+def test_drift_stream_matches_sql(spark, tmp_path):
+    from callqa.plans.sql import load
+    from compare import assert_same, duck_rows, spark_rows
+    from conftest import duck
+    root = data_root("sf0.01")
+    out = streams.stream_score_drift(spark, root, str(tmp_path / "d"), str(tmp_path / "c"))
+    cols = ["reply_id", "interaction_id", "judge_score", "drift_ok", "requested_at"]
+    assert_same(spark_rows(out.select(*cols)), duck_rows(duck(root), load("stream_score_drift")),
+                ordered=False)
