@@ -82,11 +82,14 @@ def judged_calls(scorecards: DataFrame, replies: DataFrame) -> DataFrame:
                     "judge_score", "judge_summary", "full_transcript"))
 
 
-def agreement_metrics(judged: DataFrame) -> DataFrame:
+def agreement_metrics(judged: DataFrame, min_within_1: float | None = None) -> DataFrame:
     """One row of agreement figures over rows with both scores (exact, half-up).
 
-    Rows without both scores are masked inside the aggregate rather than filtered
-    out before it, so the judge-reply parsing above it stays one compact projection.
+    The gate passes when the exact means differ by at most 1.0 and, if
+    ``min_within_1`` is given, at least that percentage of calls agree within one
+    point; with no judged calls it fails. Rows without both scores are masked inside
+    the aggregate rather than filtered out before it, so the judge-reply parsing
+    above it stays one compact projection.
     """
     both = F.col("pipeline_score").isNotNull() & F.col("judge_score").isNotNull()
     p = F.col("pipeline_score").cast("long")
@@ -106,13 +109,21 @@ def agreement_metrics(judged: DataFrame) -> DataFrame:
         half_up_ratio(F.col("_sp"), total, 2).alias("avg_pipeline_score"),
         half_up_ratio(F.col("_sj"), total, 2).alias("avg_judge_score"),
         # |mean_p - mean_j| <= 1  <=>  |sum_p - sum_j| <= n (exact, integer scores)
-        F.when((total > 0) & (F.abs(F.col("_sp") - F.col("_sj")) <= total), "PASS")
+        F.when((total > 0) & (F.abs(F.col("_sp") - F.col("_sj")) <= total)
+               & _agreement_floor(F.col("_w1"), total, min_within_1), "PASS")
         .otherwise("FAIL").alias("quality_gate"))
 
 
-def quality_gate(judged: DataFrame, evaluated_at) -> DataFrame:
+def _agreement_floor(within: Column, total: Column, min_pct: float | None) -> Column:
+    """within / total * 100 >= min_pct, exactly (percent given to 2 decimals)."""
+    if min_pct is None:
+        return F.lit(True)
+    return within * F.lit(10_000) >= total * F.lit(int(round(min_pct * 100)))
+
+
+def quality_gate(judged: DataFrame, evaluated_at, min_within_1: float | None = None) -> DataFrame:
     """The gate row of one evaluation run."""
-    m = agreement_metrics(judged)
+    m = agreement_metrics(judged, min_within_1)
     return m.select(F.lit(evaluated_at).cast("timestamp").alias("evaluated_at"), *m.columns)
 
 

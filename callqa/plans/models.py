@@ -27,7 +27,7 @@ from callqa.operators.replies import audio_rubric_keys
 from callqa.operators.scorecards import text_sentiment
 from callqa.plans.audio import layer
 from callqa.session import new_work_dir, run_time
-from callqa.sources.sinks import table_exists, write_append, write_replace
+from callqa.sources.sinks import Layer, table_exists, write_append, write_replace
 from callqa.sources.tables import read_table, schema_of
 
 # Scripted agent lines that greetings and closings are compared with.
@@ -367,15 +367,28 @@ def no_speech_model_factory():
     return client
 
 
+ATTEMPT_SCHEMA = ("call_id STRING, filename STRING, file_path STRING, agent_id STRING, "
+                  "transcription STRING, word_count INT, duration_hint STRING, "
+                  "call_duration_seconds INT, transcribed_at TIMESTAMP, status STRING, attempt INT")
+
+
 def transcribe_pending_recordings(spark: SparkSession, root: str, speech_factory=None,
-                                  transcribed_at=None, target: str | None = None) -> DataFrame:
+                                  transcribed_at=None, target: str | None = None,
+                                  attempts_log: str | None = None) -> DataFrame:
     """Transcribe every ingested recording without a transcript and append usable
-    transcripts (over 5 characters) to the silver table; returns one attempt row per
-    pending file with its status, so rejected files are visible and retried later."""
+    transcripts (over 5 characters) to the silver table.
+
+    Returns one attempt row per pending file with its status and attempt number;
+    attempts are also appended to ``attempts_log`` so failed or too-short files stay
+    visible, are retried on the next run, and their retries can be counted.
+    """
+    from pyspark.sql import types as T
+
     speech_factory = speech_factory or no_speech_model_factory
     transcribed_at = transcribed_at or run_time()
     work = new_work_dir(spark, "transcribe_pending_recordings")
     silver_layer = layer(spark, root, "speech_transcripts", work, target)
+    log = Layer(spark, T.StructType.fromDDL(ATTEMPT_SCHEMA), attempts_log or f"{work}/attempts_log")
     pending = inc.pending_transcription(_t(spark, root, "bronze_calls"), silver_layer.read(), None)
     listing = (_t(spark, root, "recordings")
                .select(normal_path(F.col("path")).alias("file_path"), "head")
@@ -397,7 +410,11 @@ def transcribe_pending_recordings(spark: SparkSession, root: str, speech_factory
         F.when(F.col("reply").isNull(), F.concat(F.lit("failed: "), F.col("error")))
         .when(n > inc.SILVER_MIN_CHARS, "transcribed").otherwise("rejected: too short")
         .alias("status"))
-    written = write_replace(out, f"{work}/attempts")
+    earlier = log.read().groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"))
+    numbered = (out.join(earlier, "file_path", "left")
+                .withColumn("attempt", (F.coalesce(F.col("_n"), F.lit(0)) + 1).cast("int"))
+                .drop("_n"))
+    written = log.append(numbered, f"{work}/staging_attempts")
     silver_layer.append(written.where(F.col("status") == "transcribed"), f"{work}/staging")
     return written
 

@@ -235,3 +235,13 @@ def test_list_recordings_reads_only_heads(spark, tmp_path):
     assert durations["Speaker_0003_00000001.wav"] == 7
     assert durations["speaker_0012_00000002.WAV"] == 2
     assert durations["Speaker_0004_00000003.wav"] is None
+
+
+def test_gate_minimum_agreement_option(spark):
+    rows = [("a", 3.0, 3), ("b", 4.0, 2), ("c", 2.0, 2), ("d", 5.0, 5)]
+    df = spark.createDataFrame(rows, "interaction_id STRING, pipeline_score DOUBLE, judge_score INT")
+    assert ev.agreement_metrics(df).first()["quality_gate"] == "PASS"
+    assert ev.agreement_metrics(df, min_within_1=75.0).first()["quality_gate"] == "PASS"
+    assert ev.agreement_metrics(df, min_within_1=75.01).first()["quality_gate"] == "FAIL"
+    empty = df.where(F.lit(False))
+    assert ev.agreement_metrics(empty).first()["quality_gate"] == "FAIL"

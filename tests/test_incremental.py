@@ -169,3 +169,27 @@ def test_stored_replies_are_not_requested_again(spark, tmp_path):
     with open(log) as fh:
         assert len(fh.read().split()) == sent_first
     assert second.count() == first.count()
+
+
+def test_transcription_attempts_are_counted_and_retried(spark, tmp_path):
+    from callqa.plans import models
+    root = data_root("sf0.01")
+    silver = str(tmp_path / "silver")
+    log = str(tmp_path / "attempts")
+    first = models.transcribe_pending_recordings(spark, root, target=silver, attempts_log=log)
+    assert first.count() > 0 and {r[0] for r in first.select("attempt").distinct().collect()} == {1}
+    second = models.transcribe_pending_recordings(spark, root, target=silver, attempts_log=log)
+    assert second.count() == first.count()
+    assert {r[0] for r in second.select("attempt").distinct().collect()} == {2}
+
+    def factory():
+        # A fake speech model, made up for the test: a fixed sentence for every file.
+        def client(tasks, requests):
+            return [("Agent: hello, how can I help? Customer: a question.", None) for _ in requests]
+        return client
+
+    third = models.transcribe_pending_recordings(spark, root, speech_factory=factory,
+                                                 target=silver, attempts_log=log)
+    assert {r["status"] for r in third.collect()} == {"transcribed"}
+    fourth = models.transcribe_pending_recordings(spark, root, target=silver, attempts_log=log)
+    assert fourth.count() == 0
