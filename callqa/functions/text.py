@@ -73,3 +73,95 @@ def whole_number(text: Column) -> Column:
 def preview(text: Column, n: int) -> Column:
     """First ``n`` characters (NULL stays NULL)."""
     return F.substring(text, 1, n)
+
+
+def _top_level_split(pattern: str, sep: str = "|") -> list[str]:
+    """Split a regex on ``sep`` outside parentheses and character classes."""
+    parts, depth, cls, cur, i = [], 0, False, "", 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\" and i + 1 < len(pattern):
+            cur += pattern[i:i + 2]
+            i += 2
+            continue
+        if cls:
+            cls = ch != "]"
+        elif ch == "[":
+            cls = True
+        elif ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == sep and depth == 0:
+            parts.append(cur)
+            cur = ""
+            i += 1
+            continue
+        cur += ch
+        i += 1
+    parts.append(cur)
+    return parts
+
+
+def required_literal(pattern: str) -> str | None:
+    """The longest plain-text run that every match of ``pattern`` contains, or None.
+
+    Only text outside groups, classes, escapes and quantified atoms counts, so the
+    run is present in every match. Used to skip a regex scan when a cheap substring
+    test already rules a match out.
+    """
+    runs, cur, depth, cls, i = [], "", 0, False, 0
+    specials = set(".^$*+?{}[]()|")
+    while i < len(pattern):
+        ch = pattern[i]
+        nxt = pattern[i + 1] if i + 1 < len(pattern) else ""
+        if cls:
+            cls = ch != "]"
+            i += 1
+            continue
+        if ch == "\\":
+            runs.append(cur)
+            cur = ""
+            i += 2
+            continue
+        if ch == "[":
+            runs.append(cur)
+            cur, cls = "", True
+        elif ch == "(":
+            runs.append(cur)
+            cur, depth = "", depth + 1
+        elif ch == ")":
+            depth -= 1
+        elif depth == 0 and ch not in specials:
+            if nxt and nxt in "?*{":
+                runs.append(cur)
+                cur = ""
+            else:
+                cur += ch
+        elif depth == 0:
+            runs.append(cur)
+            cur = ""
+        i += 1
+    runs.append(cur)
+    best = max(runs, key=len) if runs else ""
+    return best if len(best) >= 3 else None
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """``text rlike pattern``, skipped when a required literal is absent.
+
+    Java regular expressions test every position of a long transcript; a substring
+    test for a literal every match must contain (per top-level alternative) is far
+    cheaper and settles most rows before the regex runs. The result is identical.
+    """
+    if "(?" in pattern:
+        return text.rlike(pattern)
+    alternatives = _top_level_split(pattern)
+    literals = [required_literal(a) for a in alternatives]
+    if any(lit is None for lit in literals):
+        return text.rlike(pattern)
+    gate = None
+    for lit in literals:
+        test = text.contains(lit)
+        gate = test if gate is None else gate | test
+    return gate & text.rlike(pattern)

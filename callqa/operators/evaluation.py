@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callqa.functions.numeric import half_up_ratio, pct_half_up, round_half_up_int
-from callqa.functions.text import strip_ws
+from callqa.functions.text import matches, strip_ws
 from callqa.operators.replies import (judge_score, judge_summary, latest_reply_per_subject,
                                       with_parsed)
 
@@ -190,7 +190,7 @@ def pass_rates(results: DataFrame) -> DataFrame:
 
 def _signal_count(text: Column, patterns: list[str]) -> Column:
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    hits = [F.when(lowered.rlike(r"\b" + p + r"\b"), 1).otherwise(0) for p in patterns]
+    hits = [F.when(matches(lowered, r"\b" + p + r"\b"), 1).otherwise(0) for p in patterns]
     total = hits[0]
     for h in hits[1:]:
         total = total + h

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from callqa.functions.text import matches
 from callqa.operators.evaluation import EMPATHY_PATTERNS, FRUSTRATION_PATTERNS
 
 POSITIVE_WORDS = ["thank", "thanks", "great", "perfect", "appreciate", "helpful", "wonderful",
@@ -62,42 +63,66 @@ def signal_count(text: Column, patterns: list[str]) -> Column:
     low = _low(text)
     total = F.lit(0)
     for p in patterns:
-        total = total + F.when(low.rlike(r"\b" + p + r"\b"), 1).otherwise(0)
+        total = total + F.when(matches(low, r"\b" + p + r"\b"), 1).otherwise(0)
     return total
 
 
 def _has(text: Column, pattern: str) -> Column:
-    return _low(text).rlike(pattern)
+    return matches(_low(text), pattern)
+
+
+# Phrase flags every offline rule may read, as (name, pattern over lower-cased text).
+FLAG_PATTERNS = {
+    "ident": IDENTITY_CHECK,
+    "further": FURTHER_ASSISTANCE,
+    "closing": CLOSING,
+    "commit": COMMITMENT,
+    "resol": RESOLUTION,
+    "brand": BRANDING,
+    "escal": ESCALATION,
+    "ssn": r"\b\d{3}-\d{2}-\d{4}\b",
+}
 
 
 class Signals:
-    """Lexicon and phrase counts of one transcript, shared by every offline rule.
+    """Lexicon counts, phrase counts and phrase flags of one transcript, shared by
+    every offline rule.
 
     ``Signals.of(text)`` computes them inline; after ``with_signals`` has added them
     to a plan, ``Signals.columns()`` reads them, so the transcript is scanned once
-    per count however many rules use it.
+    per signal however many rules use it.
     """
 
-    NAMES = ("_pos", "_neg", "_emp", "_fru")
+    COUNTS = ("pos", "neg", "emp", "fru")
+
+    def __init__(self, values: dict[str, Column]):
+        self.values = values
+        self.pos, self.neg = values["pos"], values["neg"]
+        self.emp, self.fru = values["emp"], values["fru"]
 
-    def __init__(self, pos: Column, neg: Column, emp: Column, fru: Column):
-        self.pos, self.neg, self.emp, self.fru = pos, neg, emp, fru
+    def flag(self, name: str) -> Column:
+        return self.values[name]
 
     @classmethod
     def of(cls, text: Column) -> "Signals":
-        return cls(_count_words(text, POSITIVE_WORDS), _count_words(text, NEGATIVE_WORDS),
-                   signal_count(text, EMPATHY_PATTERNS), signal_count(text, FRUSTRATION_PATTERNS))
+        values = {"pos": _count_words(text, POSITIVE_WORDS),
+                  "neg": _count_words(text, NEGATIVE_WORDS),
+                  "emp": signal_count(text, EMPATHY_PATTERNS),
+                  "fru": signal_count(text, FRUSTRATION_PATTERNS)}
+        values.update({name: _has(text, p) for name, p in FLAG_PATTERNS.items()})
+        return cls(values)
 
     @classmethod
     def columns(cls) -> "Signals":
-        return cls(*[F.col(n) for n in cls.NAMES])
+        return cls({n: F.col(f"_{n}") for n in (*cls.COUNTS, *FLAG_PATTERNS)})
 
 
 def with_signals(df, text_col: str):
-    """``df`` with the four signal counts of ``text_col`` added as columns."""
-    sig = Signals.of(F.col(text_col))
-    return df.select("*", sig.pos.alias("_pos"), sig.neg.alias("_neg"), sig.emp.alias("_emp"),
-                     sig.fru.alias("_fru"))
+    """``df`` with every signal of ``text_col`` added as a ``_name`` column. The text
+    is lower-cased once, in its own projection, before the signals read it."""
+    low = df.select("*", _low(F.col(text_col)).alias("_lowtext"))
+    sig = Signals.of(F.col("_lowtext"))
+    return low.select("*", *[v.alias(f"_{k}") for k, v in sig.values.items()]).drop("_lowtext")
 
 
 def sentiment(text: Column, sig: Signals | None = None) -> tuple[Column, Column]:
@@ -144,14 +169,15 @@ def audio_category_reply(text: Column) -> Column:
 def disposition_reply(text: Column, sig: Signals | None = None) -> Column:
     sig = sig or Signals.of(text)
     frustration, empathy = sig.fru, sig.emp
-    return (F.when(_has(text, ESCALATION) | (frustration >= 3), "escalate_to_supervisor")
+    return (F.when(sig.flag("escal") | (frustration >= 3), "escalate_to_supervisor")
             .when((frustration >= 1) & (empathy == 0), "coaching_opportunity")
             .otherwise("routine"))
 
 
-def protocol_reply(text: Column) -> Column:
-    ident = _has(text, IDENTITY_CHECK)
-    closing = _has(text, FURTHER_ASSISTANCE) | _has(text, CLOSING)
+def protocol_reply(text: Column, sig: Signals | None = None) -> Column:
+    sig = sig or Signals.of(text)
+    ident = sig.flag("ident")
+    closing = sig.flag("further") | sig.flag("closing")
     return (F.when(ident & closing, "compliant").when(ident | closing, "partially_compliant")
             .otherwise("non_compliant"))
 
@@ -164,14 +190,13 @@ def criterion_scores(text: Column, greeting: Column, closing: Column,
     return {
         "greeting": F.when(_has(greeting, r"thank(s| you) for calling"), 5)
         .when(_has(greeting, r"\b(hello|hi|good (morning|afternoon|evening))\b"), 3).otherwise(1),
-        "identity_verification": F.when(_has(text, IDENTITY_CHECK), 5).otherwise(2),
+        "identity_verification": F.when(sig.flag("ident"), 5).otherwise(2),
         "empathy": F.when(empathy >= 3, 5).when(empathy >= 1, 4).otherwise(2),
-        "commitment": F.when(_has(text, COMMITMENT), 4).otherwise(2),
-        "branding": F.when(_has(text, BRANDING), 5).otherwise(2),
-        "compliance": F.when(_has(text, IDENTITY_CHECK) & ~_has(text, r"\b\d{3}-\d{2}-\d{4}\b"), 4)
-        .otherwise(2),
-        "resolution": F.when(_has(text, RESOLUTION), 4).otherwise(2),
-        "further_assistance": F.when(_has(text, FURTHER_ASSISTANCE), 5).otherwise(1),
+        "commitment": F.when(sig.flag("commit"), 4).otherwise(2),
+        "branding": F.when(sig.flag("brand"), 5).otherwise(2),
+        "compliance": F.when(sig.flag("ident") & ~sig.flag("ssn"), 4).otherwise(2),
+        "resolution": F.when(sig.flag("resol"), 4).otherwise(2),
+        "further_assistance": F.when(sig.flag("further"), 5).otherwise(1),
         "closing": F.when(_has(closing, CLOSING), 5).otherwise(2),
         "customer_service": F.when(frustration >= 2, 2).when(frustration == 1, 3).otherwise(4),
     }
@@ -198,8 +223,8 @@ def judge_reply(text: Column, sig: Signals | None = None) -> Column:
     sig = sig or Signals.of(text)
     empathy, frustration = sig.emp, sig.fru
     raw = (F.lit(2) + F.when(empathy >= 1, 1).otherwise(0)
-           + F.when(_has(text, RESOLUTION), 1).otherwise(0)
-           + F.when(_has(text, CLOSING), 1).otherwise(0)
+           + F.when(sig.flag("resol"), 1).otherwise(0)
+           + F.when(sig.flag("closing"), 1).otherwise(0)
            - F.when(frustration >= 2, 1).otherwise(0))
     score = F.greatest(F.lit(1), F.least(F.lit(5), raw))
     summary = F.concat(F.lit("Judge: "), empathy.cast("string"), F.lit(" empathy and "),
@@ -223,8 +248,8 @@ def topics_reply(text: Column, sig: Signals | None = None) -> Column:
     intent = F.concat(topics[0], F.lit(" request"))
     areas = F.filter(F.array(
         F.when(sig.emp == 0, F.lit("empathy")),
-        F.when(~_has(text, IDENTITY_CHECK), F.lit("identity verification")),
-        F.when(~_has(text, FURTHER_ASSISTANCE), F.lit("closing"))), lambda x: x.isNotNull())
+        F.when(~sig.flag("ident"), F.lit("identity verification")),
+        F.when(~sig.flag("further"), F.lit("closing"))), lambda x: x.isNotNull())
     return F.to_json(F.struct(topics.alias("topics"), intent.alias("intent"),
                               areas.alias("improvement_areas")))
 
@@ -233,18 +258,19 @@ def rubric_assessment_reply(text: Column, categories: list[str],
                             sig: Signals | None = None) -> Column:
     """Audio rubric reply: overall score, criterion map keyed by category, flags,
     notes and review flag."""
-    empathy = (sig or Signals.of(text)).emp
+    sig = sig or Signals.of(text)
+    empathy = sig.emp
     base = {
         "greeting": F.when(_has(text, r"thank(s| you) for calling"), 5).otherwise(3),
         "empathy": F.when(empathy >= 3, 5).when(empathy >= 1, 4).otherwise(2),
-        "accuracy": F.when(_has(text, RESOLUTION), 4).otherwise(3),
-        "escalation": F.when(_has(text, ESCALATION), 4).otherwise(3),
-        "compliance": F.when(_has(text, IDENTITY_CHECK), 4).otherwise(2),
+        "accuracy": F.when(sig.flag("resol"), 4).otherwise(3),
+        "escalation": F.when(sig.flag("escal"), 4).otherwise(3),
+        "compliance": F.when(sig.flag("ident"), 4).otherwise(2),
     }
     scores = {c: base.get(c, F.lit(3)) for c in categories}
     mean = sum(scores.values(), F.lit(0)) / F.lit(float(max(len(scores), 1)))
     overall = F.round(mean, 0).cast("int")
-    flags = F.filter(F.array(F.when(~_has(text, IDENTITY_CHECK), F.lit("missing_identity_check"))),
+    flags = F.filter(F.array(F.when(~sig.flag("ident"), F.lit("missing_identity_check"))),
                      lambda x: x.isNotNull())
     return F.to_json(F.struct(
         overall.alias("overall_score"),

@@ -60,8 +60,9 @@ def label_sentiment(spark: SparkSession, root: str) -> DataFrame:
     calls = off.with_signals(call_texts(spark, root), "transcript")
     sig = off.Signals.columns()
     text_reply = off.sentiment_reply(F.col("transcript"), sig)
-    audio_reply = off.sentiment_detail_reply(F.col("transcript"), sig)
-    audio_fields = rp.enrichment_values("sentiment_detail", audio_reply)
+    calls = rp.with_parsed(calls.select(
+        "*", off.sentiment_detail_reply(F.col("transcript"), sig).alias("_reply")), "_reply")
+    audio_fields = rp.enrichment_values("sentiment_detail", F.col("_reply"), F.col("_v"))
     is_text = F.col("source") == "text"
     return calls.select(
         "source", "call_key",
@@ -84,16 +85,17 @@ def classify_calls(spark: SparkSession, root: str) -> DataFrame:
         F.when(is_text, R.label_in(off.text_category_reply(t), rp.TEXT_CATEGORIES))
         .otherwise(audio_category["call_category"]).alias("call_category"),
         F.when(is_text, R.label_in(off.disposition_reply(t, sig), rp.DISPOSITIONS)).alias("disposition"),
-        F.when(is_text, R.label_in(off.protocol_reply(t), rp.PROTOCOL_ADHERENCE))
+        F.when(is_text, R.label_in(off.protocol_reply(t, sig), rp.PROTOCOL_ADHERENCE))
         .alias("protocol_adherence"))
 
 
 def extract_topics_intent(spark: SparkSession, root: str) -> DataFrame:
     """Topics (2-5), customer intent and agent improvement areas (0-3) per call."""
     calls = off.with_signals(call_texts(spark, root), "transcript")
-    reply = off.topics_reply(F.col("transcript"), off.Signals.columns())
-    fields = rp.enrichment_values("topics", reply)
-    v = R.parse_object(reply)
+    calls = rp.with_parsed(calls.select(
+        "*", off.topics_reply(F.col("transcript"), off.Signals.columns()).alias("_reply")), "_reply")
+    v = F.col("_v")
+    fields = rp.enrichment_values("topics", F.col("_reply"), v)
     return calls.select("source", "call_key", fields["topics"].alias("topics"),
                         fields["intent"].alias("intent"),
                         F.coalesce(R.array_json(v, "improvement_areas"), F.lit("[]"))
@@ -145,12 +147,12 @@ def judge_calls(spark: SparkSession, root: str) -> DataFrame:
     cut = cards.select("interaction_id", "overall_qa_score",
                        F.substring(F.col("full_transcript"), 1, JUDGE_INPUT_CHARS).alias("judge_input"))
     cut = off.with_signals(cut, "judge_input")
-    reply = off.judge_reply(F.col("judge_input"), off.Signals.columns())
-    return cut.select("interaction_id",
-                        F.round(F.col("overall_qa_score"), 0).alias("pipeline_score"),
-                        rp.judge_score(reply).alias("judge_score"),
-                        rp.judge_summary(reply).alias("summary"),
-                        reply.alias("reply"))
+    replied = rp.with_parsed(cut.select(
+        "*", off.judge_reply(F.col("judge_input"), off.Signals.columns()).alias("reply")),
+        "reply", raw=True)
+    return replied.select("interaction_id",
+                          F.round(F.col("overall_qa_score"), 0).alias("pipeline_score"),
+                          *rp.judge_fields(), "reply")
 
 
 def guideline_and_safety_judges(spark: SparkSession, root: str) -> DataFrame:
@@ -169,13 +171,11 @@ def evaluate_scorers_run(spark: SparkSession, root: str, work: str | None = None
     values) and the seven pass rates are joined back as a broadcast of seven rows.
     """
     work = work or new_work_dir(spark, "evaluate_scorers_run")
-    records = ev.evaluation_records(_t(spark, root, "scorecards"), _t(spark, root, "model_replies"))
+    records = jd.with_judge_signals(
+        ev.evaluation_records(_t(spark, root, "scorecards"), _t(spark, root, "model_replies")))
     code = ev.code_scorer_columns(F.col("score"), F.col("summary"))
-    verdicts = {
-        "safety": jd.safety_judge(F.col("transcript"), F.col("summary")),
-        "empathy_check": jd.empathy_judge(F.col("transcript")),
-        "frustration_handling": jd.frustration_judge(F.col("transcript")),
-    }
+    judged = jd.judge_verdicts()
+    verdicts = {name: judged[name] for name in ["safety", "empathy_check", "frustration_handling"]}
     pairs = [F.struct(F.lit(name).alias("scorer"), (v["value"] == "yes").alias("value"),
                       v["rationale"].alias("rationale")) for name, v in verdicts.items()]
     pairs += [F.struct(F.lit(name).alias("scorer"), code[name].alias("value"),
@@ -300,7 +300,9 @@ def score_conversations(spark: SparkSession, root: str, evaluated_at=None,
     calls = calls.select("*", *[v.alias(f"_c_{k}") for k, v in crit.items()])
     reply = off.scorecard_reply(t, F.col("greeting"), F.col("closing"),
                                 scores={k: F.col(f"_c_{k}") for k in crit})
-    card = rp.scorecard_fields(reply)
+    # The reply is written once and parsed once; every field reads the parsed value.
+    calls = rp.with_parsed(calls.select("*", reply.alias("_reply")), "_reply")
+    card = rp.scorecard_fields(F.col("_reply"), F.col("_v"))
     scored = calls.select(
         "interaction_id", "agent_name", "queue", "direction", "division",
         F.col("num_utterances"), F.col("call_duration_seconds").cast("int").alias("call_duration_seconds"),
@@ -308,7 +310,7 @@ def score_conversations(spark: SparkSession, root: str, evaluated_at=None,
         text_sentiment(off.sentiment_reply(t, sig)).alias("sentiment"),
         R.label_in(off.text_category_reply(t), rp.TEXT_CATEGORIES).alias("call_category"),
         R.label_in(off.disposition_reply(t, sig), rp.DISPOSITIONS).alias("disposition"),
-        R.label_in(off.protocol_reply(t), rp.PROTOCOL_ADHERENCE).alias("protocol_adherence"),
+        R.label_in(off.protocol_reply(t, sig), rp.PROTOCOL_ADHERENCE).alias("protocol_adherence"),
         *card[1:11], card[11].alias("overall_qa_score"), card[12], card[13],
         script_similarity(F.col("greeting"), GREETING_SCRIPT).cast("double").alias("greeting_adherence"),
         script_similarity(F.col("closing"), CLOSING_SCRIPT).cast("double").alias("closing_adherence"),
