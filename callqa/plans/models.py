@@ -479,3 +479,12 @@ def enrich_pending_recordings(spark: SparkSession, root: str, backend=None, eval
     rows = inc.enrich_from_replies(pending, _t(spark, root, "bronze_calls"), replies, keys,
                                    evaluated_at)
     return gold.append(rows, f"{work}/staging")
+
+
+def coaching_from_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Which agents need coaching, and on what, straight from the raw call exports:
+    stitch the utterances, score every call (offline rules unless a model is wired
+    in), then report agent and criterion pairs below 3.5."""
+    from callqa.operators.reports import coaching_opportunities
+
+    return coaching_opportunities(score_conversations(spark, root))

@@ -89,3 +89,12 @@ def test_sql_functions_equal_the_operators(spark):
     assert judged == api
     words = sorted(r[0] for r in spark.sql("SELECT callqa_word_count(transcription) FROM t_silver").collect())
     assert words == sorted(r["word_count"] for r in audio.transcript_stats(spark, root).collect())
+
+
+def test_coaching_from_exports_scores_and_reports(spark):
+    rows = models.coaching_from_exports(spark, data_root("sf0.001")).collect()
+    assert all(r["avg_criterion_score"] < 3.5 for r in rows)
+    assert all(r["action_needed"] == ("URGENT" if r["avg_criterion_score"] < 2.5 else "COACH")
+               for r in rows if r["avg_criterion_score"] not in (2.5,))
+    means = [r["avg_criterion_score"] for r in rows]
+    assert means == sorted(means)
