@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,11 +41,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     lost executor never takes written state with it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    context = None
+    try:
+        context = spark.sparkContext
+        root = root or context.getCheckpointDir()
+    except Exception:
+        pass
+    if not root and context is not None and context.master.startswith("local"):
+        # A single-machine session (tests, local runs) has no cluster to share with:
+        # give it a private folder of its own, as a test would.
+        root = tempfile.mkdtemp(prefix="callqa-ckpt-")
+        context.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "No shared checkpoint folder: set spark.checkpoint.dir (or "
