@@ -32,3 +32,31 @@ def test_parsers_never_raise(spark, replies):
     enriched = rp.parse_enrichment_replies(df).where(F.col("task") == "rubric_assessment").collect()
     assert all(r["compliance_flags"] is not None and r["overall_qa_score"] is not None
                for r in enriched)
+
+
+def test_literal_gate_never_changes_a_regex_result(spark):
+    import random
+
+    from callqa.functions.text import matches
+    from callqa.operators.evaluation import EMPATHY_PATTERNS, FRUSTRATION_PATTERNS
+    from callqa.operators.judges import UNSAFE_PATTERNS
+    from callqa.operators.offline import FLAG_PATTERNS
+
+    patterns = ([r"\b" + p + r"\b" for p in EMPATHY_PATTERNS + FRUSTRATION_PATTERNS]
+                + list(FLAG_PATTERNS.values()) + UNSAFE_PATTERNS)
+    words = ("i understand that must be frustrating sorry i'm i am this is ridiculous "
+             "speak to a your manager supervisor waste of my time cancel my file complaint "
+             "date of birth member number verify anything else have a great day thank you "
+             "for calling thanks i will i'll within five business days approved sent kill "
+             "threats 123-45-6789 transfer you to the escalated that's completely valid "
+             "patience hear you let me help appreciate see how been waiting so").split()
+    rng = random.Random(11)
+    # Made-up texts: random word sequences over the phrases' vocabulary.
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randint(0, 25))) for _ in range(300)]
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    cols = []
+    for i, p in enumerate(patterns):
+        cols.append((F.col("t").rlike(p) == matches(F.col("t"), p)).alias(f"c{i}"))
+    row = df.select(*[F.min(c.cast("int")).alias(f"m{i}")
+                      for i, c in enumerate(cols)]).first()
+    assert all(v == 1 for v in row)
