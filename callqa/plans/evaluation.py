@@ -73,9 +73,16 @@ def judge_agreement_gate(spark: SparkSession, root: str, evaluated_at=None,
     return gate
 
 
-def review_triage_queue(spark: SparkSession, root: str) -> DataFrame:
-    """Calls where pipeline and judge disagree or the judge gave no score."""
-    return ev.triage_queue(_judged(spark, root))
+def review_triage_queue(spark: SparkSession, root: str, judge_scores: str | None = None) -> DataFrame:
+    """Calls where pipeline and judge disagree or the judge gave no score.
+
+    ``judge_scores`` is the folder a gate run persisted its judged calls to
+    (``<work>/judge_scores`` of ``judge_agreement_gate``); reading it makes the queue
+    and that run's gate use the very same judge scores. Without it the judged calls
+    are derived from the stored replies.
+    """
+    judged = spark.read.parquet(judge_scores) if judge_scores else _judged(spark, root)
+    return ev.triage_queue(judged)
 
 
 def evaluation_scorer_results(spark: SparkSession, root: str) -> DataFrame:

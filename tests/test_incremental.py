@@ -193,3 +193,18 @@ def test_transcription_attempts_are_counted_and_retried(spark, tmp_path):
     assert {r["status"] for r in third.collect()} == {"transcribed"}
     fourth = models.transcribe_pending_recordings(spark, root, target=silver, attempts_log=log)
     assert fourth.count() == 0
+
+
+def test_gate_and_triage_read_the_same_judge_scores(spark, tmp_path):
+    from callqa.plans import evaluation
+    root = data_root("sf0.01")
+    work = str(tmp_path / "run")
+    gate = evaluation.judge_agreement_gate(spark, root, work=work).first()
+    queue = evaluation.review_triage_queue(spark, root, judge_scores=f"{work}/judge_scores")
+    derived = evaluation.review_triage_queue(spark, root)
+    assert sorted(map(tuple, queue.collect())) == sorted(map(tuple, derived.collect()))
+    judged = spark.read.parquet(f"{work}/judge_scores")
+    both = judged.where(F.col("pipeline_score").isNotNull() & F.col("judge_score").isNotNull())
+    assert gate["total_evaluated"] == both.count()
+    history = spark.read.parquet(f"{work}/gate_runs")
+    assert history.count() == spark.read.parquet(f"{root}/gate_runs.parquet").count() + 1
