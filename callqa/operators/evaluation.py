@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callqa.functions.numeric import half_up_ratio, pct_half_up, round_half_up_int
-from callqa.functions.text import matches, strip_ws
+from callqa.functions.numeric import (DOUBLE_SCALE, half_up_ratio, mean_half_up, pct_half_up,
+                                      round_half_up_int)
+from callqa.functions.text import matches, strip_ws, utc_date
 from callqa.operators.replies import (judge_score, judge_summary, latest_reply_per_subject,
                                       with_parsed)
 
@@ -439,3 +440,15 @@ def judge_bias_by_agent(judged: DataFrame, scorecards: DataFrame) -> DataFrame:
                     "score_gap", "_gap")
             .orderBy(F.col("_gap").desc(), F.col("agent_name").asc_nulls_last())
             .drop("_gap"))
+
+
+def gate_monthly_summary(history: DataFrame) -> DataFrame:
+    """Per UTC month of the gate history: runs, passed runs, pass rate (1 dp) and the
+    exact mean within-1-point agreement of runs that have one (1 dp)."""
+    month = F.date_trunc("month", utc_date(F.col("evaluated_at")).cast("timestamp")).cast("date")
+    return (history.groupBy(month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("runs"),
+                 F.count_if(F.col("quality_gate") == "PASS").alias("passed"),
+                 pct_half_up("count_if(quality_gate = 'PASS')", "count(1)", 1).alias("pass_rate_pct"),
+                 mean_half_up("pct_within_1_point", 1, DOUBLE_SCALE).alias("avg_pct_within_1_point"))
+            .orderBy("month"))

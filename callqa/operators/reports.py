@@ -341,3 +341,19 @@ def audio_queue_performance(enriched: DataFrame) -> DataFrame:
                        *[f"avg_{c}" for c in AUDIO_CRITERIA], "flagged_calls",
                        pct_half_up("_excellent", "total_calls", 1).alias("pct_excellent"))
             .orderBy(F.col("avg_score").desc_nulls_last(), F.col("queue_type").asc_nulls_last()))
+
+
+def queue_handle_time_quality(scorecards: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Per queue of the scored calls: calls matched to their metadata, exact mean
+    handle time (whole seconds) and exact mean overall score (2 dp), to see whether
+    longer calls score better. Metadata repeated in the export counts once per call."""
+    meta = (interactions.where(F.col("Conversation_ID").isNotNull())
+            .groupBy(F.col("Conversation_ID").alias("interaction_id"))
+            .agg(F.min("Total_Handle").alias("handle")))
+    joined = scorecards.select("interaction_id", "queue", "overall_qa_score").join(
+        meta, "interaction_id", "inner")
+    return (joined.groupBy("queue")
+            .agg(F.count(F.lit(1)).alias("calls"),
+                 mean_half_up("handle", 0).alias("avg_handle_seconds"),
+                 _dmean("overall_qa_score", 2).alias("avg_score"))
+            .orderBy(F.col("queue").asc_nulls_last()))

@@ -197,3 +197,8 @@ def reviewer_agreement(spark: SparkSession, root: str) -> DataFrame:
 def judge_bias_by_agent(spark: SparkSession, root: str) -> DataFrame:
     """Per agent: how far the pipeline's scores sit above or below the judge's."""
     return ev.judge_bias_by_agent(_judged(spark, root), _t(spark, root, "scorecards"))
+
+
+def gate_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly pass rate and agreement of the quality-gate history."""
+    return ev.gate_monthly_summary(_t(spark, root, "gate_runs"))

@@ -139,3 +139,9 @@ def audio_flagged_calls(spark: SparkSession, root: str) -> DataFrame:
 def audio_queue_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per-queue quality of the audio calls."""
     return rep.audio_queue_performance(_enriched(spark, root))
+
+
+def queue_handle_time_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Mean handle time beside mean score per queue of the scored calls."""
+    return rep.queue_handle_time_quality(_scorecards(spark, root),
+                                         read_table(spark, root, "interactions"))
