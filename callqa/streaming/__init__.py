@@ -1,0 +1 @@
+"""Checkpointed Structured Streaming jobs that run until caught up (availableNow)."""
