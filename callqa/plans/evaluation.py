@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from callqa.functions.numeric import half_up_ratio
 from callqa.operators import evaluation as ev
+from callqa.operators import judges as jd
 from callqa.operators import replies as rp
 from callqa.operators.reports import agent_leaderboard as leaderboard
 from callqa.session import new_work_dir, run_time
@@ -152,12 +153,13 @@ def gated_agent_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_run_metrics(spark: SparkSession, root: str, evaluated_at=None,
-                       work: str | None = None) -> DataFrame:
+                       work: str | None = None, with_judges: bool = False) -> DataFrame:
     """Append this run (agreement metrics and code-scorer means) to the gate history.
 
-    The history is copied, never replaced; an older history without scorer columns
-    gains them (NULL for older runs). Model-judge means stay NULL without a judge
-    backend.
+    The history (two runs a day) is copied, never replaced; an older history without
+    scorer columns gains them (NULL for older runs). The safety, empathy and
+    frustration-handling means come from the guideline judges: NULL unless
+    ``with_judges`` runs them (offline rules) over the evaluation set.
     """
     evaluated_at = evaluated_at or run_time()
     work = work or new_work_dir(spark, "record_run_metrics")
@@ -178,6 +180,18 @@ def record_run_metrics(spark: SparkSession, root: str, evaluated_at=None,
     for scorer in ["score_accuracy", "score_inflation_check", "rubric_completeness",
                    "summary_quality"]:
         means[f"{scorer}_mean"] = mean_of(scorer)
+    if with_judges:
+        records = jd.with_judge_signals(
+            ev.evaluation_records(_t(spark, root, "scorecards"), _t(spark, root, "model_replies")))
+        verdicts = jd.judge_verdicts()
+        judged_rates = records.agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.count_if(verdicts[name]["value"] == "yes").alias(name)
+              for name in ("safety", "empathy_check", "frustration_handling")]).first()
+        for name in ("safety", "empathy_check", "frustration_handling"):
+            if judged_rates["n"]:
+                means[f"{name}_mean"] = half_up_ratio(F.lit(judged_rates[name]),
+                                                      F.lit(judged_rates["n"]), 4)
     new_row = gate.select(F.lit(next_id).cast("long").alias("run_id"), *gate.columns,
                           *[v.alias(k) for k, v in means.items()])
     full = schema_of("gate_runs")

@@ -208,3 +208,18 @@ def test_gate_and_triage_read_the_same_judge_scores(spark, tmp_path):
     assert gate["total_evaluated"] == both.count()
     history = spark.read.parquet(f"{work}/gate_runs")
     assert history.count() == spark.read.parquet(f"{root}/gate_runs.parquet").count() + 1
+
+
+def test_record_run_metrics_appends_one_run(spark):
+    from callqa.plans import evaluation
+    root = data_root("sf0.01")
+    before = spark.read.parquet(f"{root}/gate_runs.parquet")
+    after = evaluation.record_run_metrics(spark, root, with_judges=True)
+    assert after.count() == before.count() + 1
+    new = after.orderBy(F.col("run_id").desc()).first()
+    assert new["run_id"] == before.agg(F.max("run_id")).first()[0] + 1
+    assert all(new[f"{s}_mean"] is not None for s in ("safety", "empathy_check", "score_accuracy"))
+    old_ids = {r[0] for r in before.select("run_id").collect()}
+    assert old_ids <= {r[0] for r in after.select("run_id").collect()}
+    plain = evaluation.record_run_metrics(spark, root).orderBy(F.col("run_id").desc()).first()
+    assert plain["safety_mean"] is None and plain["score_accuracy_mean"] == new["score_accuracy_mean"]
