@@ -185,6 +185,7 @@ def approximate_search(index: DataFrame, gold: DataFrame, k: int = 5, lists: int
              .join(assigned, "list")
              .select("question_key", "file_path",
                      cosine(F.col("q"), F.col("embedding")).alias("similarity")))
+    # One count per question (bounded by MAX_QUESTIONS) is read on the driver.
     counts = {r["question_key"]: r["count"] for r in pairs.groupBy("question_key").count().collect()}
     short = [i for i, key in enumerate(keys) if counts.get(key, 0) < k]
     if short:

@@ -167,6 +167,7 @@ def record_run_metrics(spark: SparkSession, root: str, evaluated_at=None,
     stored = spark.read.parquet(f"{root.rstrip('/')}/gate_runs.parquet")
     history = write_replace(stored, target)
     gate = ev.quality_gate(_judged(spark, root), evaluated_at)
+    # One row per code scorer (five at most) is read on the driver.
     rates = {r["scorer"]: r for r in code_scorer_pass_rates(spark, root).collect()}
     next_id = (history.agg(F.max("run_id")).first()[0] or 0) + 1
 
