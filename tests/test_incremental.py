@@ -223,3 +223,23 @@ def test_record_run_metrics_appends_one_run(spark):
     assert old_ids <= {r[0] for r in after.select("run_id").collect()}
     plain = evaluation.record_run_metrics(spark, root).orderBy(F.col("run_id").desc()).first()
     assert plain["safety_mean"] is None and plain["score_accuracy_mean"] == new["score_accuracy_mean"]
+
+
+def test_layer_schema_check_keeps_latest_result_and_skips_missing_layers(spark, tmp_path):
+    import shutil
+    from callqa.plans import audio
+    root = data_root("sf0.001")
+    history = str(tmp_path / "history")
+    first = audio.layer_schema_check(spark, root, history=history)
+    assert {r["status"] for r in first.collect()} == {"PASS"}
+    assert first.first()["pass_rate"] == 1.0
+    # A copy of the tables without the gold layer, made for the test.
+    partial = tmp_path / "partial"
+    partial.mkdir()
+    for name in ("bronze_calls", "speech_transcripts", "embedding_cache"):
+        shutil.copy(f"{root}/{name}.parquet", partial / f"{name}.parquet")
+    second = audio.layer_schema_check(spark, str(partial), history=history)
+    statuses = {r["check"]: r["status"] for r in second.collect()}
+    assert len(statuses) == first.count()
+    assert all(v == "SKIP" for k, v in statuses.items() if k.startswith("enriched_calls."))
+    assert second.first()["skipped"] > 0

@@ -92,3 +92,14 @@ def test_drift_stream_matches_sql(spark, tmp_path):
     cols = ["reply_id", "interaction_id", "judge_score", "drift_ok", "requested_at"]
     assert_same(spark_rows(out.select(*cols)), duck_rows(duck(root), load("stream_score_drift")),
                 ordered=False)
+
+
+def test_stitched_calls_are_laid_out_by_date(spark, tmp_path):
+    import os
+    root = data_root("sf0.001")
+    target = str(tmp_path / "by_date")
+    out = streams.stream_stitch_conversations(spark, root, target, str(tmp_path / "c"),
+                                              gap="6 hours", delay="1 hour")
+    if out.count():
+        folders = [d for d in os.listdir(target) if d.startswith("call_date=")]
+        assert folders
