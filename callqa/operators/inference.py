@@ -11,7 +11,10 @@ Backend contract: a picklable *factory*; calling it in a task returns a client,
 package ships an offline rule backend (``callqa.operators.offline``).
 
 Replies are meant to be stored (see ``callqa.operators.replies``) so that reruns and
-parser changes cost no model calls.
+parser changes cost no model calls. A Spark task that is retried (for example after
+a lost executor) sends its rows again; the reply store keys every request by a hash
+of model, task and request, so a repeated request adds a reply attempt, not a
+second call record.
 """
 
 from __future__ import annotations
