@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callqa.functions.numeric import DOUBLE_SCALE, half_up_ratio, mean_half_up, pct_half_up
-from callqa.functions.text import utc_date, word_count
+from callqa.functions.text import parse_utc_time, utc_date, word_count
 
 # Text scorecard criteria shown on the coaching report, with their labels.
 TEXT_COACHING_CRITERIA = [
@@ -357,3 +357,37 @@ def queue_handle_time_quality(scorecards: DataFrame, interactions: DataFrame) ->
                  mean_half_up("handle", 0).alias("avg_handle_seconds"),
                  _dmean("overall_qa_score", 2).alias("avg_score"))
             .orderBy(F.col("queue").asc_nulls_last()))
+
+
+def repeat_caller_rate(interactions: DataFrame, days: int = 7) -> DataFrame:
+    """Per queue: calls with a caller number and start time, how many were followed by
+    another call from the same number within ``days`` days, and that share (1 dp).
+
+    No caller's calls are paired with each other and no caller is ordered as one
+    group: calls are bucketed by (caller, UTC day), each bucket keeps only its first
+    and last start time, and each call probes the ``days + 1`` buckets from its own
+    day on. Middle buckets settle it by existing; the first and last compare times.
+    """
+    call = F.min(F.struct(F.col("Date"), F.col("ANI"), F.col("Queue")))
+    calls = (interactions.where(F.col("Conversation_ID").isNotNull())
+             .groupBy(F.col("Conversation_ID").alias("interaction_id")).agg(call.alias("c"))
+             .select("interaction_id", F.col("c.ANI").alias("ani"), F.col("c.Queue").alias("queue"),
+                     parse_utc_time(F.col("c.Date")).alias("t"))
+             .where(F.col("t").isNotNull() & F.col("ani").isNotNull() & (F.col("ani") != ""))
+             .withColumn("day", F.floor(F.unix_micros("t") / F.lit(86_400_000_000))))
+    buckets = calls.groupBy("ani", "day").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
+    probes = calls.select("interaction_id", "queue", "ani", "t", "day",
+                          F.explode(F.sequence(F.lit(0), F.lit(days))).alias("k"))
+    hit = (F.when(F.col("k") == 0, F.col("last_t") > F.col("t"))
+           .when(F.col("k") == days,
+                 F.unix_micros("first_t") <= F.unix_micros("t") + F.lit(days * 86_400_000_000))
+           .otherwise(F.col("first_t").isNotNull()))
+    joined = probes.join(buckets.withColumnRenamed("day", "bday"),
+                         (probes["ani"] == buckets["ani"]) & (probes["day"] + probes["k"] == F.col("bday")),
+                         "left").select("interaction_id", "queue", F.coalesce(hit, F.lit(False)).alias("hit"))
+    per_call = joined.groupBy("interaction_id", "queue").agg(F.max(F.col("hit").cast("int")).alias("r"))
+    return (per_call.groupBy("queue")
+            .agg(F.count(F.lit(1)).alias("calls"), F.sum("r").cast("long").alias("repeat_calls"))
+            .select("queue", "calls", "repeat_calls",
+                    pct_half_up("repeat_calls", "calls", 1).alias("repeat_rate_pct"))
+            .orderBy(F.col("queue").asc_nulls_last()))

@@ -145,3 +145,9 @@ def queue_handle_time_quality(spark: SparkSession, root: str) -> DataFrame:
     """Mean handle time beside mean score per queue of the scored calls."""
     return rep.queue_handle_time_quality(_scorecards(spark, root),
                                          read_table(spark, root, "interactions"))
+
+
+def repeat_caller_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per queue, the share of calls followed by another call from the same number
+    within seven days."""
+    return rep.repeat_caller_rate(read_table(spark, root, "interactions"), 7)

@@ -245,3 +245,25 @@ def test_gate_minimum_agreement_option(spark):
     assert ev.agreement_metrics(df, min_within_1=75.01).first()["quality_gate"] == "FAIL"
     empty = df.where(F.lit(False))
     assert ev.agreement_metrics(empty).first()["quality_gate"] == "FAIL"
+
+
+def test_repeat_caller_edges(spark):
+    schema = schema_of("interactions")
+    # Made-up calls from made-up numbers.
+    calls = [("a1", "+1-0", "Q", "2026-01-01 10:00:00"),   # next a2 same day later -> repeat
+             ("a2", "+1-0", "Q", "2026-01-01 11:00:00"),   # a3 exactly 7 days later -> repeat
+             ("a3", "+1-0", "Q", "2026-01-08 11:00:00"),   # a4 7 days + 1 s later -> not
+             ("a4", "+1-0", "Q", "2026-01-15 11:00:01"),
+             ("b1", "+1-1", "Q", "2026-02-01 09:00:00"),   # b2 same second -> not
+             ("b2", "+1-1", "Q", "2026-02-01 09:00:00"),
+             ("c1", "", "Q", "2026-02-01 09:00:00"),       # no number -> not counted
+             ("d1", "+1-2", "R", "01/02/2026 09:00")]      # unreadable time -> not counted
+    rows = []
+    for cid, ani, queue, date in calls:
+        d = dict.fromkeys(schema.fieldNames())
+        d.update(Conversation_ID=cid, ANI=ani, Queue=queue, Date=date, Direction="inbound",
+                 Duration=1)
+        rows.append(tuple(d[f] for f in schema.fieldNames()))
+    out = rep.repeat_caller_rate(spark.createDataFrame(rows, schema), 7).collect()
+    assert [(r["queue"], r["calls"], r["repeat_calls"], r["repeat_rate_pct"]) for r in out] == [
+        ("Q", 6, 2, 33.3)]

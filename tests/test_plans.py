@@ -22,7 +22,7 @@ REPORT_JOBS = [reports.agent_leaderboard, reports.queue_performance, reports.coa
                evaluation.calibration_sample, evaluation.judge_bias_by_agent,
                audio.transcription_status, audio.enrichment_status, audio.check_lineage,
                audio.check_gold, audio.pending_transcription, audio.pending_enrichment,
-               search.embedding_sync_plan, text.script_lines]
+               search.embedding_sync_plan, text.script_lines, reports.repeat_caller_rate]
 
 
 def _plan(df) -> str:
