@@ -7,7 +7,7 @@ model is asked for, and the real reply parsers turn them into typed columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa.functions import replies as R
@@ -488,3 +488,47 @@ def coaching_from_exports(spark: SparkSession, root: str) -> DataFrame:
     from callqa.operators.reports import coaching_opportunities
 
     return coaching_opportunities(score_conversations(spark, root))
+
+
+SENTIMENT_RANK = {"negative": 0, "mixed": 1, "neutral": 1, "positive": 2}
+
+
+def sentiment_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Per exported call: the customer's sentiment over the first and the last third of
+    its lines (offline lexicon rules unless a model is wired in) and whether the call
+    improved, worsened or stayed the same, to find calls an agent turned around."""
+    return sentiment_shift_of(_t(spark, root, "utterances"))
+
+
+def sentiment_shift_of(utterances: DataFrame) -> DataFrame:
+    """Customer sentiment of the opening and closing thirds of each call's lines.
+
+    Lines are ordered inside each call's group (line number, then text) and the
+    thirds are array slices, so no window over a call is needed."""
+    line = F.struct(F.col("line_num"), F.coalesce(F.col("transcribed_text"), F.lit("")).alias("text"),
+                    F.upper(F.trim(F.col("participant_type"))).alias("speaker"))
+    calls = (utterances.groupBy("interaction_id")
+             .agg(F.array_sort(F.collect_list(line)).alias("lines"))
+             .withColumn("n", F.size("lines"))
+             .withColumn("third", F.ceil(F.col("n") / F.lit(3)).cast("int")))
+
+    def customer_text(part: Column) -> Column:
+        said = F.filter(part, lambda x: x["speaker"] == "EXTERNAL")
+        return F.array_join(F.transform(said, lambda x: x["text"]), " ")
+
+    opening = customer_text(F.slice("lines", F.lit(1), F.col("third")))
+    closing = customer_text(F.slice("lines", F.col("n") - F.col("third") + 1, F.col("third")))
+    texts = calls.select("interaction_id", "n", opening.alias("_open"), closing.alias("_close"))
+    labelled = texts.select("interaction_id", F.col("n").cast("long").alias("n_lines"),
+                            off.sentiment_reply(F.col("_open")).alias("opening_sentiment"),
+                            off.sentiment_reply(F.col("_close")).alias("closing_sentiment"))
+
+    def rank(c: Column) -> Column:
+        expr = None
+        for label, r in SENTIMENT_RANK.items():
+            expr = F.when(c == label, r) if expr is None else expr.when(c == label, r)
+        return expr
+
+    o, c = rank(F.col("opening_sentiment")), rank(F.col("closing_sentiment"))
+    return labelled.select("*", F.when(c > o, "improved").when(c < o, "worsened")
+                           .otherwise("unchanged").alias("shift"))

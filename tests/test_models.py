@@ -98,3 +98,37 @@ def test_coaching_from_exports_scores_and_reports(spark):
                for r in rows if r["avg_criterion_score"] not in (2.5,))
     means = [r["avg_criterion_score"] for r in rows]
     assert means == sorted(means)
+
+
+def test_sentiment_shift_matches_a_plain_python_count(spark):
+    import math
+
+    import pandas as pd
+
+    from callqa.operators.offline import NEGATIVE_WORDS, POSITIVE_WORDS
+
+    root = data_root("sf0.01")
+    got = {r["interaction_id"]: (r["n_lines"], r["opening_sentiment"], r["closing_sentiment"])
+           for r in models.sentiment_shift(spark, root).collect()}
+    u = pd.read_parquet(f"{root}/utterances.parquet")
+
+    def label(text: str) -> str:
+        low = text.lower()
+        p = len(re.findall(r"\b(" + "|".join(POSITIVE_WORDS) + ")", low))
+        n = len(re.findall(r"\b(" + "|".join(NEGATIVE_WORDS) + ")", low))
+        if p == 0 and n == 0:
+            return "neutral"
+        if p > 0 and n > 0 and min(p, n) * 2 >= max(p, n):
+            return "mixed"
+        return "positive" if p > n else "negative" if n > p else "mixed"
+
+    for call, g in u.groupby("interaction_id"):
+        lines = sorted(zip(g["line_num"], g["transcribed_text"].fillna(""),
+                           g["participant_type"].fillna("").str.strip(" ").str.upper()))
+        third = math.ceil(len(lines) / 3)
+
+        def said(part):
+            return " ".join(t for _, t, s in part if s == "EXTERNAL")
+
+        want = (len(lines), label(said(lines[:third])), label(said(lines[len(lines) - third:])))
+        assert got[call] == want
