@@ -1,8 +1,9 @@
 """Audio pipeline jobs: recordings -> bronze -> silver -> gold, their status
 reports and data-quality checks. Each job reads a folder of tables:
-``job(spark, root)``. Jobs that append or rewrite a layer work on a copy of it in a
-fresh folder under the shared checkpoint folder (or a ``target`` folder given by
-the caller) and return exactly the rows they wrote.
+``job(spark, root)``. Jobs that append to a layer read the input table as a
+read-only base and append to a delta folder under the shared checkpoint folder (or
+to a ``target`` layer given by the caller); rewrites go to a new version folder.
+Every writing job returns exactly the rows it wrote.
 """
 
 from __future__ import annotations
