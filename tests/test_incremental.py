@@ -243,3 +243,17 @@ def test_layer_schema_check_keeps_latest_result_and_skips_missing_layers(spark,
     assert len(statuses) == first.count()
     assert all(v == "SKIP" for k, v in statuses.items() if k.startswith("enriched_calls."))
     assert second.first()["skipped"] > 0
+
+
+def test_layer_reads_base_and_delta_and_appends_only_to_delta(spark, tmp_path):
+    from callqa.sources.sinks import Layer
+    from pyspark.sql import types as T
+    schema = T.StructType.fromDDL("k STRING, v INT")
+    base = str(tmp_path / "base")
+    spark.createDataFrame([("a", 1), ("b", 2)], schema).write.parquet(base)
+    layer = Layer(spark, schema, str(tmp_path / "delta"), base)
+    assert layer.read().count() == 2 and layer.appended().count() == 0
+    added = layer.append(spark.createDataFrame([("c", 3)], schema), str(tmp_path / "stage"))
+    assert [tuple(r) for r in added.collect()] == [("c", 3)]
+    assert sorted(tuple(r) for r in layer.read().collect()) == [("a", 1), ("b", 2), ("c", 3)]
+    assert spark.read.parquet(base).count() == 2
