@@ -24,6 +24,13 @@ def text_bytes(batch: pa.RecordBatch, name: str = "text") -> list[bytes]:
     return batch.column(name).cast(pa.binary()).to_pylist()
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Cut batches down, for functions whose output is much larger than their input."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """64-bit hashes of the words of a text, with A-Z in lower case. Words are what
     stands between space, tab, line feed, vertical tab, form feed and return."""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callqa.llm import exact_dedup, language, near_dedup, quality
+from callqa.llm import (decontamination, encoding, exact_dedup, language, licenses, near_dedup, ngram_model,
+                        personal_data, quality, secrets)
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -43,3 +46,60 @@ def quality_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that read like those labelled as good."""
     return quality.select_by_importance(read(spark, sf_dir, "documents"),
                                         good_documents(read(spark, sf_dir, "labels")))
+
+
+def _digest(items: Column) -> Column:
+    """SHA-256 of the items, joined by commas."""
+    return F.sha2(F.concat_ws(",", items), 256)
+
+
+def _as_text(spans: str) -> Column:
+    return F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+
+
+def _counts(spans: str, kinds: tuple[str, ...]) -> list[Column]:
+    of_kind = lambda kind: F.filter(spans, lambda s: s.kind == kind)
+    return [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers in every document."""
+    found = personal_data.find_personal_data(read(spark, sf_dir, "documents"))
+    return found.select("doc_id", *_counts("certain", personal_data.KINDS),
+                        _digest(_as_text("certain")).alias("base_sha256"),
+                        F.concat_ws(",", _as_text("spans")).alias("spans"))
+
+
+def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is under a language model of four of five folds."""
+    docs = read(spark, sf_dir, "documents")
+    found = ngram_model.score_texts(docs, docs.where(fold() != 1))
+    return found.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that quote benchmark items, with the items."""
+    return decontamination.find_leaks(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.find_licenses(read(spark, sf_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded and decoded again, as digests, with the bytes its pieces cover."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = encoding.decode_texts(encoding.encode_texts(read(spark, sf_dir, "documents"), model), model)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"),
+                        F.coalesce(F.array_max("ends"), F.lit(0)).cast("long").alias("n_bytes"))
+
+
+def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passwords, access keys and long hexadecimal tokens in every document."""
+    found = secrets.scan_secrets(read(spark, sf_dir, "documents"))
+    return found.select("doc_id", *_counts("plain", secrets.KINDS), _digest(_as_text("plain")).alias("base_sha256"),
+                        F.concat_ws(",", _as_text("spans")).alias("spans"), "n_unread")
