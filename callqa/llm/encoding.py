@@ -9,7 +9,6 @@ Summed piece lengths then project every piece to a byte span of the source.
 
 from __future__ import annotations
 
-import re
 import struct
 from collections.abc import Iterator
 
@@ -23,9 +22,6 @@ from sentencepiece import sentencepiece_model_pb2
 from callqa.llm.batches import id_and_text, small_batches, text_bytes
 
 SPACE = "▁"
-_STRETCH = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-#: Distinct stretches that a task remembers before it starts afresh.
-REMEMBERED = 200_000
 
 
 class CharMap:
@@ -69,12 +65,10 @@ class Encoder:
         self.prefix, self.trim, self.escape = (
             spec.add_dummy_prefix, spec.remove_extra_whitespaces, spec.escape_whitespaces)
         self.space = SPACE.encode() if self.escape else b" "
-        self.whole = sentencepiece.SentencePieceProcessor(model_proto=model)
         spec.precompiled_charsmap = b""
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = False
         self.segmenter = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.lengths = [1 if p.type == p.BYTE else len(p.piece.encode()) for p in proto.pieces]
-        self.known: dict[str, tuple[list[int], list[int]]] = {}
+        self.lengths = np.array([1 if p.type == p.BYTE else len(p.piece.encode()) for p in proto.pieces])
 
     def normalise(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """Normalised text, and the source byte of each of its bytes, with the end added."""
@@ -113,29 +107,17 @@ class Encoder:
         origin = np.repeat([b for b, _, _ in parts], [len(new) for _, _, new in parts])
         return b"".join(new for _, _, new in parts), np.append(origin, parts[-1][1]).astype(np.int32)
 
-    def _segment(self, stretch: str) -> tuple[list[int], list[int]]:
-        ids = self.segmenter.encode(stretch)
-        sizes = [self.lengths[i] for i in ids]
-        if self.segmenter.unk_id() in ids:
-            sizes = [1 if self.segmenter.is_byte(i) else len(p.encode())
-                     for i, p in zip(ids, self.segmenter.encode(stretch, out_type=str))]
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        self.known[stretch] = ids, sizes
-        return ids, sizes
-
     def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of a text and the first and last source byte (exclusive) of every piece."""
-        text, origin = self.normalise(source)
-        ids: list[int] = []
-        sizes: list[int] = []
-        known = self.known
-        for stretch in _STRETCH.findall(text.decode()):
-            more, lengths = known.get(stretch) or self._segment(stretch)
-            ids += more
-            sizes += lengths
-        ends = np.cumsum(np.array(sizes, np.int64))
-        return np.array(ids, np.int32), origin[ends - sizes], origin[ends]
+        normal, origin = self.normalise(source)
+        text = normal.decode()
+        ids = np.array(self.segmenter.encode(text), np.int32)
+        sizes = self.lengths[ids]
+        if (ids == self.segmenter.unk_id()).any():
+            # What the vocabulary lacks has no length of its own: take that of the text.
+            sizes = np.array([len(p.encode()) for p in self.segmenter.encode(text, out_type=str)])
+        ends = np.cumsum(sizes)
+        return ids, origin[ends - sizes], origin[ends]
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
@@ -158,7 +140,7 @@ def _decode(model: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = sentencepiece.SentencePieceProcessor(model_file=SparkFiles.get(model))
         for batch in small_batches(batches):
-            texts = [decoder.decode(ids.values.tolist()) if ids.is_valid else None for ids in batch.column("ids")]
+            texts = [decoder.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column("ids")]
             columns = {name: batch.column(name) for name in batch.schema.names}
             yield pa.RecordBatch.from_pydict(columns | {"decoded": pa.array(texts, pa.string())})
     return run

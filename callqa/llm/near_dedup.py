@@ -218,7 +218,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .repartitionByRange("order_no", "turned").sortWithinPartitions("order_no", "turned")
              .mapInArrow(_neighbours, "a long, b long"))
     members = write_out(_place_in_blocks(connected_components(loose)), "cluster-members")
-    links = (members.join(docs, members.node == docs.doc_id).select("place", "node", "text")
+    # Without the hint a small corpus would send its members to every task, a large one not.
+    links = (members.hint("merge").join(docs, members.node == docs.doc_id).select("place", "node", "text")
              .repartition("place").sortWithinPartitions("place")
              .mapInArrow(_confirm(shingle_words, percent), "a long, b long"))
     found = connected_components(links)

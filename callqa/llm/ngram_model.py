@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callqa.llm.batches import id_and_text, text_bytes, word_hashes, write_out
+from callqa.llm.batches import id_and_text, small_batches, text_bytes, word_hashes, write_out
 from callqa.llm.index_words import positions
 
 #: Hash of the end of a text, which counts as a token.
@@ -44,7 +44,7 @@ class Sequence:
         n = max(len(values), 1)
         self.low_bits = max(0, int(universe // n).bit_length() - 1)
         high = (values >> self.low_bits).astype(np.int64)
-        size = n + int(universe >> self.low_bits) + 2
+        size = n + int(universe >> self.low_bits) + 66
         bits = np.zeros(-(-size // 64) * 64, np.uint8)
         bits[high + np.arange(len(values))] = 1
         self.high = np.packbits(bits, bitorder="little").view("<u8")
@@ -53,8 +53,8 @@ class Sequence:
         width = next(t for b, t in ((8, np.uint8), (16, np.uint16), (32, np.uint32), (64, np.uint64)) if self.low_bits <= b)
         self.low = (values & ((1 << self.low_bits) - 1)).astype(width)
 
-    def _before(self, high: np.ndarray) -> np.ndarray:
-        """How many values have high bits below ``high``: the ones before its zero bit."""
+    def _group(self, high: np.ndarray) -> np.ndarray:
+        """Where the ones of the values with these high bits begin: after as many zeros."""
         word = np.searchsorted(self.zeros, high, side="left") - 1
         word = np.maximum(word, 0)
         left = (high - self.zeros[word]).astype(np.int64)
@@ -65,15 +65,22 @@ class Sequence:
             left = np.where(skip, left - count, left)
             at += skip * step
             bits = np.where(skip, bits >> np.uint64(step), bits)
-        return np.where(high > 0, word * 64 + at + 1 - high, 0)
+        return np.where(high > 0, word * 64 + at + 1, 0)
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Place of each value in the sequence, or -1."""
         if not len(self.low) or not len(values):
             return np.full(len(values), -1)
         high, low = values >> self.low_bits, values & ((1 << self.low_bits) - 1)
-        begin, end = self._before(high), self._before(high + 1)
-        stop = end
+        start = self._group(high)
+        word, shift = start >> 6, (start & 63).astype(np.uint64)
+        after = np.where(shift > 0, self.high[np.minimum(word + 1, len(self.high) - 1)] << (np.uint64(64) - shift), 0)
+        ones = (self.high[word] >> shift) | after
+        size = np.bitwise_count(ones ^ (ones + np.uint64(1))).astype(np.int64) - 1
+        long = np.nonzero(size >= 63)[0]
+        size[long] = self._group(high[long] + 1) - 1 - start[long]
+        begin = start - high
+        stop = end = begin + size
         while (open_ := begin < end).any():
             middle = (begin + end) // 2
             below = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
@@ -107,19 +114,25 @@ class Model:
     def base(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.5) / self.bottom)
 
-    def places(self, numbers: np.ndarray) -> list[np.ndarray]:
+    def places(self, numbers: np.ndarray, closed: np.ndarray) -> list[np.ndarray]:
         """For each n-gram length from 1, the place in the trie of the n-gram that ends at
-        each word, or -1."""
+        each word, or -1. ``closed`` marks the ends of texts, which no n-gram crosses."""
         found = [np.where((numbers >= 0) & (numbers < self.size), numbers, -1)]
         for level in self.levels:
-            context = np.append(-1, found[-1][:-1])
+            context = self.contexts(found[-1], closed)
             value = context.astype(np.int64) * self.size + found[0]
-            live = np.nonzero((context >= 0) & (found[0] >= 0))[0]
+            # An n-gram is only kept where the shorter one that ends it is.
+            live = np.nonzero((context >= 0) & (found[-1] >= 0))[0]
             place = np.full(len(numbers), -1)
             place[live] = level["entries"].find(value[live])
             found.append(place)
         return found
 
+    @staticmethod
+    def contexts(places: np.ndarray, closed: np.ndarray) -> np.ndarray:
+        """The place of the n-gram right before each word, or -1."""
+        return np.append(-1, np.where(closed, -1, places)[:-1])
+
     def add_level(self, values: np.ndarray, counts: np.ndarray) -> None:
         """Add the next longer n-grams, given as context place * vocabulary size + word."""
         order = np.argsort(values)
@@ -174,21 +187,23 @@ class Model:
         for (owner, name), at in zip(owners, places):
             owner[name] = whole[at:at + owner[name].nbytes].view(owner[name].dtype)
 
-    def score(self, numbers: np.ndarray) -> float:
-        """Log10 probability of the words of a text, without the own part of rare words."""
-        places = self.places(numbers)
+    def score(self, numbers: np.ndarray, closed: np.ndarray) -> np.ndarray:
+        """Log10 probability of each word, without the own part of rare words."""
+        places = self.places(numbers, closed)
         total = np.where(numbers >= 0, self.base(self.counts[numbers]), 0.0)
         backs = [(self.back, self.back_table)] if self.levels else []
         backs += [(level["back"], level["back_table"]) for level in self.levels if "back" in level]
         for level, place, above, (back, table) in zip(self.levels, places[1:], places, backs):
-            context = np.append(-1, above[:-1])
+            context = self.contexts(above, closed)
             total = total + np.where(context >= 0, table[back[context]], 0.0)
             total = np.where(place >= 0, level["table"][level["codes"][place]], total)
-        return float(total.sum())
+        return total
 
 
-def _tokens(text: bytes) -> np.ndarray:
-    return np.append(word_hashes(text), END)
+def _tokens(texts: list[bytes]) -> np.ndarray:
+    """The words of all texts in a row, each text closed by its end."""
+    end = np.array([END])
+    return np.concatenate([part for text in texts for part in (word_hashes(text), end)])
 
 
 def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -197,11 +212,11 @@ def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 
 def _count(keys_of):
-    """Count the keys that ``keys_of`` gives for each text, adding up within the task."""
+    """Count the keys that ``keys_of`` gives for texts, adding up within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
-        for batch in batches:
-            parts.append(np.unique(np.concatenate([keys_of(t) for t in text_bytes(batch)]), return_counts=True))
+        for batch in small_batches(batches):
+            parts.append(np.unique(keys_of(text_bytes(batch)), return_counts=True))
             held += len(parts[-1][0])
             if held > _FLUSH:
                 parts = [_tally(parts)]
@@ -215,10 +230,11 @@ def _count(keys_of):
 
 
 def _ngram_keys(model: Model):
-    def keys(text: bytes) -> np.ndarray:
-        places = model.places(model.number(_tokens(text)))
-        context, word = places[-1][:-1], places[0][1:]
-        live = (context >= 0) & (word >= 0)
+    def keys(texts: list[bytes]) -> np.ndarray:
+        tokens = _tokens(texts)
+        places = model.places(model.number(tokens), tokens == END)
+        context, word = model.contexts(places[-1], tokens == END), places[0]
+        live = (context >= 0) & (places[-1] >= 0)
         return context[live].astype(np.int64) * model.size + word[live]
     return keys
 
@@ -245,20 +261,23 @@ def _score(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: Model = shared.value
         model.map_to_file()
-        for batch in batches:
-            rows = []
-            for text in text_bytes(batch):
-                tokens = _tokens(text)
-                numbers = model.number(tokens)
-                known = numbers >= 0
-                rare, times = np.unique(tokens[~known], return_counts=True)
-                rows.append((len(tokens), int(known.sum()), float(model.base(model.counts[numbers[known]]).sum()),
-                             model.score(numbers), rare.view(np.int64), times))
-            columns = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, (
-                    pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64()))))],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "times"])
+        for batch in small_batches(batches):
+            tokens = _tokens(text_bytes(batch))
+            numbers, closed = model.number(tokens), tokens == END
+            known = numbers >= 0
+            starts = np.append(0, np.nonzero(closed)[0][:-1] + 1)
+            text = np.cumsum(closed) - closed
+            rare = np.rec.fromarrays([text[~known], tokens[~known].view(np.int64)], names="text,word")
+            rare, times = np.unique(rare, return_counts=True)
+            offsets = pa.array(np.searchsorted(rare.text, np.arange(len(starts) + 1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(np.diff(np.append(starts, len(tokens)))),
+                pa.array(np.add.reduceat(known.astype(np.int64), starts)),
+                pa.array(np.add.reduceat(np.where(known, model.base(model.counts[numbers]), 0.0), starts)),
+                pa.array(np.add.reduceat(model.score(numbers, closed), starts)),
+                pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(rare.word))),
+                pa.ListArray.from_arrays(offsets, pa.array(times)),
+            ], ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "times"])
     return run
 
 

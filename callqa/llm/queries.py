@@ -91,11 +91,12 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests, with the bytes its pieces cover."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = encoding.decode_texts(encoding.encode_texts(read(spark, sf_dir, "documents"), model), model)
+    found = encoding.encode_texts(read(spark, sf_dir, "documents"), model)
+    covered = F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("long")
+    found = encoding.decode_texts(found.select("doc_id", "ids", covered.alias("n_bytes")), model)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
-                        F.sha2("decoded", 256).alias("decoded_sha256"),
-                        F.coalesce(F.array_max("ends"), F.lit(0)).cast("long").alias("n_bytes"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"), "n_bytes")
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
