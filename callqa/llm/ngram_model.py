@@ -103,11 +103,13 @@ class Model:
         self.n_tokens, self.bottom = n_tokens, n_tokens + 0.5 * (n_words + 1)
         by_hash = np.argsort(words[order])
         self.words, self.numbers = words[order][by_hash], by_hash.astype(np.int32)
-        self.counts = counts[order]
+        self.counts = np.append(counts[order], 0)  # the last one serves words without a number
         self.size = min(len(words), 1 << VOCABULARY_BITS)
         self.levels: list[dict] = []
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.full(len(hashes), -1)
         at = positions(self.words, hashes)
         return np.where(at >= 0, self.numbers[at], -1)
 

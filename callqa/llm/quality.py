@@ -81,9 +81,9 @@ def select_by_importance(docs: DataFrame, targets: DataFrame, id_col: str = "doc
                          target_rows: int = 20_000, keep_targets: float = 0.998, seed: int = 7) -> DataFrame:
     """Draw the documents that read like the target documents.
 
-    ``targets`` holds the ids of good documents; at most ``target_rows`` of them, chosen by
-    hash, train the target model and set the size of the draw: as many documents as weigh
-    at least what ``keep_targets`` of the targets do. The model of all text counts every
+    ``targets`` holds the ids of good documents, of which at most ``target_rows`` are used,
+    chosen by hash. Four of five train the target model. The others set the size of the draw:
+    as many documents as weigh at least what a share of ``keep_targets`` of them do. The model of all text counts every
     document. Returns doc_id, log_weight and sample_key (log weight plus noise) of the drawn
     documents. The noise depends on the id and ``seed`` alone, so a repeated task draws the
     same. Equal keys at the cut all stay. Empty and null texts weigh as neutral. Without
@@ -92,7 +92,7 @@ def select_by_importance(docs: DataFrame, targets: DataFrame, id_col: str = "doc
     docs = id_and_text(docs, id_col, text_col)
     chosen = (targets.select(F.col(id_col).cast("long").alias("doc_id")).where("doc_id is not null")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_rows).distinct()
-              .withColumn("is_target", F.lit(True)))
+              .withColumn("is_target", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(5)) > 0))
     counts = (docs.join(F.broadcast(chosen), "doc_id", "left")
               .select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
               .mapInArrow(_count, "bucket long, n_all long, n_target long")
@@ -104,7 +104,7 @@ def select_by_importance(docs: DataFrame, targets: DataFrame, id_col: str = "doc
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     scored = write_out(docs.mapInArrow(_weigh(ratio.astype(np.float32)), "doc_id long, log_weight double")
                        .withColumn("sample_key", F.col("log_weight") - F.log(-F.log(uniform))), "quality-weights")
-    line = (scored.join(F.broadcast(chosen), "doc_id")
+    line = (scored.join(F.broadcast(chosen.where("not is_target")), "doc_id")
             .agg(F.percentile_approx("log_weight", 1 - keep_targets, 100_000)).first()[0])
     if line is None:
         return scored
