@@ -26,15 +26,20 @@ def parse_object(reply: Column) -> Column:
     return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
-def _path(key: str) -> str:
+def value_as(v: Column, key: str, kind: str) -> Column:
+    """The value under ``key`` as ``kind``; NULL when missing or of another kind. Keys
+    may be whole sentences with quotes, so one that a path can't name is looked up in a map."""
     if key.replace("_", "").isalnum():
-        return f"$.{key}"
-    return "$['" + key.replace("'", "\\'") + "']"
+        return F.try_variant_get(v, f"$.{key}", kind)
+    if "'" not in key:
+        return F.try_variant_get(v, f"$['{key}']", kind)
+    found = F.try_element_at(F.try_variant_get(v, "$", "map<string,variant>"), F.lit(key))
+    return F.try_variant_get(found, "$", kind)
 
 
 def field(v: Column, key: str) -> Column:
     """The VARIANT under ``key`` (NULL when missing)."""
-    return F.try_variant_get(v, _path(key), "variant")
+    return value_as(v, key, "variant")
 
 
 def field_type(v: Column, key: str) -> Column:
@@ -51,10 +56,10 @@ def int_value(v: Column, key: str, digit_strings: bool = False) -> Column:
     """INT when the value is a JSON integer (or, with ``digit_strings``, a string of
     digits with optional surrounding spaces); else NULL."""
     t = field_type(v, key)
-    as_int = F.try_variant_get(v, _path(key), "int")
+    as_int = value_as(v, key, "int")
     cond = t.isin(*INTEGER_TYPES)
     if digit_strings:
-        text = F.try_variant_get(v, _path(key), "string")
+        text = value_as(v, key, "string")
         cond = cond | ((t == "STRING") & text.rlike(r"^\s*[0-9]+\s*$"))
     return F.when(cond, as_int)
 
@@ -63,23 +68,23 @@ def number_value(v: Column, key: str) -> Column:
     """DOUBLE when the value is a JSON number; else NULL."""
     t = field_type(v, key)
     num = t.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    return F.when(num, F.try_variant_get(v, _path(key), "double"))
+    return F.when(num, value_as(v, key, "double"))
 
 
 def bool_value(v: Column, key: str) -> Column:
     """BOOLEAN when the value is a JSON boolean; else NULL."""
-    return F.when(field_type(v, key) == "BOOLEAN", F.try_variant_get(v, _path(key), "boolean"))
+    return F.when(field_type(v, key) == "BOOLEAN", value_as(v, key, "boolean"))
 
 
 def string_value(v: Column, key: str) -> Column:
     """The value when it is a JSON string; else NULL."""
-    return F.when(field_type(v, key) == "STRING", F.try_variant_get(v, _path(key), "string"))
+    return F.when(field_type(v, key) == "STRING", value_as(v, key, "string"))
 
 
 def text_value(v: Column, key: str) -> Column:
     """Any non-null scalar value written as text; NULL for missing or JSON null."""
     t = field_type(v, key)
-    return F.when(t.isNotNull() & (t != "VOID"), F.try_variant_get(v, _path(key), "string"))
+    return F.when(t.isNotNull() & (t != "VOID"), value_as(v, key, "string"))
 
 
 def array_json(v: Column, key: str) -> Column:

@@ -34,45 +34,31 @@ def render_line(date_time: Column, participant_type: Column, text: Column) -> Co
         F.concat(F.lit("["), date_time, F.lit("] "), body))
 
 
-LINE_COLUMNS = ["interaction_id", "line_num", "exported_at", "date_time", "participant_type",
-                "transcribed_text", "direction", "transcript_start_time", "transcript_end_time",
-                "transcript_duration"]
-
-
 def stitch_conversations(utterances: DataFrame) -> DataFrame:
     """One row per call: header values, the ordered transcript and the line count.
 
-    Header values come from the call's line with the smallest ``line_num``. Lines
-    with NULL text are left out of the transcript but counted in ``num_utterances``;
-    repeated rows appear (and count) twice.
-
-    Two aggregation levels keep hot groups cheap: identical exported rows are first
-    counted per distinct line (a hash aggregate that combines copies map-side, before
-    any shuffle), then each call collects its distinct lines once with their copy
-    counts and expands them while joining the transcript.
+    Header values come from the call's line with the smallest ``line_num``, of several
+    the one exported last. Lines with NULL text are left out of the transcript but counted
+    in ``num_utterances``; repeated rows appear (and count) twice. The text is shuffled
+    once, by call.
     """
-    lines = utterances.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     header = F.min(F.struct(
-        F.col("line_num"), F.col("direction"), F.col("transcript_start_time"),
-        F.col("transcript_end_time"), F.col("transcript_duration")))
+        F.col("line_num"), (-F.unix_micros("exported_at")).alias("newest"), F.col("direction"),
+        F.col("transcript_start_time"), F.col("transcript_end_time"), F.col("transcript_duration")))
     line = F.when(F.col("transcribed_text").isNotNull(), F.struct(
         F.col("line_num"), F.col("transcribed_text").alias("text"),
         render_line(F.col("date_time"), F.col("participant_type"),
-                    F.col("transcribed_text")).alias("rendered"),
-        F.col("copies")))
-    grouped = lines.groupBy("interaction_id").agg(
-        header.alias("h"),
-        F.array_sort(F.collect_list(line)).alias("lines"),
-        F.sum("copies").alias("num_utterances"))
-    expanded = F.flatten(F.transform("lines", lambda x: F.array_repeat(x["rendered"],
-                                                                        x["copies"].cast("int"))))
+                    F.col("transcribed_text")).alias("rendered")))
+    grouped = utterances.groupBy("interaction_id").agg(
+        header.alias("h"), F.array_sort(F.collect_list(line)).alias("lines"),
+        F.count(F.lit(1)).alias("num_utterances"))
     return grouped.select(
         "interaction_id",
         F.col("h.direction").alias("direction"),
         F.col("h.transcript_start_time").alias("transcript_start_time"),
         F.col("h.transcript_end_time").alias("transcript_end_time"),
         F.col("h.transcript_duration").alias("transcript_duration"),
-        F.array_join(expanded, "\n").alias("full_transcript"),
+        F.array_join(F.transform("lines", lambda x: x["rendered"]), "\n").alias("full_transcript"),
         F.col("num_utterances").cast("long").alias("num_utterances"))
 
 

@@ -61,7 +61,9 @@ def latest_reply_per_subject(replies: DataFrame, task: str) -> DataFrame:
 def with_parsed(df: DataFrame, reply: str, raw: bool = False) -> DataFrame:
     """``df`` with ``_v``, the reply's JSON object parsed once (and ``_raw``, the
     trimmed reply, with ``raw``). Later projections read these columns instead of
-    re-parsing the reply for every field."""
+    re-parsing the reply for every field. A key that a reply repeats counts with its
+    last value."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.regexp_replace(F.col(reply), r"^\s+|\s+$", "") if raw else F.col(reply)
     cols = [text.alias("_raw")] if raw else []
     return df.select("*", *cols, R.parse_object(text).alias("_v"))

@@ -4,7 +4,7 @@ review and the gate history. Each job reads a folder of tables: ``job(spark, roo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa.functions.numeric import half_up_ratio
@@ -13,8 +13,8 @@ from callqa.operators import judges as jd
 from callqa.operators import replies as rp
 from callqa.operators.reports import agent_leaderboard as leaderboard
 from callqa.session import new_work_dir, run_time
-from callqa.sources.sinks import write_replace
-from callqa.sources.tables import SCORER_MEAN_COLUMNS, read_table, schema_of
+from callqa.sources.sinks import Layer, write_replace
+from callqa.sources.tables import SCORER_MEAN_COLUMNS, read_table, schema_of, table_path
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,24 +56,35 @@ def _judged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judge_agreement_gate(spark: SparkSession, root: str, evaluated_at=None,
-                         work: str | None = None) -> DataFrame:
+                         work: str | None = None, history: str | None = None) -> DataFrame:
     """Judge agreement metrics and the gate of this run.
 
     Judge scores are persisted once (so the gate and the triage queue of a run read
-    the same values) and the run is appended to a copy of the gate history with the
-    next run id.
+    the same values) and the run is appended to the gate history with the next run id.
+    ``history`` is the folder that new runs are appended to (see ``gate_history``).
     """
     evaluated_at = evaluated_at or run_time()
     work = work or new_work_dir(spark, "judge_agreement_gate")
     judged = write_replace(_judged(spark, root), f"{work}/judge_scores")
     gate = write_replace(ev.quality_gate(judged, evaluated_at), f"{work}/gate")
-    history = write_replace(_t(spark, root, "gate_runs"), f"{work}/gate_runs")
-    next_id = (history.agg(F.max("run_id")).first()[0] or 0) + 1
-    gate.select(F.lit(next_id).cast("long").alias("run_id"), *gate.columns) \
-        .write.mode("append").parquet(f"{work}/gate_runs")
+    runs = gate_history(spark, root, history or f"{work}/gate_runs")
+    row = gate.select(_next_run_id(runs), *gate.columns)
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in runs.schema.fields if f.name not in row.columns]
+    runs.append(row.select("*", *missing), f"{work}/staging")
     return gate
 
 
+def gate_history(spark: SparkSession, root: str, new_runs: str) -> Layer:
+    """The gate history: the runs stored under ``root`` and those appended to the folder
+    ``new_runs``. Jobs that share the folder see each other's runs."""
+    return Layer(spark, schema_of("gate_runs"), new_runs, table_path(root, "gate_runs"))
+
+
+def _next_run_id(runs: Layer) -> Column:
+    last = runs.read().agg(F.max("run_id")).first()[0] or 0
+    return F.lit(last + 1).cast("long").alias("run_id")
+
+
 def review_triage_queue(spark: SparkSession, root: str, judge_scores: str | None = None) -> DataFrame:
     """Calls where pipeline and judge disagree or the judge gave no score.
 
@@ -153,23 +164,22 @@ def gated_agent_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_run_metrics(spark: SparkSession, root: str, evaluated_at=None,
-                       work: str | None = None, with_judges: bool = False) -> DataFrame:
+                       work: str | None = None, with_judges: bool = False,
+                       history: str | None = None) -> DataFrame:
     """Append this run (agreement metrics and code-scorer means) to the gate history.
 
-    The history (two runs a day) is copied, never replaced; an older history without
-    scorer columns gains them (NULL for older runs). The safety, empathy and
+    Returns the whole history. ``history`` is the folder that new runs are appended to (see
+    ``gate_history``); an older history without scorer columns gains them (NULL for
+    older runs). The safety, empathy and
     frustration-handling means come from the guideline judges: NULL unless
     ``with_judges`` runs them (offline rules) over the evaluation set.
     """
     evaluated_at = evaluated_at or run_time()
     work = work or new_work_dir(spark, "record_run_metrics")
-    target = f"{work}/gate_runs"
-    stored = spark.read.parquet(f"{root.rstrip('/')}/gate_runs.parquet")
-    history = write_replace(stored, target)
+    runs = gate_history(spark, root, history or f"{work}/gate_runs")
     gate = ev.quality_gate(_judged(spark, root), evaluated_at)
     # One row per code scorer (five at most) is read on the driver.
     rates = {r["scorer"]: r for r in code_scorer_pass_rates(spark, root).collect()}
-    next_id = (history.agg(F.max("run_id")).first()[0] or 0) + 1
 
     def mean_of(scorer: str):
         r = rates.get(scorer)
@@ -193,15 +203,9 @@ def record_run_metrics(spark: SparkSession, root: str, evaluated_at=None,
             if judged_rates["n"]:
                 means[f"{name}_mean"] = half_up_ratio(F.lit(judged_rates[name]),
                                                       F.lit(judged_rates["n"]), 4)
-    new_row = gate.select(F.lit(next_id).cast("long").alias("run_id"), *gate.columns,
-                          *[v.alias(k) for k, v in means.items()])
-    full = schema_of("gate_runs")
-    new_row = new_row.select(*[F.col(f.name).cast(f.dataType) for f in full.fields])
-    aligned = history.unionByName(new_row, allowMissingColumns=True).where(F.lit(False))
-    new_row.select(*aligned.columns).write.mode("append").option("mergeSchema", "true") \
-        .parquet(target)
-    return spark.read.option("mergeSchema", "true").parquet(target).select(
-        *[f.name for f in full.fields])
+    new_row = gate.select(_next_run_id(runs), *gate.columns, *[v.alias(k) for k, v in means.items()])
+    runs.append(new_row.select(*[F.col(f.name).cast(f.dataType) for f in runs.schema.fields]), f"{work}/staging")
+    return runs.read()
 
 
 def reviewer_agreement(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa.functions import replies as R
-from callqa.functions.text import length_class, normal_path, trimmed_length, word_count
+from callqa.functions.text import normal_path, trimmed_length
 from callqa.operators import conversations as conv
 from callqa.operators import evaluation as ev
 from callqa.operators import incremental as inc
@@ -361,64 +361,38 @@ def model_inference(spark: SparkSession, root: str, fail_on_error: bool = False)
 
 # ---------------------------------------------------------------- transcription
 
-def no_speech_model_factory():
-    """Client used when no speech model is configured: every request fails with a
-    clear error, so files stay pending and are retried once a model exists."""
-    def client(tasks, requests):
-        return [(None, "no speech model configured") for _ in requests]
-    return client
-
-
-ATTEMPT_SCHEMA = ("call_id STRING, filename STRING, file_path STRING, agent_id STRING, "
-                  "transcription STRING, word_count INT, duration_hint STRING, "
-                  "call_duration_seconds INT, transcribed_at TIMESTAMP, status STRING, attempt INT")
-
-
 def transcribe_pending_recordings(spark: SparkSession, root: str, speech_factory=None,
-                                  transcribed_at=None, target: str | None = None,
-                                  attempts_log: str | None = None) -> DataFrame:
-    """Transcribe every ingested recording without a transcript and append usable
-    transcripts (over 5 characters) to the silver table.
-
-    Returns one attempt row per pending file with its status and attempt number;
-    attempts are also appended to ``attempts_log`` so failed or too-short files stay
-    visible, are retried on the next run, and their retries can be counted.
+                                  transcribed_at=None, target: str | None = None) -> DataFrame:
+    """Append a transcript of every ingested recording that has none to the silver table.
+
+    A file's transcript is its newest stored speech reply. With a ``speech_factory``
+    (see ``infer``) files without a stored reply are sent to the speech model: a request is
+    the file's path, and the model's client reads the whole audio on the executor. Returns
+    the appended rows. Files whose transcript has five characters or fewer, or that have
+    none, stay pending; a second run on the same input appends nothing.
     """
-    from pyspark.sql import types as T
-
-    speech_factory = speech_factory or no_speech_model_factory
     transcribed_at = transcribed_at or run_time()
     work = new_work_dir(spark, "transcribe_pending_recordings")
-    silver_layer = layer(spark, root, "speech_transcripts", work, target)
-    log = Layer(spark, T.StructType.fromDDL(ATTEMPT_SCHEMA), attempts_log or f"{work}/attempts_log")
-    pending = inc.pending_transcription(_t(spark, root, "bronze_calls"), silver_layer.read(), None)
-    listing = (_t(spark, root, "recordings")
-               .select(normal_path(F.col("path")).alias("file_path"), "head")
-               .groupBy("file_path").agg(F.min("head").alias("head")))
-    bronze_dur = (_t(spark, root, "bronze_calls")
-                  .select(normal_path(F.col("file_path")).alias("file_path"), "call_duration_seconds")
-                  .groupBy("file_path").agg(F.max("call_duration_seconds").alias("call_duration_seconds")))
-    requests = (pending.join(listing, "file_path", "left").join(bronze_dur, "file_path", "left")
-                .select("call_id", "filename", "file_path", "agent_id", "call_duration_seconds",
-                        F.lit("transcribe").alias("task"),
-                        F.base64(F.col("head")).alias("request")))
-    attempts = infer(requests, "task", "request", speech_factory)
-    n = trimmed_length(F.col("reply"))
-    out = attempts.select(
-        "call_id", "filename", "file_path", "agent_id", F.col("reply").alias("transcription"),
-        word_count(F.col("reply")).alias("word_count"),
-        length_class(word_count(F.col("reply"))).alias("duration_hint"),
-        "call_duration_seconds", F.lit(transcribed_at).cast("timestamp").alias("transcribed_at"),
-        F.when(F.col("reply").isNull(), F.concat(F.lit("failed: "), F.col("error")))
-        .when(n > inc.SILVER_MIN_CHARS, "transcribed").otherwise("rejected: too short")
-        .alias("status"))
-    earlier = log.read().groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"))
-    numbered = (out.join(earlier, "file_path", "left")
-                .withColumn("attempt", (F.coalesce(F.col("_n"), F.lit(0)) + 1).cast("int"))
-                .drop("_n"))
-    written = log.append(numbered, f"{work}/staging_attempts")
-    silver_layer.append(written.where(F.col("status") == "transcribed"), f"{work}/staging")
-    return written
+    silver = layer(spark, root, "speech_transcripts", work, target)
+    bronze = _t(spark, root, "bronze_calls")
+    pending = inc.pending_transcription(bronze, silver.read(), None)
+    stored = (_t(spark, root, "speech_replies").where("reply is not null")
+              .groupBy(normal_path(F.col("file_path")).alias("file_path"))
+              .agg(F.max(F.struct("requested_at", "reply_id", "reply"))["reply"].alias("reply")))
+    files = pending.join(stored, "file_path", "left")
+    if speech_factory is not None:
+        asked = infer(files.where("reply is null").drop("reply")
+                      .select("*", F.lit("transcribe").alias("task"), F.col("file_path").alias("request")),
+                      "task", "request", speech_factory)
+        files = files.where("reply is not null").unionByName(asked.select(*files.columns))
+    durations = inc.duration_by_path(_t(spark, root, "recordings")).select(F.col("normal_path").alias("file_path"), "d")
+    own = bronze.groupBy("call_id").agg(F.min("call_duration_seconds").alias("own"))
+    rows = (files.where(trimmed_length(F.col("reply")) > inc.SILVER_MIN_CHARS)
+            .join(own, "call_id", "left").join(durations, "file_path", "left")
+            .select("call_id", "filename", "file_path", "agent_id", F.col("reply").alias("transcription"),
+                    F.coalesce("own", "d").cast("int").alias("call_duration_seconds"),
+                    F.lit(transcribed_at).cast("timestamp").alias("transcribed_at")))
+    return silver.append(rows, f"{work}/staging")
 
 
 # ---------------------------------------------------------------- enrichment

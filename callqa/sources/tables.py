@@ -41,6 +41,10 @@ SCHEMAS: dict[str, str] = {
     "speech_transcripts": (
         "call_id STRING, filename STRING, file_path STRING, agent_id STRING, transcription STRING, "
         "call_duration_seconds INT, transcribed_at TIMESTAMP"),
+    # Raw speech-to-text replies, one per request.
+    "speech_replies": (
+        "reply_id BIGINT, file_path STRING, model STRING, reply STRING, error STRING, "
+        "requested_at TIMESTAMP"),
     "enriched_calls": (
         "filename STRING, file_path STRING, call_id STRING, agent_id STRING, queue_type STRING, "
         "transcription STRING, sentiment STRING, topics STRING, call_category STRING, "

@@ -10,8 +10,6 @@ on the target's key.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +27,15 @@ from callqa.sources.tables import read_table, schema_of, table_path
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` under ``root`` with its declared schema.
 
-    A table stored as a folder is streamed as it grows; a table stored as one file
-    is picked out of its parent folder by name.
+    A table stored as a folder is streamed as it grows. The path is given as a pattern,
+    which Spark resolves in the path's own file system to a folder or to a single file.
     """
     path = table_path(root, name)
     reader = spark.readStream.schema(schema_of(name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    folder, _, file = path.rpartition("/")
+    return reader.parquet(f"{folder}/[{file[0]}]{file[1:]}")
 
 
 def _run(writer, target: str | None = None) -> None:
@@ -185,52 +182,35 @@ def stream_enrich_from_replies(spark: SparkSession, root: str, gold_target: str
 
 # ------------------------------------------------------- conversation stitching
 
-def event_time(utterances: DataFrame) -> F.Column:
-    """When a line was spoken: its own time, else the call's start, else when it was
-    exported."""
-    return F.coalesce(parse_utc_time(F.col("date_time")),
-                      parse_utc_time(F.col("transcript_start_time")), F.col("exported_at"))
-
-
-def stitched_sessions(utterances: DataFrame, gap: str = "30 minutes",
-                      delay: str = "2 hours") -> DataFrame:
-    """Streaming stitch: lines of a call within ``gap`` of each other form one
-    conversation; a conversation is emitted once the watermark (``delay`` behind
-    the newest line) passes its end. Lines later than the watermark are dropped."""
-    u = utterances.withColumn("event_time", event_time(utterances)).withWatermark("event_time", delay)
-    header = F.min(F.struct("line_num", "direction", "transcript_start_time",
-                            "transcript_end_time", "transcript_duration"))
-    line = F.when(F.col("transcribed_text").isNotNull(), F.struct(
-        F.col("line_num"), F.col("transcribed_text").alias("text"),
-        conv.render_line(F.col("date_time"), F.col("participant_type"),
-                         F.col("transcribed_text")).alias("rendered")))
-    grouped = u.groupBy(F.col("interaction_id"), F.session_window("event_time", gap).alias("s")).agg(
-        header.alias("h"), F.array_sort(F.collect_list(line)).alias("lines"),
-        F.count(F.lit(1)).alias("num_utterances"))
-    return grouped.select(
-        "interaction_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-        F.col("h.direction").alias("direction"),
-        F.array_join(F.transform("lines", lambda x: x["rendered"]), "\n").alias("full_transcript"),
-        "num_utterances")
+def newest_conversations(spark: SparkSession, target: str) -> DataFrame:
+    """The conversations that ``stream_stitch_conversations`` wrote to ``target``, each as
+    the last batch that touched it left it."""
+    kept = spark.read.parquet(f"{target}/conversations")
+    last = kept.groupBy("interaction_id").agg(F.max("batch").alias("batch"))
+    return kept.join(last, ["interaction_id", "batch"]).select(*conv.SILVER_COLUMNS, "call_date")
 
 
 def stream_stitch_conversations(spark: SparkSession, root: str, target: str | None = None,
-                                checkpoint: str | None = None, gap: str = "30 minutes",
-                                delay: str = "2 hours") -> DataFrame:
-    """Stitch calls as export files arrive and write them partitioned by call date,
-    with call metadata attached (stream-static join in each micro-batch)."""
+                                checkpoint: str | None = None) -> DataFrame:
+    """Stitch calls as export files arrive, however late a line comes.
+
+    Each micro-batch keeps its lines, then stitches the calls they belong to anew from all
+    lines kept so far. Lines and conversations are laid out by batch, the conversations also
+    by call date, and a batch that is repeated after a failure replaces its own folders,
+    so nothing is counted twice. A call's newest row counts.
+    """
     target, checkpoint = _folders(spark, "stream_stitch_conversations", target, checkpoint)
-    meta = conv.call_metadata(read_table(spark, root, "interactions"))
+    metadata = read_table(spark, root, "interactions")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = (batch.join(meta, "interaction_id", "inner")
-               .withColumn("call_date", utc_date(F.col("session_start"))))
-        out.write.mode("append").partitionBy("call_date").parquet(target)
-
-    sessions = stitched_sessions(read_stream(spark, root, "utterances"), gap, delay)
-    _run(sessions.writeStream.outputMode("append").foreachBatch(write_batch)
+        batch.write.mode("overwrite").parquet(f"{target}/lines/batch={batch_id}")
+        lines = spark.read.parquet(f"{target}/lines").where(F.col("batch") <= batch_id)
+        touched = lines.where(F.col("batch") == batch_id).select("interaction_id").distinct()
+        start = F.col("transcript_start_time")
+        calls = conv.silver_conversations(lines.join(touched, "interaction_id", "left_semi"), metadata)
+        (calls.withColumn("call_date", utc_date(parse_utc_time(start)))
+         .write.mode("overwrite").partitionBy("call_date").parquet(f"{target}/conversations/batch={batch_id}"))
+
+    _run(read_stream(spark, root, "utterances").writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint))
-    try:
-        return spark.read.parquet(target)
-    except Exception:
-        return spark.createDataFrame([], "interaction_id STRING")
+    return newest_conversations(spark, target)

@@ -1,25 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
+"""Shared fixtures: one local Spark session and folders of test tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
+from support import data_root
 
 from callqa.session import build_session
 
-TABLES = ["utterances", "interactions", "rubric_criteria", "recordings", "bronze_calls",
-          "speech_transcripts", "enriched_calls", "scorecards", "model_replies",
-          "reviewer_scores", "gate_runs", "embedding_cache"]
-
-
-def data_root(name: str) -> str:
-    """Folder of one test-data scale (``sf0.001``, ``sf0.01``, ``sf0.1``) or ``odd``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8)
@@ -37,12 +26,3 @@ def tiny():
 @pytest.fixture(scope="session")
 def odd():
     return data_root("odd")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with every table of ``root`` as a view named after it."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con

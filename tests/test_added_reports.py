@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 
 from callqa.plans import evaluation
-from conftest import data_root
+from support import data_root
 
 
 def _brute(root: str) -> dict:

@@ -267,3 +267,12 @@ def test_repeat_caller_edges(spark):
     out = rep.repeat_caller_rate(spark.createDataFrame(rows, schema), 7).collect()
     assert [(r["queue"], r["calls"], r["repeat_calls"], r["repeat_rate_pct"]) for r in out] == [
         ("Q", 6, 2, 33.3)]
+
+
+def test_times_replies_and_sentences_with_quotes(spark):
+    from callqa.functions import replies
+    from callqa.functions.text import parse_utc_time
+    row = spark.createDataFrame([("2026-01-01 10:00:60", '{"a": 1, "a": 2, "Didn\'t interrupt": 4}')], "t string, r string")
+    v = replies.parse_object(F.col("r"))
+    assert tuple(row.select(parse_utc_time(F.col("t")), replies.int_value(v, "a"),
+                            replies.int_value(v, "Didn't interrupt")).first()) == (None, 2, 4)

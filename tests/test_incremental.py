@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callqa.operators.inference import infer
 from callqa.plans import audio
-from conftest import data_root
+from support import data_root
 
 
 def test_ingest_rerun_appends_nothing(spark, tmp_path):
@@ -171,28 +171,31 @@ def test_stored_replies_are_not_requested_again(spark, tmp_path):
     assert second.count() == first.count()
 
 
-def test_transcription_attempts_are_counted_and_retried(spark, tmp_path):
+def test_transcripts_come_from_stored_replies_then_from_the_model(spark, tmp_path):
     from callqa.plans import models
-    root = data_root("sf0.01")
-    silver = str(tmp_path / "silver")
-    log = str(tmp_path / "attempts")
-    first = models.transcribe_pending_recordings(spark, root, target=silver, attempts_log=log)
-    assert first.count() > 0 and {r[0] for r in first.select("attempt").distinct().collect()} == {1}
-    second = models.transcribe_pending_recordings(spark, root, target=silver, attempts_log=log)
-    assert second.count() == first.count()
-    assert {r[0] for r in second.select("attempt").distinct().collect()} == {2}
+    root, silver = data_root("sf0.01"), str(tmp_path / "silver")
+    stored = models.transcribe_pending_recordings(spark, root, target=silver)
+    assert stored.count() > 0 and stored.where("length(trim(transcription)) <= 5").count() == 0
+    assert models.transcribe_pending_recordings(spark, root, target=silver).count() == 0
 
     def factory():
-        # A fake speech model, made up for the test: a fixed sentence for every file.
+        # A fake speech model, made up for the test: it repeats the path it was sent.
         def client(tasks, requests):
-            return [("Agent: hello, how can I help? Customer: a question.", None) for _ in requests]
+            return [(f"Agent: this is {path}", None) for path in requests]
         return client
 
-    third = models.transcribe_pending_recordings(spark, root, speech_factory=factory,
-                                                 target=silver, attempts_log=log)
-    assert {r["status"] for r in third.collect()} == {"transcribed"}
-    fourth = models.transcribe_pending_recordings(spark, root, target=silver, attempts_log=log)
-    assert fourth.count() == 0
+    asked = models.transcribe_pending_recordings(spark, root, speech_factory=factory, target=silver).collect()
+    assert asked and all(r.transcription == f"Agent: this is {r.file_path}" for r in asked)
+    assert models.transcribe_pending_recordings(spark, root, speech_factory=factory, target=silver).count() == 0
+
+
+def test_gate_runs_are_added_to_one_history(spark, tmp_path):
+    from callqa.plans import evaluation
+    root, history = data_root("sf0.01"), str(tmp_path / "runs")
+    old = evaluation.gate_history(spark, root, history).read().count()
+    evaluation.judge_agreement_gate(spark, root, history=history)
+    out = evaluation.record_run_metrics(spark, root, history=history)
+    assert out.count() == old + 2 and out.select("run_id").distinct().count() == old + 2
 
 
 def test_gate_and_triage_read_the_same_judge_scores(spark, tmp_path):
@@ -206,7 +209,7 @@ def test_gate_and_triage_read_the_same_judge_scores(spark, tmp_path):
     judged = spark.read.parquet(f"{work}/judge_scores")
     both = judged.where(F.col("pipeline_score").isNotNull() & F.col("judge_score").isNotNull())
     assert gate["total_evaluated"] == both.count()
-    history = spark.read.parquet(f"{work}/gate_runs")
+    history = evaluation.gate_history(spark, root, f"{work}/gate_runs").read()
     assert history.count() == spark.read.parquet(f"{root}/gate_runs.parquet").count() + 1
 
 

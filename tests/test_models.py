@@ -12,7 +12,7 @@ from callqa.functions.registry import register_sql_functions
 from callqa.operators.replies import (AUDIO_CATEGORIES, DISPOSITIONS, PROTOCOL_ADHERENCE,
                                       TEXT_CATEGORIES)
 from callqa.plans import audio, evaluation, models
-from conftest import data_root
+from support import data_root
 
 
 def test_labels_come_from_their_lists(spark):

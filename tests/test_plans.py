@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from callqa.plans import audio, evaluation, reports, search, text
-from conftest import data_root
+from support import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callqa.operators import search as srch
 from callqa.plans import search
-from conftest import data_root
+from support import data_root
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

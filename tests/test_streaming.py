@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from callqa.plans import audio, evaluation
 from callqa.streaming import streams
-from conftest import data_root
+from support import data_root
 
 
 def _rows(df, cols):
@@ -66,40 +66,31 @@ def test_monitor_stream_samples_half_and_checks_all(spark, tmp_path):
     assert again.count() == out.count()
 
 
-def test_stitch_stream_matches_batch_for_closed_calls(spark, tmp_path):
+def test_stitched_stream_equals_the_batch_whatever_the_order_of_files(spark, tmp_path):
+    import shutil
+    from callqa.operators.conversations import SILVER_COLUMNS
     from callqa.plans import text
-    root = data_root("sf0.01")
-    streamed = streams.stream_stitch_conversations(spark, root, str(tmp_path / "s"),
-                                                   str(tmp_path / "c"), gap="6 hours",
-                                                   delay="1 hour")
-    batch = {r["interaction_id"]: r["num_utterances"]
-             for r in text.silver_conversations(spark, root).collect()}
-    got = {}
-    for r in streamed.collect():
-        got[r["interaction_id"]] = got.get(r["interaction_id"], 0) + r["num_utterances"]
-    # Every emitted call belongs to the batch result and no line is counted twice.
-    assert set(got) <= set(batch)
-    assert all(got[k] <= batch[k] for k in got)
-    assert len(got) >= 0.9 * len(batch)
+    whole = data_root("sf0.001")
+    wanted = sorted(map(str, text.silver_conversations(spark, whole).select(*SILVER_COLUMNS).collect()))
+    halves = spark.read.parquet(f"{whole}/utterances.parquet").randomSplit([0.5, 0.5], seed=1)
+    for order in (halves, halves[::-1]):
+        root = tmp_path / str(len(list(tmp_path.iterdir())))
+        root.mkdir()
+        shutil.copy(f"{whole}/interactions.parquet", root)
+        for half in order:
+            half.write.mode("append").parquet(f"{root}/utterances.parquet")
+            out = streams.stream_stitch_conversations(spark, f"file:{root}", f"{root}/out", f"{root}/progress")
+        again = streams.stream_stitch_conversations(spark, f"file:{root}", f"{root}/out", f"{root}/progress")
+        for rows in (out, again):
+            assert sorted(map(str, rows.select(*SILVER_COLUMNS).collect())) == wanted
 
 
 def test_drift_stream_matches_sql(spark, tmp_path):
     from callqa.plans.sql import load
     from compare import assert_same, duck_rows, spark_rows
-    from conftest import duck
+    from support import duck
     root = data_root("sf0.01")
     out = streams.stream_score_drift(spark, root, str(tmp_path / "d"), str(tmp_path / "c"))
     cols = ["reply_id", "interaction_id", "judge_score", "drift_ok", "requested_at"]
     assert_same(spark_rows(out.select(*cols)), duck_rows(duck(root), load("stream_score_drift")),
                 ordered=False)
-
-
-def test_stitched_calls_are_laid_out_by_date(spark, tmp_path):
-    import os
-    root = data_root("sf0.001")
-    target = str(tmp_path / "by_date")
-    out = streams.stream_stitch_conversations(spark, root, target, str(tmp_path / "c"),
-                                              gap="6 hours", delay="1 hour")
-    if out.count():
-        folders = [d for d in os.listdir(target) if d.startswith("call_date=")]
-        assert folders
