@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callqa.operators.redaction import PII_PATTERNS
 from callqa.sources.tables import read_table
 
 PREFIX = "callqa_"
@@ -38,6 +39,14 @@ CASE WHEN head IS NOT NULL AND length(head) >= 44
 _SPEAKER = "try_cast(nullif(regexp_extract(lower(regexp_extract(path, '([^/]*)$', 1)), " \
            "'speaker[_\\\\s]*([0-9]+)', 1), '') AS BIGINT)"
 
+def _masked(text: str) -> str:
+    """SQL that applies the masks of the table operator, in their order."""
+    for _, pattern, mask in PII_PATTERNS:
+        quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
+        text = f"regexp_replace({text}, '{quoted}', '{mask}')"
+    return text
+
+
 _JUDGE_OBJECT = ("CASE WHEN startswith(schema_of_variant(try_parse_json(nullif(regexp_extract("
                  "trim(reply), '(?s)\\\\{.*\\\\}', 0), ''))), 'OBJECT') THEN try_parse_json("
                  "regexp_extract(trim(reply), '(?s)\\\\{.*\\\\}', 0)) END")
@@ -74,12 +83,8 @@ SCALAR_FUNCTIONS = {
                     f"ELSE regexp_extract(trim(reply), '\\\\b([1-5])\\\\b', 1) END, '') AS INT)",
                     "Integer 1-5 read from a free-form judge reply."),
     "mask_pii": ("text STRING", "STRING",
-                 "regexp_replace(regexp_replace(regexp_replace(regexp_replace(text, "
-                 "'\\\\b\\\\d{3}-\\\\d{2}-\\\\d{4}\\\\b', '[SSN]'), "
-                 "'\\\\b\\\\d{1,2}/\\\\d{1,2}/\\\\d{2,4}\\\\b', '[DOB]'), "
-                 "'\\\\b[A-Z]{2,3}-?\\\\d{6,}\\\\b', '[ACCOUNT]'), "
-                 "'(?i)(my name is) [A-Z][a-z]+', '$1 [PERSON]')",
-                 "Masks identity numbers, birth dates, account numbers and introduced names."),
+                 _masked("text"),
+                 "Masks identity, phone and account numbers, birth dates, addresses and introduced names."),
     "script_similarity": ("line STRING, script STRING", "DOUBLE",
                           "CASE WHEN line IS NULL THEN NULL ELSE round(CASE WHEN size(array_union("
                           "array_distinct(filter(split(lower(line), '[^\\\\p{L}\\\\p{N}'']+'), w -> w <> '')), "

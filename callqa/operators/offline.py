@@ -53,8 +53,12 @@ def _low(text: Column) -> Column:
     return F.lower(F.coalesce(text, F.lit("")))
 
 
+#: Endings that a keyword may take; anything else makes it another word.
+_ENDING = r"(?:e|s|es|d|ed|ing|led|ling|lation)?\b"
+
+
 def _count_words(text: Column, words: list[str]) -> Column:
-    pattern = r"\b(" + "|".join(words) + r")"
+    pattern = r"\b(" + "|".join(words) + ")" + _ENDING
     return F.regexp_count(_low(text), F.lit(pattern))
 
 
@@ -232,19 +236,28 @@ def judge_reply(text: Column, sig: Signals | None = None) -> Column:
     return F.to_json(F.struct(score.alias("score"), summary.alias("summary")))
 
 
-TOPIC_WORDS = sorted({w for ws in TEXT_CATEGORY_KEYWORDS.values() for w in ws if " " not in w}
-                     | {w for ws in AUDIO_CATEGORY_KEYWORDS.values() for w in ws if " " not in w})
+def customer_words(transcript: Column) -> Column:
+    """All that the customer says: the EXTERNAL lines of a stitched transcript, or the
+    'Customer:' turns of a speech transcript."""
+    stitched = F.regexp_extract_all(transcript, F.lit(r"(?m)EXTERNAL: (.*)$"), F.lit(1))
+    spoken = F.regexp_extract_all(transcript, F.lit(r"(?s)Customer:\s*(.*?)(?=\s*Agent:|$)"), F.lit(1))
+    return F.array_join(F.when(F.size(stitched) > 0, stitched).otherwise(spoken), " ")
+
+
+def customer_topics(transcript: Column) -> Column:
+    """Names of the topics the customer speaks of, in a fixed order."""
+    said = customer_words(transcript)
+    return F.filter(F.array(*[F.when(_count_words(said, words) > 0, F.lit(name.lower()))
+                              for name, words in TEXT_CATEGORY_KEYWORDS.items()]), lambda t: t.isNotNull())
 
 
 def topics_reply(text: Column, sig: Signals | None = None) -> Column:
-    """{"topics": [...2-5...], "intent": "...", "improvement_areas": [...0-3...]}:
-    topic keywords in order of first mention."""
+    """{"topics": [...2-5...], "intent": "...", "improvement_areas": [...0-3...]} from what
+    the customer says."""
     sig = sig or Signals.of(text)
-    pattern = r"\b(" + "|".join(TOPIC_WORDS) + ")"
-    found = F.array_distinct(F.regexp_extract_all(_low(text), F.lit(pattern), 1))
-    padded = F.concat(found, F.array(F.lit("general"), F.lit("call")))
-    topics = F.slice(F.array_distinct(padded), 1, 5)
-    topics = F.when(F.size(found) >= 2, F.slice(found, 1, 5)).otherwise(F.slice(topics, 1, 2))
+    found = customer_topics(text)
+    topics = F.slice(F.array_distinct(F.concat(found, F.array(F.lit("general inquiry"), F.lit("phone call")))),
+                     F.lit(1), F.greatest(F.lit(2), F.least(F.lit(5), F.size(found))))
     intent = F.concat(topics[0], F.lit(" request"))
     areas = F.filter(F.array(
         F.when(sig.emp == 0, F.lit("empathy")),
@@ -281,17 +294,10 @@ def rubric_assessment_reply(text: Column, categories: list[str],
         ((overall <= 2) | (F.size(flags) > 0)).alias("requires_human_review")))
 
 
-def customer_opening(transcript: Column) -> Column:
-    """The customer's first turn: the first EXTERNAL line of a stitched transcript,
-    or the text after the first 'Customer:' of a speech transcript."""
-    stitched = F.regexp_extract(transcript, r"(?m)EXTERNAL: (.*)$", 1)
-    spoken = F.regexp_extract(transcript, r"(?s)Customer:\s*(.*?)(?:\s*Agent:|$)", 1)
-    return F.when(stitched != "", stitched).otherwise(spoken)
-
-
-def summary_reply(transcript: Column, max_words: int = 20) -> Column:
-    """A summary of at most ``max_words`` words: the customer's opening request."""
-    words = F.filter(F.split(F.trim(customer_opening(transcript)), r"\s+"), lambda w: w != "")
-    opening = F.array_join(F.slice(words, 1, max_words), " ")
-    return F.when(F.size(words) > 0, opening).otherwise(F.lit("No customer request recorded."))
-
+def summary_reply(transcript: Column, sig: Signals | None = None) -> Column:
+    """A summary of at most 20 words, from the whole call: topics, outcome and mood."""
+    sig = sig or Signals.of(transcript)
+    topics = F.array_join(F.slice(customer_topics(transcript), 1, 3), ", ")
+    return F.concat(F.lit("Customer called about "), F.when(topics != "", topics).otherwise("a general question"),
+                    F.when(sig.flag("resol"), ". The agent settled it.").otherwise(". It was left open."),
+                    F.when(sig.fru > 0, " The customer was frustrated.").otherwise(""))

@@ -20,7 +20,7 @@ PII_PATTERNS = [
     ("account_number", r"\b[A-Z]{2,3}-?\d{6,}\b", "[ACCOUNT]"),
     ("address", r"\b\d{1,6} [A-Z][\p{L}]+ (Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Way|"
                 r"Court|Ct|Boulevard|Blvd)\b(, [A-Z][\p{L}]+)?", "[ADDRESS]"),
-    ("self_introduction", r"(?i)(my name is) [A-Z][\p{L}]+( [A-Z][\p{L}]+)?", "$1 [PERSON]"),
+    ("self_introduction", r"((?i:my name is)) [A-Z][\p{L}]+( [A-Z][\p{L}]+)?", "$1 [PERSON]"),
 ]
 
 

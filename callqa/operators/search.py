@@ -155,7 +155,8 @@ def approximate_search(index: DataFrame, gold: DataFrame, k: int = 5, lists: int
 
     spark = index.sparkSession
     keys, qmat = _collect_questions(questions(index))
-    cands = candidates(index, gold)
+    # An all-zero vector (of an empty transcript) has no direction, so nothing is near it.
+    cands = candidates(index, gold).where(F.exists("embedding", lambda x: x != 0))
     unit = F.transform("embedding", lambda x: x / F.sqrt(F.aggregate(
         F.transform("embedding", lambda y: y * y), F.lit(0.0), lambda a, v: a + v)))
     cands = cands.withColumn("features", array_to_vector(unit))

@@ -102,10 +102,10 @@ def extract_topics_intent(spark: SparkSession, root: str) -> DataFrame:
                         .alias("improvement_areas"))
 
 
-def summarize_calls(spark: SparkSession, root: str, max_words: int = 20) -> DataFrame:
-    """A summary of at most ``max_words`` words per call."""
+def summarize_calls(spark: SparkSession, root: str) -> DataFrame:
+    """A summary of at most 20 words per call."""
     calls = call_texts(spark, root)
-    summary = off.summary_reply(F.col("transcript"), max_words)
+    summary = off.summary_reply(F.col("transcript"))
     words = F.size(F.filter(F.split(summary, r"\s+"), lambda w: w != ""))
     return calls.select("source", "call_key", summary.alias("summary"), words.alias("n_words"))
 

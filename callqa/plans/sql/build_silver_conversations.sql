@@ -1,7 +1,7 @@
 -- Stitched conversations with call metadata, one row per call present in both exports.
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY interaction_id
-           ORDER BY line_num NULLS FIRST, direction NULLS FIRST, transcript_start_time NULLS FIRST,
+           ORDER BY line_num NULLS FIRST, exported_at DESC, direction NULLS FIRST, transcript_start_time NULLS FIRST,
                     transcript_end_time NULLS FIRST, transcript_duration NULLS FIRST) AS rn
   FROM utterances
 ), header AS (

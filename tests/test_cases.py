@@ -276,3 +276,20 @@ def test_times_replies_and_sentences_with_quotes(spark):
     v = replies.parse_object(F.col("r"))
     assert tuple(row.select(parse_utc_time(F.col("t")), replies.int_value(v, "a"),
                             replies.int_value(v, "Didn't interrupt")).first()) == (None, 2, 4)
+
+
+def test_masking_topics_and_summary_of_a_made_up_call(spark):
+    from callqa.functions.registry import _masked
+    from callqa.operators import offline
+    from callqa.operators.redaction import mask_pii
+    text = ("[t] INTERNAL: Hello, how can I help?\n[t] EXTERNAL: My name is Anna calling about an appointment.\n"
+            "[t] EXTERNAL: My number is 555-010-1234, 12 Oak Street.\n[t] INTERNAL: Done.\n"
+            "[t] EXTERNAL: And my bill is wrong.")
+    call = spark.createDataFrame([(text,)], "t string")
+    masked = call.select(mask_pii(F.col("t")), F.expr(_masked("t"))).first()
+    assert masked[0] == masked[1] and "[PERSON] calling about" in masked[0]
+    assert "555" not in masked[0] and "Oak" not in masked[0]
+    topics, summary, short = call.select(offline.customer_topics(F.col("t")), offline.summary_reply(F.col("t")),
+                                         offline.summary_reply(F.expr("left(t, 150)"))).first()
+    assert topics == ["billing dispute", "appointment scheduling"]
+    assert summary != short and len(summary.split()) <= 20
