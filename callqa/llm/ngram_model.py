@@ -11,6 +11,9 @@ bits. Log probabilities and back-off weights take one byte each.
 The size of the trie is bounded: it keeps n-grams by their share of all tokens. Tasks write
 it to an unnamed file of their own and map that into memory. Rare words stay out of the trie;
 their counts are joined to the texts that use them.
+
+Words are cut out of the texts twice: to count them, and to write the texts down as word
+numbers. The n-grams are counted and the texts scored from the numbers.
 """
 
 from __future__ import annotations
@@ -20,10 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callqa.llm.batches import id_and_text, small_batches, text_bytes, word_hashes, write_out
+from callqa.llm.batches import small_batches, text_bytes, word_hashes, write_out
 from callqa.llm.index_words import positions
 
 #: Hash of the end of a text, which counts as a token.
@@ -109,9 +112,10 @@ class Model:
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = positions(self.words, hashes)
-        return np.where(at >= 0, self.numbers[at], -1)
+            return np.full(len(hashes), -1, np.int32)
+        asked, back = np.unique(hashes, return_inverse=True)
+        at = positions(self.words, asked)
+        return np.where(at >= 0, self.numbers[at], np.int32(-1))[back]
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 0.5) / self.bottom)
@@ -126,7 +130,8 @@ class Model:
             # An n-gram is only kept where the shorter one that ends it is.
             live = np.nonzero((context >= 0) & (found[-1] >= 0))[0]
             place = np.full(len(numbers), -1)
-            place[live] = level["entries"].find(value[live])
+            asked, back = np.unique(value[live], return_inverse=True)
+            place[live] = level["entries"].find(asked)[back]
             found.append(place)
         return found
 
@@ -214,11 +219,11 @@ def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 
 def _count(keys_of):
-    """Count the keys that ``keys_of`` gives for texts, adding up within the task."""
+    """Count the keys that ``keys_of`` gives for a batch, adding up within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in small_batches(batches):
-            parts.append(np.unique(keys_of(text_bytes(batch)), return_counts=True))
+            parts.append(np.unique(keys_of(batch), return_counts=True))
             held += len(parts[-1][0])
             if held > _FLUSH:
                 parts = [_tally(parts)]
@@ -231,32 +236,75 @@ def _count(keys_of):
     return run
 
 
-def _ngram_keys(model: Model):
-    def keys(texts: list[bytes]) -> np.ndarray:
-        tokens = _tokens(texts)
-        places = model.places(model.number(tokens), tokens == END)
-        context, word = model.contexts(places[-1], tokens == END), places[0]
+def _number_words(shared):
+    """Write texts as word numbers, with the sums that need no context."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model: Model = shared.value
+        for batch in small_batches(batches):
+            tokens = _tokens(text_bytes(batch))
+            numbers, closed = model.number(tokens), tokens == END
+            known = numbers >= 0
+            starts = np.append(0, np.nonzero(closed)[0][:-1] + 1)
+            text = np.cumsum(closed) - closed
+            rare = np.rec.fromarrays([text[~known], tokens[~known].view(np.int64)], names="text,word")
+            rare, times = np.unique(rare, return_counts=True)
+            offsets = pa.array(np.searchsorted(rare.text, np.arange(len(starts) + 1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), batch.column("trains"),
+                pa.array([part.tobytes() for part in np.split(numbers, starts[1:])], pa.binary()),
+                pa.array(np.diff(np.append(starts, len(tokens)))),
+                pa.array(np.add.reduceat(known.astype(np.int64), starts)),
+                pa.array(np.add.reduceat(np.where(known, model.base(model.counts[numbers]), 0.0), starts)),
+                pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(rare.word))),
+                pa.ListArray.from_arrays(offsets, pa.array(times)),
+            ], ["doc_id", "trains", "numbers", "n_tokens", "n_known", "base_score", "rare", "times"])
+    return run
+
+
+def _numbers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The word numbers of all texts in a row, and a mark on the last one of each text."""
+    parts = batch.column("numbers").to_pylist()
+    numbers = np.frombuffer(b"".join(parts), np.int32)
+    closed = np.zeros(len(numbers), bool)
+    closed[np.cumsum([len(part) // 4 for part in parts]) - 1] = True
+    return numbers, closed
+
+
+def _ngram_keys(shared):
+    def keys(batch: pa.RecordBatch) -> np.ndarray:
+        model: Model = shared.value
+        numbers, closed = _numbers(batch)
+        places = model.places(numbers, closed)
+        context, word = model.contexts(places[-1], closed), places[0]
         live = (context >= 0) & (places[-1] >= 0)
         return context[live].astype(np.int64) * model.size + word[live]
     return keys
 
 
-def train(texts: DataFrame, order: int = 3) -> tuple[Model, DataFrame]:
-    """Count all words and n-grams of the column text. Returns the model and the table of
+def _sums(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def count_words(texts: DataFrame) -> tuple[Model, DataFrame]:
+    """Count all words of the column text. Returns a model without n-grams and the table of
     word counts (key, n)."""
-    sums = lambda table: table.groupBy("key").agg(F.sum("n").alias("n"))
-    words = write_out(sums(texts.mapInArrow(_count(_tokens), "key long, n long")), "word-counts")
+    words = write_out(_sums(texts.mapInArrow(_count(lambda batch: _tokens(text_bytes(batch))), "key long, n long")),
+                      "word-counts")
     n_tokens, n_words = (int(v or 0) for v in words.agg(F.sum("n"), F.count("*")).first())
     head = words.where(F.col("n") >= WORD_SHARE * n_tokens).toPandas()
-    model = Model(head.key.to_numpy(np.int64).view(np.uint64), head.n.to_numpy(np.int64), n_tokens, n_words)
+    return Model(head.key.to_numpy(np.int64).view(np.uint64), head.n.to_numpy(np.int64), n_tokens, n_words), words
+
+
+def add_ngrams(model: Model, numbered: DataFrame, order: int) -> None:
+    """Count the n-grams of all numbered texts, up to ``order`` words, and add them to the model."""
+    context = numbered.sparkSession.sparkContext
     for _ in range(order - 1):
-        found = sums(texts.mapInArrow(_count(_ngram_keys(model)), "key long, n long"))
-        kept = found.where(F.col("n") >= max(2.0, NGRAM_SHARE * n_tokens)).toPandas()
+        found = _sums(numbered.mapInArrow(_count(_ngram_keys(context.broadcast(model))), "key long, n long"))
+        kept = found.where(F.col("n") >= max(2.0, NGRAM_SHARE * model.n_tokens)).toPandas()
         if kept.empty:
             break
         model.add_level(kept.key.to_numpy(np.int64), kept.n.to_numpy(np.int64))
     model.finish()
-    return model, words
 
 
 def _score(shared):
@@ -264,28 +312,18 @@ def _score(shared):
         model: Model = shared.value
         model.map_to_file()
         for batch in small_batches(batches):
-            tokens = _tokens(text_bytes(batch))
-            numbers, closed = model.number(tokens), tokens == END
-            known = numbers >= 0
+            numbers, closed = _numbers(batch)
             starts = np.append(0, np.nonzero(closed)[0][:-1] + 1)
-            text = np.cumsum(closed) - closed
-            rare = np.rec.fromarrays([text[~known], tokens[~known].view(np.int64)], names="text,word")
-            rare, times = np.unique(rare, return_counts=True)
-            offsets = pa.array(np.searchsorted(rare.text, np.arange(len(starts) + 1)).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(np.diff(np.append(starts, len(tokens)))),
-                pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                pa.array(np.add.reduceat(np.where(known, model.base(model.counts[numbers]), 0.0), starts)),
-                pa.array(np.add.reduceat(model.score(numbers, closed), starts)),
-                pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(rare.word))),
-                pa.ListArray.from_arrays(offsets, pa.array(times)),
-            ], ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "times"])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name) for name in ("doc_id", "n_tokens", "n_known", "base_score")),
+                 pa.array(np.add.reduceat(model.score(numbers, closed), starts))],
+                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
     return run
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text",
                 order: int = 3) -> DataFrame:
-    """Score every text of ``docs`` under a model of all texts of ``training``.
+    """Score every text of ``docs`` under a model of all those that meet the condition ``trains``.
 
     Returns one row per document: doc_id, n_tokens (words and one end), n_known (tokens
     that training holds), train_tokens, base_score (each token by its own smoothed count)
@@ -293,19 +331,25 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     just an end. Without training texts every token has the same score of log10(1) = 0. An
     empty table gives an empty result. Ids are expected to be unique.
     """
-    model, words = train(id_and_text(training, id_col, text_col).select("text"), order)
-    docs = id_and_text(docs, id_col, text_col)
-    scored = write_out(docs.mapInArrow(
-        _score(docs.sparkSession.sparkContext.broadcast(model)),
-        "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>, times array<long>"),
-        "text-scores")
-    rare = (scored.select("doc_id", F.explode(F.arrays_zip("rare", "times")).alias("r"))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                       F.coalesce(trains, F.lit(False)).alias("trains"))
+    model, words = count_words(docs.where("trains").select("text"))
+    context = docs.sparkSession.sparkContext
+    numbered = write_out(docs.mapInArrow(
+        _number_words(context.broadcast(model)),
+        "doc_id long, trains boolean, numbers binary, n_tokens long, n_known long, base_score double, "
+        "rare array<long>, times array<long>"), "numbered-texts")
+    add_ngrams(model, numbered.where("trains").select("numbers"), order)
+    scored = numbered.select("doc_id", "numbers", "n_tokens", "n_known", "base_score").mapInArrow(
+        _score(context.broadcast(model)),
+        "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    rare = (numbered.select("doc_id", F.explode(F.arrays_zip("rare", "times")).alias("r"))
             .select("doc_id", F.col("r.rare").alias("key"), F.col("r.times").alias("times"))
             .join(words, "key", "left").groupBy("doc_id")
             .agg(F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("more"),
                  F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(model.bottom))).alias("part")))
     part = F.coalesce("part", F.lit(0.0))
-    return scored.drop("rare", "times").join(rare, "doc_id", "left").select(
+    return scored.join(rare, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + part).alias("base_score"), (F.col("score") + part).alias("score"))

@@ -73,7 +73,7 @@ def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely every document is under a language model of four of five folds."""
     docs = read(spark, sf_dir, "documents")
-    found = ngram_model.score_texts(docs, docs.where(fold() != 1))
+    found = ngram_model.score_texts(docs, fold() != 1)
     return found.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
 

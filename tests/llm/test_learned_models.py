@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from callqa.llm.language import identify_languages
 from callqa.llm.ngram_model import Sequence, score_texts
@@ -69,12 +70,12 @@ def test_scores(spark):
     tokens = lambda text: [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()), None]
     counts = Counter(t for i, text in made.items() if i < 250 for t in tokens(text))
     total, bottom = sum(counts.values()), sum(counts.values()) + 0.5 * (len(counts) + 1)
-    out = {r.doc_id: r for r in score_texts(docs, docs.where("doc_id < 250")).collect()}
+    out = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 250).collect()}
     for i, text in made.items():
         words, row = tokens(text), out[i]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in counts for w in words), total)
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / bottom) for w in words))
         assert row.score <= 0
     assert out[303].score > out[303].base_score + 1
-    assert score_texts(docs, docs.limit(0)).agg({"score": "max"}).first()[0] == 0
-    assert score_texts(docs.limit(0), docs).count() == 0
+    assert score_texts(docs, F.lit(False)).agg({"score": "max"}).first()[0] == 0
+    assert score_texts(docs.limit(0), F.lit(True)).count() == 0
