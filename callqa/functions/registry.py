@@ -134,18 +134,15 @@ TABLE_FUNCTIONS = {
 VIEW_TABLES = ["recordings", "speech_transcripts", "enriched_calls"]
 
 
-def _rubric_function(spark: SparkSession, root: str) -> tuple[str, str, str, str]:
-    """rubric_prompt(rubric_set): the prompt block of a rubric set, embedded from the
-    rubric table at registration (a rubric is a handful of rows)."""
+def _rubric_function(spark: SparkSession, root: str, prefix: str) -> tuple[str, str, str, str]:
+    """rubric_prompt(rubric_set): the prompt block of a rubric set, looked up in a view."""
     from callqa.operators.scoring import rubric_text
 
-    blocks = rubric_text(read_table(spark, root, "rubric_criteria")).limit(1000).collect()
-    cases = " ".join(
-        "WHEN rubric_set = '{}' THEN '{}'".format(r["rubric_set"].replace("'", "\\'"),
-                                                   r["prompt_block"].replace("\\", "\\\\")
-                                                   .replace("'", "\\'").replace("\n", "\\n"))
-        for r in blocks)
-    return ("rubric_set STRING", "STRING", f"CASE {cases} END" if cases else "NULL",
+    (rubric_text(read_table(spark, root, "rubric_criteria"))
+     .select(F.col("rubric_set").alias("set_name"), "prompt_block")
+     .createOrReplaceTempView(f"{prefix}rubric_blocks"))
+    return ("rubric_set STRING", "STRING",
+            f"(SELECT max(prompt_block) FROM {prefix}rubric_blocks WHERE set_name = rubric_set)",
             "Prompt block of a rubric set.")
 
 
@@ -155,7 +152,7 @@ def register_sql_functions(spark: SparkSession, root: str, prefix: str = PREFIX)
     for t in VIEW_TABLES:
         read_table(spark, root, t).createOrReplaceTempView(f"{prefix}{t}")
     scalars = dict(SCALAR_FUNCTIONS)
-    scalars["rubric_prompt"] = _rubric_function(spark, root)
+    scalars["rubric_prompt"] = _rubric_function(spark, root, prefix)
     names = []
     for name, (params, returns, body, _) in scalars.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {prefix}{name}({params}) "

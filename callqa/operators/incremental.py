@@ -52,12 +52,16 @@ def pending_recordings(recordings: DataFrame, bronze: DataFrame) -> DataFrame:
 def new_bronze_rows(recordings: DataFrame, bronze: DataFrame, ingested_at) -> DataFrame:
     """One bronze row per pending WAV file.
 
-    The anti join runs on the listing's path columns first; headers are parsed only
-    for the pending files that survive it.
+    New files are found by the listing's path columns alone. Header bytes are then
+    looked up for those files only, and never shuffled for the others.
     """
-    pending = pending_recordings(recordings, bronze)
-    one = pending.groupBy("normal_path").agg(
-        F.min(F.struct("path", "length", "modificationTime", "head")).alias("r"))
+    file = ["path", "length", "modificationTime"]
+    new = (pending_recordings(recordings.select(file), bronze).groupBy("normal_path")
+           .agg(F.min(F.struct(file)).alias("r")).select("normal_path", "r.*"))
+    heads = recordings.select(*[F.col(c).alias(f"head_{c}") for c in file], "head")
+    same = [F.col(c).eqNullSafe(F.col(f"head_{c}")) for c in file]
+    one = new.join(heads, same).groupBy("normal_path").agg(
+        F.min(F.struct(*file, "head")).alias("r"))
     name = file_name(F.col("normal_path"))
     return one.select(
         stable_call_id(F.col("normal_path")).alias("call_id"),

@@ -281,7 +281,7 @@ def agent_weekly_trend(scorecards: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("calls"),
                    _dmean("overall_qa_score", 2).alias("avg_score")))
     w = Window.partitionBy("agent_name").orderBy("week_start")
-    prev = F.lag("avg_score").over(w)
+    prev = F.last("avg_score", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     return (weekly.select("agent_name", "week_start", "calls", "avg_score",
                           F.round(F.col("avg_score") - prev, 2).alias("change"))
             .orderBy(F.col("agent_name").asc_nulls_last(), F.col("week_start").asc_nulls_last()))

@@ -14,17 +14,14 @@ from pyspark.sql import functions as F
 from callqa.functions.numeric import half_up_ratio
 
 WEIGHT_SCALE = 10_000
-# A rubric is small by design; reading more rows than this on the driver is an error.
-MAX_RUBRIC_ROWS = 1_000
 
 
-def rubric_weights(rubric: DataFrame, rubric_set: str) -> dict[str, int]:
-    """category -> weight as an integer of 4 decimals, for one rubric set."""
-    rows = (rubric.where(F.col("rubric_set") == rubric_set)
-            .groupBy("category").agg(F.min("weight").alias("weight"))
-            .limit(MAX_RUBRIC_ROWS + 1).collect())
-    if len(rows) > MAX_RUBRIC_ROWS:
-        raise ValueError(f"rubric set {rubric_set!r} has more than {MAX_RUBRIC_ROWS} criteria")
+def rubric_weights(rubric: DataFrame, rubric_set: str, scored: DataFrame) -> dict[str, int]:
+    """category -> weight as an integer of 4 decimals, for the criteria of one rubric set
+    that ``scored`` has a score column for."""
+    categories = [c.removesuffix("_score") for c in scored.columns if c.endswith("_score")]
+    rows = (rubric.where((F.col("rubric_set") == rubric_set) & F.col("category").isin(categories))
+            .groupBy("category").agg(F.min("weight").alias("weight")).collect())
     return {r["category"]: int(round(r["weight"] * WEIGHT_SCALE)) for r in rows
             if r["weight"] is not None}
 
@@ -43,7 +40,7 @@ def _weighted(weights: dict[str, int], present) -> tuple[Column, Column]:
 def text_weighted_scores(scorecards: DataFrame, rubric: DataFrame) -> DataFrame:
     """Weighted rubric score (2 dp) over non-NULL criteria and the review flag
     (unrounded score below 3.0), beside the model's own score and flag."""
-    weights = rubric_weights(rubric, "text")
+    weights = rubric_weights(rubric, "text", scorecards)
     num, den = _weighted(weights, lambda s: s.isNotNull())
     return scorecards.select(
         "interaction_id",
@@ -61,7 +58,7 @@ def has_violation(flags: Column) -> Column:
 def audio_weighted_scores(enriched: DataFrame, rubric: DataFrame) -> DataFrame:
     """Weighted score over criteria scored 1-5 (0 or NULL is missing), its integer
     form, violations and the review flag (integer score <= 2 or any violation)."""
-    weights = rubric_weights(rubric, "audio")
+    weights = rubric_weights(rubric, "audio", enriched)
     num, den = _weighted(weights, lambda s: s.between(1, 5))
     qa = half_up_ratio(num, den, 0).cast("int")
     violation = has_violation(F.col("compliance_flags"))

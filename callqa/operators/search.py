@@ -1,8 +1,8 @@
 """Similarity search over transcript embeddings and the embedding index upkeep.
 
 Exact search compares every saved question with every indexed transcript. The
-question side is small and bounded (checked before it is shipped to executors);
-the transcript side is scanned in place. Each partition keeps only its own best k
+questions are shipped to the executors in blocks of bounded size; the transcript
+side is scanned in place. Each partition keeps only its own best k
 per question (NumPy over an Arrow batch), so the shuffle that produces the final
 top k carries questions x k x partitions rows, never questions x transcripts.
 
@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DIM = 32
-# Questions are shipped to every task; more than this many is refused.
+# Questions that are shipped to the tasks at a time, and that one matrix product takes.
+BLOCK_QUESTIONS, PRODUCT_QUESTIONS = 20_000, 512
+# Approximate search ships all questions at once; more than this many is refused.
 MAX_QUESTIONS = 100_000
 
 QA_COLUMNS = ["agent_id", "call_category", "sentiment", "overall_qa_score", "requires_human_review"]
@@ -55,9 +57,13 @@ def latest_gold_qa(gold: DataFrame) -> DataFrame:
 def _collect_questions(qs: DataFrame) -> tuple[list[str], np.ndarray]:
     rows = qs.limit(MAX_QUESTIONS + 1).collect()
     if len(rows) > MAX_QUESTIONS:
-        raise ValueError(f"more than {MAX_QUESTIONS} questions: use approximate search")
+        raise ValueError(f"more than {MAX_QUESTIONS} questions: use exact search")
+    return _as_matrix(rows)
+
+
+def _as_matrix(rows: list) -> tuple[list[str], np.ndarray]:
     keys = [r["question_key"] for r in rows]
-    mat = np.array([r["embedding"] for r in rows], dtype=np.float64).reshape(len(rows), -1)
+    mat = np.array([r["embedding"] for r in rows], dtype=np.float64).reshape(len(rows), DIM)
     return keys, mat
 
 
@@ -71,42 +77,58 @@ def _top_k_mask(sims: np.ndarray, k: int) -> np.ndarray:
     return (filled >= kth[None, :]) & ~np.isnan(sims)
 
 
+def _best(found: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    """The ``k`` most similar transcripts of every question, ties with the k-th included."""
+    rows = pd.concat(found, ignore_index=True)
+    return rows[rows.groupby("q")["similarity"].rank(method="min", ascending=False) <= k]
+
+
 def _partition_top_k(keys: list[str], qmat: np.ndarray, k: int):
     """mapInPandas function: per partition, the best ``k`` transcripts of every
-    question (vectorised: one matrix product per Arrow batch)."""
+    question. Matrix products take a slice of the questions at a time and the best
+    are picked as batches arrive, so memory doesn't grow with the partition."""
     qnorm = np.linalg.norm(qmat, axis=1) if len(keys) else np.zeros(0)
     key_arr = np.array(keys, dtype=object)
 
     def run(batches):
-        parts = []
+        found, limit = [], 4 * k * len(keys)
         for pdf in batches:
             if pdf.empty or not len(keys):
                 continue
             cmat = np.array(pdf["embedding"].tolist(), dtype=np.float64)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                sims = (cmat @ qmat.T) / np.outer(np.linalg.norm(cmat, axis=1), qnorm)
-            rows, cols = np.nonzero(_top_k_mask(sims, k))
-            parts.append(pd.DataFrame({"q": cols, "file_path": pdf["file_path"].to_numpy()[rows],
-                                       "similarity": sims[rows, cols]}))
-        if not parts:
-            return
-        allp = pd.concat(parts, ignore_index=True)
-        kth = (allp.groupby("q")["similarity"]
-               .transform(lambda s: s.nlargest(k).iloc[-1] if len(s) > k else -np.inf))
-        keep = allp[allp["similarity"] >= kth]
-        yield pd.DataFrame({"question_key": key_arr[keep["q"].to_numpy()],
-                            "file_path": keep["file_path"].to_numpy(),
-                            "similarity": keep["similarity"].to_numpy()})
+            cnorm, paths = np.linalg.norm(cmat, axis=1), pdf["file_path"].to_numpy()
+            for begin in range(0, len(keys), PRODUCT_QUESTIONS):
+                part = slice(begin, begin + PRODUCT_QUESTIONS)
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    sims = (cmat @ qmat[part].T) / np.outer(cnorm, qnorm[part])
+                rows, cols = np.nonzero(_top_k_mask(sims, k))
+                found.append(pd.DataFrame({"q": cols + begin, "file_path": paths[rows],
+                                           "similarity": sims[rows, cols]}))
+            if sum(map(len, found)) > limit:
+                found = [_best(found, k)]
+                limit = 2 * len(found[0]) + 4 * k * len(keys)
+        if found:
+            best = _best(found, k)
+            yield pd.DataFrame({"question_key": key_arr[best["q"].to_numpy()],
+                                "file_path": best["file_path"].to_numpy(),
+                                "similarity": best["similarity"].to_numpy()})
     return run
 
 
-def search_calls(index: DataFrame, gold: DataFrame, k: int = 5) -> DataFrame:
+def search_calls(index: DataFrame, gold: DataFrame, k: int = 5,
+                 block_questions: int = BLOCK_QUESTIONS) -> DataFrame:
     """For each saved question, the ``k`` most similar gold transcripts (ties by
-    path), ranked from 1, with their QA columns."""
-    keys, qmat = _collect_questions(questions(index))
-    cands = candidates(index, gold)
-    partial = cands.mapInPandas(_partition_top_k(keys, qmat, k),
-                                "question_key STRING, file_path STRING, similarity DOUBLE")
+    path), ranked from 1, with their QA columns. Questions go through the transcripts
+    in blocks of about ``block_questions``, so there may be any number of them."""
+    qs, cands = questions(index), candidates(index, gold)
+    blocks = max(1, -(-qs.count() // block_questions))
+    block = F.pmod(F.xxhash64("question_key", "embedding"), F.lit(blocks))
+    partial = None
+    for number in range(blocks):
+        keys, qmat = _as_matrix(qs.where(block == number).collect())
+        found = cands.mapInPandas(_partition_top_k(keys, qmat, k),
+                                  "question_key STRING, file_path STRING, similarity DOUBLE")
+        partial = found if partial is None else partial.unionByName(found)
     return rank_and_describe(partial, gold, k)
 
 

@@ -38,14 +38,15 @@ def sync_transcript_embeddings(spark: SparkSession, root: str, target: str | Non
     """Bring the transcript vector index in line with gold.
 
     Embeds new or changed gold transcripts (the offline hashing embedder stands in
-    for a model), keeps current cached vectors, drops vectors of calls no longer in
+    for a model), keeps current cached vectors of the same model (those of another one
+    can't be compared with them), drops vectors of calls no longer in
     gold, and stores each vector with the call's QA columns. The new index version
     is written to ``target`` and returned.
     """
     embedded_at = embedded_at or run_time()
     target = target or f"{new_work_dir(spark, 'sync_transcript_embeddings')}/transcript_index"
     gold = read_table(spark, root, "enriched_calls")
-    index = read_table(spark, root, "embedding_cache")
+    index = read_table(spark, root, "embedding_cache").where(F.col("model") == model)
     plan = srch.embedding_sync_plan(gold, index)
     to_embed = plan.where(F.col("action") == "embed").select("file_path", "text_sha")
     texts = (gold.where(F.col("transcription").isNotNull())

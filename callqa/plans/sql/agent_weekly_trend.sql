@@ -8,6 +8,7 @@ WITH w AS (
   FROM scorecards GROUP BY 1, 2
 )
 SELECT agent_name, week_start, calls, avg_score,
-       round(avg_score - lag(avg_score) OVER (PARTITION BY agent_name ORDER BY week_start), 2) AS change
+       round(avg_score - last_value(avg_score IGNORE NULLS) OVER (
+         PARTITION BY agent_name ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 2) AS change
 FROM w
 ORDER BY agent_name ASC NULLS LAST, week_start ASC NULLS LAST

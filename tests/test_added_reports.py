@@ -1,9 +1,10 @@
-"""Reviewer agreement against a brute-force computation over reviewer pairs."""
+"""Reviewer agreement against a brute-force computation over reviewer pairs, and weekly trends."""
 
 from __future__ import annotations
 
 import pandas as pd
 
+from callqa.operators import reports as operators
 from callqa.plans import evaluation
 from support import data_root
 
@@ -38,3 +39,12 @@ def test_reviewer_agreement_matches_pairwise(spark):
         assert got[k][0] == want[k][0]
         assert abs(got[k][1] - want[k][1]) < 0.051
         assert abs(got[k][2] - want[k][2]) < 0.011
+
+
+def test_weekly_change_skips_weeks_without_scores(spark):
+    # Made-up scores for the test: the second week has a call but no score.
+    rows = [("Ann", "2024-01-02 10:00:00", 3.0), ("Ann", "2024-01-09 10:00:00", None),
+            ("Ann", "2024-01-16 10:00:00", 4.5)]
+    cards = (spark.createDataFrame(rows, "agent_name string, at string, overall_qa_score double")
+             .selectExpr("agent_name", "cast(at as timestamp) as evaluated_at", "overall_qa_score"))
+    assert [r.change for r in operators.agent_weekly_trend(cards).collect()] == [None, None, 1.5]

@@ -56,3 +56,17 @@ def test_hashed_embedding_is_unit_length(spark):
     norm = sum(x * x for x in rows[0]["e"]) ** 0.5
     assert len(rows[0]["e"]) == 32 and abs(norm - 1) < 1e-5
     assert all(x == 0 for x in rows[1]["e"])
+
+
+def test_search_in_blocks_finds_the_same(spark):
+    root = data_root("sf0.01")
+    index = spark.read.parquet(f"{root}/embedding_cache.parquet")
+    gold = spark.read.parquet(f"{root}/enriched_calls.parquet")
+    rows = lambda found: sorted((r.question_key, r["rank"], r.file_path) for r in found.collect())
+    n = srch.questions(index).count()
+    assert rows(srch.search_calls(index, gold, block_questions=n // 3)) == rows(srch.search_calls(index, gold))
+
+
+def test_sync_keeps_vectors_of_one_model(spark, tmp_path):
+    index = search.sync_transcript_embeddings(spark, data_root("sf0.01"), target=str(tmp_path / "idx"))
+    assert [r.model for r in index.select("model").distinct().collect()] == ["hashing-32"]
