@@ -1,43 +1,40 @@
-"""A word n-gram language model in a compact trie, and scores of texts under it.
-
-Counts cover every training text. Words are known by their hash; the frequent ones are
-numbered by frequency. The trie has one level per n-gram length. An entry of a level is
-(place of its context in the level above, last word), and the entries of a level rise in
-that order, so a level is one monotone sequence, held in Elias-Fano form: low bits as they
-are, high bits as a unary bit string. The successors of a context are the values between
-two multiples of the vocabulary size, and a lookup searches just those that share its high
-bits. Log probabilities and back-off weights take one byte each.
-
-The size of the trie is bounded: it keeps n-grams by their share of all tokens. Tasks write
-it to an unnamed file of their own and map that into memory. Rare words stay out of the trie;
-their counts are joined to the texts that use them.
-
-Words are cut out of the texts twice: to count them, and to write the texts down as word
-numbers. The n-grams are counted and the texts scored from the numbers.
+"""A word n-gram language model in shards, and scores of texts under it.
+
+Counts cover every training text, and every n-gram that occurs twice is kept, so the model
+grows with its texts. Words are known by their hash, n-grams by a rolling hash of their words.
+The model is a table of weights that add up: the score of a text is the sum of the weights of
+its n-grams. No task holds the whole table. It is dealt out in shards by key, texts send the
+keys of their n-grams to the shards and get sums back. Only the n-grams that make up a fixed
+share of all tokens, whose number that share bounds, are also held by every task, so that no
+shard is asked for them by every text.
+
+Keys are looked up in Elias-Fano form: low bits as they are, high bits as a unary bit string.
+A lookup searches just the keys that share its high bits.
 """
 
 from __future__ import annotations
 
-import tempfile
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callqa.llm.batches import small_batches, text_bytes, word_hashes, write_out
-from callqa.llm.index_words import positions
+from callqa.llm.batches import id_and_text, small_batches, text_bytes, word_hashes, write_out
 
 #: Hash of the end of a text, which counts as a token.
 END = np.uint64(0)
-#: A word or n-gram is held by every task if it makes up at least this share of the tokens,
-#: which bounds their number by its inverse.
-WORD_SHARE, NGRAM_SHARE = 1e-6, 4e-7
-#: Numbered words that n-grams are made of.
-VOCABULARY_BITS = 17
+#: N-grams of two and more words are kept from this count on, at every size of the corpus.
+LEAST_COUNT = 2
+#: Every task holds the n-grams that make up at least this share of the tokens.
+HEAD_SHARE = 2e-6
+#: Bytes of text for each shard of the model.
+SHARD_BYTES = 16_000_000
 DISCOUNT = 0.5
-_FLUSH = 3_000_000
+_TURN = np.uint64(21)
 
 
 class Sequence:
@@ -74,7 +71,7 @@ class Sequence:
         """Place of each value in the sequence, or -1."""
         if not len(self.low) or not len(values):
             return np.full(len(values), -1)
-        high, low = values >> self.low_bits, values & ((1 << self.low_bits) - 1)
+        high, low = (values >> self.low_bits).astype(np.int64), values & ((1 << self.low_bits) - 1)
         start = self._group(high)
         word, shift = start >> 6, (start & 63).astype(np.uint64)
         after = np.where(shift > 0, self.high[np.minimum(word + 1, len(self.high) - 1)] << (np.uint64(64) - shift), 0)
@@ -92,119 +89,32 @@ class Sequence:
         return np.where(there & (self.low[np.minimum(begin, len(self.low) - 1)] == low), begin, -1)
 
 
-def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One byte per value and the table of the 256 values that the bytes stand for."""
-    table = np.linspace(min(values.min(initial=0), -1e-3), 0, 256)
-    return np.clip(np.searchsorted((table[1:] + table[:-1]) / 2, values), 0, 255).astype(np.uint8), table
-
-
-class Model:
-    """Frequent words with their counts, and the trie levels above them."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, n_tokens: int, n_words: int):
-        order = np.lexsort((words, -counts))
-        self.n_tokens, self.bottom = n_tokens, n_tokens + 0.5 * (n_words + 1)
-        by_hash = np.argsort(words[order])
-        self.words, self.numbers = words[order][by_hash], by_hash.astype(np.int32)
-        self.counts = np.append(counts[order], 0)  # the last one serves words without a number
-        self.size = min(len(words), 1 << VOCABULARY_BITS)
-        self.levels: list[dict] = []
-
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.full(len(hashes), -1, np.int32)
-        asked, back = np.unique(hashes, return_inverse=True)
-        at = positions(self.words, asked)
-        return np.where(at >= 0, self.numbers[at], np.int32(-1))[back]
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 0.5) / self.bottom)
-
-    def places(self, numbers: np.ndarray, closed: np.ndarray) -> list[np.ndarray]:
-        """For each n-gram length from 1, the place in the trie of the n-gram that ends at
-        each word, or -1. ``closed`` marks the ends of texts, which no n-gram crosses."""
-        found = [np.where((numbers >= 0) & (numbers < self.size), numbers, -1)]
-        for level in self.levels:
-            context = self.contexts(found[-1], closed)
-            value = context.astype(np.int64) * self.size + found[0]
-            # An n-gram is only kept where the shorter one that ends it is.
-            live = np.nonzero((context >= 0) & (found[-1] >= 0))[0]
-            place = np.full(len(numbers), -1)
-            asked, back = np.unique(value[live], return_inverse=True)
-            place[live] = level["entries"].find(asked)[back]
-            found.append(place)
-        return found
-
-    @staticmethod
-    def contexts(places: np.ndarray, closed: np.ndarray) -> np.ndarray:
-        """The place of the n-gram right before each word, or -1."""
-        return np.append(-1, np.where(closed, -1, places)[:-1])
-
-    def add_level(self, values: np.ndarray, counts: np.ndarray) -> None:
-        """Add the next longer n-grams, given as context place * vocabulary size + word."""
-        order = np.argsort(values)
-        values, counts = values[order], counts[order]
-        context, word = values // self.size, values % self.size
-        above = self.levels[-1]["counts"] if self.levels else self.counts[:self.size]
-        share = (counts - DISCOUNT) / above[context]
-        shorter = 10 ** self.log_probability(context, word)
-        kept, known = (np.bincount(context, w, len(above)) for w in (share, shorter))
-        back = np.log10(np.maximum(1 - kept, 1e-6) / np.maximum(1 - known, 1e-6))
-        codes, table = quantise(np.log10(share))
-        back_codes, back_table = quantise(np.minimum(back, 0))
-        if self.levels:
-            self.levels[-1]["back"], self.levels[-1]["back_table"] = back_codes, back_table
-        else:
-            self.back, self.back_table = back_codes, back_table
-        self.levels.append({"entries": Sequence(values, len(above) * self.size), "counts": counts,
-                            "codes": codes, "table": table, "last": word.astype(np.int32), "context": context})
-
-    def log_probability(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Of ``word`` after the context without its first word, while levels are added."""
-        if not self.levels:
-            return self.base(self.counts[word])
-        # The context is an entry of the level above: its own last word starts the shorter one.
-        shorter = self.levels[-1]["last"][context]
-        if len(self.levels) > 1:
-            raise ValueError("the trie holds n-grams of three words at most")
-        value = shorter.astype(np.int64) * self.size + word
-        place = self.levels[0]["entries"].find(value)
-        known = self.levels[0]["table"][self.levels[0]["codes"][place]]
-        return np.where(place >= 0, known, self.back_table[self.back[shorter]] + self.base(self.counts[word]))
-
-    def finish(self) -> None:
-        """Drop what only the building needs."""
-        for level in self.levels:
-            for name in ("counts", "last", "context"):
-                level.pop(name)
-
-    def map_to_file(self) -> None:
-        """Move the trie into an unnamed temporary file and map it into memory."""
-        owners = [(vars(level["entries"]), n) for level in self.levels for n in ("high", "zeros", "low")]
-        owners += [(level, n) for level in self.levels for n in ("codes", "back") if n in level]
-        with tempfile.TemporaryFile() as file:
-            places = []
-            for owner, name in owners:
-                file.write(b"\0" * (-file.tell() % 8))
-                places.append(file.tell())
-                file.write(owner[name].tobytes())
-            file.write(b"\0" * 8)
-            file.flush()
-            whole = np.memmap(file, np.uint8, "r")
-        for (owner, name), at in zip(owners, places):
-            owner[name] = whole[at:at + owner[name].nbytes].view(owner[name].dtype)
-
-    def score(self, numbers: np.ndarray, closed: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word, without the own part of rare words."""
-        places = self.places(numbers, closed)
-        total = np.where(numbers >= 0, self.base(self.counts[numbers]), 0.0)
-        backs = [(self.back, self.back_table)] if self.levels else []
-        backs += [(level["back"], level["back_table"]) for level in self.levels if "back" in level]
-        for level, place, above, (back, table) in zip(self.levels, places[1:], places, backs):
-            context = self.contexts(above, closed)
-            total = total + np.where(context >= 0, table[back[context]], 0.0)
-            total = np.where(place >= 0, level["table"][level["codes"][place]], total)
-        return total
+def _turn(keys: np.ndarray) -> np.ndarray:
+    return (keys << _TURN) | (keys >> (np.uint64(64) - _TURN))
+
+
+def ngrams(words: np.ndarray, closed: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of all n-grams up to ``order`` words, by length, with the place of the last word of
+    each. ``closed`` marks the ends of texts, which no n-gram crosses."""
+    keys, place = words, np.arange(len(words), dtype=np.int32)
+    yield keys, place
+    for _ in range(order - 1):
+        # The next word follows unless the text ends here.
+        longer = ~closed[place]
+        place = place[longer] + np.int32(1)
+        keys = _turn(keys[longer]) ^ words[place]
+        yield keys, place
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress numbers whose high bytes are mostly alike, with their size in front."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _tokens(texts: list[bytes]) -> np.ndarray:
@@ -213,112 +123,169 @@ def _tokens(texts: list[bytes]) -> np.ndarray:
     return np.concatenate([part for text in texts for part in (word_hashes(text), end)])
 
 
-def _tally(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([c for _, c in parts]), len(keys)).astype(np.int64)
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, np.ndarray]]:
+    """The ids and words of whole texts, about ``size`` words at a time."""
+    ids, parts, held = [], [], 0
+    for batch in small_batches(batches):
+        ids += batch.column("doc_id").to_pylist()
+        parts.append(_tokens(text_bytes(batch)))
+        held += len(parts[-1])
+        if held > size:
+            yield ids, np.concatenate(parts)
+            ids, parts, held = [], [], 0
+    if parts:
+        yield ids, np.concatenate(parts)
+
+
+def _by_shard(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings the keys of each shard together, and where each shard begins."""
+    shard = (keys >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.int64)
+    return np.argsort(shard, kind="stable"), np.append(0, np.cumsum(np.bincount(shard, minlength=1 << bits)))
 
 
-def _count(keys_of):
-    """Count the keys that ``keys_of`` gives for a batch, adding up within the task."""
+def _count(order: int, bits: int):
+    """Count the n-grams of many texts at a time; one row per length and shard."""
+    def cells(keys: np.ndarray, last: np.ndarray, n: np.ndarray) -> tuple[bytes, ...]:
+        words, word = np.unique(last, return_inverse=True)
+        return tuple(map(_pack, (np.diff(keys, prepend=np.uint64(0)), np.diff(words, prepend=np.uint64(0)),
+                                 word.astype(np.uint32), n)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for batch in small_batches(batches):
-            parts.append(np.unique(keys_of(batch), return_counts=True))
-            held += len(parts[-1][0])
-            if held > _FLUSH:
-                parts = [_tally(parts)]
-                held = len(parts[0][0])
-                if held > _FLUSH // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)) for a in parts[0]], ["key", "n"])
-                    parts, held = [], 0
-        if parts:
-            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)) for a in _tally(parts)], ["key", "n"])
+        for _, words in _chunks(batches, 2_000_000):
+            for length, (keys, place) in enumerate(ngrams(words, words == END, order), 1):
+                keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+                last, n = words[place[first]], n.astype(np.uint32)
+                cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
+                blobs = zip(*(cells(keys[i:j], last[i:j], n[i:j]) for i, j in zip(cuts, cuts[1:])))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(1 << bits)), pa.array(np.full(1 << bits, length)),
+                     *(pa.array(b, pa.binary()) for b in blobs)], ["shard", "length", "keys", "words", "last", "n"])
     return run
 
 
-def _number_words(shared):
-    """Write texts as word numbers, with the sums that need no context."""
+def _add_up(table: pa.Table) -> pa.Table:
+    """The counts of one shard: all words, and the n-grams that occur often enough."""
+    lengths, out = table.column("length").to_numpy(), []
+    for length in np.unique(lengths).tolist():
+        part = table.filter(pa.array(lengths == length))
+        blobs = lambda name, kind: [_unpack(b.as_py(), kind) for b in part.column(name)]
+        keys = np.concatenate([np.cumsum(steps, dtype=np.uint64) for steps in blobs("keys", np.uint64)])
+        last = np.concatenate([np.cumsum(steps, dtype=np.uint64)[word] for steps, word in
+                               zip(blobs("words", np.uint64), blobs("last", np.uint32))])
+        n = np.concatenate(blobs("n", np.uint32))
+        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+        n = np.bincount(place, n, len(keys)).astype(np.int64)
+        kept = n >= (1 if length == 1 else LEAST_COUNT)
+        out.append(pa.table({"length": np.full(kept.sum(), length), "key": keys[kept].view(np.int64),
+                             "last": last[first][kept].view(np.int64), "n": n[kept]}))
+    return pa.concat_tables(out)
+
+
+def _back_off(ngrams_: DataFrame) -> DataFrame:
+    """What each context leaves to shorter n-grams, as a log10 factor."""
+    left = lambda share: F.greatest(1 - F.sum(share), F.lit(1e-6))
+    return ngrams_.groupBy("context").agg(F.least(F.log10(left("share") / left("shorter")), F.lit(0.0)).alias("back"))
+
+
+def weigh_ngrams(counts: DataFrame, bottom: float) -> DataFrame:
+    """What each occurrence of an n-gram adds to the scores of a text: key, n, base and extra.
+
+    A word brings its own probability and its back-off weight as a context. A longer n-gram
+    replaces the backed-off probability of its last word by its own, and brings its back-off
+    weight. Summed over a text this is its probability under the back-off model.
+    """
+    words, pairs, triples = (counts.where(F.col("length") == k).drop("length") for k in (1, 2, 3))
+    turn = int(_TURN)
+    turned = lambda c, by: F.shiftleft(c, by).bitwiseOR(F.shiftrightunsigned(c, 64 - by))
+    context = turned(F.col("key").bitwiseXOR(F.col("last")), 64 - turn).alias("context")
+    single = (F.col("n") + 0.5) / F.lit(bottom)
+    pairs = write_out(
+        pairs.select("key", "last", "n", context)
+        .join(words.select(F.col("key").alias("context"), F.col("n").alias("of")), "context")
+        .join(words.select("last", single.alias("shorter")), "last")
+        .select("key", "last", "n", "context", ((F.col("n") - DISCOUNT) / F.col("of")).alias("share"), "shorter"), "word-pairs")
+    triples = write_out(
+        triples.select("key", "last", "n", context)
+        .join(pairs.select(F.col("key").alias("context"), F.col("n").alias("of"), F.col("last").alias("middle")), "context")
+        .withColumn("ending", turned(F.col("middle"), turn).bitwiseXOR(F.col("last")))
+        .join(pairs.select(F.col("key").alias("ending"), F.col("share").alias("shorter")), "ending")
+        .select("key", "n", "context", ((F.col("n") - DISCOUNT) / F.col("of")).alias("share"), "shorter"), "word-triples")
+    after_word, after_pair = _back_off(pairs), _back_off(triples)
+    as_key = lambda backs: backs.select(F.col("context").alias("key"), F.col("back").alias("own"))
+    own, gain = F.coalesce("own", F.lit(0.0)), F.log10(F.col("share") / F.col("shorter")) - F.col("back")
+    none = F.lit(0.0).alias("base")
+    return write_out(
+        words.join(as_key(after_word), "key", "left").select("key", "n", F.log10(single).alias("base"), own.alias("extra"))
+        .unionAll(pairs.join(after_word, "context").join(as_key(after_pair), "key", "left")
+                  .select("key", "n", none, (gain + own).alias("extra")))
+        .unionAll(triples.join(after_pair, "context").select("key", "n", none, gain.alias("extra"))), "ngram-weights")
+
+
+class Weights:
+    """Weights of n-grams, found by key."""
+
+    def __init__(self, keys: np.ndarray, base: np.ndarray, extra: np.ndarray):
+        order = np.argsort(keys.view(np.uint64))
+        self.keys = Sequence(keys.view(np.uint64)[order], 1 << 64)
+        # The last row serves n-grams without weights.
+        self.values = np.zeros((3, len(keys) + 1))
+        self.values[:, :-1] = (base < 0)[order], base[order], extra[order]
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Place of each key, or -1."""
+        parts = [self.keys.find(keys[i:i + 100_000]) for i in range(0, len(keys), 100_000)]
+        return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+
+    def sums(self, places: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
+        """Known words, base and extra weights, added up by owner."""
+        return np.array([np.bincount(owner, v[places], size) for v in self.values])
+
+
+def _ask(shared, order: int, bits: int):
+    """Sum up the weights of frequent n-grams, and send the keys of all others to their shards."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = shared.value
-        for batch in small_batches(batches):
-            tokens = _tokens(text_bytes(batch))
-            numbers, closed = model.number(tokens), tokens == END
-            known = numbers >= 0
-            starts = np.append(0, np.nonzero(closed)[0][:-1] + 1)
+        head: Weights = shared.value
+        row = TaskContext.get().partitionId() << 36
+        for ids, words in _chunks(batches, 400_000):
+            closed = words == END
             text = np.cumsum(closed) - closed
-            rare = np.rec.fromarrays([text[~known], tokens[~known].view(np.int64)], names="text,word")
-            rare, times = np.unique(rare, return_counts=True)
-            offsets = pa.array(np.searchsorted(rare.text, np.arange(len(starts) + 1)).astype(np.int32))
+            keys, place = (np.concatenate(a) for a in zip(*ngrams(words, closed, order)))
+            owner, at = text[place], head.find(keys)
+            sums = np.vstack([np.bincount(text, minlength=len(ids)), head.sums(at, owner, len(ids))])
+            keys, owner = keys[at < 0], owner[at < 0]
+            by_shard, cuts = _by_shard(keys, bits)
+            keys, owner = keys[by_shard], owner[by_shard].astype(np.int32)
+            n = 1 << bits
+            # Texts and sums travel with one of the rows.
+            lead = row // len(ids) % n
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("trains"),
-                pa.array([part.tobytes() for part in np.split(numbers, starts[1:])], pa.binary()),
-                pa.array(np.diff(np.append(starts, len(tokens)))),
-                pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                pa.array(np.add.reduceat(np.where(known, model.base(model.counts[numbers]), 0.0), starts)),
-                pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(rare.word))),
-                pa.ListArray.from_arrays(offsets, pa.array(times)),
-            ], ["doc_id", "trains", "numbers", "n_tokens", "n_known", "base_score", "rare", "times"])
+                pa.array(np.arange(n)), pa.array(np.full(n, row)),
+                pa.array([ids if i == lead else None for i in range(n)], pa.list_(pa.int64())),
+                pa.array([sums.tobytes() if i == lead else None for i in range(n)], pa.binary()),
+                *(pa.array([a[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()) for a in (keys, owner)),
+            ], ["shard", "row", "ids", "sums", "keys", "owner"])
+            row += len(ids)
     return run
 
 
-def _numbers(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The word numbers of all texts in a row, and a mark on the last one of each text."""
-    parts = batch.column("numbers").to_pylist()
-    numbers = np.frombuffer(b"".join(parts), np.int32)
-    closed = np.zeros(len(numbers), bool)
-    closed[np.cumsum([len(part) // 4 for part in parts]) - 1] = True
-    return numbers, closed
+_PARTS = ["row", "doc_id", "n_tokens", "n_known", "base", "extra"]
 
 
-def _ngram_keys(shared):
-    def keys(batch: pa.RecordBatch) -> np.ndarray:
-        model: Model = shared.value
-        numbers, closed = _numbers(batch)
-        places = model.places(numbers, closed)
-        context, word = model.contexts(places[-1], closed), places[0]
-        live = (context >= 0) & (places[-1] >= 0)
-        return context[live].astype(np.int64) * model.size + word[live]
-    return keys
-
-
-def _sums(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def count_words(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """Count all words of the column text. Returns a model without n-grams and the table of
-    word counts (key, n)."""
-    words = write_out(_sums(texts.mapInArrow(_count(lambda batch: _tokens(text_bytes(batch))), "key long, n long")),
-                      "word-counts")
-    n_tokens, n_words = (int(v or 0) for v in words.agg(F.sum("n"), F.count("*")).first())
-    head = words.where(F.col("n") >= WORD_SHARE * n_tokens).toPandas()
-    return Model(head.key.to_numpy(np.int64).view(np.uint64), head.n.to_numpy(np.int64), n_tokens, n_words), words
-
-
-def add_ngrams(model: Model, numbered: DataFrame, order: int) -> None:
-    """Count the n-grams of all numbered texts, up to ``order`` words, and add them to the model."""
-    context = numbered.sparkSession.sparkContext
-    for _ in range(order - 1):
-        found = _sums(numbered.mapInArrow(_count(_ngram_keys(context.broadcast(model))), "key long, n long"))
-        kept = found.where(F.col("n") >= max(2.0, NGRAM_SHARE * model.n_tokens)).toPandas()
-        if kept.empty:
-            break
-        model.add_level(kept.key.to_numpy(np.int64), kept.n.to_numpy(np.int64))
-    model.finish()
-
-
-def _score(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = shared.value
-        model.map_to_file()
-        for batch in small_batches(batches):
-            numbers, closed = _numbers(batch)
-            starts = np.append(0, np.nonzero(closed)[0][:-1] + 1)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in ("doc_id", "n_tokens", "n_known", "base_score")),
-                 pa.array(np.add.reduceat(model.score(numbers, closed), starts))],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-    return run
+def _answer(asked: pa.Table, weights: pa.Table) -> pa.Table:
+    """Sums of the weights of one shard for every text that asked."""
+    known = Weights(*(weights.column(name).to_numpy() for name in ("key", "base", "extra")))
+    kinds = [pa.int64(), pa.int64(), *[pa.float64()] * 4]
+    out = [pa.table([pa.array([], k) for k in kinds], _PARTS)]
+    for row in (asked.slice(i, 1).to_pylist()[0] for i in range(asked.num_rows)):
+        keys, owner = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["owner"], np.int32)
+        size = len(row["ids"]) if row["ids"] is not None else int(owner.max(initial=-1)) + 1
+        sums = np.vstack([np.zeros(size), known.sums(known.find(keys), owner, size)])
+        if row["ids"] is not None:
+            sums += np.frombuffer(row["sums"]).reshape(sums.shape)
+        used = np.nonzero(sums.any(0))[0]
+        ids = pa.array(row["ids"], pa.int64()).take(pa.array(used)) if row["ids"] is not None else pa.nulls(len(used), pa.int64())
+        out.append(pa.table([pa.array(row["row"] + used), ids, *map(pa.array, sums[:, used])], _PARTS))
+    return pa.concat_tables(out)
 
 
 def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -327,29 +294,34 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
 
     Returns one row per document: doc_id, n_tokens (words and one end), n_known (tokens
     that training holds), train_tokens, base_score (each token by its own smoothed count)
-    and score (the n-gram model), both as log10 probabilities. Null texts count as empty:
-    just an end. Without training texts every token has the same score of log10(1) = 0. An
-    empty table gives an empty result. Ids are expected to be unique.
+    and score (the n-gram model of up to ``order`` words, three at most), both as log10
+    probabilities. Null texts count as empty: just an end. Without training texts every token
+    has the same score of log10(1) = 0. An empty table gives an empty result.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                       F.coalesce(trains, F.lit(False)).alias("trains"))
-    model, words = count_words(docs.where("trains").select("text"))
-    context = docs.sparkSession.sparkContext
-    numbered = write_out(docs.mapInArrow(
-        _number_words(context.broadcast(model)),
-        "doc_id long, trains boolean, numbers binary, n_tokens long, n_known long, base_score double, "
-        "rare array<long>, times array<long>"), "numbered-texts")
-    add_ngrams(model, numbered.where("trains").select("numbers"), order)
-    scored = numbered.select("doc_id", "numbers", "n_tokens", "n_known", "base_score").mapInArrow(
-        _score(context.broadcast(model)),
-        "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    rare = (numbered.select("doc_id", F.explode(F.arrays_zip("rare", "times")).alias("r"))
-            .select("doc_id", F.col("r.rare").alias("key"), F.col("r.times").alias("times"))
-            .join(words, "key", "left").groupBy("doc_id")
-            .agg(F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("more"),
-                 F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(model.bottom))).alias("part")))
-    part = F.coalesce("part", F.lit(0.0))
-    return scored.join(rare, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + part).alias("base_score"), (F.col("score") + part).alias("score"))
+    if not 1 <= order <= 3:
+        raise ValueError("the model holds n-grams of one to three words")
+    texts = id_and_text(docs, id_col, text_col)
+    training = id_and_text(docs.where(F.coalesce(trains, F.lit(False))), id_col, text_col)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(1, int(size // SHARD_BYTES).bit_length())
+    counts = write_out(
+        training.mapInArrow(_count(order, bits), "shard long, length long, keys binary, words binary, last binary, n binary")
+        .groupBy("shard").applyInArrow(_add_up, "length long, key long, last long, n long"), "ngram-counts")
+    n_tokens, n_words = (int(v or 0) for v in counts.where("length = 1").agg(F.sum("n"), F.count("*")).first())
+    bottom = n_tokens + 0.5 * (n_words + 1)
+    weights = weigh_ngrams(counts, bottom)
+    frequent = F.col("n") >= HEAD_SHARE * n_tokens
+    head = weights.where(frequent).select("key", "base", "extra").toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        Weights(head.key.to_numpy(np.int64), head.base.to_numpy(float), head.extra.to_numpy(float)))
+    asked = texts.mapInArrow(_ask(shared, order, bits),
+                             "shard long, row long, ids array<long>, sums binary, keys binary, owner binary")
+    shard = F.shiftrightunsigned("key", 64 - bits).alias("shard")
+    parts = asked.groupBy("shard").cogroup(
+        weights.where(~frequent).select(shard, "key", "base", "extra").groupBy("shard")).applyInArrow(
+        _answer, "row long, doc_id long, n_tokens double, n_known double, base double, extra double")
+    unknown = (F.col("n_tokens") - F.col("n_known")) * math.log10(0.5 / bottom)
+    return (parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in _PARTS[2:]))
+            .select("doc_id", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"),
+                    F.lit(n_tokens).cast("long").alias("train_tokens"), (F.col("base") + unknown).alias("base_score"),
+                    (F.col("base") + unknown + F.col("extra")).alias("score")))

@@ -79,3 +79,44 @@ def test_scores(spark):
     assert out[303].score > out[303].base_score + 1
     assert score_texts(docs, F.lit(False)).agg({"score": "max"}).first()[0] == 0
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def backed_off(made: dict[int, str], trained: set[int]):
+    """The score of a text under a plain back-off model of all n-grams that occur twice."""
+    tokens = lambda text: (*text.split(), None)
+    runs = lambda words, k: [words[i:i + k] for i in range(len(words) - k + 1)]
+    counts = Counter(g for i in trained for k in (1, 2, 3) for g in runs(tokens(made[i]), k))
+    counts = {g: n for g, n in counts.items() if n > 1 or len(g) == 1}
+    words = [n for g, n in counts.items() if len(g) == 1]
+    after = {}
+    for g in counts:
+        after.setdefault(g[:-1], []).append(g)
+
+    def chance(g):
+        if len(g) == 1:
+            return (counts.get(g, 0) + 0.5) / (sum(words) + 0.5 * (len(words) + 1))
+        if g in counts:
+            return (counts[g] - 0.5) / counts[g[:-1]]
+        left = lambda cut: max(1 - sum(chance(s[cut:]) for s in after.get(g[:-1], [])), 1e-6)
+        return min(left(0) / left(1), 1) * chance(g[1:])
+    return lambda text: sum(math.log10(chance(tokens(text)[max(0, i - 2):i + 1])) for i in range(len(tokens(text))))
+
+
+def test_scores_equal_a_plain_model(spark):
+    rng = random.Random(4)
+    made = {i: prose(rng, "ab", rng.randint(0, 30)) for i in range(120)}
+    # Rows without an id, or with one that another row has, are texts of their own.
+    rows = [*made.items(), (None, made[3]), (None, made[4]), (5, made[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = score_texts(docs, F.col("doc_id").between(10, 99)).collect()
+    score = backed_off(made, set(range(10, 100)))
+    assert len(out) == len(rows)
+    wanted = sorted((-1 if i is None else i, score(text)) for i, text in rows)
+    assert np.allclose(sorted((-1 if r.doc_id is None else r.doc_id, r.score) for r in out), wanted)
+
+
+def test_rare_phrases_count_in_a_large_corpus(spark):
+    large = spark.range(100).select(F.col("id").alias("doc_id"), F.expr("repeat('one more ', 50000)").alias("text"))
+    phrase = spark.createDataFrame([(i, "pale moons rarely sing") for i in range(100, 103)], "doc_id long, text string")
+    row = score_texts(large.unionAll(phrase), F.lit(True)).where("doc_id = 100").first()
+    assert row.train_tokens > 10_000_000 and row.score > row.base_score + 10
