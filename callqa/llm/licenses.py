@@ -1,8 +1,8 @@
-"""Licence notices in text, by the Dice coefficient over word pairs.
+"""Licence notices and texts, by the Dice coefficient over word pairs.
 
 Case and punctuation are dropped from text and templates. A passage can only reach the
-wanted coefficient with a template of m pairs if its length lies within bounds set by m,
-so most templates are ruled out by counting shared pairs.
+wanted coefficient with a template of m pairs if it shares a number of pairs set by m,
+so most templates are ruled out by counting shared pairs, for all templates at once.
 """
 
 from __future__ import annotations
@@ -45,41 +45,94 @@ NOTICES = {
 }
 
 
-def best_passages(hits: np.ndarray, gain: float, cost: float, least: float) -> list[tuple[int, int]]:
-    """Disjoint stretches of positions, from first to last hit, in which every hit earns
-    ``gain``, every position costs ``cost`` and the sum is at least ``least``."""
-    found, total, start, best = [], 0.0, 0, None
-    last = None
-    for at in hits.tolist():
-        total -= 0 if last is None else cost * (at - last - 1)
-        if total <= 0:
-            if best:
-                found.append(best[1:])
-            total, start, best = 0.0, at, None
-        total += gain - cost
-        if total >= least - 1e-9 and (best is None or total > best[0]):
-            best = (total, start, at)
-        last = at
-    return found + ([best[1:]] if best else [])
-
-
-def scan_text(text: bytes, templates: dict[str, np.ndarray], known: np.ndarray, dice: float) -> list[tuple]:
+def all_notices() -> list[tuple[str, str]]:
+    """Licences with the wordings they are known by."""
+    return list(NOTICES.items())
+
+
+def regions(hits: np.ndarray, gain: float, cost: float, least: float) -> list[tuple[int, int]]:
+    """Stretches of positions that may hold passages: every hit earns ``gain``, every position
+    costs ``cost``. A stretch ends where the sum is used up, and counts if it once was ``least``."""
+    sums = gain * np.arange(1, len(hits) + 1) - cost * (hits + 1)
+    # Before a hit the sum stands at that of the last hit, less the positions between.
+    before = sums - gain + cost
+    found, start = [], 0
+    while start < len(hits):
+        base = before[start]
+        spent = np.nonzero(before[start + 1:] <= base)[0]
+        end = start + 1 + int(spent[0]) if len(spent) else len(hits)
+        if sums[start:end].max() - base >= least - 1e-9:
+            found.append((int(hits[start]), int(hits[end - 1])))
+        start = end
+    return found
+
+
+def passages(pairs: np.ndarray, template: np.ndarray, dice: float) -> list[tuple[float, int, int]]:
+    """Disjoint passages close to a template, one for each copy: (coefficient, first, last)."""
+    n, m = len(pairs), len(template)
+    hit = np.isin(pairs, template)
+    order = np.argsort(pairs, kind="stable")
+    same = pairs[order][1:] == pairs[order][:-1]
+    earlier, later = np.full(n, -1), np.full(n, n)
+    earlier[order[1:][same]], later[order[:-1][same]] = order[:-1][same], order[1:][same]
+
+    def closeness(new: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        return 2 * np.cumsum(new & shared) / (np.cumsum(new) + m)
+
+    found, free = [], 0
+    for start in np.nonzero(hit)[0].tolist():
+        if start < free:
+            continue
+        # Only pairs that are new to the passage count. A longer one would hold the template twice.
+        stop = min(n, start + 3 * m + 3)
+        value = closeness(earlier[start:stop] < start, hit[start:stop])
+        end = start + int(value.argmax())
+        if value.max() < dice - 1e-9:
+            continue
+        back = closeness(later[start:end + 1][::-1] > end, hit[start:end + 1][::-1])
+        found.append((float(back.max()), end - int(back.argmax()), end))
+        free = end + 1
+    return found
+
+
+class Templates:
+    """The word pairs of all wordings, and which wordings hold each pair."""
+
+    def __init__(self, notices: list[tuple[str, str]]):
+        self.names = [name for name, _ in notices]
+        self.pairs = [np.unique(phrases(plain_words(text.encode()), 2)) for _, text in notices]
+        owner = np.repeat(np.arange(len(self.pairs)), [len(p) for p in self.pairs])
+        every = np.concatenate([*self.pairs, np.zeros(0, np.uint64)])
+        order = np.argsort(every, kind="stable")
+        self.known, self.starts = np.unique(every[order], return_index=True)
+        self.starts, self.owners = np.append(self.starts, len(every)), owner[order]
+        self.sizes = np.array([len(p) for p in self.pairs])
+
+    def shared(self, places: np.ndarray) -> np.ndarray:
+        """How many of the known pairs at these places each wording holds."""
+        sizes = self.starts[places + 1] - self.starts[places]
+        at = np.repeat(self.starts[places] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.bincount(self.owners[at], minlength=len(self.sizes))
+
+
+def scan_text(text: bytes, templates: Templates, dice: float) -> list[tuple]:
     """Notices in one text: (licence, coefficient, first word, last word)."""
     pairs = phrases(plain_words(text), 2)
-    inside = np.nonzero(positions(known, pairs) >= 0)[0]
+    places = positions(templates.known, pairs)
+    inside = np.nonzero(places >= 0)[0]
     if not len(inside):
         return []
-    here, found = np.unique(pairs[inside]), []
-    for name, template in templates.items():
-        if np.isin(template, here).sum() < dice / (2 - dice) * len(template):
-            continue
+    shared = templates.shared(np.unique(places[inside]))
+    found = []
+    for i in np.nonzero((shared > 0) & (shared >= dice / (2 - dice) * templates.sizes))[0].tolist():
+        template = templates.pairs[i]
         hits = inside[np.isin(pairs[inside], template)]
         # 2 * shared / (length + template) >= dice, written as a sum over positions.
-        for first, last in best_passages(hits, 2.0, dice, dice * len(template)):
-            passage = np.unique(pairs[first:last + 1])
-            value = 2 * np.isin(passage, template).sum() / (len(passage) + len(template))
-            if value >= dice:
-                found.append((float(value), last - first + 2, name, first, last + 1))
+        for begin, end in regions(hits, 2.0, dice, dice * len(template)):
+            found += [(value, last - first + 2, templates.names[i], begin + first, begin + last + 1)
+                      for value, first, last in passages(pairs[begin:end + 1], template, dice)]
+    # A full text quotes its own short notice.
+    found = [f for f in found if not any(g[3] <= f[3] and f[4] <= g[4] and g[1] >= 5 * f[1] for g in found)]
     kept: list[tuple] = []
     for value, _, name, first, last in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
         if all(last < k[2] or first > k[3] for k in kept):
@@ -87,13 +140,11 @@ def scan_text(text: bytes, templates: dict[str, np.ndarray], known: np.ndarray,
     return sorted(kept, key=lambda k: k[2])
 
 
-def _scan(templates: dict[str, np.ndarray], dice: float):
-    known = np.unique(np.concatenate(list(templates.values())))
-
+def _scan(templates: Templates, dice: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(doc, *hit) for doc, text in zip(batch.column("doc_id").to_pylist(), text_bytes(batch))
-                    for hit in scan_text(text, templates, known, dice)]
+                    for hit in scan_text(text, templates, dice)]
             kinds = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 5, kinds)],
@@ -102,13 +153,13 @@ def _scan(templates: dict[str, np.ndarray], dice: float):
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  notices: dict[str, str] = NOTICES, dice: float = 0.8) -> DataFrame:
-    """Licence notices in every text.
+                  notices: dict[str, str] | None = None, dice: float = 0.8) -> DataFrame:
+    """Licence notices and licence texts in every text, those of ``all_notices`` by default.
 
     Returns one row per notice found: doc_id, license, dice and the places of its first and
     last word, counted from 0. Where notices overlap, the closest match stays, then the
-    longest. Null and empty texts hold none; an empty table gives an empty result.
+    longest; a notice inside a licence text of five times its length belongs to that text. Null and empty texts hold none; an empty table gives an empty result.
     """
-    templates = {name: np.unique(phrases(plain_words(text.encode()), 2)) for name, text in notices.items()}
+    templates = Templates(all_notices() if notices is None else list(notices.items()))
     return id_and_text(docs, id_col, text_col).mapInArrow(
         _scan(templates, dice), "doc_id long, license string, dice double, first_word long, last_word long")

@@ -37,6 +37,18 @@ def test_licenses(spark):
     assert [(r.doc_id, r.license, r.first_word, r.last_word) for r in found] == [(9, "Apache-2.0", 1, 8)]
 
 
+def licences_in(text: str) -> list[str]:
+    return [hit[0] for hit in licenses.scan_text(text.encode(), licenses.Templates(licenses.all_notices()), 0.8)]
+
+
+@pytest.mark.parametrize("name", ["Apache-2.0", "MIT"])
+@pytest.mark.parametrize("between", [0, 1, 3, 5, 9, 40, 80, 200])
+def test_each_copy_of_a_notice_is_found(name, between):
+    filler = " ".join(f"word{i}" for i in range(between))
+    text = f"Start {licenses.NOTICES[name]} {filler} {licenses.NOTICES[name]} {filler} {licenses.NOTICES[name]} end"
+    assert licences_in(text) == [name] * 3
+
+
 def test_wrapped_secrets():
     # Credentials made up for the test.
     plain = "password=hunter22"
