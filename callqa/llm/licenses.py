@@ -7,6 +7,7 @@ so most templates are ruled out by counting shared pairs, for all templates at o
 
 from __future__ import annotations
 
+import pkgutil
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,10 +45,40 @@ NOTICES = {
     "all-rights-reserved": "All rights reserved.",
 }
 
+_GNU_HEADER = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+               "License as published by the Free Software Foundation, either version {} of the License, or (at your "
+               "option) any later version.")
+_GNU = [("GPL-2.0", "program", "General Public", "2"), ("GPL-3.0", "program", "General Public", "3"),
+        ("LGPL-2.1", "library", "Lesser General Public", "2.1"), ("LGPL-3.0", "library", "Lesser General Public", "3"),
+        ("LGPL-3.0", "program", "Lesser General Public", "3"), ("AGPL-3.0", "program", "Affero General Public", "3")]
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+       "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+       "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_CC_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}
+_TEXTS = {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-2.1": "LGPL-2.1",
+          "LGPL-3.0": "LGPL-3", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+#: What the Affero licence says in place of section 13 of the GPL.
+_AFFERO_13 = """13. Remote Network Interaction; Use with the GNU General Public License.
+Notwithstanding any other provision of this License, if you modify the Program, your modified version must
+prominently offer all users interacting with it remotely through a computer network (if your version supports such
+interaction) an opportunity to receive the Corresponding Source of your version by providing access to the
+Corresponding Source from a network server at no charge, through some standard or customary means of facilitating
+copying of software.
+"""
+
 
 def all_notices() -> list[tuple[str, str]]:
-    """Licences with the wordings they are known by."""
-    return list(NOTICES.items())
+    """Licences with the wordings they are known by: notices, file headers, short names and full texts."""
+    known = [*NOTICES.items(), *((name, _GNU_HEADER.format(*rest)) for name, *rest in _GNU)]
+    for version, scope in _CC_VERSIONS.items():
+        for short, long in _CC.items():
+            name = f"CC-{short}-{version}"
+            known += [(name, f"CC {short} {version}"),
+                      (name, f"This work is licensed under a Creative Commons {long} {version} {scope} License.")]
+    texts = {name: pkgutil.get_data(__package__, f"license_texts/{file}.txt").decode() for name, file in _TEXTS.items()}
+    gpl = texts["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General")
+    before, after = gpl.index("  13. Use with"), gpl.index("  14. Revised")
+    return [*known, *texts.items(), ("AGPL-3.0", gpl[:before] + _AFFERO_13 + gpl[after:])]
 
 
 def regions(hits: np.ndarray, gain: float, cost: float, least: float) -> list[tuple[int, int]]:

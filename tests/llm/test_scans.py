@@ -41,6 +41,17 @@ def licences_in(text: str) -> list[str]:
     return [hit[0] for hit in licenses.scan_text(text.encode(), licenses.Templates(licenses.all_notices()), 0.8)]
 
 
+def test_common_licenses_are_known():
+    gpl = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+           "Public License as published by the Free Software Foundation; either version {} of the License, or (at your "
+           "option) any later version.")
+    assert licences_in("A poem. Licensed under CC BY-NC 4.0. The end.") == ["CC-BY-NC-4.0"]
+    assert licences_in("Text: CC BY 4.0, pictures: CC BY-SA 3.0") == ["CC-BY-4.0", "CC-BY-SA-3.0"]
+    assert licences_in(gpl.format(2)) == ["GPL-2.0"] and licences_in(gpl.format(3)) == ["GPL-3.0"]
+    for name, text in licenses.all_notices():
+        assert {n.removesuffix("-named") for n in licences_in(f"Some words before. {text} Some words after.")} == {name.removesuffix("-named")}
+
+
 @pytest.mark.parametrize("name", ["Apache-2.0", "MIT"])
 @pytest.mark.parametrize("between", [0, 1, 3, 5, 9, 40, 80, 200])
 def test_each_copy_of_a_notice_is_found(name, between):
