@@ -28,6 +28,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A further line of base64 data, which mail and key files wrap at a fixed width.
+_NEXT_LINE = re.compile(r"\r?\n[\x20\t]*(?!--)([A-Za-z0-9+/_-]+={0,2})")
 #: Decompressed bytes of one layer. What expands beyond it is counted, not searched.
 LAYER_BYTES = 64_000_000
 
@@ -56,15 +58,47 @@ def _unescape(match: re.Match) -> str | None:
 
 
 def _inflate(data: bytes) -> tuple[bytes, bool]:
-    """Data without its compression, if it has one, and whether it outgrew a layer."""
+    """Data without its compression, if it has one, and whether it outgrew a layer. Joined gzip
+    members count as one."""
     if data[:2] != b"\x1f\x8b" and not (len(data) > 2 and data[0] == 0x78 and (data[0] * 256 + data[1]) % 31 == 0):
         return data, False
+    members, room = [], LAYER_BYTES
+    while not members or data[:2] == b"\x1f\x8b":
+        try:
+            stream = zlib.decompressobj(47)
+            # One byte more than fits, as a limit of 0 would mean none.
+            members.append(stream.decompress(data, room + 1))
+        except zlib.error:
+            break
+        room -= len(members[-1])
+        if room < 0:
+            return b"", True
+        data = stream.unused_data
+    return (b"".join(members) if members else data), False
+
+
+def _lines(text: str, first: re.Match) -> list[tuple[str, int]]:
+    """Base64 data that goes on over several lines of one width, the last of which may be
+    shorter: the data up to each line with the end of that line."""
+    parts, ends, width = [first[0]], [first.end()], len(first[0])
+    while len(parts[-1]) == width and parts[-1][-1] != "=":
+        line = _NEXT_LINE.match(text, ends[-1])
+        if not line or len(line[1]) > width:
+            break
+        parts.append(line[1])
+        ends.append(line.end())
+    # What follows full lines may be a word that is no part of the data.
+    return [("".join(parts[:n]), ends[n - 1]) for n in (len(parts), len(parts) - 1) if n > 1]
+
+
+def _decoded(run: str) -> tuple[str, bool] | None:
+    """The text behind base64 data and whether it is too large, or None if it is no text."""
+    run = run.rstrip("=").translate({45: 43, 95: 47})
     try:
-        stream = zlib.decompressobj(47)
-        plain = stream.decompress(data, LAYER_BYTES)
-        return (b"", True) if stream.unconsumed_tail else (plain, False)
-    except zlib.error:
-        return data, False
+        data, too_large = _inflate(base64.b64decode(run + "=" * (-len(run) % 4)))
+        return data.decode(), too_large
+    except (binascii.Error, UnicodeDecodeError):
+        return None
 
 
 def _unwrapped(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray] | None]:
@@ -84,17 +118,18 @@ def _unwrapped(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray] | None]
         if parts:
             rest = np.arange(at, len(text))
             yield "".join([*parts, text[at:]]), np.concatenate([*starts, rest]), np.concatenate([*ends, rest + 1])
+    joined = 0
     for match in _BASE64.finditer(text):
-        run = match[0].rstrip("=").translate({45: 43, 95: 47})
-        try:
-            data, too_large = _inflate(base64.b64decode(run + "=" * (-len(run) % 4)))
-            plain = data.decode()
-        except (binascii.Error, UnicodeDecodeError):
-            continue
-        if too_large:
-            yield None
-        elif plain:
-            yield plain, np.full(len(plain), match.start()), np.full(len(plain), match.end())
+        runs = [(_decoded(match[0]), match.end())]
+        if match.start() >= joined and (longer := _lines(text, match)):
+            joined = longer[0][1]
+            # Lines can also be data of their own, so each is still read alone.
+            runs += [(found, end) for run, end in longer if (found := _decoded(run))][:1]
+        for found, end in runs:
+            if found and found[1]:
+                yield None
+            elif found and found[0]:
+                yield found[0], np.full(len(found[0]), match.start()), np.full(len(found[0]), end)
 
 
 def find_secrets(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]], int]:

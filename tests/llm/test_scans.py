@@ -73,6 +73,25 @@ def test_wrapped_secrets():
     assert secrets.find_secrets("nothing %zz \\u12 AKIA")[1] == []
 
 
+@pytest.mark.parametrize("width,end", [(64, "\n"), (76, "\r\n"), (76, "\n  ")])
+def test_secrets_in_wrapped_lines(width, end):
+    # Credentials made up for the test.
+    noise = " ".join(f"{i * 7919 % 1000}" for i in range(200))
+    for data in (f"{'x' * 40} password=hunter22hunter22 {noise}".encode(), gzip.compress(f"{noise} password=hunter22".encode()),
+                 gzip.compress(b"first member ") + gzip.compress(f"password=hunter22 {noise}".encode())):
+        packed = base64.b64encode(data).decode()
+        block = end.join(packed[i:i + width] for i in range(0, len(packed), width))
+        text = f"-----BEGIN DATA-----\n{block}\n-----END DATA-----"
+        _, spans, unread = secrets.find_secrets(text)
+        assert ("assign", text.index(block), text.index(block) + len(block)) in spans and not unread
+
+
+def test_joined_gzip_members():
+    # Credentials made up for the test.
+    packed = base64.b64encode(gzip.compress(b"nothing here") + gzip.compress(b" password=hunter22")).decode()
+    assert secrets.find_secrets(packed)[1] == [("assign", 0, len(packed))]
+
+
 def test_secret_rows(spark):
     rows = secrets.scan_secrets(frame(spark, [*ODD, "token: abcdef0123456789abcdef012345"])).collect()
     assert [len(r.spans) for r in sorted(rows)] == [0] * 9 + [2]
