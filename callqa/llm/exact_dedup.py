@@ -25,17 +25,19 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bare = F.regexp_replace("text", WHITESPACE, "")
     return id_and_text(docs, id_col, text_col).select(
         "doc_id", F.length("text").alias("n_chars"), F.length(bare).alias("n_bare"),
-        F.unhex(F.sha2(bare, 256)).alias("digest"), F.spark_partition_id().alias("run"))
+        F.unhex(F.sha2(bare, 256)).alias("digest"), F.spark_partition_id().alias("run"),
+        F.monotonically_increasing_id().alias("row"))
 
 
 def merge_runs(runs: DataFrame) -> DataFrame:
     """One row per digest: the row to keep and the number of copies.
 
-    ``runs`` holds run, digest, n_bare, n_chars and doc_id. Two rows count as copies only
+    ``runs`` holds run, digest, n_bare, n_chars, doc_id and row, a number of its own for each row. Two rows count as copies only
     if the lengths of their bare texts agree as well as the digests.
     """
     last = runs.agg(F.max("run")).first()[0] or 0
-    best = F.struct((-F.col("n_chars")).alias("rank"), F.col("doc_id").alias("keep_id"))
+    best = F.struct((-F.col("n_chars")).alias("rank"), F.col("doc_id").isNull().alias("nameless"),
+                    F.col("doc_id").alias("keep_id"), F.col("row").alias("keep_row"))
     runs = runs.select("run", "digest", "n_bare", best.alias("best"), F.lit(1).cast("long").alias("group_size"))
     place, digit = 1, 0
     while place <= last or digit == 0:
@@ -45,20 +47,20 @@ def merge_runs(runs: DataFrame) -> DataFrame:
                 .groupBy("run", "digest", "n_bare")
                 .agg(F.min("best").alias("best"), F.sum("group_size").alias("group_size")))
         place, digit = place * FAN_IN, digit + 1
-    return runs.select("digest", "n_bare", "best.keep_id", "group_size")
+    return runs.select("digest", "n_bare", "best.keep_id", "best.keep_row", "group_size")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose texts are equal without white space.
 
     Returns one row per document: doc_id, keep_id (the document of its group that stays:
-    the most code points, then the smallest id), group_size, kept and text_sha256 of the
-    text without white space. Null and white-space texts are all equal to the empty text.
-    An empty table gives an empty result. Ids are expected to be unique: rows that share
-    both id and text are each reported, with one verdict.
+    the most code points, then the smallest id, null ids last), group_size, kept and
+    text_sha256 of the text without white space. Null and white-space texts are all equal to
+    the empty text. An empty table gives an empty result. Exactly one row of each group is
+    kept, also where rows share their id or have none.
     """
     digests = write_out(text_digests(docs, id_col, text_col), "text-digests")
     groups = merge_runs(digests)
     return (digests.join(groups, ["digest", "n_bare"], "left")
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+            .select("doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))

@@ -2,7 +2,8 @@
 
 Every stage takes (spark, docs, sf_dir) and returns a DataFrame. ``run`` writes each result
 to the session's shared folder and reads it again for the next stage. All stages but the last
-return the columns of ``documents``.
+return the columns of ``documents`` and row_key, which the first stage gives to every row.
+Rows are judged and kept by that key, as ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -17,29 +18,44 @@ from callqa.llm.batches import write_out
 from callqa.llm.queries import good_documents, read
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+#: Added to the keys of rows without an id, so that of equal documents one with an id stays.
+_NAMELESS = 1 << 62
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Number the rows, and store them so that the numbers stay as they are."""
+    number = F.monotonically_increasing_id() + F.when(F.col("doc_id").isNull(), F.lit(_NAMELESS)).otherwise(F.lit(0))
+    return write_out(docs.withColumn("row_key", number), "numbered-documents")
+
+
+def _only(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose keys an operator returned as doc_id."""
+    keys = found.select(F.col("doc_id").alias("row_key"))
+    return docs.join(keys, "row_key", "left_semi").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that don't read like those labelled as good."""
-    return _only(docs, quality.select_by_importance(docs, good_documents(read(spark, sf_dir, "labels"))))
+    docs = with_row_keys(docs)
+    good = docs.join(good_documents(read(spark, sf_dir, "labels")), "doc_id", "left_semi").select("row_key")
+    return _only(docs, quality.select_by_importance(docs, good, id_col="row_key"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _only(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    return _only(docs, exact_dedup.exact_duplicates(docs, id_col="row_key").where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word phrases."""
-    return _only(docs, near_dedup.near_duplicates(docs).where("kept"))
+    return _only(docs, near_dedup.near_duplicates(docs, id_col="row_key").where("kept"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote benchmark items."""
-    leaks = decontamination.find_leaks(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = decontamination.find_leaks(docs, read(spark, sf_dir, "benchmark"), id_col="row_key")
+    keys = leaks.select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.join(keys, "row_key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from callqa.llm.components import connected_components
 from callqa.llm.exact_dedup import exact_duplicates
 from callqa.llm.near_dedup import near_duplicates
@@ -51,6 +52,25 @@ def test_exact_duplicates(spark, docs):
     assert exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    rows = [(None, "same text"), (4, "same text"), (4, "same text"), (None, "no id"), (None, "no id"), (7, "alone")]
+    found = exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).where("kept")
+    assert sorted((r.doc_id or 0, r.group_size) for r in found.collect()) == [(0, 2), (4, 3), (7, 1)]
+
+
+def test_pipeline_keeps_every_text_once(spark, tmp_path):
+    rng = random.Random(8)
+    prose = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 6))) for _ in range(40))
+    made = [prose() for _ in range(30)]
+    # Half of the table is loaded twice, some rows have no id, and one of them repeats a named one.
+    rows = [*enumerate(made[:20]), *enumerate(made[:10]), *((None, t) for t in made[20:]), (None, made[0])]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, made[5])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    ids = [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sorted(i for i in ids if i is not None) == [i for i in range(20) if i != 5] and ids.count(None) == 10
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates(spark, docs, width):
     sets = {}
