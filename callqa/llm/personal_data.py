@@ -1,14 +1,16 @@
 """Personal data in text: rules, wide candidate generators and boosted trees.
 
 Four rules find what is surely an email address, an IP address, a card number or a phone
-number. Wider patterns propose further spans, which may overlap. Gradient-boosted trees,
-trained with the rules' finds as positive examples, judge each proposal by its format and
-context. A proposal is added if it scores above a line at which nearly all that the trees
-accept are finds of the rules too.
+number. Wider patterns propose further spans, which may overlap. Gradient-boosted trees
+judge each proposal by its format and context. They learn from made-up personal data in the
+many formats that people write it in, most of which the rules don't know, against numbers and
+phrases that look alike. A proposal is added if it scores above the line of its kind, at which
+nearly all that the trees accept among examples held out from training is personal data.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -85,6 +87,53 @@ def describe(text: str, kind: str, start: int, end: int) -> list[float]:
         text[start - 1:start].isalnum(), text[end:end + 1].isalnum(), any(w in before for w in _CONTEXT[kind]))]
 
 
+def _made_up(rng: random.Random) -> tuple[str, str, str, str]:
+    """Personal data in some format: (kind, text before, data, text after)."""
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9)))
+    kind = rng.choice(KINDS)
+    if kind == "email":
+        at, dot = rng.choice([("@", "."), (" (at) ", " (dot) "), ("(at)", "(dot)"), (" [at] ", " [dot] "), (" [at] ", "."), (" @ ", ".")])
+        data = word() + rng.choice(["", "." + word(), digits(2)]) + at + word() + dot + rng.choice(["org", "com", "net", "de"])
+    elif kind == "ip":
+        data = ".".join(str(rng.randint(0, 255)) for _ in range(4))
+    elif kind == "card":
+        body = rng.choice("3456") + digits(14)
+        body += next(d for d in "0123456789" if passes_luhn(body + d))
+        data = rng.choice([" ", "-", ".", "/", ""]).join(body[i:i + 4] for i in range(0, 16, 4))
+    else:
+        a, b, c = str(rng.randint(200, 999)), digits(3), digits(4)
+        data = rng.choice([f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"{a} {b} {c}", f"0{a} {b}{c}", f"00{digits(2)} {a} {b} {c}",
+                           f"+{rng.randint(1, 99)} {a} {b} {c}", f"1-{a}-{b}-{c}", f"0{a}/{b}{c}"])
+    cue = rng.choice(_CONTEXT[kind]) if rng.random() < 0.7 else word()
+    return kind, f"{word()} {cue}{rng.choice([' ', ': ', ' at ', ' is '])}", data, rng.choice([" ", ". ", ", "]) + word()
+
+
+def _look_alike(rng: random.Random) -> str:
+    """A text with numbers or phrases that are no personal data but may be proposed as such."""
+    n = lambda low, high: rng.randint(low, high)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n(3, 9)))
+    data = rng.choice([
+        f"{n(1900, 2040)}-{n(1, 12):02}-{n(1, 28):02}", f"{n(1, 28):02}.{n(1, 12):02}.{n(1900, 2040)}", f"{n(1, 12)}/{n(1, 28)}/{n(1900, 2040)}",
+        f"{n(1900, 2040)}-{n(1, 12):02}-{n(1, 28):02} {n(0, 23):02}:{n(0, 59):02}:{n(0, 59):02}", f"{n(1900, 2040)}-{n(1900, 2040)}",
+        str(n(10**6, 10**n(7, 18))), f"{n(1, 999)} {n(1, 999)} {n(1, 999)}", f"{n(0, 99)}.{n(10**5, 10**9)}", f"{n(1, 99)}-{n(1, 99)}-{n(1, 9999)}",
+        f"{n(256, 999)}.{n(0, 999)}.{n(0, 999)}.{n(0, 999)}", f"97{n(8, 9)}-{n(0, 9)}-{n(10, 9999)}-{n(1000, 9999)}-{n(0, 9)}",
+        f"{n(1000, 9999)} {n(1000, 9999)} {n(1000, 9999)} {n(1000, 9999)}", f"{word()} @ {n(1, 99)}.{n(10, 99)}", f"{n(1, 9)} @ {n(1, 99)}.{n(0, 99)}"])
+    cue = rng.choice(["order", "number", "version", "on", "from", "isbn", "total", "id", word(), word()])
+    return f"{word()} {cue}{rng.choice([' ', ': ', ' is '])}{data}{rng.choice([' ', '. ', ', '])}{word()}"
+
+
+def examples(count: int, seed: int) -> list[tuple[str, float, list[float]]]:
+    """Labelled proposals from made-up texts: (kind, 1 for personal data, features)."""
+    rng, found = random.Random(seed), []
+    while len(found) < count:
+        kind, before, data, after = _made_up(rng)
+        span = kind, len(before), len(before) + len(data)
+        for text, truth in ((before + data + after, span), (_look_alike(rng), None)):
+            found += [(p[0], float(p == truth), describe(text, *p)) for p in propose(text)]
+    return found
+
+
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
     spans = pa.list_(pa.struct(span))
@@ -107,31 +156,31 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns one row per document: doc_id, certain (spans found by the rules) and spans (those
     and the accepted proposals), as arrays of kind, start and end in characters, end
-    exclusive, sorted by kind and start. The trees learn from at most ``train_rows``
-    proposals, chosen by hash. They accept from the lowest score at which a share
-    of ``precision`` of all better proposals are finds of the rules. A proposal that overlaps a
-    certain span is left out. Where the rules find nothing, or all that is proposed, no trees
-    are trained. Null and empty texts hold nothing; an empty table gives an empty result.
+    exclusive, sorted by kind and start. The trees learn from ``train_rows`` made-up examples.
+    Of each kind they accept from the lowest score at which a share of ``precision`` of all
+    better examples held out from training is personal data. A proposal that overlaps a
+    certain span is left out. Null and empty texts hold nothing; an empty table gives an empty result.
     """
     span = "kind:string,start:long,end:long"
     found = write_out(id_and_text(docs, id_col, text_col).mapInArrow(
         _find, f"doc_id long, certain array<struct<{span}>>, "
                f"proposals array<struct<{span},certain:boolean,features:array<double>>>"), "personal-data")
     proposals = found.select("doc_id", F.explode("proposals").alias("p")).select("doc_id", "p.*")
-    sample = (proposals.orderBy(F.xxhash64("doc_id", "kind", "start"), "doc_id", "kind", "start").limit(train_rows)
-              .select(F.col("certain").cast("double").alias("label"), array_to_vector("features").alias("features")))
-    sample = write_out(sample.coalesce(1), "personal-data-training")
-    extra = found.select("doc_id", F.array().cast(f"array<struct<{span}>>").alias("extra")).limit(0)
-    if sample.select("label").distinct().count() == 2:
-        trees = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(sample)
-        score = vector_to_array("probability")[1].alias("score")
-        tried = trees.transform(sample).select("label", score).toPandas().sort_values("score", ascending=False)
-        share = tried.label.expanding().mean()[~tried.score.duplicated(keep="last")]
-        accepted = tried.score[share.index][share >= precision]
-        line = max(accepted.min(), 0.5) if len(accepted) else 2.0
-        extra = (trees.transform(proposals.where("not certain").withColumn("features", array_to_vector("features")))
-                 .select("doc_id", "kind", "start", "end", score).where(F.col("score") >= line)
-                 .groupBy("doc_id").agg(F.collect_list(F.struct("kind", "start", "end")).alias("extra")))
+    spark, features = docs.sparkSession, array_to_vector("features").alias("features")
+    sample, held_out = (spark.createDataFrame(examples(train_rows, seed), "kind string, label double, features array<double>")
+                        .coalesce(1).select("kind", "label", features) for seed in (1, 2))
+    trees = GBTClassifier(maxIter=20, maxDepth=5, seed=1).fit(sample)
+    score = vector_to_array("probability")[1].alias("score")
+    tried = trees.transform(held_out).select("kind", "label", score).toPandas().sort_values("score", ascending=False)
+    line = F.lit(2.0)
+    for kind, rows in tried.groupby("kind"):
+        share = rows.label.expanding().mean()[~rows.score.duplicated(keep="last")]
+        accepted = rows.score[share.index][share >= precision]
+        if len(accepted):
+            line = F.when(F.col("kind") == kind, max(float(accepted.min()), 0.5)).otherwise(line)
+    extra = (trees.transform(proposals.where("not certain").withColumn("features", features))
+             .select("doc_id", "kind", "start", "end", score).where(F.col("score") >= line)
+             .groupBy("doc_id").agg(F.collect_list(F.struct("kind", "start", "end")).alias("extra")))
     new = F.expr("filter(extra, e -> not exists(certain, c -> c.start < e.end and e.start < c.end))")
     rank = F.array(*map(F.lit, KINDS))
     ordered = F.transform(F.array_sort(F.transform(

@@ -115,6 +115,15 @@ def test_personal_data_keeps_certain_spans(spark, tmp_path):
     assert personal_data.find_personal_data(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_personal_data_in_other_formats(spark):
+    # Contact data made up for the test.
+    data = ["jane.roe (at) mailhost (dot) org", "(555) 010-9999", "555-010-9999"]
+    plain = ["on 2024-03-15 we met", "order 1234567 came", "version 3.14159265 is out", "from 1999-2004 on"]
+    rows = [*(f"Please contact or call {d} today" for d in data), *plain]
+    out = sorted(personal_data.find_personal_data(frame(spark, rows)).collect())
+    assert [[rows[r.doc_id][s.start:s.end] for s in r.spans] for r in out] == [*([d] for d in data), *[[]] * len(plain)]
+
+
 def test_encoding_equals_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     encoded = encoding.decode_texts(encoding.encode_texts(frame(spark, ODD), MODEL), MODEL)
