@@ -40,6 +40,7 @@ class Index:
     blocks: np.ndarray
     block_max: np.ndarray
     phrases: list[np.ndarray]
+    widths: list[int]
     passage_words: int
 
 
@@ -63,7 +64,8 @@ def build_index(item_ids: list, texts: list[bytes], k1: float = 1.2, b: float =
     return Index(item_ids, vocabulary, np.searchsorted(word, bounds), item, weight,
                  np.searchsorted(word[first], bounds), item[first] // BLOCK_ITEMS,
                  np.maximum.reduceat(weight, first) if len(first) else weight,
-                 [np.unique(phrases(w, PHRASE_WORDS)) for w in words], int(2 * length.max(initial=1)))
+                 [np.unique(phrases(w, PHRASE_WORDS)) for w in words],
+                 [min(PHRASE_WORDS, len(w)) for w in words], int(2 * length.max(initial=1)))
 
 
 def _spread(starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +104,7 @@ def search(index: Index, text: bytes, threshold: float, overlap: float) -> list[
     for k in np.nonzero(score >= threshold)[0].tolist():
         item, begin = int(key[k] % len(index.item_ids)), int(key[k] // len(index.item_ids)) * stride
         wanted = index.phrases[item]
-        there = phrases(words[begin:begin + 2 * stride], min(PHRASE_WORDS, len(words)))
+        there = phrases(words[begin:begin + 2 * stride], index.widths[item])
         shared = float(np.isin(wanted, there).mean()) if len(wanted) else 0.0
         if shared >= overlap:
             best[item] = max(best.get(item, ()), (shared, float(score[k]), -begin))
@@ -128,7 +130,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     Returns one row per document and item: doc_id, item_id, score (BM25 of the best passage
     as a share of the item's own), overlap (share of the item's three-word phrases found
-    there) and passage_start (its first word). With ``answer_col`` question and answer
+    there; a shorter item is one phrase) and passage_start (its first word). With ``answer_col`` question and answer
     count as one text. Items without words are skipped, null texts quote nothing, and an
     empty table on either side gives an empty result.
     """

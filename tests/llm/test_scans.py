@@ -31,6 +31,13 @@ def test_leaks_are_found_in_place(spark):
     assert decontamination.find_leaks(frame(spark, docs), bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_in_longer_texts():
+    index = decontamination.build_index([1, 2, 3], [b"Mount Kenya", b"Titan", b"Which river runs through Basel?"])
+    found = lambda text: [hit[0] for hit in decontamination.search(index, text, 0.5, 0.6)]
+    assert found(b"They climbed Mount Kenya in the spring.") == [1] and found(b"The moon Titan is cold.") == [2]
+    assert found(b"Kenya has more than one mount.") == []
+
+
 def test_licenses(spark):
     docs = [*ODD, "Intro.\nLicensed under the apache license version 2.0\nMore text.", "the license of a poet"]
     found = licenses.find_licenses(frame(spark, docs)).collect()
