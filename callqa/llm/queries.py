@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa.llm import (decontamination, encoding, exact_dedup, language, licenses, near_dedup, ngram_model,
-                        personal_data, quality, secrets)
+                        personal_data, quality, secrets, token_counts)
+from callqa.session import new_work_dir
 
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -104,3 +105,11 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = secrets.scan_secrets(read(spark, sf_dir, "documents"))
     return found.select("doc_id", *_counts("plain", secrets.KINDS), _digest(_as_text("plain")).alias("base_sha256"),
                         F.concat_ws(",", _as_text("spans")).alias("spans"), "n_unread")
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str, cache: str | None = None) -> DataFrame:
+    """The number of tokens of every document. Name a lasting ``cache`` folder to encode only
+    texts that no earlier run has counted; without one, the counts go to a new folder."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(read(spark, sf_dir, "documents"), model,
+                                     cache or new_work_dir(spark, "token-counts"))
