@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa.llm import (decontamination, encoding, exact_dedup, language, licenses, near_dedup, ngram_model,
-                        personal_data, quality, secrets, token_counts)
+                        personal_data, quality, ranked_search, secrets, token_counts)
 from callqa.session import new_work_dir
 
 
@@ -113,3 +113,8 @@ def document_token_counts(spark: SparkSession, sf_dir: str, cache: str | None =
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_counts.count_tokens(read(spark, sf_dir, "documents"), model,
                                      cache or new_work_dir(spark, "token-counts"))
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
