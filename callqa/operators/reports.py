@@ -10,7 +10,7 @@ half-up (see ``callqa.functions.numeric``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callqa.functions.numeric import DOUBLE_SCALE, half_up_ratio, mean_half_up, pct_half_up
@@ -85,18 +85,18 @@ def queue_performance(scorecards: DataFrame) -> DataFrame:
             .orderBy(F.col("avg_score").desc_nulls_last(), F.col("queue").asc_nulls_last()))
 
 
-def _criterion_means(df: DataFrame, group: str, criteria: list[tuple[str, str]]) -> DataFrame:
+def _criterion_sums(df: DataFrame, group: list[str], criteria: list[tuple[str, str]]) -> DataFrame:
     """One scan: per group, the sum and count of each criterion; then one row per
     (group, criterion) by exploding an array of per-criterion structs."""
     aggs = []
     for col, _ in criteria:
         aggs.append(F.sum(F.col(col).cast("long")).alias(f"{col}__s"))
         aggs.append(F.count(col).alias(f"{col}__n"))
-    wide = df.groupBy(group).agg(*aggs)
+    wide = df.groupBy(*group).agg(*aggs)
     pairs = [F.struct(F.lit(label).alias("criterion"), F.col(f"{col}__s").alias("s"),
                       F.col(f"{col}__n").alias("n")) for col, label in criteria]
-    return (wide.select(group, F.explode(F.array(*pairs)).alias("p"))
-            .select(group, "p.criterion", "p.s", "p.n")
+    return (wide.select(*group, F.explode(F.array(*pairs)).alias("p"))
+            .select(*group, "p.criterion", "p.s", "p.n")
             .where(F.col("n") > 0))
 
 
@@ -111,7 +111,7 @@ def _band(s: Column, n: Column, bands: list[tuple[float, str]]) -> Column:
 
 
 def _coaching(df: DataFrame, group: str, criteria, bands, label_col: str) -> DataFrame:
-    long = _criterion_means(df, group, criteria)
+    long = _criterion_sums(df, [group], criteria)
     top = bands[-1][0]
     return (long.where(F.col("s") * F.lit(10) < F.lit(int(round(top * 10))) * F.col("n"))
             .select(group, "criterion",
@@ -134,6 +134,32 @@ def audio_coaching_opportunities(enriched: DataFrame) -> DataFrame:
                      "coaching_priority")
 
 
+def coaching_effect(scorecards: DataFrame) -> DataFrame:
+    """Per agent and criterion that ever fell below the coaching line: the mean score up to the
+    end of the first such week, and the mean of all later scores.
+
+    Calls are summed up by week first, so the running sums of a pair cover weeks, not calls."""
+    day = utc_date(F.col("evaluated_at"))
+    weekly = _criterion_sums(scorecards.withColumn("week", F.trunc(day, "week")), ["agent_name", "week"],
+                             TEXT_COACHING_CRITERIA)
+    pair = Window.partitionBy("agent_name", "criterion")
+    so_far = pair.orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    line = TEXT_COACHING_BANDS[-1][0]
+    flagged = (weekly.withColumns({"s1": F.sum("s").over(so_far), "n1": F.sum("n").over(so_far),
+                                   "s2": F.sum("s").over(pair), "n2": F.sum("n").over(pair)})
+               .where(F.col("s1") * 10 < F.col("n1") * int(line * 10))
+               .groupBy("agent_name", "criterion")
+               .agg(F.min(F.struct("week", "s1", "n1", (F.col("s2") - F.col("s1")).alias("s2"),
+                                   (F.col("n2") - F.col("n1")).alias("n2"))).alias("first"))
+               .select("agent_name", "criterion", "first.*"))
+    gain = "CAST(s2 AS DECIMAL(38,0)) * n1 - CAST(s1 AS DECIMAL(38,0)) * n2"
+    return flagged.select(
+        "agent_name", "criterion", F.col("week").alias("flagged_week"), F.col("n1").alias("scores_before"),
+        half_up_ratio("s1", "n1", 2).alias("avg_before"), F.col("n2").alias("scores_after"),
+        half_up_ratio("s2", "n2", 2).alias("avg_after"),
+        (F.expr(f"sign({gain})") * half_up_ratio(f"abs({gain})", "CAST(n1 AS DECIMAL(38,0)) * n2", 2)).alias("change"))
+
+
 def kpi_summary(scorecards: DataFrame) -> DataFrame:
     """Headline KPIs of the text scorecards (one row)."""
     return scorecards.agg(

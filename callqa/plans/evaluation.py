@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa.functions.numeric import half_up_ratio
+from callqa.operators import calibration
 from callqa.operators import evaluation as ev
 from callqa.operators import judges as jd
 from callqa.operators import replies as rp
@@ -221,3 +222,8 @@ def judge_bias_by_agent(spark: SparkSession, root: str) -> DataFrame:
 def gate_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Monthly pass rate and agreement of the quality-gate history."""
     return ev.gate_monthly_summary(_t(spark, root, "gate_runs"))
+
+
+def human_calibrated_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every scored call with the score that a human reviewer would be expected to give."""
+    return calibration.human_calibrated_scores(_t(spark, root, "scorecards"), _t(spark, root, "reviewer_scores"))

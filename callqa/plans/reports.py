@@ -37,6 +37,11 @@ def queue_performance(spark: SparkSession, root: str) -> DataFrame:
     return rep.queue_performance(_scorecards(spark, root))
 
 
+def coaching_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Whether agents' scores moved after they were first flagged for coaching."""
+    return rep.coaching_effect(_scorecards(spark, root))
+
+
 def coaching_opportunities(spark: SparkSession, root: str) -> DataFrame:
     """Agent and criterion pairs that need coaching, worst first."""
     return rep.coaching_opportunities(_scorecards(spark, root))
