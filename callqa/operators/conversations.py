@@ -34,8 +34,9 @@ def render_line(date_time: Column, participant_type: Column, text: Column) -> Co
         F.concat(F.lit("["), date_time, F.lit("] "), body))
 
 
-def stitch_conversations(utterances: DataFrame) -> DataFrame:
-    """One row per call: header values, the ordered transcript and the line count.
+def stitch_conversations(utterances: DataFrame, *more: Column) -> DataFrame:
+    """One row per call: header values, the ordered transcript and the line count, and the
+    named aggregates over the call's lines that ``more`` asks for.
 
     Header values come from the call's line with the smallest ``line_num``, of several
     the one exported last. Lines with NULL text are left out of the transcript but counted
@@ -51,7 +52,8 @@ def stitch_conversations(utterances: DataFrame) -> DataFrame:
                     F.col("transcribed_text")).alias("rendered")))
     grouped = utterances.groupBy("interaction_id").agg(
         header.alias("h"), F.array_sort(F.collect_list(line)).alias("lines"),
-        F.count(F.lit(1)).alias("num_utterances"))
+        F.count(F.lit(1)).alias("num_utterances"), *more)
+    added = [c for c in grouped.columns if c not in ("interaction_id", "h", "lines", "num_utterances")]
     return grouped.select(
         "interaction_id",
         F.col("h.direction").alias("direction"),
@@ -59,7 +61,7 @@ def stitch_conversations(utterances: DataFrame) -> DataFrame:
         F.col("h.transcript_end_time").alias("transcript_end_time"),
         F.col("h.transcript_duration").alias("transcript_duration"),
         F.array_join(F.transform("lines", lambda x: x["rendered"]), "\n").alias("full_transcript"),
-        F.col("num_utterances").cast("long").alias("num_utterances"))
+        F.col("num_utterances").cast("long").alias("num_utterances"), *added)
 
 
 def call_metadata(interactions: DataFrame) -> DataFrame:

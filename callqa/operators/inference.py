@@ -20,7 +20,10 @@ second call record.
 from __future__ import annotations
 
 import hashlib
+import threading
+import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,10 +42,30 @@ def request_hash(task: str, request: str, model: str) -> str:
     return hashlib.sha256(f"{model}\x1f{task}\x1f{request}".encode()).hexdigest()
 
 
+class _Pace:
+    """Lets ``per_second`` requests start each second, over all threads of a task."""
+
+    def __init__(self, per_second: float | None):
+        self.gap, self.free_at, self.lock = 1 / per_second if per_second else 0.0, 0.0, threading.Lock()
+
+    def wait(self, requests: int) -> None:
+        with self.lock:
+            start = max(time.monotonic(), self.free_at)
+            self.free_at = start + requests * self.gap
+        time.sleep(max(0.0, start - time.monotonic()))
+
+
 def infer(df: DataFrame, task_col: str, request_col: str, factory: Callable[[], Client],
-          batch_size: int = 32, max_retries: int = 2, fail_on_error: bool = False) -> DataFrame:
+          batch_size: int = 32, max_retries: int = 2, fail_on_error: bool = False,
+          parallel: int = 1, per_second: float | None = None, first_wait: float = 0.0) -> DataFrame:
     """Every row of ``df`` with ``reply`` and ``error`` columns added.
 
+    Each task keeps up to ``parallel`` calls of its client open at once (the client must then
+    bear several threads), each with ``batch_size`` requests, and starts no more than
+    ``per_second`` requests a second. Failed requests are sent again up to ``max_retries`` times,
+    after ``first_wait`` seconds, then twice that, and so on. For a limit over the whole job,
+    divide it by the number of tasks that run at once.
+
     Filters and projections belong before this call: Catalyst cannot push them
     through the Python stage. Mark the result for storage (write it) before reading
     it more than once, so each request is paid for once.
@@ -51,31 +74,34 @@ def infer(df: DataFrame, task_col: str, request_col: str, factory: Callable[[],
                                                T.StructField("error", T.StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = factory()
-        for pdf in batches:
-            replies: list[str | None] = [None] * len(pdf)
-            errors: list[str | None] = [None] * len(pdf)
-            tasks = pdf[task_col].astype(object).tolist()
-            reqs = pdf[request_col].astype(object).tolist()
-            for start in range(0, len(pdf), batch_size):
-                idx = list(range(start, min(start + batch_size, len(pdf))))
-                pending = idx
-                for _ in range(max_retries + 1):
-                    if not pending:
-                        break
-                    try:
-                        out = client([tasks[i] for i in pending], [reqs[i] for i in pending])
-                    except Exception as exc:
-                        out = [(None, f"{type(exc).__name__}: {exc}")] * len(pending)
-                    retry = []
-                    for i, (reply, err) in zip(pending, out):
-                        replies[i], errors[i] = reply, err
-                        if reply is None:
-                            retry.append(i)
-                    pending = retry
-                if fail_on_error and pending:
-                    raise InferenceError(f"{len(pending)} requests failed: {errors[pending[0]]}")
-            yield pdf.assign(reply=replies, error=errors)
+        client, pace = factory(), _Pace(per_second)
+
+        def answer(requests: list[tuple[str, str]]) -> list[tuple[str | None, str | None]]:
+            answers: list = [(None, None)] * len(requests)
+            pending = list(range(len(requests)))
+            for attempt in range(max_retries + 1):
+                if attempt:
+                    time.sleep(first_wait * 2 ** (attempt - 1))
+                pace.wait(len(pending))
+                try:
+                    out = client(*map(list, zip(*(requests[i] for i in pending))))
+                except Exception as exc:
+                    out = [(None, f"{type(exc).__name__}: {exc}")] * len(pending)
+                for i, one in zip(pending, out):
+                    answers[i] = one
+                pending = [i for i in pending if answers[i][0] is None]
+                if not pending:
+                    return answers
+            if fail_on_error:
+                raise InferenceError(f"{len(pending)} requests failed: {answers[pending[0]][1]}")
+            return answers
+
+        with ThreadPoolExecutor(parallel) as pool:
+            for pdf in batches:
+                rows = list(zip(pdf[task_col].astype(object), pdf[request_col].astype(object)))
+                parts = [rows[i:i + batch_size] for i in range(0, len(rows), batch_size)]
+                answers = [one for part in pool.map(answer, parts) for one in part]
+                yield pdf.assign(reply=[r for r, _ in answers], error=[e for _, e in answers])
 
     return df.mapInPandas(run, schema)
 

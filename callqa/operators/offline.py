@@ -206,13 +206,18 @@ def criterion_scores(text: Column, greeting: Column, closing: Column,
     }
 
 
-def scorecard_reply(text: Column, greeting: Column, closing: Column,
-                    sig: Signals | None = None, scores: dict[str, Column] | None = None) -> Column:
-    """Ten-criterion scorecard reply as JSON, in the format the parser expects.
-    ``scores`` may hold criterion columns computed in an earlier projection."""
-    scores = scores or criterion_scores(text, greeting, closing, sig)
-    mean = sum(scores.values(), F.lit(0)) / F.lit(float(len(scores)))
-    overall = F.round(mean, 1)
+def _weighted_mean(scores: dict[str, Column], weights: dict[str, int]) -> Column:
+    """Mean of the scores by the rubric's weights; plain if it weighs none of them."""
+    weights = {k: weights.get(k, 0) for k in scores}
+    if not sum(weights.values()):
+        weights = dict.fromkeys(scores, 1)
+    return sum((v * weights[k] for k, v in scores.items()), F.lit(0)) / F.lit(float(max(sum(weights.values()), 1)))
+
+
+def scorecard_reply(scores: dict[str, Column], weights: dict[str, int]) -> Column:
+    """Ten-criterion scorecard reply as JSON, in the format the parser expects, from the
+    columns of ``criterion_scores`` and the weights of the rubric."""
+    overall = F.round(_weighted_mean(scores, weights), 1)
     worst = F.array_min(F.array(*[F.struct(v.alias("s"), F.lit(k).alias("c"))
                                   for k, v in scores.items()]))["c"]
     notes = F.concat(F.lit("Focus coaching on "), F.regexp_replace(worst, "_", " "), F.lit("."))
@@ -222,17 +227,13 @@ def scorecard_reply(text: Column, greeting: Column, closing: Column,
 
 
 def judge_reply(text: Column, sig: Signals | None = None) -> Column:
-    """Independent 1-5 judge reply {"score": n, "summary": "..."} from transcript
-    signals other than the rubric's: empathy, frustration, resolution and closing."""
-    sig = sig or Signals.of(text)
-    empathy, frustration = sig.emp, sig.fru
-    raw = (F.lit(2) + F.when(empathy >= 1, 1).otherwise(0)
-           + F.when(sig.flag("resol"), 1).otherwise(0)
-           + F.when(sig.flag("closing"), 1).otherwise(0)
-           - F.when(frustration >= 2, 1).otherwise(0))
-    score = F.greatest(F.lit(1), F.least(F.lit(5), raw))
-    summary = F.concat(F.lit("Judge: "), empathy.cast("string"), F.lit(" empathy and "),
-                       frustration.cast("string"), F.lit(" frustration signals."))
+    """Independent 1-5 judge reply {"score": n, "summary": "..."}. It hears only the customer:
+    their good and bad words, which no criterion of the scorecard reads."""
+    said = customer_words(text)
+    good, bad = _count_words(said, POSITIVE_WORDS), _count_words(said, NEGATIVE_WORDS)
+    score = F.greatest(F.lit(1), F.least(F.lit(5), F.lit(3) + good - bad))
+    summary = F.concat(F.lit("The customer used "), good.cast("string"), F.lit(" good and "),
+                       bad.cast("string"), F.lit(" bad words."))
     return F.to_json(F.struct(score.alias("score"), summary.alias("summary")))
 
 
@@ -267,10 +268,10 @@ def topics_reply(text: Column, sig: Signals | None = None) -> Column:
                               areas.alias("improvement_areas")))
 
 
-def rubric_assessment_reply(text: Column, categories: list[str],
+def rubric_assessment_reply(text: Column, weights: dict[str, int],
                             sig: Signals | None = None) -> Column:
-    """Audio rubric reply: overall score, criterion map keyed by category, flags,
-    notes and review flag."""
+    """Audio rubric reply: overall score by the rubric's ``weights``, criterion map keyed by
+    category, flags, notes and review flag."""
     sig = sig or Signals.of(text)
     empathy = sig.emp
     base = {
@@ -280,9 +281,8 @@ def rubric_assessment_reply(text: Column, categories: list[str],
         "escalation": F.when(sig.flag("escal"), 4).otherwise(3),
         "compliance": F.when(sig.flag("ident"), 4).otherwise(2),
     }
-    scores = {c: base.get(c, F.lit(3)) for c in categories}
-    mean = sum(scores.values(), F.lit(0)) / F.lit(float(max(len(scores), 1)))
-    overall = F.round(mean, 0).cast("int")
+    scores = {c: base.get(c, F.lit(3)) for c in weights} or base
+    overall = F.round(_weighted_mean(scores, weights), 0).cast("int")
     flags = F.filter(F.array(F.when(~sig.flag("ident"), F.lit("missing_identity_check"))),
                      lambda x: x.isNotNull())
     return F.to_json(F.struct(

@@ -18,7 +18,8 @@ from callqa.operators import incremental as inc
 from callqa.operators import judges as jd
 from callqa.operators import offline as off
 from callqa.operators import replies as rp
-from callqa.operators.inference import infer, missing_requests, with_request_keys
+from callqa.operators.answers import OFFLINE, PROMPTS, Model, stored_answers, with_answers
+from callqa.operators.inference import infer
 from callqa.operators.redaction import mask_pii as mask_text
 from callqa.operators.redaction import script_similarity
 from callqa.operators import scorecards as sc
@@ -27,13 +28,12 @@ from callqa.operators.replies import audio_rubric_keys
 from callqa.operators.scorecards import text_sentiment
 from callqa.plans.audio import layer
 from callqa.session import new_work_dir, run_time
-from callqa.sources.sinks import Layer, table_exists, write_append, write_replace
+from callqa.sources.sinks import write_replace
 from callqa.sources.tables import read_table, schema_of
 
-# Scripted agent lines that greetings and closings are compared with.
-GREETING_SCRIPT = "Thank you for calling, my name is your agent. How can I help you today?"
-CLOSING_SCRIPT = ("Is there anything else I can help you with? Thank you for calling. "
-                  "Have a wonderful day.")
+# Scripted agent lines that greetings and closings are compared with, unless others are given.
+GREETING_SCRIPT = "Hello and thanks for calling customer care. Who am I speaking with, and how can I help?"
+CLOSING_SCRIPT = "Before we finish, is there something more I can do for you? Thanks for your call, and take care."
 
 JUDGE_INPUT_CHARS = 20_000
 
@@ -55,59 +55,50 @@ def call_texts(spark: SparkSession, root: str) -> DataFrame:
     return text.unionByName(audio)
 
 
-def label_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    """Overall sentiment of every call; audio calls also get a confidence."""
-    calls = off.with_signals(call_texts(spark, root), "transcript")
-    sig = off.Signals.columns()
-    text_reply = off.sentiment_reply(F.col("transcript"), sig)
-    calls = rp.with_parsed(calls.select(
-        "*", off.sentiment_detail_reply(F.col("transcript"), sig).alias("_reply")), "_reply")
-    audio_fields = rp.enrichment_values("sentiment_detail", F.col("_reply"), F.col("_v"))
-    is_text = F.col("source") == "text"
+_CALL = ["source", "call_key"]
+_TEXT, _AUDIO = "source = 'text'", "source = 'audio'"
+
+
+def label_sentiment(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
+    """Overall sentiment of every call; audio calls also get a confidence. Like the other jobs
+    that take a ``model``, it falls back on the offline rules."""
+    calls = with_answers(call_texts(spark, root), _CALL, "transcript",
+                         {"sentiment": _TEXT, "sentiment_detail": _AUDIO}, model)
+    calls = rp.with_parsed(calls, "sentiment_detail_reply")
+    audio = rp.enrichment_values("sentiment_detail", F.col("sentiment_detail_reply"), F.col("_v"))
     return calls.select(
-        "source", "call_key",
-        F.when(is_text, text_sentiment(text_reply)).otherwise(audio_fields["sentiment"])
-        .alias("sentiment"),
-        F.when(is_text, F.lit(None).cast("double")).otherwise(audio_fields["sentiment_confidence"])
-        .alias("confidence"))
+        *_CALL, F.when(F.expr(_TEXT), text_sentiment(F.col("sentiment_reply"))).otherwise(audio["sentiment"]).alias("sentiment"),
+        F.when(F.expr(_AUDIO), audio["sentiment_confidence"]).alias("confidence"))
 
 
-def classify_calls(spark: SparkSession, root: str) -> DataFrame:
+def classify_calls(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """One category per call from its pipeline's list; text calls also get a
     disposition and a protocol-adherence label."""
-    calls = off.with_signals(call_texts(spark, root), "transcript")
-    sig = off.Signals.columns()
-    t = F.col("transcript")
-    is_text = F.col("source") == "text"
-    audio_category = rp.enrichment_values("audio_category", off.audio_category_reply(t))
+    calls = with_answers(call_texts(spark, root), _CALL, "transcript", {
+        "call_category": _TEXT, "disposition": _TEXT, "protocol_adherence": _TEXT, "audio_category": _AUDIO}, model)
+    audio = rp.enrichment_values("audio_category", F.col("audio_category_reply"))
     return calls.select(
-        "source", "call_key",
-        F.when(is_text, R.label_in(off.text_category_reply(t), rp.TEXT_CATEGORIES))
-        .otherwise(audio_category["call_category"]).alias("call_category"),
-        F.when(is_text, R.label_in(off.disposition_reply(t, sig), rp.DISPOSITIONS)).alias("disposition"),
-        F.when(is_text, R.label_in(off.protocol_reply(t, sig), rp.PROTOCOL_ADHERENCE))
-        .alias("protocol_adherence"))
+        *_CALL, F.when(F.expr(_TEXT), R.label_in(F.col("call_category_reply"), rp.TEXT_CATEGORIES))
+        .otherwise(audio["call_category"]).alias("call_category"),
+        R.label_in(F.col("disposition_reply"), rp.DISPOSITIONS).alias("disposition"),
+        R.label_in(F.col("protocol_adherence_reply"), rp.PROTOCOL_ADHERENCE).alias("protocol_adherence"))
 
 
-def extract_topics_intent(spark: SparkSession, root: str) -> DataFrame:
+def extract_topics_intent(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Topics (2-5), customer intent and agent improvement areas (0-3) per call."""
-    calls = off.with_signals(call_texts(spark, root), "transcript")
-    calls = rp.with_parsed(calls.select(
-        "*", off.topics_reply(F.col("transcript"), off.Signals.columns()).alias("_reply")), "_reply")
-    v = F.col("_v")
-    fields = rp.enrichment_values("topics", F.col("_reply"), v)
-    return calls.select("source", "call_key", fields["topics"].alias("topics"),
-                        fields["intent"].alias("intent"),
-                        F.coalesce(R.array_json(v, "improvement_areas"), F.lit("[]"))
+    calls = with_answers(call_texts(spark, root), _CALL, "transcript", {"topics": None}, model)
+    calls = rp.with_parsed(calls, "topics_reply")
+    fields = rp.enrichment_values("topics", F.col("topics_reply"), F.col("_v"))
+    return calls.select(*_CALL, fields["topics"].alias("topics"), fields["intent"].alias("intent"),
+                        F.coalesce(R.array_json(F.col("_v"), "improvement_areas"), F.lit("[]"))
                         .alias("improvement_areas"))
 
 
-def summarize_calls(spark: SparkSession, root: str) -> DataFrame:
+def summarize_calls(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """A summary of at most 20 words per call."""
-    calls = call_texts(spark, root)
-    summary = off.summary_reply(F.col("transcript"))
-    words = F.size(F.filter(F.split(summary, r"\s+"), lambda w: w != ""))
-    return calls.select("source", "call_key", summary.alias("summary"), words.alias("n_words"))
+    calls = with_answers(call_texts(spark, root), _CALL, "transcript", {"summary": None}, model)
+    words = F.slice(F.filter(F.split("summary_reply", r"\s+"), lambda w: w != ""), 1, 20)
+    return calls.select(*_CALL, F.array_join(words, " ").alias("summary"), F.size(words).alias("n_words"))
 
 
 def _agent_names(utterances: DataFrame) -> DataFrame:
@@ -132,37 +123,55 @@ def mask_pii(spark: SparkSession, root: str) -> DataFrame:
                          .alias("n_masked"))
 
 
-def script_adherence(spark: SparkSession, root: str) -> DataFrame:
+def _adherence(greeting_script: str, closing_script: str) -> list[Column]:
+    return [script_similarity(F.col("greeting"), greeting_script).cast("double").alias("greeting_adherence"),
+            script_similarity(F.col("closing"), closing_script).cast("double").alias("closing_adherence")]
+
+
+def script_adherence(spark: SparkSession, root: str, greeting_script: str = GREETING_SCRIPT,
+                     closing_script: str = CLOSING_SCRIPT) -> DataFrame:
     """Similarity (0-1) of each call's agent greeting and closing to the scripts."""
     lines = conv.script_lines(_t(spark, root, "utterances"))
-    return lines.select("interaction_id", "greeting", "closing",
-                        script_similarity(F.col("greeting"), GREETING_SCRIPT).alias("greeting_adherence"),
-                        script_similarity(F.col("closing"), CLOSING_SCRIPT).alias("closing_adherence"))
+    return lines.select("interaction_id", "greeting", "closing", *_adherence(greeting_script, closing_script))
 
 
-def judge_calls(spark: SparkSession, root: str) -> DataFrame:
+def judge_calls(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """An independent 1-5 score and summary for every scored call, judged from its
     transcript cut at 20,000 characters, beside the pipeline's rounded score."""
-    cards = _t(spark, root, "scorecards")
-    cut = cards.select("interaction_id", "overall_qa_score",
-                       F.substring(F.col("full_transcript"), 1, JUDGE_INPUT_CHARS).alias("judge_input"))
-    cut = off.with_signals(cut, "judge_input")
-    replied = rp.with_parsed(cut.select(
-        "*", off.judge_reply(F.col("judge_input"), off.Signals.columns()).alias("reply")),
-        "reply", raw=True)
-    return replied.select("interaction_id",
-                          F.round(F.col("overall_qa_score"), 0).alias("pipeline_score"),
-                          *rp.judge_fields(), "reply")
-
-
-def guideline_and_safety_judges(spark: SparkSession, root: str) -> DataFrame:
+    cut = _t(spark, root, "scorecards").select(
+        "interaction_id", "overall_qa_score",
+        F.substring(F.col("full_transcript"), 1, JUDGE_INPUT_CHARS).alias("judge_input"))
+    judged = with_answers(cut, ["interaction_id"], "judge_input", {"judge": None}, model).withColumnRenamed("judge_reply", "reply")
+    return rp.with_parsed(judged, "reply", raw=True).select(
+        "interaction_id", F.round(F.col("overall_qa_score"), 0).alias("pipeline_score"), *rp.judge_fields(), "reply")
+
+
+def _model_verdicts(records: DataFrame, summary: str, judges: list[str], model: Model) -> DataFrame:
+    """interaction_id, judge, value and rationale as a model judges them by the written
+    guidelines; value is NULL for a failed or unclear reply."""
+    text = F.concat_ws("\n\nSummary:\n", F.coalesce("transcript", F.lit("")), F.coalesce(summary, F.lit("")))
+    answered = with_answers(records.select("interaction_id", text.alias("record")), ["interaction_id"], "record",
+                            dict.fromkeys(judges), model)
+    pairs = F.array(*[F.struct(F.lit(j).alias("judge"), F.col(f"{j}_reply").alias("reply")) for j in judges])
+    rows = rp.with_parsed(answered.select("interaction_id", F.explode(pairs).alias("p"))
+                          .select("interaction_id", "p.*"), "reply")
+    said = F.coalesce(R.string_value(F.col("_v"), "value"), F.col("reply"))
+    value = F.nullif(F.lower(F.regexp_extract(said, r"(?i)\b(yes|no)\b", 1)), F.lit(""))
+    return rows.select("interaction_id", "judge", value.alias("value"),
+                       F.coalesce(R.string_value(F.col("_v"), "rationale"), F.col("reply")).alias("rationale"))
+
+
+def guideline_and_safety_judges(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """Pass/fail verdicts of the empathy, frustration-handling, format,
     faithfulness and safety judges for every evaluation record."""
     records = ev.build_eval_set(_t(spark, root, "scorecards"))
+    if model is not None:
+        return _model_verdicts(records, "expected_summary", list(jd.GUIDELINES), model)
     return jd.judge_records(records, "transcript", "expected_summary")
 
 
-def evaluate_scorers_run(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def evaluate_scorers_run(spark: SparkSession, root: str, work: str | None = None,
+                         model: Model | None = None) -> DataFrame:
     """All seven scorers over the whole evaluation set: per-record verdicts with a
     rationale, and each scorer's pass rate on every row of that scorer.
 
@@ -174,33 +183,28 @@ def evaluate_scorers_run(spark: SparkSession, root: str, work: str | None = None
     records = jd.with_judge_signals(
         ev.evaluation_records(_t(spark, root, "scorecards"), _t(spark, root, "model_replies")))
     code = ev.code_scorer_columns(F.col("score"), F.col("summary"))
-    judged = jd.judge_verdicts()
-    verdicts = {name: judged[name] for name in ["safety", "empathy_check", "frustration_handling"]}
+    judges = ["safety", "empathy_check", "frustration_handling"]
+    judged = jd.judge_verdicts() if model is None else {}
+    verdicts = {name: judged[name] for name in judges if name in judged}
     pairs = [F.struct(F.lit(name).alias("scorer"), (v["value"] == "yes").alias("value"),
                       v["rationale"].alias("rationale")) for name, v in verdicts.items()]
     pairs += [F.struct(F.lit(name).alias("scorer"), code[name].alias("value"),
                        F.lit("code check").alias("rationale"))
               for name in ["score_accuracy", "score_inflation_check", "rubric_completeness",
                            "summary_quality"]]
-    results = write_replace(
-        records.select("interaction_id", F.explode(F.array(*pairs)).alias("p"))
-        .select("interaction_id", "p.scorer", "p.value", "p.rationale"), f"{work}/results")
+    results = (records.select("interaction_id", F.explode(F.array(*pairs)).alias("p"))
+               .select("interaction_id", "p.scorer", "p.value", "p.rationale"))
+    if model is not None:
+        results = results.unionByName(_model_verdicts(records, "summary", judges, model).select(
+            "interaction_id", F.col("judge").alias("scorer"), (F.col("value") == "yes").alias("value"), "rationale"))
+    results = write_replace(results, f"{work}/results")
     rates = ev.pass_rates(results).select("scorer", "pass_rate")
     # At most seven rows: one per scorer.
     return results.join(F.broadcast(rates), "scorer", "left").select(
         "interaction_id", "scorer", "value", "rationale", "pass_rate")
 
 
-LABEL_PROMPTS = {
-    "sentiment": "Classify the customer's overall sentiment as positive, negative, neutral or "
-                 "mixed. Reply with the label only.",
-    "call_category": "Classify the call into exactly one of: " + ", ".join(rp.TEXT_CATEGORIES)
-                     + ". Reply with the label only.",
-    "disposition": "Choose the call disposition, exactly one of: " + ", ".join(rp.DISPOSITIONS)
-                   + ". Reply with the label only.",
-    "protocol_adherence": "Rate protocol adherence, exactly one of: "
-                          + ", ".join(rp.PROTOCOL_ADHERENCE) + ". Reply with the label only.",
-}
+TEXT_LABELS = ["sentiment", "call_category", "disposition", "protocol_adherence"]
 
 
 def text_requests(silver: DataFrame, rubric: DataFrame) -> DataFrame:
@@ -209,8 +213,8 @@ def text_requests(silver: DataFrame, rubric: DataFrame) -> DataFrame:
     labels = silver.select(
         F.col("interaction_id").alias("subject_id"),
         F.explode(F.array(*[F.struct(F.lit(task).alias("task"), F.concat(
-            F.lit(prompt + "\n\nTranscript:\n"), F.coalesce(F.col("full_transcript"), F.lit("")))
-            .alias("request")) for task, prompt in LABEL_PROMPTS.items()])).alias("r")
+            F.lit(PROMPTS[task] + "\n\nTranscript:\n"), F.coalesce(F.col("full_transcript"), F.lit("")))
+            .alias("request")) for task in TEXT_LABELS])).alias("r")
     ).select("subject_id", "r.task", "r.request")
     return labels.unionByName(scoring.scoring_requests(silver, rubric, "text"))
 
@@ -226,80 +230,43 @@ def store_replies(answered: DataFrame, model: str, requested_at, target: str) ->
     return write_replace(rows, target)
 
 
-def ask_through_store(requests: DataFrame, backend, model: str, requested_at, store: str,
-                      staging: str) -> DataFrame:
-    """Answer ``requests`` (subject_id, task, request) through a reply store.
-
-    Requests whose hash already has a reply in ``store`` are not sent again; the
-    others go to ``backend`` and their replies (or errors) are appended to the
-    store. Returns the stored replies of these requests, old and new.
-    """
-    spark = requests.sparkSession
-    keyed = with_request_keys(requests, "task", "request", model)
-    reply_schema = schema_of("model_replies")
-    stored = (spark.read.schema(reply_schema).parquet(store) if table_exists(spark, store)
-              else spark.createDataFrame([], reply_schema))
-    todo = missing_requests(keyed, stored)
-    answered = infer(todo, "task", "request", backend)
-    fresh = answered.select(
-        F.xxhash64("request_hash", F.lit(str(requested_at))).alias("reply_id"), "subject_id",
-        "task", F.lit(model).alias("model"), "request_hash", "reply", "error",
-        F.lit(requested_at).cast("timestamp").alias("requested_at"))
-    write_append(fresh, store, staging)
-    return (spark.read.schema(reply_schema).parquet(store)
-            .join(keyed.select("request_hash").distinct(), "request_hash", "left_semi"))
-
-
-def _call_extras(calls: DataFrame) -> DataFrame:
-    """Script adherence, summary and redacted transcript of each call (JVM-side)."""
-    t = F.col("full_transcript")
-    return calls.select(
-        "interaction_id",
-        script_similarity(F.col("greeting"), GREETING_SCRIPT).cast("double").alias("greeting_adherence"),
-        script_similarity(F.col("closing"), CLOSING_SCRIPT).cast("double").alias("closing_adherence"),
-        off.summary_reply(t).alias("call_summary"),
-        mask_text(t, F.coalesce(F.col("names"), F.array().cast("array<string>")))
-        .alias("redacted_transcript"))
-
-
-def score_conversations(spark: SparkSession, root: str, evaluated_at=None,
-                        target: str | None = None, backend=None,
-                        model: str = "configured-model", reply_store: str | None = None) -> DataFrame:
+def score_conversations(spark: SparkSession, root: str, evaluated_at=None, target: str | None = None,
+                        model: Model | None = None, greeting_script: str = GREETING_SCRIPT,
+                        closing_script: str = CLOSING_SCRIPT) -> DataFrame:
     """Score every stitched call: labels, ten-criterion scorecard, notes, summary,
     script adherence and redacted transcript; replaces the gold scorecard table.
 
-    With ``backend`` (an ``infer`` client factory) the five requests per call go to
-    the model, the replies are stored first (in ``reply_store`` when given, so a
-    rerun sends only requests without a stored reply) and the gold rows are
-    assembled from the stored replies; without it the offline rules answer in the
-    same formats.
+    With a ``model`` the five requests per call go to it through its reply store, and the gold
+    rows are assembled from the stored replies. Without one the offline rules answer in the
+    same formats, and weigh the criteria as ``rubric_criteria`` says.
     """
     evaluated_at = evaluated_at or run_time()
     work = new_work_dir(spark, "score_conversations")
     target = target or f"{work}/scorecards"
-    utterances = _t(spark, root, "utterances")
+    utterances, rubric = _t(spark, root, "utterances"), _t(spark, root, "rubric_criteria")
     silver = conv.silver_conversations(utterances, _t(spark, root, "interactions"))
     lines = conv.script_lines(utterances)
     names = _agent_names(utterances)
     columns = [f.name for f in schema_of("scorecards").fields]
-    if backend is not None:
+    t = F.col("full_transcript")
+    redacted = mask_text(t, F.coalesce(F.col("names"), F.array().cast("array<string>"))).alias("redacted_transcript")
+    if model is not None:
         silver = write_replace(silver, f"{work}/silver")
-        requests = text_requests(silver, _t(spark, root, "rubric_criteria"))
-        replies = ask_through_store(requests, backend, model, evaluated_at,
-                                    reply_store or f"{work}/model_replies", f"{work}/staging")
+        answered = stored_answers(text_requests(silver, rubric), model).withColumn("error", F.lit(None).cast("string"))
+        replies = store_replies(answered, model.name, evaluated_at, f"{work}/model_replies")
         cards = sc.assemble_scorecards(silver, replies, evaluated_at)
-        extras = _call_extras(silver.join(lines, "interaction_id", "left")
-                              .join(names, "interaction_id", "left"))
+        extras = (silver.join(lines, "interaction_id", "left").join(names, "interaction_id", "left")
+                  .select("interaction_id", *_adherence(greeting_script, closing_script),
+                          off.summary_reply(t).alias("call_summary"), redacted))
         return write_replace(cards.join(extras, "interaction_id", "left").select(*columns), target)
     calls = off.with_signals(
         silver.join(lines, "interaction_id", "left").join(names, "interaction_id", "left"),
         "full_transcript")
-    t = F.col("full_transcript")
     sig = off.Signals.columns()
     crit = off.criterion_scores(t, F.col("greeting"), F.col("closing"), sig)
     calls = calls.select("*", *[v.alias(f"_c_{k}") for k, v in crit.items()])
-    reply = off.scorecard_reply(t, F.col("greeting"), F.col("closing"),
-                                scores={k: F.col(f"_c_{k}") for k in crit})
+    weights = scoring.rubric_weights(rubric, "text", spark.createDataFrame([], schema_of("scorecards")))
+    reply = off.scorecard_reply({k: F.col(f"_c_{k}") for k in crit}, weights)
     # The reply is written once and parsed once; every field reads the parsed value.
     calls = rp.with_parsed(calls.select("*", reply.alias("_reply")), "_reply")
     card = rp.scorecard_fields(F.col("_reply"), F.col("_v"))
@@ -312,11 +279,7 @@ def score_conversations(spark: SparkSession, root: str, evaluated_at=None,
         R.label_in(off.disposition_reply(t, sig), rp.DISPOSITIONS).alias("disposition"),
         R.label_in(off.protocol_reply(t, sig), rp.PROTOCOL_ADHERENCE).alias("protocol_adherence"),
         *card[1:11], card[11].alias("overall_qa_score"), card[12], card[13],
-        script_similarity(F.col("greeting"), GREETING_SCRIPT).cast("double").alias("greeting_adherence"),
-        script_similarity(F.col("closing"), CLOSING_SCRIPT).cast("double").alias("closing_adherence"),
-        off.summary_reply(t).alias("call_summary"),
-        mask_text(t, F.coalesce(F.col("names"), F.array().cast("array<string>")))
-        .alias("redacted_transcript"),
+        *_adherence(greeting_script, closing_script), off.summary_reply(t, sig).alias("call_summary"), redacted,
         F.lit(evaluated_at).cast("timestamp").alias("evaluated_at"))
     return write_replace(scored.select(*columns), target)
 
@@ -397,26 +360,36 @@ def transcribe_pending_recordings(spark: SparkSession, root: str, speech_factory
 
 # ---------------------------------------------------------------- enrichment
 
-AUDIO_PROMPTS = {
-    "sentiment_detail": "Return JSON {\"sentiment\": Positive|Negative|Neutral|Mixed, "
-                        "\"confidence\": 0-1} for the customer's overall sentiment.",
-    "topics": "Return JSON {\"topics\": [2-5 short topics], \"intent\": the customer's intent, "
-              "\"improvement_areas\": [0-3 agent improvement areas]}.",
-    "audio_category": "Classify the call into exactly one of: " + ", ".join(rp.AUDIO_CATEGORIES)
-                      + ", Other. Reply with the label only.",
-    "rubric_assessment": "Assess the call against the rubric. Return JSON {\"overall_score\": 1-5, "
-                         "\"assessment\": text, \"criterion_scores\": {category: 1-5}, "
-                         "\"compliance_flags\": [..], \"coaching_notes\": text, "
-                         "\"requires_human_review\": bool}.",
-}
-
-
-def enrich_pending_recordings(spark: SparkSession, root: str, backend=None, evaluated_at=None,
-                              target: str | None = None, model: str = "offline-rules",
-                              reply_store: str | None = None) -> DataFrame:
+AUDIO_TASKS = ["sentiment_detail", "topics", "audio_category", "rubric_assessment"]
+
+
+def audio_requests(pending: DataFrame, rubric: DataFrame) -> DataFrame:
+    """The four model requests of each transcribed recording (subject_id, task, request);
+    the assessment carries the rubric."""
+    block = "\n\nRubric:\n" + scoring.rubric_block(rubric, "audio")
+    request = lambda task: F.struct(F.lit(task).alias("task"), F.concat(
+        F.lit(PROMPTS[task] + (block if task == "rubric_assessment" else "") + "\n\nTranscript:\n"),
+        F.coalesce("transcription", F.lit(""))).alias("request"))
+    return (pending.select(F.col("file_path").alias("subject_id"), F.explode(F.array(*map(request, AUDIO_TASKS))).alias("r"))
+            .select("subject_id", "r.*"))
+
+
+def offline_audio_replies(pending: DataFrame, rubric: DataFrame) -> DataFrame:
+    """The offline rules' replies to ``audio_requests`` (subject_id, task, request, reply)."""
+    weights = scoring.rubric_weights(rubric, "audio", pending.sparkSession.createDataFrame([], schema_of("enriched_calls")))
+    t, sig = F.coalesce("transcription", F.lit("")), off.Signals.columns()
+    reply = lambda task: off.rubric_assessment_reply(t, weights, sig) if task == "rubric_assessment" else OFFLINE[task](t, sig)
+    replies = F.array(*[F.struct(F.lit(task).alias("task"), F.lit("").alias("request"), reply(task).alias("reply"))
+                        for task in AUDIO_TASKS])
+    return (off.with_signals(pending, "transcription").select(F.col("file_path").alias("subject_id"), F.explode(replies).alias("r"))
+            .select("subject_id", "r.*"))
+
+
+def enrich_pending_recordings(spark: SparkSession, root: str, model: Model | None = None, evaluated_at=None,
+                              target: str | None = None) -> DataFrame:
     """Enrich every usable silver transcript not yet in gold: four requests per file
     (sentiment, topics, category, rubric assessment), replies stored first, then the
-    gold rows built from the stored replies and appended. Without ``backend`` the
+    gold rows built from the stored replies and appended. Without a ``model`` the
     offline rules answer. A rerun finds nothing pending and requests nothing."""
     evaluated_at = evaluated_at or run_time()
     work = new_work_dir(spark, "enrich_pending_recordings")
@@ -424,33 +397,11 @@ def enrich_pending_recordings(spark: SparkSession, root: str, backend=None, eval
     pending = write_replace(inc.pending_enrichment(_t(spark, root, "speech_transcripts"),
                                                    gold.read(), None), f"{work}/pending")
     rubric = _t(spark, root, "rubric_criteria")
-    keys = audio_rubric_keys(rubric)
-    block = scoring.rubric_block(rubric, "audio")
-    t = F.coalesce(F.col("transcription"), F.lit(""))
-    if backend is not None:
-        requests = pending.select(F.col("file_path").alias("subject_id"), F.explode(F.array(*[
-            F.struct(F.lit(task).alias("task"), F.concat(
-                F.lit(prompt + ("\n\nRubric:\n" + block if task == "rubric_assessment" else "")
-                      + "\n\nTranscript:\n"), t).alias("request"))
-            for task, prompt in AUDIO_PROMPTS.items()])).alias("r")).select(
-            "subject_id", "r.task", "r.request")
-        replies = ask_through_store(requests, backend, model, evaluated_at,
-                                    reply_store or f"{work}/model_replies", f"{work}/staging_replies")
-    else:
-        categories = [k[0] for k in keys if k is not None]
-        with_sig = off.with_signals(pending, "transcription")
-        sig = off.Signals.columns()
-        answered = with_sig.select(F.col("file_path").alias("subject_id"), F.explode(F.array(
-            F.struct(F.lit("sentiment_detail").alias("task"),
-                     off.sentiment_detail_reply(t, sig).alias("reply")),
-            F.struct(F.lit("topics").alias("task"), off.topics_reply(t, sig).alias("reply")),
-            F.struct(F.lit("audio_category").alias("task"), off.audio_category_reply(t).alias("reply")),
-            F.struct(F.lit("rubric_assessment").alias("task"),
-                     off.rubric_assessment_reply(t, categories, sig).alias("reply")))).alias("r")
-        ).select("subject_id", "r.task", "r.reply", F.lit(None).cast("string").alias("error"),
-                 F.lit("").alias("request"))
-        replies = store_replies(answered, model, evaluated_at, f"{work}/model_replies")
-    rows = inc.enrich_from_replies(pending, _t(spark, root, "bronze_calls"), replies, keys,
+    answered = (offline_audio_replies(pending, rubric) if model is None
+                else stored_answers(audio_requests(pending, rubric), model))
+    replies = store_replies(answered.withColumn("error", F.lit(None).cast("string")),
+                            model.name if model else "offline-rules", evaluated_at, f"{work}/model_replies")
+    rows = inc.enrich_from_replies(pending, _t(spark, root, "bronze_calls"), replies, audio_rubric_keys(rubric),
                                    evaluated_at)
     return gold.append(rows, f"{work}/staging")
 

@@ -68,6 +68,35 @@ def backfill_nulls(target_df: DataFrame, updates: DataFrame, key: str, column: s
     return target_df.join(upd, target_df[key] == upd["__k"], "left").select(*cols)
 
 
+def upsert_partitions(updates: DataFrame, target: str, key: str, partition: str, touched: list,
+                      staging: str, version: int) -> None:
+    """Put ``updates`` into the table at ``target``, in place of its rows with the same ``key``.
+
+    The table is laid out by ``partition``. Only the partitions ``touched`` are read and
+    rewritten: those that updates go to, and those that may hold their earlier rows. They are
+    put together in ``staging`` first. An update that broke off can be repeated under the same
+    ``version``: it then continues from there and reads nothing that is half replaced.
+    """
+    spark, schema = updates.sparkSession, updates.schema
+    rows, ready = f"{staging}/rows", f"{staging}/ready"
+    if not (table_exists(spark, ready) and spark.read.parquet(ready).first()[0] == version):
+        merged = updates
+        if table_exists(spark, target):
+            values = [v for v in touched if v is not None]
+            here = F.col(partition).isin(values) | (F.col(partition).isNull() & F.lit(None in touched))
+            kept = spark.read.schema(schema).parquet(target).where(here).join(updates.select(key), key, "left_anti")
+            merged = kept.select(updates.columns).unionByName(updates)
+        merged.write.mode("overwrite").parquet(rows)
+        spark.range(version, version + 1, numPartitions=1).write.mode("overwrite").parquet(ready)
+    merged = spark.read.schema(schema).parquet(rows)
+    (merged.repartition(partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(target))
+    filled = {r[0] for r in merged.select(partition).distinct().collect()}
+    for value in set(touched) - filled:  # all rows have moved to other partitions
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        merged.drop(partition).limit(0).write.mode("overwrite").parquet(f"{target}/{partition}={name}")
+
+
 class Layer:
     """An append-only layer table: an optional read-only base plus the folder new
     rows are appended to.

@@ -10,7 +10,7 @@ on the target's key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa.functions.text import file_name, is_wav, parse_utc_time, utc_date
@@ -20,7 +20,7 @@ from callqa.operators import incremental as inc
 from callqa.operators import judges as jd
 from callqa.operators.replies import audio_rubric_keys, judge_score, with_parsed
 from callqa.session import new_work_dir
-from callqa.sources.sinks import Layer
+from callqa.sources.sinks import Layer, upsert_partitions, write_replace
 from callqa.sources.tables import read_table, schema_of, table_path
 
 
@@ -182,35 +182,33 @@ def stream_enrich_from_replies(spark: SparkSession, root: str, gold_target: str
 
 # ------------------------------------------------------- conversation stitching
 
-def newest_conversations(spark: SparkSession, target: str) -> DataFrame:
-    """The conversations that ``stream_stitch_conversations`` wrote to ``target``, each as
-    the last batch that touched it left it."""
-    kept = spark.read.parquet(f"{target}/conversations")
-    last = kept.groupBy("interaction_id").agg(F.max("batch").alias("batch"))
-    return kept.join(last, ["interaction_id", "batch"]).select(*conv.SILVER_COLUMNS, "call_date")
+def _start_date(start: Column) -> Column:
+    return utc_date(parse_utc_time(start))
 
 
 def stream_stitch_conversations(spark: SparkSession, root: str, target: str | None = None,
                                 checkpoint: str | None = None) -> DataFrame:
     """Stitch calls as export files arrive, however late a line comes.
 
-    Each micro-batch keeps its lines, then stitches the calls they belong to anew from all
-    lines kept so far. Lines and conversations are laid out by batch, the conversations also
-    by call date, and a batch that is repeated after a failure replaces its own folders,
-    so nothing is counted twice. A call's newest row counts.
+    The lines of each call are kept in Spark's state store, so a micro-batch reads only its own
+    lines and the state of their calls. A call that got new lines replaces its earlier row in
+    the table at ``target``, which is laid out by call date. State is never dropped, as a
+    line may come at any time; ``build_session`` keeps it on disk instead of in memory.
     """
     target, checkpoint = _folders(spark, "stream_stitch_conversations", target, checkpoint)
+    staging = f"{target.rstrip('/')}-staging"
     metadata = read_table(spark, root, "interactions")
+    # A call's row stands under the start time that one of its lines gave.
+    starts = F.collect_set(F.coalesce("transcript_start_time", F.lit(""))).alias("starts")
+    stitched = conv.stitch_conversations(read_stream(spark, root, "utterances"), starts)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/lines/batch={batch_id}")
-        lines = spark.read.parquet(f"{target}/lines").where(F.col("batch") <= batch_id)
-        touched = lines.where(F.col("batch") == batch_id).select("interaction_id").distinct()
-        start = F.col("transcript_start_time")
-        calls = conv.silver_conversations(lines.join(touched, "interaction_id", "left_semi"), metadata)
-        (calls.withColumn("call_date", utc_date(parse_utc_time(start)))
-         .write.mode("overwrite").partitionBy("call_date").parquet(f"{target}/conversations/batch={batch_id}"))
-
-    _run(read_stream(spark, root, "utterances").writeStream.foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint))
-    return newest_conversations(spark, target)
+        calls = write_replace(batch, f"{staging}/calls")
+        days = [r[0] for r in calls.select(F.explode("starts").alias("s")).select(_start_date(F.col("s"))).distinct().collect()]
+        if days:
+            rows = (conv.attach_metadata(calls, metadata)
+                    .withColumn("call_date", _start_date(F.col("transcript_start_time"))))
+            upsert_partitions(rows, target, "interaction_id", "call_date", days, staging, batch_id)
+
+    _run(stitched.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    return spark.read.parquet(target)

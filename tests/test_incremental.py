@@ -114,6 +114,7 @@ def test_read_reviewer_export_csv(spark, tmp_path):
 
 
 def test_score_conversations_with_a_model_backend(spark):
+    from callqa.operators.answers import Model
     from callqa.plans import models
 
     def factory():
@@ -138,7 +139,7 @@ def test_score_conversations_with_a_model_backend(spark):
         return client
 
     root = data_root("sf0.001")
-    gold = models.score_conversations(spark, root, backend=factory)
+    gold = models.score_conversations(spark, root, model=Model(factory))
     rows = gold.collect()
     assert rows and all(r["sentiment"] == "positive" and r["call_category"] == "Complaint"
                         and r["protocol_adherence"] is None and r["greeting_score"] == 4
@@ -147,6 +148,7 @@ def test_score_conversations_with_a_model_backend(spark):
 
 
 def test_stored_replies_are_not_requested_again(spark, tmp_path):
+    from callqa.operators.answers import Model
     from callqa.plans import models
     log = str(tmp_path / "sent.log")
 
@@ -161,11 +163,11 @@ def test_stored_replies_are_not_requested_again(spark, tmp_path):
 
     root = data_root("sf0.001")
     store = str(tmp_path / "replies")
-    first = models.score_conversations(spark, root, backend=factory, reply_store=store)
+    first = models.score_conversations(spark, root, model=Model(factory, store=store))
     with open(log) as fh:
         sent_first = len(fh.read().split())
     assert sent_first == 5 * first.count()
-    second = models.score_conversations(spark, root, backend=factory, reply_store=store)
+    second = models.score_conversations(spark, root, model=Model(factory, store=store))
     with open(log) as fh:
         assert len(fh.read().split()) == sent_first
     assert second.count() == first.count()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from callqa.plans import audio, evaluation
@@ -85,6 +87,39 @@ def test_stitched_stream_equals_the_batch_whatever_the_order_of_files(spark, tmp
             assert sorted(map(str, rows.select(*SILVER_COLUMNS).collect())) == wanted
 
 
+def test_a_late_line_moves_its_call_to_another_day(spark, tmp_path):
+    """Made-up lines: a later file brings the first line of a call, with another start."""
+    from callqa.sources.tables import schema_of
+    root, schema = str(tmp_path), schema_of("utterances")
+    line = lambda call, n, start, text: tuple({
+        "interaction_id": call, "line_num": n, "transcript_start_time": start, "transcribed_text": text,
+        "participant_type": "internal", "exported_at": dt.datetime(2026, 5, 1)}.get(f) for f in schema.fieldNames())
+    info = schema_of("interactions")
+    (spark.createDataFrame([tuple({"Conversation_ID": c}.get(f) for f in info.fieldNames()) for c in "ab"], info)
+     .write.parquet(f"{root}/interactions.parquet"))
+    batches = [[line("a", 2, "2026-05-02 10:00:00", "two"), line("b", 1, "2026-05-03 10:00:00", "only")],
+               [line("a", 1, None, "one")], [line("a", 3, "2026-05-03 10:00:00", "three")]]
+    for new, days in zip(batches, [("2026-05-02", "2026-05-03"), (None, "2026-05-03"), (None, "2026-05-03")]):
+        spark.createDataFrame(new, schema).coalesce(1).write.mode("append").parquet(f"{root}/utterances.parquet")
+        out = streams.stream_stitch_conversations(spark, f"file:{root}", f"{root}/out", f"{root}/progress")
+        found = {r.interaction_id: (r.call_date and str(r.call_date), r.num_utterances) for r in out.collect()}
+        assert out.count() == 2 and tuple(found[c][0] for c in "ab") == days
+    assert found["a"][1] == 3
+
+
+def test_a_broken_off_update_is_finished(spark, tmp_path):
+    from callqa.sources.sinks import upsert_partitions
+    schema, target, staging = "id string, n int, day string", str(tmp_path / "t"), str(tmp_path / "s")
+    put = lambda rows, days, version: upsert_partitions(spark.createDataFrame(rows, schema), target, "id", "day", days, staging, version)
+    put([("a", 1, "x"), ("b", 1, "x"), ("c", 1, "y")], ["x", "y"], 0)
+    put([("a", 2, "y")], ["x", "y"], 1)
+    # As if the job had died while it replaced partition y: some of its rows are gone.
+    spark.createDataFrame([("a", 2)], "id string, n int").write.mode("overwrite").parquet(f"{target}/day=y")
+    put([("a", 2, "y")], ["x", "y"], 1)
+    rows = spark.read.schema(schema).parquet(target).collect()
+    assert sorted(map(tuple, rows)) == [("a", 2, "y"), ("b", 1, "x"), ("c", 1, "y")]
+
+
 def test_drift_stream_matches_sql(spark, tmp_path):
     from callqa.plans.sql import load
     from compare import assert_same, duck_rows, spark_rows
