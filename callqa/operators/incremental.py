@@ -9,6 +9,8 @@ a leading storage scheme, because the same file is listed under several schemes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,6 +99,13 @@ def backfill_durations(bronze: DataFrame, recordings: DataFrame) -> DataFrame:
     return backfill_nulls(keyed, updates, "__np", "call_duration_seconds").drop("__np")
 
 
+def first_by_name(files: DataFrame, n: int | None) -> DataFrame:
+    """The first ``n`` files by name, then path; all of them, in any order, without ``n``."""
+    if n is None:
+        return files
+    return files.orderBy(F.col("filename").asc_nulls_last(), F.col("file_path").asc()).limit(n)
+
+
 def pending_transcription(bronze: DataFrame, silver: DataFrame, n: int | None = 100) -> DataFrame:
     """Bronze files without a transcript: one row per normal path (earliest
     ingested, then smallest call id), first ``n`` by file name then path."""
@@ -107,8 +116,7 @@ def pending_transcription(bronze: DataFrame, silver: DataFrame, n: int | None =
            .agg(F.min(F.struct("ingested_at", "call_id", "filename", "agent_id")).alias("b"))
            .select(F.col("b.call_id").alias("call_id"), F.col("b.filename").alias("filename"),
                    F.col("np").alias("file_path"), F.col("b.agent_id").alias("agent_id")))
-    ordered = one.orderBy(F.col("filename").asc_nulls_last(), F.col("file_path").asc())
-    return ordered.limit(n) if n is not None else ordered
+    return first_by_name(one, n)
 
 
 def latest_silver(silver: DataFrame) -> DataFrame:
@@ -126,8 +134,7 @@ def pending_enrichment(silver: DataFrame, gold: DataFrame, n: int | None = 100)
     pending = usable.join(gold.select("file_path").distinct(), "file_path", "left_anti")
     one = latest_silver(pending).select("call_id", "filename", "file_path", "agent_id",
                                         "transcription", "transcribed_at")
-    ordered = one.orderBy(F.col("filename").asc_nulls_last(), F.col("file_path").asc())
-    return ordered.limit(n) if n is not None else ordered
+    return first_by_name(one, n)
 
 
 def transcript_stats(silver: DataFrame) -> DataFrame:
@@ -242,8 +249,10 @@ def enrichment_reply_fields(replies: DataFrame, keys) -> DataFrame:
 
 def enrich_from_replies(pending: DataFrame, bronze: DataFrame, replies: DataFrame, keys,
                         evaluated_at) -> DataFrame:
-    """Gold rows for pending silver transcripts whose four enrichment replies exist."""
-    fields = enrichment_reply_fields(replies, keys)
+    """Gold rows for pending silver transcripts whose four enrichment replies exist.
+    Only the replies of pending files are grouped and parsed."""
+    wanted = pending.select(F.col("file_path").alias("subject_id"))
+    fields = enrichment_reply_fields(replies.join(wanted, "subject_id", "left_semi"), keys)
     queues = queue_by_path(bronze)
     joined = (pending.join(fields, "file_path", "inner")
               .withColumn("np", normal_path(F.col("file_path")))
@@ -255,3 +264,15 @@ def enrich_from_replies(pending: DataFrame, bronze: DataFrame, replies: DataFram
         "coaching_notes", "overall_qa_score", "sentiment_confidence", "greeting_score",
         "empathy_score", "accuracy_score", "escalation_score", "compliance_score",
         "requires_human_review", F.lit(evaluated_at).cast("timestamp").alias("evaluated_at"))
+
+
+def furthest_layer(recordings: DataFrame, layers: dict[str, DataFrame]) -> DataFrame:
+    """Per listed WAV file (``file_path`` without a scheme), the last of ``layers`` that holds it,
+    or 'none'. One shuffle of paths serves all tables."""
+    names = ["none", *layers]
+    paths = [wav_recordings(recordings.select("path")).select("normal_path", F.lit(0).alias("rank"))]
+    paths += [table.select(normal_path(F.col("file_path")).alias("normal_path"), F.lit(rank).alias("rank"))
+              for rank, table in enumerate(layers.values(), 1)]
+    return (reduce(DataFrame.unionByName, paths).groupBy("normal_path").agg(F.min("rank").alias("least"), F.max("rank").alias("rank"))
+            .where("least = 0 and normal_path is not null")
+            .select(F.col("normal_path").alias("file_path"), F.element_at(F.array(*map(F.lit, names)), F.col("rank") + 1).alias("layer")))

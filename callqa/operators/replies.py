@@ -7,6 +7,8 @@ reruns cost no model calls. These operators choose the reply that counts for eac
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,18 @@ def latest_replies(replies: DataFrame, tasks: list[str]) -> DataFrame:
                     F.col("b.reply").alias("reply")))
 
 
+def unanswered(replies: DataFrame, needed: dict[tuple[str, ...], DataFrame]) -> DataFrame:
+    """The needed requests (tasks -> their subject_id) without a non-NULL reply: subject_id, task,
+    attempts and last_error, the error of the newest attempt."""
+    wanted = reduce(DataFrame.unionByName, [
+        subjects.select("subject_id", F.explode(F.array(*map(F.lit, tasks))).alias("task")) for tasks, subjects in needed.items()])
+    tried = replies.groupBy("subject_id", "task").agg(
+        F.count("*").alias("attempts"), F.count("reply").alias("replies"),
+        F.max(F.struct("requested_at", "reply_id", "error"))["error"].alias("last_error"))
+    return (wanted.join(tried, ["subject_id", "task"], "left").where("coalesce(replies, 0) = 0")
+            .select("subject_id", "task", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "last_error"))
+
+
 def latest_reply_per_subject(replies: DataFrame, task: str) -> DataFrame:
     """``latest_replies`` of one task: subject_id, reply_id, reply."""
     return latest_replies(replies, [task]).drop("task")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa.functions import replies as R
-from callqa.functions.text import normal_path, trimmed_length
+from callqa.functions.text import file_name, normal_path, trimmed_length
 from callqa.operators import conversations as conv
 from callqa.operators import evaluation as ev
 from callqa.operators import incremental as inc
@@ -324,22 +324,12 @@ def model_inference(spark: SparkSession, root: str, fail_on_error: bool = False)
 
 # ---------------------------------------------------------------- transcription
 
-def transcribe_pending_recordings(spark: SparkSession, root: str, speech_factory=None,
-                                  transcribed_at=None, target: str | None = None) -> DataFrame:
-    """Append a transcript of every ingested recording that has none to the silver table.
-
-    A file's transcript is its newest stored speech reply. With a ``speech_factory``
-    (see ``infer``) files without a stored reply are sent to the speech model: a request is
-    the file's path, and the model's client reads the whole audio on the executor. Returns
-    the appended rows. Files whose transcript has five characters or fewer, or that have
-    none, stay pending; a second run on the same input appends nothing.
-    """
-    transcribed_at = transcribed_at or run_time()
-    work = new_work_dir(spark, "transcribe_pending_recordings")
-    silver = layer(spark, root, "speech_transcripts", work, target)
-    bronze = _t(spark, root, "bronze_calls")
-    pending = inc.pending_transcription(bronze, silver.read(), None)
-    stored = (_t(spark, root, "speech_replies").where("reply is not null")
+def new_transcripts(bronze: DataFrame, silver: DataFrame, recordings: DataFrame, replies: DataFrame,
+                    transcribed_at, speech_factory=None) -> DataFrame:
+    """Silver rows of the ingested recordings without a transcript: their newest stored speech
+    reply or, with a ``speech_factory``, what the speech model replies."""
+    pending = inc.pending_transcription(bronze, silver, None)
+    stored = (replies.where("reply is not null")
               .groupBy(normal_path(F.col("file_path")).alias("file_path"))
               .agg(F.max(F.struct("requested_at", "reply_id", "reply"))["reply"].alias("reply")))
     files = pending.join(stored, "file_path", "left")
@@ -348,16 +338,61 @@ def transcribe_pending_recordings(spark: SparkSession, root: str, speech_factory
                       .select("*", F.lit("transcribe").alias("task"), F.col("file_path").alias("request")),
                       "task", "request", speech_factory)
         files = files.where("reply is not null").unionByName(asked.select(*files.columns))
-    durations = inc.duration_by_path(_t(spark, root, "recordings")).select(F.col("normal_path").alias("file_path"), "d")
+    durations = inc.duration_by_path(recordings).select(F.col("normal_path").alias("file_path"), "d")
     own = bronze.groupBy("call_id").agg(F.min("call_duration_seconds").alias("own"))
-    rows = (files.where(trimmed_length(F.col("reply")) > inc.SILVER_MIN_CHARS)
+    return (files.where(trimmed_length(F.col("reply")) > inc.SILVER_MIN_CHARS)
             .join(own, "call_id", "left").join(durations, "file_path", "left")
             .select("call_id", "filename", "file_path", "agent_id", F.col("reply").alias("transcription"),
                     F.coalesce("own", "d").cast("int").alias("call_duration_seconds"),
                     F.lit(transcribed_at).cast("timestamp").alias("transcribed_at")))
+
+
+def transcribe_pending_recordings(spark: SparkSession, root: str, speech_factory=None,
+                                  transcribed_at=None, target: str | None = None) -> DataFrame:
+    """Append a transcript of every ingested recording that has none to the silver table.
+
+    A file's transcript is its newest stored speech reply. With a ``speech_factory``
+    (see ``infer``) files without a stored reply are sent to the speech model: a request is
+    the file's path, and the model's client reads the whole audio on the executor. Returns
+    the appended rows. Files whose transcript has five characters or fewer, or that have
+    none, stay pending; a second run on the same input appends nothing.
+    """
+    work = new_work_dir(spark, "transcribe_pending_recordings")
+    silver = layer(spark, root, "speech_transcripts", work, target)
+    rows = new_transcripts(_t(spark, root, "bronze_calls"), silver.read(), _t(spark, root, "recordings"),
+                           _t(spark, root, "speech_replies"), transcribed_at or run_time(), speech_factory)
     return silver.append(rows, f"{work}/staging")
 
 
+AUDIO_LAYERS = {"bronze": "bronze_calls", "silver": "speech_transcripts", "gold": "enriched_calls"}
+
+
+def process_new_recordings(spark: SparkSession, root: str, speech_factory=None,
+                           targets: dict[str, str] | None = None, run_at=None) -> DataFrame:
+    """Take every new recording as far as it gets in one run: ingest it, transcribe it, and enrich
+    it from stored replies. Returns each listed WAV file with the layer it was in and is in.
+
+    ``targets`` names the layer tables to append to ('bronze', 'silver', 'gold'); without it
+    the tables under ``root`` stay as they are and new rows go to a folder of this run. A file
+    that can't go on stays in its layer and stops no other. A second run appends nothing.
+    """
+    run_at = run_at or run_time()
+    work = new_work_dir(spark, "process_new_recordings")
+    bronze, silver, gold = layers = [layer(spark, root, table, work, (targets or {}).get(name))
+                                     for name, table in AUDIO_LAYERS.items()]
+    recordings, rubric = _t(spark, root, "recordings"), _t(spark, root, "rubric_criteria")
+    reached = lambda: inc.furthest_layer(recordings, {name: one.read() for name, one in zip(AUDIO_LAYERS, layers)})
+    before = write_replace(reached().withColumnRenamed("layer", "layer_before"), f"{work}/before")
+    bronze.append(inc.new_bronze_rows(recordings, bronze.read(), run_at), f"{work}/staging")
+    silver.append(new_transcripts(bronze.read(), silver.read(), recordings, _t(spark, root, "speech_replies"), run_at,
+                                  speech_factory), f"{work}/staging")
+    pending = inc.pending_enrichment(silver.read(), gold.read(), None)
+    gold.append(inc.enrich_from_replies(pending, bronze.read(), _t(spark, root, "model_replies"),
+                                        audio_rubric_keys(rubric), run_at), f"{work}/staging")
+    return (before.join(reached().withColumnRenamed("layer", "layer_after"), "file_path")
+            .select("file_path", file_name(F.col("file_path")).alias("filename"), "layer_before", "layer_after"))
+
+
 # ---------------------------------------------------------------- enrichment
 
 AUDIO_TASKS = ["sentiment_detail", "topics", "audio_category", "rubric_assessment"]
@@ -406,6 +441,66 @@ def enrich_pending_recordings(spark: SparkSession, root: str, model: Model | Non
     return gold.append(rows, f"{work}/staging")
 
 
+# ------------------------------------------------------------- requests still owed
+
+def owed_model_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every request of both pipelines that no stored reply answers yet, with the attempts made
+    and the last error. Reads ids and paths, no transcripts, and asks no model."""
+    known = _t(spark, root, "interactions").select(F.col("Conversation_ID").alias("subject_id"))
+    calls = (_t(spark, root, "utterances").select(F.col("interaction_id").alias("subject_id")).distinct()
+             .join(known, "subject_id", "left_semi"))
+    scored = _t(spark, root, "scorecards").where("full_transcript is not null").select(F.col("interaction_id").alias("subject_id"))
+    files = inc.pending_enrichment(_t(spark, root, "speech_transcripts"), _t(spark, root, "enriched_calls"), None)
+    return rp.unanswered(_t(spark, root, "model_replies"), {
+        (*TEXT_LABELS, "scorecard"): calls, ("judge",): scored.distinct(),
+        tuple(AUDIO_TASKS): files.select(F.col("file_path").alias("subject_id"))})
+
+
+def answer_owed_requests(spark: SparkSession, root: str, model: Model | None = None,
+                         target: str | None = None) -> DataFrame:
+    """Send every owed request with its call's transcript, and append each reply or error to the
+    reply table. Failed requests are owed again on the next run. Without a ``model`` the offline
+    rules answer all of them."""
+    now, work = run_time(), new_work_dir(spark, "answer_owed_requests")
+    store = layer(spark, root, "model_replies", work, target)
+    rubric = _t(spark, root, "rubric_criteria")
+    owed = write_replace(owed_model_requests(spark, root), f"{work}/owed").select("subject_id", "task")
+    silver = conv.silver_conversations(_t(spark, root, "utterances"), _t(spark, root, "interactions"))
+    cards = _t(spark, root, "scorecards").where("full_transcript is not null").select(
+        "interaction_id", F.substring("full_transcript", 1, JUDGE_INPUT_CHARS).alias("judge_input"))
+    files = inc.latest_silver(_t(spark, root, "speech_transcripts"))
+    due = lambda table, key: table.join(owed.select(F.col("subject_id").alias(key)), key, "left_semi")
+    silver, cards, files = due(silver, "interaction_id"), due(cards, "interaction_id"), due(files, "file_path")
+    if model is None:
+        labels = with_answers(silver, ["interaction_id"], "full_transcript", dict.fromkeys(TEXT_LABELS))
+        line = F.regexp_extract_all("full_transcript", F.lit("INTERNAL: ([^\n]*)"), F.lit(1))
+        scores = off.criterion_scores(F.col("full_transcript"), F.get(line, F.lit(0)), F.get(F.reverse(line), F.lit(0)))
+        weights = scoring.rubric_weights(rubric, "text", spark.createDataFrame([], schema_of("scorecards")))
+        labels = labels.withColumn("scorecard_reply", off.scorecard_reply(scores, weights))
+        judged = with_answers(cards, ["interaction_id"], "judge_input", {"judge": None})
+        as_rows = lambda table, key, tasks: table.select(F.col(key).alias("subject_id"), F.explode(F.create_map(
+            *[x for task in tasks for x in (F.lit(task), F.col(f"{task}_reply"))])).alias("task", "reply"))
+        answered = (as_rows(labels, "interaction_id", [*TEXT_LABELS, "scorecard"])
+                    .unionByName(as_rows(judged, "interaction_id", ["judge"]))
+                    .unionByName(offline_audio_replies(files, rubric).drop("request"))
+                    .withColumns({"request": F.lit(""), "error": F.lit(None).cast("string")})
+                    .join(owed, ["subject_id", "task"], "left_semi"))
+    else:
+        judge = F.concat(F.lit(PROMPTS["judge"] + "\n\nTranscript:\n"), F.col("judge_input"))
+        requests = (text_requests(silver, rubric).unionByName(audio_requests(files, rubric))
+                    .unionByName(cards.select(F.col("interaction_id").alias("subject_id"), F.lit("judge").alias("task"),
+                                              judge.alias("request"))))
+        answered = infer(requests.join(owed, ["subject_id", "task"], "left_semi"), "task", "request",
+                         model.factory, **model.limits)
+        answered = answered.withColumn("error", F.when(F.col("reply").isNull(), F.coalesce("error", F.lit("no reply"))))
+    name = model.name if model else "offline-rules"
+    rows = answered.select(
+        F.xxhash64("subject_id", "task", F.lit(str(now))).alias("reply_id"), "subject_id", "task", F.lit(name).alias("model"),
+        F.sha2(F.concat_ws("\x1f", F.lit(name), "task", "request"), 256).alias("request_hash"), "reply", "error",
+        F.lit(now).cast("timestamp").alias("requested_at"))
+    return store.append(rows, f"{work}/staging").select("subject_id", "task", "reply", "error")
+
+
 def coaching_from_exports(spark: SparkSession, root: str) -> DataFrame:
     """Which agents need coaching, and on what, straight from the raw call exports:
     stitch the utterances, score every call (offline rules unless a model is wired
