@@ -2,17 +2,20 @@
 
 ``register_sql_functions`` defines session-scoped SQL functions (``CREATE TEMPORARY
 FUNCTION ... RETURN``) so analysts can apply the operators to any table from SQL.
-The bodies are SQL expressions, so they run in the JVM like built-ins: no Python
-UDF is involved. Table functions read the layer tables through temporary views.
+The bodies are SQL expressions, so they run in the JVM like built-ins; only a model
+that is to be asked from SQL runs in Python. Table functions read the layer tables through temporary views.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callqa.operators.redaction import PII_PATTERNS
-from callqa.sources.tables import read_table
+from callqa.sources.tables import read_table, schema_of
 
 PREFIX = "callqa_"
 
@@ -146,14 +149,45 @@ def _rubric_function(spark: SparkSession, root: str, prefix: str) -> tuple[str,
             "Prompt block of a rubric set.")
 
 
-def register_sql_functions(spark: SparkSession, root: str, prefix: str = PREFIX) -> list[str]:
+def _scalar_functions(spark: SparkSession, root: str, prefix: str) -> dict[str, tuple[str, str, str, str]]:
+    # Imported here, as the operators use this package's column functions.
+    from callqa.functions.call_rules import rule_functions
+    from callqa.operators.scoring import rubric_weights
+
+    weights = rubric_weights(read_table(spark, root, "rubric_criteria"), "audio",
+                             spark.createDataFrame([], schema_of("enriched_calls")))
+    return SCALAR_FUNCTIONS | rule_functions(weights, prefix)
+
+
+def register_model(spark: SparkSession, model, prefix: str = PREFIX) -> str:
+    """Make a model callable from SQL as ``callqa_ask(task, transcript)``; returns the name.
+
+    The function is vectorised, opens one client per task of the job and keeps the model's limits.
+    It takes the tasks of ``operators.answers.PROMPTS`` and gives NULL for a failed request. It
+    has no reply store: write its result before reading it more than once."""
+    from callqa.operators.answers import PROMPTS
+    from callqa.operators.inference import Sender
+
+    factory, limits = model.factory, model.limits
+
+    def ask(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        sender = Sender(factory, **limits)
+        for tasks, transcripts in batches:
+            requests = [f"{PROMPTS[task]}\n\nTranscript:\n{text or ''}" for task, text in zip(tasks, transcripts)]
+            yield pd.Series([reply for reply, _ in sender.send(tasks, requests)], dtype=object)
+
+    spark.udf.register(f"{prefix}ask", F.pandas_udf(ask, "string").asNondeterministic())
+    return f"{prefix}ask"
+
+
+def register_sql_functions(spark: SparkSession, root: str, prefix: str = PREFIX, model=None) -> list[str]:
     """Register the SQL functions (and the views their table functions read) and
-    return their names."""
+    return their names. A ``model`` (see ``operators.answers``) can then be asked from SQL."""
     for t in VIEW_TABLES:
         read_table(spark, root, t).createOrReplaceTempView(f"{prefix}{t}")
-    scalars = dict(SCALAR_FUNCTIONS)
+    scalars = _scalar_functions(spark, root, prefix)
     scalars["rubric_prompt"] = _rubric_function(spark, root, prefix)
-    names = []
+    names = [register_model(spark, model, prefix)] if model is not None else []
     for name, (params, returns, body, _) in scalars.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {prefix}{name}({params}) "
                   f"RETURNS {returns} RETURN {body}")
@@ -168,7 +202,7 @@ def register_sql_functions(spark: SparkSession, root: str, prefix: str = PREFIX)
 def registered_functions(spark: SparkSession, root: str, prefix: str = PREFIX) -> DataFrame:
     """Register the functions and list them: name, kind and description."""
     names = set(register_sql_functions(spark, root, prefix))
-    described = [(f"{prefix}{n}", "scalar", d) for n, (_, _, _, d) in SCALAR_FUNCTIONS.items()]
+    described = [(f"{prefix}{n}", "scalar", d) for n, (_, _, _, d) in _scalar_functions(spark, root, prefix).items()]
     described.append((f"{prefix}rubric_prompt", "scalar", "Prompt block of a rubric set."))
     described += [(f"{prefix}{n}", "table", d) for n, (_, _, _, d) in TABLE_FUNCTIONS.items()]
     listed = spark.sql("SHOW USER FUNCTIONS").select(F.col("function").alias("function_name"))

@@ -55,16 +55,50 @@ class _Pace:
         time.sleep(max(0.0, start - time.monotonic()))
 
 
-def infer(df: DataFrame, task_col: str, request_col: str, factory: Callable[[], Client],
-          batch_size: int = 32, max_retries: int = 2, fail_on_error: bool = False,
-          parallel: int = 1, per_second: float | None = None, first_wait: float = 0.0) -> DataFrame:
+class Sender:
+    """An open client of one task that keeps the limits of ``infer``."""
+
+    def __init__(self, factory: Callable[[], Client], batch_size: int = 32, max_retries: int = 2, fail_on_error: bool = False,
+                 parallel: int = 1, per_second: float | None = None, first_wait: float = 0.0):
+        self.client, self.pace, self.pool = factory(), _Pace(per_second), ThreadPoolExecutor(parallel)
+        self.batch_size, self.max_retries, self.fail_on_error, self.first_wait = batch_size, max_retries, fail_on_error, first_wait
+
+    def send(self, tasks, requests) -> list[tuple[str | None, str | None]]:
+        """One (reply, error) per request, in order."""
+        rows = list(zip(tasks, requests))
+        parts = [rows[i:i + self.batch_size] for i in range(0, len(rows), self.batch_size)]
+        return [answer for part in self.pool.map(self._answer, parts) for answer in part]
+
+    def _answer(self, requests: list[tuple[str, str]]) -> list[tuple[str | None, str | None]]:
+        answers: list = [(None, None)] * len(requests)
+        pending = list(range(len(requests)))
+        for attempt in range(self.max_retries + 1):
+            if attempt:
+                time.sleep(self.first_wait * 2 ** (attempt - 1))
+            self.pace.wait(len(pending))
+            try:
+                out = self.client(*map(list, zip(*(requests[i] for i in pending))))
+            except Exception as exc:
+                out = [(None, f"{type(exc).__name__}: {exc}")] * len(pending)
+            for i, one in zip(pending, out):
+                answers[i] = one
+            pending = [i for i in pending if answers[i][0] is None]
+            if not pending:
+                return answers
+        if self.fail_on_error:
+            raise InferenceError(f"{len(pending)} requests failed: {answers[pending[0]][1]}")
+        return answers
+
+
+def infer(df: DataFrame, task_col: str, request_col: str, factory: Callable[[], Client], **limits) -> DataFrame:
     """Every row of ``df`` with ``reply`` and ``error`` columns added.
 
     Each task keeps up to ``parallel`` calls of its client open at once (the client must then
     bear several threads), each with ``batch_size`` requests, and starts no more than
     ``per_second`` requests a second. Failed requests are sent again up to ``max_retries`` times,
-    after ``first_wait`` seconds, then twice that, and so on. For a limit over the whole job,
-    divide it by the number of tasks that run at once.
+    after ``first_wait`` seconds, then twice that, and so on; with ``fail_on_error`` the job fails
+    if one still has no reply. For a limit over the whole job, divide it by the number of tasks
+    that run at once. ``Sender`` states the defaults.
 
     Filters and projections belong before this call: Catalyst cannot push them
     through the Python stage. Mark the result for storage (write it) before reading
@@ -74,34 +108,10 @@ def infer(df: DataFrame, task_col: str, request_col: str, factory: Callable[[],
                                                T.StructField("error", T.StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client, pace = factory(), _Pace(per_second)
-
-        def answer(requests: list[tuple[str, str]]) -> list[tuple[str | None, str | None]]:
-            answers: list = [(None, None)] * len(requests)
-            pending = list(range(len(requests)))
-            for attempt in range(max_retries + 1):
-                if attempt:
-                    time.sleep(first_wait * 2 ** (attempt - 1))
-                pace.wait(len(pending))
-                try:
-                    out = client(*map(list, zip(*(requests[i] for i in pending))))
-                except Exception as exc:
-                    out = [(None, f"{type(exc).__name__}: {exc}")] * len(pending)
-                for i, one in zip(pending, out):
-                    answers[i] = one
-                pending = [i for i in pending if answers[i][0] is None]
-                if not pending:
-                    return answers
-            if fail_on_error:
-                raise InferenceError(f"{len(pending)} requests failed: {answers[pending[0]][1]}")
-            return answers
-
-        with ThreadPoolExecutor(parallel) as pool:
-            for pdf in batches:
-                rows = list(zip(pdf[task_col].astype(object), pdf[request_col].astype(object)))
-                parts = [rows[i:i + batch_size] for i in range(0, len(rows), batch_size)]
-                answers = [one for part in pool.map(answer, parts) for one in part]
-                yield pdf.assign(reply=[r for r, _ in answers], error=[e for _, e in answers])
+        sender = Sender(factory, **limits)
+        for pdf in batches:
+            answers = sender.send(pdf[task_col].astype(object), pdf[request_col].astype(object))
+            yield pdf.assign(reply=[r for r, _ in answers], error=[e for _, e in answers])
 
     return df.mapInPandas(run, schema)
 

@@ -57,9 +57,13 @@ def _low(text: Column) -> Column:
 _ENDING = r"(?:e|s|es|d|ed|ing|led|ling|lation)?\b"
 
 
+def words_pattern(words: list[str]) -> str:
+    """Finds any of ``words`` in lower-cased text, with the endings they may take."""
+    return r"\b(" + "|".join(words) + ")" + _ENDING
+
+
 def _count_words(text: Column, words: list[str]) -> Column:
-    pattern = r"\b(" + "|".join(words) + ")" + _ENDING
-    return F.regexp_count(_low(text), F.lit(pattern))
+    return F.regexp_count(_low(text), F.lit(words_pattern(words)))
 
 
 def signal_count(text: Column, patterns: list[str]) -> Column:

@@ -2,7 +2,7 @@
 
 Structured identifiers are masked by patterns; person names are masked from the
 call's own participant list (agent names from the export) and from self
-introductions ('my name is ...'). Pattern masking reduces exposure; it is not a
+introductions ('my name is ...', 'this is ...'), wherever the call mentions them again. Pattern masking reduces exposure; it is not a
 compliance guarantee, and the raw transcript can be dropped after masking.
 """
 
@@ -11,6 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Capitalised words that follow 'this is' or 'I am' without being names.
+NOT_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday", "January", "February", "March",
+             "April", "May", "June", "July", "August", "September", "October", "November", "December",
+             "The", "A", "An", "Not", "Just", "What", "Why", "How", "Where", "Because", "Sorry", "Very"]
+_NAME = r"(?!(?:" + "|".join(NOT_NAMES) + r")\b)\p{Lu}[\p{L}'’-]+(?: \p{Lu}[\p{L}'’-]+)?"
+_INTRODUCES = r"\b(?i:my name is|my name's|this is|i'm|i’m|i am|speaking with)"
+
 # (entity, pattern, mask), applied in this order.
 PII_PATTERNS = [
     ("ssn", r"\b\d{3}-\d{2}-\d{4}\b", "[SSN]"),
@@ -20,10 +27,16 @@ PII_PATTERNS = [
     ("account_number", r"\b[A-Z]{2,3}-?\d{6,}\b", "[ACCOUNT]"),
     ("address", r"\b\d{1,6} [A-Z][\p{L}]+ (Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Dr|Way|"
                 r"Court|Ct|Boulevard|Blvd)\b(, [A-Z][\p{L}]+)?", "[ADDRESS]"),
-    ("self_introduction", r"((?i:my name is)) [A-Z][\p{L}]+( [A-Z][\p{L}]+)?", "$1 [PERSON]"),
+    ("self_introduction", rf"({_INTRODUCES}) {_NAME}", "$1 [PERSON]"),
 ]
 
 
+def introduced_names(text: Column) -> Column:
+    """The names with which people introduce themselves in a call, so that later mentions of them
+    can be masked too."""
+    return F.array_distinct(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"{_INTRODUCES} ({_NAME})"), F.lit(1)))
+
+
 def mask_pii(text: Column, names: Column | None = None,
              entities: list[str] | None = None) -> Column:
     """``text`` with PII replaced by placeholders. ``names`` is an array of known

@@ -20,6 +20,7 @@ from callqa.operators import offline as off
 from callqa.operators import replies as rp
 from callqa.operators.answers import OFFLINE, PROMPTS, Model, stored_answers, with_answers
 from callqa.operators.inference import infer
+from callqa.operators.redaction import introduced_names
 from callqa.operators.redaction import mask_pii as mask_text
 from callqa.operators.redaction import script_similarity
 from callqa.operators import scorecards as sc
@@ -108,15 +109,20 @@ def _agent_names(utterances: DataFrame) -> DataFrame:
             .groupBy("interaction_id").agg(F.collect_set("participant").alias("names")))
 
 
+def _redacted() -> Column:
+    """The transcript without personal data, given the agents' ``names``."""
+    t = F.col("full_transcript")
+    names = F.coalesce("names", F.array().cast("array<string>"))
+    return mask_text(t, F.array_union(names, introduced_names(t))).alias("redacted_transcript")
+
+
 def mask_pii(spark: SparkSession, root: str) -> DataFrame:
     """A redacted copy of every stitched call transcript."""
     utterances = _t(spark, root, "utterances")
     silver = conv.silver_conversations(utterances, _t(spark, root, "interactions"))
     names = _agent_names(utterances)
     masked = silver.join(names, "interaction_id", "left").select(
-        "interaction_id",
-        mask_text(F.col("full_transcript"), F.coalesce(F.col("names"), F.array().cast("array<string>")))
-        .alias("redacted_transcript"))
+        "interaction_id", _redacted())
     return masked.select("interaction_id", "redacted_transcript",
                          F.regexp_count(F.col("redacted_transcript"),
                                         F.lit(r"\[(SSN|PHONE|DOB|ACCOUNT|ADDRESS|PERSON)\]"))
@@ -249,7 +255,6 @@ def score_conversations(spark: SparkSession, root: str, evaluated_at=None, targe
     names = _agent_names(utterances)
     columns = [f.name for f in schema_of("scorecards").fields]
     t = F.col("full_transcript")
-    redacted = mask_text(t, F.coalesce(F.col("names"), F.array().cast("array<string>"))).alias("redacted_transcript")
     if model is not None:
         silver = write_replace(silver, f"{work}/silver")
         answered = stored_answers(text_requests(silver, rubric), model).withColumn("error", F.lit(None).cast("string"))
@@ -257,7 +262,7 @@ def score_conversations(spark: SparkSession, root: str, evaluated_at=None, targe
         cards = sc.assemble_scorecards(silver, replies, evaluated_at)
         extras = (silver.join(lines, "interaction_id", "left").join(names, "interaction_id", "left")
                   .select("interaction_id", *_adherence(greeting_script, closing_script),
-                          off.summary_reply(t).alias("call_summary"), redacted))
+                          off.summary_reply(t).alias("call_summary"), _redacted()))
         return write_replace(cards.join(extras, "interaction_id", "left").select(*columns), target)
     calls = off.with_signals(
         silver.join(lines, "interaction_id", "left").join(names, "interaction_id", "left"),
@@ -279,7 +284,7 @@ def score_conversations(spark: SparkSession, root: str, evaluated_at=None, targe
         R.label_in(off.disposition_reply(t, sig), rp.DISPOSITIONS).alias("disposition"),
         R.label_in(off.protocol_reply(t, sig), rp.PROTOCOL_ADHERENCE).alias("protocol_adherence"),
         *card[1:11], card[11].alias("overall_qa_score"), card[12], card[13],
-        *_adherence(greeting_script, closing_script), off.summary_reply(t, sig).alias("call_summary"), redacted,
+        *_adherence(greeting_script, closing_script), off.summary_reply(t, sig).alias("call_summary"), _redacted(),
         F.lit(evaluated_at).cast("timestamp").alias("evaluated_at"))
     return write_replace(scored.select(*columns), target)
 

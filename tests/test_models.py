@@ -62,6 +62,17 @@ def test_mask_pii_removes_identifiers_and_agent_names(spark):
         assert not re.search(r"\bMB\d{6,}\b", text or "")
         for name in names.get(call, ()):
             assert name not in (text or "")
+        assert not re.search(r"(?i:this is|my name is|i'm) [A-Z]\w+", text or "")
+
+
+def test_introduced_names_are_masked_everywhere_and_ordinary_words_stay(spark):
+    """Made-up call."""
+    from callqa.operators.redaction import introduced_names, mask_pii
+    said = "Hi, this is Mára O'Neil. This is The best. I'm Friday's guest. Is Mára there? Thanks, this is fine. Marathon."
+    t = F.col("t")
+    masked = spark.createDataFrame([(said,), (None,)], "t string").select(mask_pii(t, introduced_names(t))).collect()
+    assert masked[0][0] == ("Hi, this is [PERSON]. This is The best. I'm Friday's guest. Is [PERSON] there? "
+                            "Thanks, this is fine. Marathon.") and masked[1][0] is None
 
 
 def test_judge_scores_are_one_to_five(spark):
@@ -91,6 +102,34 @@ def test_sql_functions_equal_the_operators(spark):
     assert words == sorted(r["word_count"] for r in audio.transcript_stats(spark, root).collect())
 
 
+def test_rules_in_sql_equal_the_jobs(spark):
+    import json
+    root = data_root("odd")
+    register_sql_functions(spark, root)
+    models.call_texts(spark, root).createOrReplaceTempView("t_calls")
+    sql = {r.call_key: r for r in spark.sql(
+        "SELECT *, callqa_sentiment(transcript) AS s, callqa_text_category(transcript) AS t, callqa_topics(transcript) AS topics, "
+        "callqa_audio_category(transcript) AS a FROM t_calls").collect()}
+    assert {k: r.s for k, r in sql.items()} == {r.call_key: r.sentiment.lower() for r in models.label_sentiment(spark, root).collect()}
+    assert {k: r.t if r.source == "text" else r.a for k, r in sql.items()} == {
+        r.call_key: r.call_category for r in models.classify_calls(spark, root).collect()}
+    assert {k: r.topics for k, r in sql.items()} == {
+        r.call_key: json.loads(r.topics) for r in models.extract_topics_intent(spark, root).collect()}
+    gold = models.enrich_pending_recordings(spark, root)
+    gold.createOrReplaceTempView("t_gold")
+    assert gold.count() and spark.sql("SELECT * FROM t_gold WHERE callqa_assess_rubric(transcription) <> overall_qa_score "
+                                      "OR callqa_criterion_scores(transcription)['empathy'] <> empathy_score").count() == 0
+
+
+def test_a_model_can_be_asked_from_sql(spark):
+    from callqa.operators.answers import Model
+    # A model made up for the test: it repeats the last word it is sent.
+    factory = lambda: lambda tasks, requests: [(f"{t} {r.split()[-1]}", None) for t, r in zip(tasks, requests)]
+    assert "callqa_ask" in register_sql_functions(spark, data_root("odd"), model=Model(factory))
+    found = spark.sql("SELECT callqa_ask('sentiment', text) AS reply FROM VALUES ('all good'), (NULL) AS t(text)").collect()
+    assert [r.reply for r in found] == ["sentiment good", "sentiment Transcript:"]
+
+
 def test_coaching_from_exports_scores_and_reports(spark):
     rows = models.coaching_from_exports(spark, data_root("sf0.001")).collect()
     assert all(r["avg_criterion_score"] < 3.5 for r in rows)
