@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callqa.llm.batches import id_and_text, text_bytes
-from callqa.llm.index_words import phrases, plain_words, positions
+from callqa.llm.index_words import phrases, positions, script_words
 
 BLOCK_ITEMS = 32
 #: Bytes of item text per index. Larger benchmarks are indexed in parts, one pass each.
@@ -46,7 +46,7 @@ class Index:
 
 def build_index(item_ids: list, texts: list[bytes], k1: float = 1.2, b: float = 0.75) -> Index:
     """Index test items for BM25, each with a score of 1 against itself."""
-    words = [plain_words(t) for t in texts]
+    words = [script_words(t) for t in texts]
     found = [np.unique(w, return_counts=True) for w in words]
     item = np.repeat(np.arange(len(words)), [len(u) for u, _ in found])
     vocabulary, word = np.unique(np.concatenate([u for u, _ in found]), return_inverse=True)
@@ -77,7 +77,7 @@ def _spread(starts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def search(index: Index, text: bytes, threshold: float, overlap: float) -> list[tuple]:
     """Items quoted in a text: (item id, BM25 share, phrase share, first word of the passage)."""
-    words = plain_words(text)
+    words = script_words(text)
     word = positions(index.words, words)
     hits = np.nonzero(word >= 0)[0]
     if not len(hits):
@@ -131,11 +131,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     Returns one row per document and item: doc_id, item_id, score (BM25 of the best passage
     as a share of the item's own), overlap (share of the item's three-word phrases found
     there; a shorter item is one phrase) and passage_start (its first word). With ``answer_col`` question and answer
-    count as one text. Items without words are skipped, null texts quote nothing, and an
-    empty table on either side gives an empty result.
+    count as one text. Items without words are skipped, null and empty texts quote nothing, and
+    an empty table on either side gives an empty result. Whole texts are searched, however long.
+    Every row with a repeated or null id gives the items that its own text quotes.
     """
     wanted = F.concat_ws(" ", *[F.col(c) for c in (question_col, answer_col) if c])
-    items = items.select(F.col(item_col).cast("long").alias("item_id"), wanted.alias("text")).where("text rlike '\\\\w'")
+    items = items.select(F.col(item_col).cast("long").alias("item_id"), wanted.alias("text")).where(
+        F.col("text").rlike(r"[^\s\p{Punct}]"))
     parts = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES) + 1
     docs = id_and_text(docs, id_col, text_col)
     found = None

@@ -70,11 +70,11 @@ def _sketch(width: int):
         for batch in batches:
             sets = [shingle_set(t, width) for t in text_bytes(batch)]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"),
+                batch.column("doc_id"), batch.column("text_key"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary()),
                 pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
-            ], ["doc_id", "n_shingles", "set_key", "signature"])
+            ], ["doc_id", "text_key", "n_shingles", "set_key", "signature"])
     return run
 
 
@@ -174,8 +174,11 @@ def linked_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _confirm(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_runs(batches, "place"):
-            if group.num_rows < 2:
+            # Equal rows without an id can stand for one set several times.
+            _, one = np.unique(group.column("node").to_numpy(), return_index=True)
+            if len(one) < 2:
                 continue
+            group = group.take(pa.array(one))
             node = group.column("node").to_numpy()
             sets = [shingle_set(t, width) for b in group.to_batches() for t in text_bytes(b)]
             lead = linked_rows(sets, percent)
@@ -203,29 +206,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one). Two documents are linked if 100 * intersection >= percent * union of their sets.
     A text with fewer words than a shingle is one shingle. Documents without words, null
     texts among them, have an empty set and stand alone. An empty table gives an empty
-    result. Ids are expected to be unique.
+    result. Rows that share an id are linked by their own texts. Rows without an id take part
+    too; where no row of a component has one, component_id is null and all its rows are kept.
     """
-    docs = id_and_text(docs, id_col, text_col)
+    text_key = F.xxhash64("text").alias("text_key")
+    docs = id_and_text(docs, id_col, text_col).withColumn("text_key", text_key)
     sketches = write_out(docs.mapInArrow(
-        _sketch(shingle_words), "doc_id long, n_shingles long, set_key binary, signature binary"), "sketches")
-    nodes = (sketches.where("set_key is not null").groupBy("set_key")
-             .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
-    start = F.col("order_no") * MIN_PREFIX
+        _sketch(shingle_words), "doc_id long, text_key long, n_shingles long, set_key binary, signature binary"), "sketches")
+    # A node is a set of shingles; one document that has it stands for all.
+    one = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")).alias("one")
+    nodes = write_out(sketches.where("set_key is not null").groupBy("set_key").agg(one, F.first("signature").alias("signature"))
+                      .select("set_key", "one.doc_id", "one.text_key", "signature", F.monotonically_increasing_id().alias("node")), "shingle-sets")
     turned = F.concat(F.expr(f"substring(signature, order_no * {MIN_PREFIX} + 1)"),
                       F.expr(f"substring(signature, 1, order_no * {MIN_PREFIX})"))
     loose = (nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order_no"))
              .select("order_no", turned.alias("turned"), "node")
              .repartitionByRange("order_no", "turned").sortWithinPartitions("order_no", "turned")
              .mapInArrow(_neighbours, "a long, b long"))
-    members = write_out(_place_in_blocks(connected_components(loose)), "cluster-members")
+    members = write_out(_place_in_blocks(connected_components(loose))
+                        .join(nodes.select("node", F.col("doc_id").alias("id"), F.col("text_key").alias("key")), "node"), "cluster-members")
     # Without the hint a small corpus would send its members to every task, a large one not.
-    links = (members.hint("merge").join(docs, members.node == docs.doc_id).select("place", "node", "text")
+    same = members.id.eqNullSafe(docs.doc_id) & (members.key == docs.text_key)
+    links = (members.hint("merge").join(docs, same).select("place", "node", "text")
              .repartition("place").sortWithinPartitions("place")
              .mapInArrow(_confirm(shingle_words, percent), "a long, b long"))
-    found = connected_components(links)
-    groups = (nodes.select("set_key", "node").join(found, "node", "left")
-              .select("set_key", F.coalesce("component", "node").alias("reached")))
-    component = F.coalesce("reached", "doc_id")
+    found = nodes.select("set_key", "node", "doc_id").join(connected_components(links), "node", "left")
+    alone = found.where("component is null").select("set_key", F.col("doc_id").alias("component_id"))
+    reached = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    groups = alone.unionByName(found.join(reached, "component").select("set_key", "component_id"))
+    component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return (sketches.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    (component == F.col("doc_id")).alias("kept")))
+                    F.coalesce(component == F.col("doc_id"), component.isNull()).alias("kept")))

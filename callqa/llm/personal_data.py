@@ -159,13 +159,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     exclusive, sorted by kind and start. The trees learn from ``train_rows`` made-up examples.
     Of each kind they accept from the lowest score at which a share of ``precision`` of all
     better examples held out from training is personal data. A proposal that overlaps a
-    certain span is left out. Null and empty texts hold nothing; an empty table gives an empty result.
+    certain span is left out. Null and empty texts hold nothing; an empty table gives an empty
+    result. Rows with repeated or null ids each get the spans of their own text.
     """
     span = "kind:string,start:long,end:long"
     found = write_out(id_and_text(docs, id_col, text_col).mapInArrow(
         _find, f"doc_id long, certain array<struct<{span}>>, "
-               f"proposals array<struct<{span},certain:boolean,features:array<double>>>"), "personal-data")
-    proposals = found.select("doc_id", F.explode("proposals").alias("p")).select("doc_id", "p.*")
+               f"proposals array<struct<{span},certain:boolean,features:array<double>>>")
+        .withColumn("row", F.monotonically_increasing_id()), "personal-data")
+    proposals = found.select("row", F.explode("proposals").alias("p")).select("row", "p.*")
     spark, features = docs.sparkSession, array_to_vector("features").alias("features")
     sample, held_out = (spark.createDataFrame(examples(train_rows, seed), "kind string, label double, features array<double>")
                         .coalesce(1).select("kind", "label", features) for seed in (1, 2))
@@ -179,12 +181,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         if len(accepted):
             line = F.when(F.col("kind") == kind, max(float(accepted.min()), 0.5)).otherwise(line)
     extra = (trees.transform(proposals.where("not certain").withColumn("features", features))
-             .select("doc_id", "kind", "start", "end", score).where(F.col("score") >= line)
-             .groupBy("doc_id").agg(F.collect_list(F.struct("kind", "start", "end")).alias("extra")))
+             .select("row", "kind", "start", "end", score).where(F.col("score") >= line)
+             .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("extra")))
     new = F.expr("filter(extra, e -> not exists(certain, c -> c.start < e.end and e.start < c.end))")
     rank = F.array(*map(F.lit, KINDS))
     ordered = F.transform(F.array_sort(F.transform(
         F.concat("certain", F.coalesce(new, F.expr(f"cast(array() as array<struct<{span}>>)"))),
         lambda s: F.struct(F.array_position(rank, s.kind).alias("rank"), s.start.alias("start"), s.end.alias("end"),
                            s.kind.alias("kind")))), lambda s: F.struct(s.kind, s.start, s.end))
-    return found.join(extra, "doc_id", "left").select("doc_id", "certain", ordered.cast(f"array<struct<{span}>>").alias("spans"))
+    return found.join(extra, "row", "left").select("doc_id", "certain", ordered.cast(f"array<struct<{span}>>").alias("spans"))

@@ -91,6 +91,17 @@ def test_near_duplicates(spark, docs, width):
     assert set(map(tuple, near_duplicates(docs, shingle_words=width).collect())) == wanted
 
 
+def test_near_duplicates_without_or_with_used_ids(spark):
+    """Made-up texts: two near copies without ids, and two different texts under one id."""
+    words = [f"w{i}" for i in range(60)]
+    near, other = " ".join(words), " ".join(reversed(words))
+    rows = [(None, near), (None, near + " end"), (None, near), (5, other), (5, "alone here"), (9, other + " end"), (None, "by itself"), (None, None)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), shingle_words=2)
+    assert sorted(map(str, (tuple(r) for r in found.collect()))) == sorted(map(str, [
+        (None, 59, None, True), (None, 60, None, True), (None, 59, None, True), (5, 59, 5, True), (5, 1, 5, True), (9, 60, 5, False),
+        (None, 1, None, True), (None, 0, None, True)]))
+
+
 def test_near_duplicates_of_nothing(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 

@@ -7,6 +7,8 @@ import gzip
 import os
 
 import numpy as np
+import random
+
 import pytest
 import sentencepiece
 
@@ -31,6 +33,36 @@ def test_leaks_are_found_in_place(spark):
     assert decontamination.find_leaks(frame(spark, docs), bench.limit(0)).count() == 0
 
 
+def test_items_of_any_script_are_found(spark):
+    """Made-up items, quoted within other text, and rows whose ids are missing or used twice."""
+    items = ["Какая река протекает через Базель и впадает в море?", "哪条河流经巴塞尔？答案是莱茵河。", "?!", "スイスの首都はどこですか"]
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    rows = [(1, f"Вопрос дня: {items[0]} Ответ ниже."), (1, f"今天的问题是{items[1]}请回答"), (None, f"質問：{items[3]}。はい"), (None, None),
+            (4, "Другая река течёт через другой город."), (5, "这是完全不同的一句话，没有重复。")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.find_leaks(docs, bench).collect()
+    assert sorted((r.doc_id or 0, r.item_id) for r in found) == [(0, 3), (1, 0), (1, 1)]
+    assert decontamination.find_leaks(docs.limit(0), bench).count() == 0
+
+
+def test_leaks_equal_a_plain_search(spark):
+    """Made-up prose with whole, partial and shuffled quotes, against scores of every item for every passage."""
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choices("abcdef", k=rng.randint(2, 5)))
+    items = [[word() for _ in range(rng.randint(8, 30))] for _ in range(40)]
+    docs = []
+    for _ in range(120):
+        item = rng.choice(items)
+        part = rng.choice([item, item[:len(item) // 2], item[: len(item) * 4 // 5], rng.sample(item, len(item))])
+        docs.append([word() for _ in range(rng.randint(0, 200))] + part + [word() for _ in range(rng.randint(0, 50))])
+    phrases = lambda words: {tuple(words[i:i + 3]) for i in range(len(words) - 2)}
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table, bench).collect()}
+    share = {(d, i): len(phrases(item) & phrases(doc)) / len(phrases(item)) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    assert {p for p in share if share[p] >= 0.75} <= found <= {p for p in share if share[p] >= 0.6}
+
+
 def test_short_items_are_found_in_longer_texts():
     index = decontamination.build_index([1, 2, 3], [b"Mount Kenya", b"Titan", b"Which river runs through Basel?"])
     found = lambda text: [hit[0] for hit in decontamination.search(index, text, 0.5, 0.6)]
@@ -122,6 +154,14 @@ def test_personal_data_keeps_certain_spans(spark, tmp_path):
     assert personal_data.find_personal_data(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_personal_data_of_rows_that_share_an_id(spark):
+    # Contact data made up for the test.
+    texts = ["call (555) 010-9999 today", "nothing here at all", "phone 555-010-9999 please", "call (555) 010-9999 today"]
+    rows = spark.createDataFrame(list(zip((1, 1, None, 1), texts)), "doc_id long, text string")
+    out = personal_data.find_personal_data(rows).collect()
+    assert sorted((r.doc_id or 0, len(r.spans)) for r in out) == [(0, 1), (1, 0), (1, 1), (1, 1)]
+
+
 def test_personal_data_in_other_formats(spark):
     # Contact data made up for the test.
     data = ["jane.roe (at) mailhost (dot) org", "(555) 010-9999", "555-010-9999"]
