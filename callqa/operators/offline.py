@@ -249,6 +249,32 @@ def customer_words(transcript: Column) -> Column:
     return F.array_join(F.when(F.size(stitched) > 0, stitched).otherwise(spoken), " ")
 
 
+#: Turns the mood of a word that follows it within three words.
+_NEGATION = r"(?:not|no|never|without|\w+n't)"
+
+
+def emotion_phrases(said: Column, words: list[str]) -> Column:
+    """Each place where one of ``words`` stands in ``said``, as it is written there, with a negation
+    before it if there is one."""
+    pattern = rf"(?i)\b(?:{_NEGATION}\s+(?:[\w']+\s+){{0,2}}?)?" + words_pattern(words).removeprefix(r"\b")
+    return F.regexp_extract_all(F.coalesce(said, F.lit("")), F.lit(pattern), F.lit(0))
+
+
+def explained_sentiment(said: Column) -> tuple[Column, Column, Column]:
+    """(label, confidence, phrases) of what a customer says. A negated good word counts as a bad
+    one and the other way round; the phrases are those that speak for the label."""
+    negated = lambda phrase: phrase.rlike(rf"(?i)^{_NEGATION}\s")
+    good, bad = emotion_phrases(said, POSITIVE_WORDS), emotion_phrases(said, NEGATIVE_WORDS)
+    for_it = F.concat(F.filter(good, lambda p: ~negated(p)), F.filter(bad, negated))
+    against = F.concat(F.filter(bad, lambda p: ~negated(p)), F.filter(good, negated))
+    p, n = F.size(for_it), F.size(against)
+    label = (F.when((p == 0) & (n == 0), "neutral").when(F.least(p, n) * 2 >= F.greatest(p, n), "mixed")
+             .when(p > n, "positive").otherwise("negative"))
+    confidence = F.when(p + n == 0, 0.5).otherwise(F.round(0.5 + F.abs(p - n) / ((p + n) * 2.0), 2))
+    shown = (F.when(label == "positive", for_it).when(label == "negative", against).otherwise(F.concat(for_it, against)))
+    return label, confidence, F.array_distinct(shown)
+
+
 def customer_topics(transcript: Column) -> Column:
     """Names of the topics the customer speaks of, in a fixed order."""
     said = customer_words(transcript)

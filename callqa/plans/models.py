@@ -72,6 +72,26 @@ def label_sentiment(spark: SparkSession, root: str, model: Model | None = None)
         F.when(F.expr(_AUDIO), audio["sentiment_confidence"]).alias("confidence"))
 
 
+def explain_sentiment(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
+    """The mood of every call's customer: sentiment, confidence, the phrases of the call that show
+    it, and a sentence about it. A ``model`` gives sentiment, confidence and sentence; the phrases
+    are always the customer's own."""
+    calls = call_texts(spark, root).withColumn("said", off.customer_words(F.col("transcript")))
+    label, confidence, phrases = off.explained_sentiment(F.col("said"))
+    calls = calls.select("*", label.alias("sentiment"), confidence.alias("confidence"), phrases.alias("phrases"))
+    topics = F.array_join(F.slice(off.customer_topics(F.col("transcript")), 1, 3), ", ")
+    sentence = F.concat(F.lit("The customer's mood is "), F.col("sentiment"), F.when(topics != "", F.concat(F.lit(" about "), topics))
+                        .otherwise(""), F.lit("."))
+    if model is not None:
+        calls = with_answers(calls.drop("sentiment", "confidence"), _CALL, "transcript", {"sentiment_detail": None, "summary": None}, model)
+        said = rp.enrichment_values("sentiment_detail", F.col("sentiment_detail_reply"), F.col("_v"))
+        calls = rp.with_parsed(calls, "sentiment_detail_reply").select(
+            *_CALL, F.lower(said["sentiment"]).alias("sentiment"), said["sentiment_confidence"].alias("confidence"), "phrases",
+            "summary_reply")
+        sentence = F.col("summary_reply")
+    return calls.select(*_CALL, "sentiment", "confidence", "phrases", sentence.alias("summary"))
+
+
 def classify_calls(spark: SparkSession, root: str, model: Model | None = None) -> DataFrame:
     """One category per call from its pipeline's list; text calls also get a
     disposition and a protocol-adherence label."""

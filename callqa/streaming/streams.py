@@ -20,7 +20,7 @@ from callqa.operators import incremental as inc
 from callqa.operators import judges as jd
 from callqa.operators.replies import audio_rubric_keys, judge_score, with_parsed
 from callqa.session import new_work_dir
-from callqa.sources.sinks import Layer, upsert_partitions, write_replace
+from callqa.sources.sinks import Layer, table_exists, upsert_partitions, write_replace
 from callqa.sources.tables import read_table, schema_of, table_path
 
 
@@ -211,4 +211,7 @@ def stream_stitch_conversations(spark: SparkSession, root: str, target: str | No
             upsert_partitions(rows, target, "interaction_id", "call_date", days, staging, batch_id)
 
     _run(stitched.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    if not table_exists(spark, target):  # no lines have arrived yet
+        none = conv.silver_conversations(read_table(spark, root, "utterances").limit(0), metadata)
+        return none.withColumn("call_date", F.lit(None).cast("date"))
     return spark.read.parquet(target)

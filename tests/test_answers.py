@@ -34,6 +34,7 @@ def fake_model(log: str):
 
 
 JOBS = {
+    "explain_sentiment": ("sentiment", {"mixed"}),
     "label_sentiment": ("sentiment", {"mixed", "Mixed"}), "classify_calls": ("call_category", {"Complaint", "Billing"}),
     "extract_topics_intent": ("intent", {"new card"}), "summarize_calls": ("n_words", {20}), "judge_calls": ("judge_score", {2}),
     "guideline_and_safety_judges": ("value", {"yes", "no"}), "evaluate_scorers_run": ("scorer", None),
@@ -57,6 +58,24 @@ def test_a_model_answers_and_is_asked_once(spark, tmp_path, job):
     assert run(spark, root, model=model).count() == rows and os.path.getsize(log) == sent > 0
 
 
+def test_phrases_show_the_mood(spark):
+    """Made-up things that customers say."""
+    from callqa.operators.offline import explained_sentiment
+    said = {"Thanks, that was helpful.": ("positive", ["Thanks", "helpful"]), "I am not really happy": ("negative", ["not really happy"]),
+            "Not a problem, great!": ("positive", ["great", "Not a problem"]), "It isn't wrong. It is terrible, terrible": ("mixed", ["isn't wrong", "terrible"]),
+            "The bill came.": ("neutral", []), None: ("neutral", [])}
+    label, confidence, phrases = explained_sentiment(F.col("t"))
+    rows = spark.createDataFrame([(t,) for t in said], "t string").select("t", label.alias("l"), phrases.alias("p"), confidence.alias("c")).collect()
+    assert {r.t: (r.l, r.p) for r in rows} == said and all(0.5 <= r.c <= 1 for r in rows)
+
+
+def test_every_phrase_stands_in_its_call(spark):
+    root = data_root("sf0.01")
+    calls = models.explain_sentiment(spark, root).join(models.call_texts(spark, root), ["source", "call_key"])
+    assert calls.where("exists(phrases, p -> not contains(transcript, p))").count() == 0
+    assert calls.where("size(phrases) > 0").count() > 0 and calls.where("(size(phrases) = 0) <> (sentiment = 'neutral')").count() == 0
+
+
 def test_the_rubric_weighs_the_criteria(spark, tmp_path):
     source, root = data_root("sf0.001"), str(tmp_path)
     for table in ("utterances", "interactions", "speech_transcripts", "enriched_calls", "bronze_calls"):
