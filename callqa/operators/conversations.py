@@ -145,10 +145,14 @@ def conversation_stats(silver: DataFrame) -> DataFrame:
         F.count_if(n >= 12).alias("extended_calls"))
 
 
-def longest_conversations(silver: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` calls with the most lines, with a 300-character preview."""
-    return (silver.orderBy(F.col("num_utterances").desc(), F.col("interaction_id").asc())
-            .limit(k)
+def longest_conversations(utterances: DataFrame, interactions: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` calls with the most lines, with a 300-character preview. Calls are ranked by a
+    count of their lines, so only the transcripts of ``k`` calls are put together."""
+    known = interactions.select(F.col("Conversation_ID").alias("interaction_id"))
+    longest = (utterances.groupBy("interaction_id").count().join(known, "interaction_id", "left_semi")
+               .orderBy(F.desc("count"), "interaction_id").limit(k).select("interaction_id"))
+    calls = silver_conversations(utterances.join(longest, "interaction_id", "left_semi"), interactions)
+    return (calls.orderBy(F.desc("num_utterances"), "interaction_id")
             .select("interaction_id", "agent_name", "queue", "transcript_start_time",
                     "transcript_end_time", "transcript_duration", "num_utterances",
                     F.substring("full_transcript", 1, 300).alias("transcript_preview")))

@@ -118,7 +118,7 @@ def conversation_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def longest_conversations(spark: SparkSession, root: str) -> DataFrame:
     """The five longest stitched conversations with previews."""
-    return conv.longest_conversations(_silver(spark, root), 5)
+    return conv.longest_conversations(read_table(spark, root, "utterances"), read_table(spark, root, "interactions"), 5)
 
 
 def agent_weekly_trend(spark: SparkSession, root: str) -> DataFrame:
