@@ -47,11 +47,12 @@ def questions(index: DataFrame) -> DataFrame:
             .select(F.col("source_key").alias("question_key"), "embedding"))
 
 
-def latest_gold_qa(gold: DataFrame) -> DataFrame:
-    """QA columns of each gold path's row with the latest evaluated_at."""
+def latest_gold_qa(gold: DataFrame, more: list[str] | None = None) -> DataFrame:
+    """QA columns, and any ``more``, of each gold path's row with the latest evaluated_at."""
+    columns = QA_COLUMNS + (more or [])
     return (gold.groupBy("file_path")
-            .agg(F.max(F.struct("evaluated_at", *QA_COLUMNS)).alias("g"))
-            .select("file_path", *[F.col(f"g.{c}").alias(c) for c in QA_COLUMNS]))
+            .agg(F.max(F.struct("evaluated_at", *columns)).alias("g"))
+            .select("file_path", *[F.col(f"g.{c}").alias(c) for c in columns]))
 
 
 def _collect_questions(qs: DataFrame) -> tuple[list[str], np.ndarray]:

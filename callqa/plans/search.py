@@ -29,8 +29,9 @@ def embedding_sync_plan(spark: SparkSession, root: str) -> DataFrame:
                                     read_table(spark, root, "embedding_cache"))
 
 
-INDEX_COLUMNS = ["file_path", "text_sha", "model", "embedding", "agent_id", "call_category",
-                 "sentiment", "overall_qa_score", "requires_human_review", "embedded_at"]
+# Columns of the index that answer for a call beside those that searches return.
+CALL_DETAILS = ["filename", "queue_type", "sentiment_confidence", "topics", "coaching_notes"]
+INDEX_COLUMNS = ["file_path", "text_sha", "model", "embedding", *srch.QA_COLUMNS, *CALL_DETAILS, "embedded_at"]
 
 
 def sync_transcript_embeddings(spark: SparkSession, root: str, target: str | None = None,
@@ -66,5 +67,5 @@ def sync_transcript_embeddings(spark: SparkSession, root: str, target: str | Non
                  .alias("e"))
             .select("file_path", "e.text_sha", "e.model", "e.embedding", "e.embedded_at"))
     vectors = kept.unionByName(fresh)
-    out = (vectors.join(srch.latest_gold_qa(gold), "file_path", "inner").select(*INDEX_COLUMNS))
+    out = (vectors.join(srch.latest_gold_qa(gold, CALL_DETAILS), "file_path", "inner").select(*INDEX_COLUMNS))
     return write_replace(out, target)

@@ -47,6 +47,8 @@ def test_sync_leaves_nothing_to_embed(spark, tmp_path):
     gold_paths = {r[0] for r in gold.where(F.col("transcription").isNotNull())
                   .select("file_path").distinct().collect()}
     assert {r[0] for r in index.select("file_path").collect()} == gold_paths
+    same = ["file_path", *search.CALL_DETAILS]
+    assert index.select(same).exceptAll(gold.select(same).distinct()).count() == 0
 
 
 def test_hashed_embedding_is_unit_length(spark):
