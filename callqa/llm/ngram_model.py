@@ -1,15 +1,18 @@
-"""A word n-gram language model in shards, and scores of texts under it.
-
-Counts cover every training text, and every n-gram that occurs twice is kept, so the model
-grows with its texts. Words are known by their hash, n-grams by a rolling hash of their words.
-The model is a table of weights that add up: the score of a text is the sum of the weights of
-its n-grams. No task holds the whole table. It is dealt out in shards by key, texts send the
-keys of their n-grams to the shards and get sums back. Only the n-grams that make up a fixed
-share of all tokens, whose number that share bounds, are also held by every task, so that no
-shard is asked for them by every text.
-
-Keys are looked up in Elias-Fano form: low bits as they are, high bits as a unary bit string.
-A lookup searches just the keys that share its high bits.
+"""A word n-gram language model as tries in shards, and scores of texts under it.
+
+Counts cover every training text and every n-gram, so the model grows with its texts. Texts are
+handled in chunks. The n-grams of a chunk form a small trie, which is cut up and sent to the
+shards that hold its branches: once to add up the counts of training, once to look them up.
+
+A branch lies in the shard of its first word. Below words and phrases that make up a fixed share
+of all tokens, branches are dealt out by their next word, so no shard holds a whole frequent word.
+
+A shard keeps each length of n-grams as one level: monotone pointers in Elias-Fano form give every
+n-gram the range of the words that follow it, and a word is searched in the range of its context
+only. Levels are plain arrays in a table in the shared folder, used where they lie in memory.
+
+Counts become probabilities by a Dirichlet prior: each context counts ``prior`` further words, dealt
+out as the next shorter context expects them. This needs no sums over the words of a context.
 """
 
 from __future__ import annotations
@@ -19,309 +22,369 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callqa.llm.batches import id_and_text, small_batches, text_bytes, word_hashes, write_out
+from callqa.llm.batches import small_batches, text_bytes, word_hashes, write_out
 
 #: Hash of the end of a text, which counts as a token.
 END = np.uint64(0)
-#: N-grams of two and more words are kept from this count on, at every size of the corpus.
-LEAST_COUNT = 2
-#: Every task holds the n-grams that make up at least this share of the tokens.
-HEAD_SHARE = 2e-6
+#: Tokens handled at a time. A longer text is a chunk of its own.
+CHUNK_TOKENS = 1_000_000
 #: Bytes of text for each shard of the model.
-SHARD_BYTES = 16_000_000
-DISCOUNT = 0.5
-_TURN = np.uint64(21)
+SHARD_BYTES = 24_000_000
+#: Branches below n-grams with this share of the tokens are dealt out; at most 2 / share are.
+FREQUENT_SHARE = 1e-5
+#: Steps of a doubling in which the counts of longer n-grams are kept.
+STEPS = 1500
+
+
+def _nth_one(bits: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Place of the n-th one, counted from 1, in each 64-bit number."""
+    at = np.zeros(len(bits), np.int64)
+    for step in (32, 16, 8, 4, 2, 1):
+        count = np.bitwise_count(bits & np.uint64((1 << step) - 1)).astype(np.int64)
+        skip = count < n
+        n = np.where(skip, n - count, n)
+        at += skip * step
+        bits = np.where(skip, bits >> np.uint64(step), bits)
+    return at
 
 
 class Sequence:
-    """A rising sequence of integers in Elias-Fano form."""
+    """A rising sequence of integers in Elias-Fano form: low bits as they are, high bits as a
+    unary bit string. A lookup searches just the values that share its high bits."""
 
     def __init__(self, values: np.ndarray, universe: int):
         n = max(len(values), 1)
-        self.low_bits = max(0, int(universe // n).bit_length() - 1)
-        high = (values >> self.low_bits).astype(np.int64)
-        size = n + int(universe >> self.low_bits) + 66
+        low_bits = max(0, int(universe // n).bit_length() - 1)
+        high = (values >> low_bits).astype(np.int64)
+        size = n + int(universe >> low_bits) + 66
         bits = np.zeros(-(-size // 64) * 64, np.uint8)
         bits[high + np.arange(len(values))] = 1
-        self.high = np.packbits(bits, bitorder="little").view("<u8")
-        zeros = 64 - np.bitwise_count(self.high).astype(np.int64)
-        self.zeros = np.append(0, np.cumsum(zeros)).astype(np.int32 if size < 2**31 else np.int64)
-        width = next(t for b, t in ((8, np.uint8), (16, np.uint16), (32, np.uint32), (64, np.uint64)) if self.low_bits <= b)
-        self.low = (values & ((1 << self.low_bits) - 1)).astype(width)
+        width = next(t for b, t in ((8, np.uint8), (16, np.uint16), (32, np.uint32), (64, np.uint64)) if low_bits <= b)
+        self._use(low_bits, np.packbits(bits, bitorder="little").view("<u8"), (values & ((1 << low_bits) - 1)).astype(width))
+
+    def _use(self, low_bits: int, high: np.ndarray, low: np.ndarray) -> None:
+        self.low_bits, self.high, self.low = low_bits, high, low
+        self.ones = np.append(0, np.cumsum(np.bitwise_count(high), dtype=np.int64))
+        self.zeros = 64 * np.arange(len(self.ones)) - self.ones
+
+    def arrays(self) -> list[np.ndarray]:
+        return [np.array([self.low_bits]), self.high, self.low]
+
+    @classmethod
+    def from_arrays(cls, low_bits: np.ndarray, high: np.ndarray, low: np.ndarray) -> Sequence:
+        made = cls.__new__(cls)
+        made._use(int(low_bits[0]), high, low)
+        return made
+
+    def get(self, places: np.ndarray) -> np.ndarray:
+        """The values at these places."""
+        word = np.searchsorted(self.ones, places, side="right") - 1
+        high = word * 64 + _nth_one(self.high[word], places - self.ones[word] + 1) - places
+        return (high << self.low_bits) | self.low[places].astype(np.int64)
 
     def _group(self, high: np.ndarray) -> np.ndarray:
         """Where the ones of the values with these high bits begin: after as many zeros."""
-        word = np.searchsorted(self.zeros, high, side="left") - 1
-        word = np.maximum(word, 0)
-        left = (high - self.zeros[word]).astype(np.int64)
-        bits, at = ~self.high[word], np.zeros(len(high), np.int64)
-        for step in (32, 16, 8, 4, 2, 1):
-            count = np.bitwise_count(bits & np.uint64((1 << step) - 1)).astype(np.int64)
-            skip = count < left
-            left = np.where(skip, left - count, left)
-            at += skip * step
-            bits = np.where(skip, bits >> np.uint64(step), bits)
-        return np.where(high > 0, word * 64 + at + 1, 0)
+        word = np.maximum(np.searchsorted(self.zeros, high, side="left") - 1, 0)
+        return np.where(high > 0, word * 64 + _nth_one(~self.high[word], high - self.zeros[word]) + 1, 0)
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Place of each value in the sequence, or -1."""
         if not len(self.low) or not len(values):
             return np.full(len(values), -1)
         high, low = (values >> self.low_bits).astype(np.int64), values & ((1 << self.low_bits) - 1)
-        start = self._group(high)
-        word, shift = start >> 6, (start & 63).astype(np.uint64)
-        after = np.where(shift > 0, self.high[np.minimum(word + 1, len(self.high) - 1)] << (np.uint64(64) - shift), 0)
-        ones = (self.high[word] >> shift) | after
-        size = np.bitwise_count(ones ^ (ones + np.uint64(1))).astype(np.int64) - 1
-        long = np.nonzero(size >= 63)[0]
-        size[long] = self._group(high[long] + 1) - 1 - start[long]
-        begin = start - high
-        stop = end = begin + size
-        while (open_ := begin < end).any():
-            middle = (begin + end) // 2
-            below = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < low)
-            begin, end = np.where(below, middle + 1, begin), np.where(open_ & ~below, middle, end)
-        there = begin < stop
-        return np.where(there & (self.low[np.minimum(begin, len(self.low) - 1)] == low), begin, -1)
-
-
-def _turn(keys: np.ndarray) -> np.ndarray:
-    return (keys << _TURN) | (keys >> (np.uint64(64) - _TURN))
-
-
-def ngrams(words: np.ndarray, closed: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys of all n-grams up to ``order`` words, by length, with the place of the last word of
-    each. ``closed`` marks the ends of texts, which no n-gram crosses."""
-    keys, place = words, np.arange(len(words), dtype=np.int32)
-    yield keys, place
-    for _ in range(order - 1):
-        # The next word follows unless the text ends here.
-        longer = ~closed[place]
-        place = place[longer] + np.int32(1)
-        keys = _turn(keys[longer]) ^ words[place]
-        yield keys, place
+        begin, end = self._group(high) - high, self._group(high + 1) - high - 1
+        return successor(self.low, low, begin, end)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress numbers whose high bytes are mostly alike, with their size in front."""
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+def successor(rising: np.ndarray, values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Place of each value in its own range of ``rising``, whose ranges rise each, or -1."""
+    stop, last = end, max(len(rising) - 1, 0)
+    while (open_ := begin < end).any():
+        middle = (begin + end) // 2
+        below = open_ & (rising[np.minimum(middle, last)] < values)
+        begin, end = np.where(below, middle + 1, begin), np.where(open_ & ~below, middle, end)
+    found = begin < stop
+    found[found] = rising[begin[found]] == values[found]
+    return np.where(found, begin, -1)
 
 
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of batches, one at a time."""
+    return (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows))
 
 
-def _tokens(texts: list[bytes]) -> np.ndarray:
-    """The words of all texts in a row, each text closed by its end."""
-    end = np.array([END])
-    return np.concatenate([part for text in texts for part in (word_hashes(text), end)])
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the fewest bytes."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list, np.ndarray]]:
-    """The ids and words of whole texts, about ``size`` words at a time."""
-    ids, parts, held = [], [], 0
-    for batch in small_batches(batches):
-        ids += batch.column("doc_id").to_pylist()
-        parts.append(_tokens(text_bytes(batch)))
-        held += len(parts[-1])
-        if held > size:
-            yield ids, np.concatenate(parts)
-            ids, parts, held = [], [], 0
-    if parts:
-        yield ids, np.concatenate(parts)
+def _pack(values: np.ndarray) -> bytes:
+    """Compress whole numbers, with their width and size in front."""
+    values = _narrow(values)
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return bytes([values.itemsize]) + len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _by_shard(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order that brings the keys of each shard together, and where each shard begins."""
-    shard = (keys >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.int64)
-    return np.argsort(shard, kind="stable"), np.append(0, np.cumsum(np.bincount(shard, minlength=1 << bits)))
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[9:], int.from_bytes(data[1:9], "little"), "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(data[0], -1).T).view(f"<u{data[0]}").ravel()
 
 
-def _count(order: int, bits: int):
-    """Count the n-grams of many texts at a time; one row per length and shard."""
-    def cells(keys: np.ndarray, last: np.ndarray, n: np.ndarray) -> tuple[bytes, ...]:
-        words, word = np.unique(last, return_inverse=True)
-        return tuple(map(_pack, (np.diff(keys, prepend=np.uint64(0)), np.diff(words, prepend=np.uint64(0)),
-                                 word.astype(np.uint32), n)))
+def _encode(size: int):
+    """Chunks of whole texts, of about ``size`` tokens: their ids, whether they train, their distinct
+    words, most frequent first, and their tokens as places in that list."""
+    def chunk(number: int, ids: list, trains: list, parts: list) -> pa.RecordBatch:
+        words, tokens, n = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+        order = np.argsort(-n, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        row = [number, ids, trains, words[order].tobytes(), _pack(place[tokens])]
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _CHUNK.values())], list(_CHUNK))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _chunks(batches, 2_000_000):
-            for length, (keys, place) in enumerate(ngrams(words, words == END, order), 1):
-                keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-                last, n = words[place[first]], n.astype(np.uint32)
-                cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1))
-                blobs = zip(*(cells(keys[i:j], last[i:j], n[i:j]) for i, j in zip(cuts, cuts[1:])))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(1 << bits)), pa.array(np.full(1 << bits, length)),
-                     *(pa.array(b, pa.binary()) for b in blobs)], ["shard", "length", "keys", "words", "last", "n"])
+        number = TaskContext.get().partitionId() << 32
+        ids, trains, parts, held = [], [], [], 0
+        for batch in small_batches(batches):
+            columns = batch.column("doc_id").to_pylist(), batch.column("trains").to_pylist(), text_bytes(batch)
+            for doc_id, train, text in zip(*columns):
+                ids.append(doc_id)
+                trains.append(train)
+                parts += word_hashes(text), np.array([END])
+                held += len(parts[-2]) + 1
+                if held >= size:
+                    yield chunk(number, ids, trains, parts)
+                    number += 1
+                    ids, trains, parts, held = [], [], [], 0
+        if parts:
+            yield chunk(number, ids, trains, parts)
     return run
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    """The counts of one shard: all words, and the n-grams that occur often enough."""
-    lengths, out = table.column("length").to_numpy(), []
-    for length in np.unique(lengths).tolist():
-        part = table.filter(pa.array(lengths == length))
-        blobs = lambda name, kind: [_unpack(b.as_py(), kind) for b in part.column(name)]
-        keys = np.concatenate([np.cumsum(steps, dtype=np.uint64) for steps in blobs("keys", np.uint64)])
-        last = np.concatenate([np.cumsum(steps, dtype=np.uint64)[word] for steps, word in
-                               zip(blobs("words", np.uint64), blobs("last", np.uint32))])
-        n = np.concatenate(blobs("n", np.uint32))
-        keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        n = np.bincount(place, n, len(keys)).astype(np.int64)
-        kept = n >= (1 if length == 1 else LEAST_COUNT)
-        out.append(pa.table({"length": np.full(kept.sum(), length), "key": keys[kept].view(np.int64),
-                             "last": last[first][kept].view(np.int64), "n": n[kept]}))
-    return pa.concat_tables(out)
-
-
-def _back_off(ngrams_: DataFrame) -> DataFrame:
-    """What each context leaves to shorter n-grams, as a log10 factor."""
-    left = lambda share: F.greatest(1 - F.sum(share), F.lit(1e-6))
-    return ngrams_.groupBy("context").agg(F.least(F.log10(left("share") / left("shorter")), F.lit(0.0)).alias("back"))
-
-
-def weigh_ngrams(counts: DataFrame, bottom: float) -> DataFrame:
-    """What each occurrence of an n-gram adds to the scores of a text: key, n, base and extra.
-
-    A word brings its own probability and its back-off weight as a context. A longer n-gram
-    replaces the backed-off probability of its last word by its own, and brings its back-off
-    weight. Summed over a text this is its probability under the back-off model.
-    """
-    words, pairs, triples = (counts.where(F.col("length") == k).drop("length") for k in (1, 2, 3))
-    turn = int(_TURN)
-    turned = lambda c, by: F.shiftleft(c, by).bitwiseOR(F.shiftrightunsigned(c, 64 - by))
-    context = turned(F.col("key").bitwiseXOR(F.col("last")), 64 - turn).alias("context")
-    single = (F.col("n") + 0.5) / F.lit(bottom)
-    pairs = write_out(
-        pairs.select("key", "last", "n", context)
-        .join(words.select(F.col("key").alias("context"), F.col("n").alias("of")), "context")
-        .join(words.select("last", single.alias("shorter")), "last")
-        .select("key", "last", "n", "context", ((F.col("n") - DISCOUNT) / F.col("of")).alias("share"), "shorter"), "word-pairs")
-    triples = write_out(
-        triples.select("key", "last", "n", context)
-        .join(pairs.select(F.col("key").alias("context"), F.col("n").alias("of"), F.col("last").alias("middle")), "context")
-        .withColumn("ending", turned(F.col("middle"), turn).bitwiseXOR(F.col("last")))
-        .join(pairs.select(F.col("key").alias("ending"), F.col("share").alias("shorter")), "ending")
-        .select("key", "n", "context", ((F.col("n") - DISCOUNT) / F.col("of")).alias("share"), "shorter"), "word-triples")
-    after_word, after_pair = _back_off(pairs), _back_off(triples)
-    as_key = lambda backs: backs.select(F.col("context").alias("key"), F.col("back").alias("own"))
-    own, gain = F.coalesce("own", F.lit(0.0)), F.log10(F.col("share") / F.col("shorter")) - F.col("back")
-    none = F.lit(0.0).alias("base")
-    return write_out(
-        words.join(as_key(after_word), "key", "left").select("key", "n", F.log10(single).alias("base"), own.alias("extra"))
-        .unionAll(pairs.join(after_word, "context").join(as_key(after_pair), "key", "left")
-                  .select("key", "n", none, (gain + own).alias("extra")))
-        .unionAll(triples.join(after_pair, "context").select("key", "n", none, gain.alias("extra"))), "ngram-weights")
-
-
-class Weights:
-    """Weights of n-grams, found by key."""
-
-    def __init__(self, keys: np.ndarray, base: np.ndarray, extra: np.ndarray):
-        order = np.argsort(keys.view(np.uint64))
-        self.keys = Sequence(keys.view(np.uint64)[order], 1 << 64)
-        # The last row serves n-grams without weights.
-        self.values = np.zeros((3, len(keys) + 1))
-        self.values[:, :-1] = (base < 0)[order], base[order], extra[order]
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Place of each key, or -1."""
-        parts = [self.keys.find(keys[i:i + 100_000]) for i in range(0, len(keys), 100_000)]
-        return np.concatenate(parts) if parts else np.zeros(0, np.int64)
-
-    def sums(self, places: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
-        """Known words, base and extra weights, added up by owner."""
-        return np.array([np.bincount(owner, v[places], size) for v in self.values])
-
-
-def _ask(shared, order: int, bits: int):
-    """Sum up the weights of frequent n-grams, and send the keys of all others to their shards."""
+_CHUNK = {"chunk": pa.int64(), "ids": pa.list_(pa.int64()), "trains": pa.list_(pa.bool_()),
+          "words": pa.binary(), "tokens": pa.binary()}
+
+
+class Level:
+    """The distinct n-grams of one length in a chunk, sorted by context and last word."""
+
+    def __init__(self, context: np.ndarray, word: np.ndarray, key: np.ndarray, node: np.ndarray, place: np.ndarray):
+        self.context, self.word = context, word  #: of each n-gram
+        self.key = key  #: hash of each n-gram
+        self.node, self.place = node, place  #: of each occurrence: its n-gram, and where its last token stands
+
+
+class Chunk:
+    """A chunk of texts and the trie of its n-grams."""
+
+    def __init__(self, row: dict, order: int):
+        self.ids, self.words, self.tokens = row["ids"], np.frombuffer(row["words"], np.uint64), _unpack(row["tokens"]).astype(np.int64)
+        closed = self.words[self.tokens] == END
+        self.text = np.cumsum(closed) - closed
+        self.trains = np.array(row["trains"], bool)[self.text]
+        every = np.arange(len(self.words))
+        self.levels = [Level(np.zeros(len(every), np.int64), every, self.words, self.tokens, np.arange(len(closed)))]
+        for _ in range(order - 1):
+            last = self.levels[-1]
+            longer = ~closed[last.place]
+            place = last.place[longer] + 1
+            nodes, node = np.unique(last.node[longer] << 32 | self.tokens[place], return_inverse=True)
+            context, word = nodes >> 32, nodes & 0xFFFFFFFF
+            key = last.key[context] * np.uint64(0x9E3779B97F4A7C15) ^ self.words[word]
+            self.levels.append(Level(context, word, key ^ key >> np.uint64(29), node, place))
+
+    def cells(self, frequent: np.ndarray, bits: int) -> Iterator[tuple[int, list[np.ndarray], list[np.ndarray]]]:
+        """The part of the trie that each shard holds: the shard, its n-grams of each length, and
+        which of them are its own. Others are just there as contexts."""
+        home, homes = None, []
+        for level in self.levels:
+            home = level.key if home is None else np.where(np.isin(above.key, frequent)[level.context], level.key, home[level.context])
+            homes.append((home * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits))
+            above = level
+        dealt = [(np.argsort(h, kind="stable"), np.append(0, np.cumsum(np.bincount(h.astype(np.int64), minlength=1 << bits))))
+                 for h in homes]
+        for shard in range(1 << bits):
+            nodes, needed = [], np.zeros(0, np.int64)
+            for level, (order, cuts) in reversed(list(zip(self.levels, dealt))):
+                own = order[cuts[shard]:cuts[shard + 1]]
+                held = np.union1d(own, needed) if len(needed) else own
+                nodes.insert(0, held)
+                needed = np.unique(level.context[held])
+            if len(nodes[0]):
+                yield shard, nodes, [h[n] == shard for h, n in zip(homes, nodes)]
+
+
+def _frequent(order: int, share: float):
+    """N-grams that make up a fixed share of their chunk, as whatever does so in all texts does in
+    some chunk; the first row of a chunk brings its number of tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head: Weights = shared.value
-        row = TaskContext.get().partitionId() << 36
-        for ids, words in _chunks(batches, 400_000):
-            closed = words == END
-            text = np.cumsum(closed) - closed
-            keys, place = (np.concatenate(a) for a in zip(*ngrams(words, closed, order)))
-            owner, at = text[place], head.find(keys)
-            sums = np.vstack([np.bincount(text, minlength=len(ids)), head.sums(at, owner, len(ids))])
-            keys, owner = keys[at < 0], owner[at < 0]
-            by_shard, cuts = _by_shard(keys, bits)
-            keys, owner = keys[by_shard], owner[by_shard].astype(np.int32)
-            n = 1 << bits
-            # Texts and sums travel with one of the rows.
-            lead = row // len(ids) % n
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(n)), pa.array(np.full(n, row)),
-                pa.array([ids if i == lead else None for i in range(n)], pa.list_(pa.int64())),
-                pa.array([sums.tobytes() if i == lead else None for i in range(n)], pa.binary()),
-                *(pa.array([a[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()) for a in (keys, owner)),
-            ], ["shard", "row", "ids", "sums", "keys", "owner"])
-            row += len(ids)
+        for row in _rows(batches):
+            chunk = Chunk(row, order)
+            counts = [np.bincount(level.node, minlength=len(level.key)) for level in chunk.levels]
+            key, n = np.concatenate([level.key for level in chunk.levels]), np.concatenate(counts)
+            often = n >= share * len(chunk.tokens)
+            often[0] = True
+            tokens = np.zeros(often.sum(), np.int64)
+            tokens[0] = len(chunk.tokens)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (key[often].view(np.int64), n[often], tokens))), ["key", "n", "tokens"])
     return run
 
 
-_PARTS = ["row", "doc_id", "n_tokens", "n_known", "base", "extra"]
+def _send(frequent: Broadcast, order: int, bits: int, counted: bool):
+    """Cut the tries of chunks up by shard, with the counts of training or for a lookup."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            chunk = Chunk(row, order)
+            counts = [np.bincount(v.node, chunk.trains[v.place], len(v.key)).astype(np.int64) for v in chunk.levels] if counted else []
+            if counted and not chunk.trains.any():
+                continue
+            out = []
+            for shard, nodes, own in chunk.cells(frequent.value, bits):
+                words = np.unique(np.concatenate([level.word[n] for level, n in zip(chunk.levels, nodes)]))
+                above, parts = np.zeros(1, np.int64), []
+                for level, n in zip(chunk.levels, nodes):
+                    # How many n-grams follow each context, and their last words.
+                    parts += [np.bincount(np.searchsorted(above, level.context[n]), minlength=len(above)),
+                              np.searchsorted(words, level.word[n])]
+                    above = n
+                n = [_pack(c[n] * o) for c, n, o in zip(counts, nodes, own)]
+                out.append((shard, row["chunk"], chunk.words[words].tobytes(), [_pack(p) for p in parts], n))
+            kinds = pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)],
+                                             ["shard", "chunk", "words", "parts", "n"])
+    return run
 
 
-def _answer(asked: pa.Table, weights: pa.Table) -> pa.Table:
-    """Sums of the weights of one shard for every text that asked."""
-    known = Weights(*(weights.column(name).to_numpy() for name in ("key", "base", "extra")))
-    kinds = [pa.int64(), pa.int64(), *[pa.float64()] * 4]
-    out = [pa.table([pa.array([], k) for k in kinds], _PARTS)]
-    for row in (asked.slice(i, 1).to_pylist()[0] for i in range(asked.num_rows)):
-        keys, owner = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["owner"], np.int32)
-        size = len(row["ids"]) if row["ids"] is not None else int(owner.max(initial=-1)) + 1
-        sums = np.vstack([np.zeros(size), known.sums(known.find(keys), owner, size)])
-        if row["ids"] is not None:
-            sums += np.frombuffer(row["sums"]).reshape(sums.shape)
-        used = np.nonzero(sums.any(0))[0]
-        ids = pa.array(row["ids"], pa.int64()).take(pa.array(used)) if row["ids"] is not None else pa.nulls(len(used), pa.int64())
-        out.append(pa.table([pa.array(row["row"] + used), ids, *map(pa.array, sums[:, used])], _PARTS))
-    return pa.concat_tables(out)
+_CELL = "shard long, chunk long, words binary, parts array<binary>, n array<binary>"
+
+
+class Trie:
+    """The n-grams of one shard by length: pointers to what follows each context, last words, counts."""
+
+    def __init__(self, words: Sequence, levels: list[tuple[Sequence, np.ndarray, np.ndarray]]):
+        self.words, self.levels = words, levels
+
+    @classmethod
+    def add_up(cls, cells: list[dict], order: int) -> Trie:
+        """Merge the tries of many chunks."""
+        vocabulary = np.unique(np.concatenate([np.frombuffer(c["words"], np.uint64) for c in cells]))
+        places = [np.searchsorted(vocabulary, np.frombuffer(c["words"], np.uint64)) for c in cells]
+        above, size, levels = [np.zeros(1, np.int64)] * len(cells), 1, []
+        for k in range(order):
+            parts = [(_unpack(c["parts"][2 * k]), _unpack(c["parts"][2 * k + 1])) for c in cells]
+            keys = np.concatenate([np.repeat(a, follow) << 32 | place[word] for a, place, (follow, word) in zip(above, places, parts)])
+            nodes, node = np.unique(keys, return_inverse=True)
+            n = np.bincount(node, np.concatenate([_unpack(c["n"][k]) for c in cells]), len(nodes)).astype(np.int64)
+            begins = np.searchsorted(nodes >> 32, np.arange(size + 1))
+            # Words are counted exactly, longer n-grams in even steps of the logarithm.
+            kept = n if k == 0 else np.rint(np.log2(n + 1) * STEPS).astype(np.uint16)
+            levels.append((Sequence(begins, len(nodes) + 1), _narrow(nodes & 0xFFFFFFFF), _narrow(kept)))
+            above, size = np.split(node, np.cumsum([len(word) for _, word in parts])[:-1]), len(nodes)
+        return cls(Sequence(vocabulary, 1 << 64), levels)
+
+    def arrays(self) -> list[np.ndarray]:
+        return [*self.words.arrays(), *(a for pointers, *rest in self.levels for a in (*pointers.arrays(), *rest))]
+
+    @classmethod
+    def from_arrays(cls, arrays: list[np.ndarray]) -> Trie:
+        levels = [arrays[i:i + 5] for i in range(3, len(arrays), 5)]
+        return cls(Sequence.from_arrays(*arrays[:3]), [(Sequence.from_arrays(*v[:3]), v[3], v[4]) for v in levels])
+
+    def look_up(self, cell: dict) -> list[np.ndarray]:
+        """The kept counts of all n-grams of a cell, by length; 0 for those not in the trie."""
+        place, above, found = self.words.find(np.frombuffer(cell["words"], np.uint64)), np.zeros(1, np.int64), []
+        for k, (pointers, words, kept) in enumerate(self.levels):
+            context, word = np.repeat(above, _unpack(cell["parts"][2 * k])), place[_unpack(cell["parts"][2 * k + 1])]
+            above, known = np.full(len(word), -1), np.nonzero((context >= 0) & (word >= 0))[0]
+            if len(known):
+                begin, end = pointers.get(context[known]), pointers.get(context[known] + 1)
+                above[known] = successor(words, word[known], begin, end)
+            found.append(np.where(above >= 0, kept[above], 0) if len(kept) else np.zeros(len(word), np.int64))
+        return found
+
+
+def _build(order: int):
+    def run(cells: pa.Table) -> pa.Table:
+        trie = Trie.add_up(list(_rows(cells.to_batches())), order)
+        arrays, n = trie.arrays(), trie.levels[0][2]
+        return pa.table({"shard": cells.column("shard").slice(0, 1), "n_tokens": [int(n.sum(dtype=np.int64))],
+                         "n_words": [int((n > 0).sum())], "kinds": [[a.dtype.str for a in arrays]],
+                         "arrays": pa.array([[a.tobytes() for a in arrays]], pa.list_(pa.binary()))})
+    return run
+
+
+def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """Look the n-grams of many chunks up in one shard."""
+    trie = None
+    if model.num_rows:
+        kinds, arrays = (model.column(c)[0].values for c in ("kinds", "arrays"))
+        trie = Trie.from_arrays([np.frombuffer(a.as_buffer(), k.as_py()) for k, a in zip(kinds, arrays)])
+    found = [[_pack(v) for v in trie.look_up(cell)] if trie else None for cell in _rows(asked.to_batches())]
+    return pa.table({"chunk": asked.column("chunk"), "shard": asked.column("shard"), "found": pa.array(found, pa.list_(pa.binary()))})
+
+
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
+
+def _score(frequent: Broadcast, order: int, bits: int, bottom: float, prior: float):
+    """Put the answers of the shards together and score the texts of a chunk."""
+    def run(chunks: pa.Table, answers: pa.Table) -> pa.Table:
+        chunk = Chunk(next(_rows(chunks.to_batches())), order)
+        found = {row["shard"]: row["found"] for row in _rows(answers.to_batches())}
+        counts = [np.zeros(len(level.key)) for level in chunk.levels]
+        for shard, nodes, own in chunk.cells(frequent.value, bits):
+            for count, n, o, packed in zip(counts, nodes, own, found.get(shard) or []):
+                count[n[o]] = _unpack(packed)[o]
+        for count in counts[1:]:
+            count[:] = np.exp2(count / STEPS) - 1
+        chance = ((counts[0] + 0.5) / bottom)[chunk.tokens]
+        add = lambda values: np.bincount(chunk.text, values, len(chunk.ids))
+        base, known = add(np.log10(chance)), add(counts[0][chunk.tokens] > 0)
+        for level, of, count in zip(chunk.levels[1:], counts, counts[1:]):
+            # Each longer context corrects what the shorter one expects.
+            chance[level.place] = ((count[level.node] + prior * chance[level.place]) / (of[level.context[level.node]] + prior))
+        columns = pa.array(chunk.ids, pa.int64()), np.bincount(chunk.text), known.astype(np.int64), base, add(np.log10(chance))
+        return pa.table(list(map(pa.array, columns)), ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+    return run
 
 
 def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text",
-                order: int = 3) -> DataFrame:
+                order: int = 3, prior: float = 20.0) -> DataFrame:
     """Score every text of ``docs`` under a model of all those that meet the condition ``trains``.
 
     Returns one row per document: doc_id, n_tokens (words and one end), n_known (tokens
     that training holds), train_tokens, base_score (each token by its own smoothed count)
-    and score (the n-gram model of up to ``order`` words, three at most), both as log10
-    probabilities. Null texts count as empty: just an end. Without training texts every token
-    has the same score of log10(1) = 0. An empty table gives an empty result.
+    and score (the model of n-grams up to ``order`` words), both as log10 probabilities.
+
+    Null texts count as empty: just an end. Rows without an id, or with one that other rows have,
+    are texts of their own. A text of any length is scored whole. Without training texts every
+    token has the same score of log10(1) = 0. An empty table gives an empty result.
     """
-    if not 1 <= order <= 3:
-        raise ValueError("the model holds n-grams of one to three words")
-    texts = id_and_text(docs, id_col, text_col)
-    training = id_and_text(docs.where(F.coalesce(trains, F.lit(False))), id_col, text_col)
+    if order < 1:
+        raise ValueError("an n-gram has at least one word")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                        F.coalesce(trains, F.lit(False)).alias("trains"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(1, int(size // SHARD_BYTES).bit_length())
-    counts = write_out(
-        training.mapInArrow(_count(order, bits), "shard long, length long, keys binary, words binary, last binary, n binary")
-        .groupBy("shard").applyInArrow(_add_up, "length long, key long, last long, n long"), "ngram-counts")
-    n_tokens, n_words = (int(v or 0) for v in counts.where("length = 1").agg(F.sum("n"), F.count("*")).first())
-    bottom = n_tokens + 0.5 * (n_words + 1)
-    weights = weigh_ngrams(counts, bottom)
-    frequent = F.col("n") >= HEAD_SHARE * n_tokens
-    head = weights.where(frequent).select("key", "base", "extra").toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        Weights(head.key.to_numpy(np.int64), head.base.to_numpy(float), head.extra.to_numpy(float)))
-    asked = texts.mapInArrow(_ask(shared, order, bits),
-                             "shard long, row long, ids array<long>, sums binary, keys binary, owner binary")
-    shard = F.shiftrightunsigned("key", 64 - bits).alias("shard")
-    parts = asked.groupBy("shard").cogroup(
-        weights.where(~frequent).select(shard, "key", "base", "extra").groupBy("shard")).applyInArrow(
-        _answer, "row long, doc_id long, n_tokens double, n_known double, base double, extra double")
-    unknown = (F.col("n_tokens") - F.col("n_known")) * math.log10(0.5 / bottom)
-    return (parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in _PARTS[2:]))
-            .select("doc_id", F.col("n_tokens").cast("long"), F.col("n_known").cast("long"),
-                    F.lit(n_tokens).cast("long").alias("train_tokens"), (F.col("base") + unknown).alias("base_score"),
-                    (F.col("base") + unknown + F.col("extra")).alias("score")))
+    chunks = write_out(texts.mapInArrow(
+        _encode(CHUNK_TOKENS), "chunk long, ids array<long>, trains array<boolean>, words binary, tokens binary"), "text-chunks")
+
+    # At most 2 / FREQUENT_SHARE n-grams: each one makes up half the share in all texts.
+    seen = chunks.mapInArrow(_frequent(max(order - 1, 1), FREQUENT_SHARE), "key long, n long, tokens long")
+    tokens = seen.agg(F.sum("tokens")).first()[0] or 0
+    often = seen.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT_SHARE / 2 * tokens)
+    keys = np.array([row.key for row in often.select("key").collect()], np.int64).view(np.uint64)
+    frequent = docs.sparkSession.sparkContext.broadcast(np.sort(keys))
+
+    model = write_out(
+        chunks.mapInArrow(_send(frequent, order, bits, True), _CELL).groupBy("shard").applyInArrow(
+            _build(order), "shard long, n_tokens long, n_words long, kinds array<string>, arrays array<binary>"), "ngram-tries")
+    n_tokens, n_words = (int(v or 0) for v in model.agg(F.sum("n_tokens"), F.sum("n_words")).first())
+    answers = chunks.mapInArrow(_send(frequent, order, bits, False), _CELL).groupBy("shard").cogroup(
+        model.groupBy("shard")).applyInArrow(_answer, "chunk long, shard long, found array<binary>")
+    scores = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _score(frequent, order, bits, n_tokens + 0.5 * (n_words + 1), prior), _SCORES)
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

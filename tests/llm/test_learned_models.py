@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from callqa.llm import ngram_model
 from callqa.llm.language import identify_languages
-from callqa.llm.ngram_model import Sequence, score_texts
+from callqa.llm.ngram_model import STEPS, Sequence, Trie, _pack, score_texts
 from callqa.llm.quality import kth_largest, select_by_importance
 
 
@@ -58,7 +59,9 @@ def test_sequence_finds_its_values(n, universe):
     values = np.unique(np.concatenate([rng.integers(0, universe, n), np.arange(min(universe, n) // 2)]))
     asked = np.concatenate([values, rng.integers(0, universe, 3000)])
     wanted = np.where(np.isin(asked, values), np.searchsorted(values, asked), -1)
-    assert np.array_equal(Sequence(values, universe).find(asked), wanted)
+    made = Sequence(values, universe)
+    assert np.array_equal(made.find(asked), wanted)
+    assert np.array_equal(made.get(np.arange(len(values))), values)
 
 
 def test_scores(spark):
@@ -81,38 +84,49 @@ def test_scores(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
-def backed_off(made: dict[int, str], trained: set[int]):
-    """The score of a text under a plain back-off model of all n-grams that occur twice."""
+def plain_model(made: dict[int, str], trained: set[int], order: int, prior: float):
+    """The score of a text when each context counts ``prior`` words of the next shorter one."""
     tokens = lambda text: (*text.split(), None)
     runs = lambda words, k: [words[i:i + k] for i in range(len(words) - k + 1)]
-    counts = Counter(g for i in trained for k in (1, 2, 3) for g in runs(tokens(made[i]), k))
-    counts = {g: n for g, n in counts.items() if n > 1 or len(g) == 1}
+    counts = Counter(g for i in trained for k in range(1, order + 1) for g in runs(tokens(made[i]), k))
     words = [n for g, n in counts.items() if len(g) == 1]
-    after = {}
-    for g in counts:
-        after.setdefault(g[:-1], []).append(g)
 
     def chance(g):
         if len(g) == 1:
-            return (counts.get(g, 0) + 0.5) / (sum(words) + 0.5 * (len(words) + 1))
-        if g in counts:
-            return (counts[g] - 0.5) / counts[g[:-1]]
-        left = lambda cut: max(1 - sum(chance(s[cut:]) for s in after.get(g[:-1], [])), 1e-6)
-        return min(left(0) / left(1), 1) * chance(g[1:])
-    return lambda text: sum(math.log10(chance(tokens(text)[max(0, i - 2):i + 1])) for i in range(len(tokens(text))))
+            return (counts[g] + 0.5) / (sum(words) + 0.5 * (len(words) + 1))
+        return (counts[g] + prior * chance(g[1:])) / (counts[g[:-1]] + prior)
+    return lambda text: sum(math.log10(chance(tokens(text)[max(0, i - order + 1):i + 1])) for i in range(len(tokens(text))))
 
 
-def test_scores_equal_a_plain_model(spark):
+@pytest.mark.parametrize("order,share,chunk", [(3, 1e-5, 10**6), (3, 0.02, 200), (1, 0.1, 50), (4, 0.05, 300)])
+def test_scores_equal_a_plain_model(spark, monkeypatch, order, share, chunk):
+    """Also when texts come in many chunks, tries in many shards and frequent words are split."""
     rng = random.Random(4)
     made = {i: prose(rng, "ab", rng.randint(0, 30)) for i in range(120)}
     # Rows without an id, or with one that another row has, are texts of their own.
     rows = [*made.items(), (None, made[3]), (None, made[4]), (5, made[5])]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    out = score_texts(docs, F.col("doc_id").between(10, 99)).collect()
-    score = backed_off(made, set(range(10, 100)))
+    for name, value in {"FREQUENT_SHARE": share, "CHUNK_TOKENS": chunk, "SHARD_BYTES": chunk * 5}.items():
+        monkeypatch.setattr(ngram_model, name, value)
+    out = score_texts(docs, F.col("doc_id").between(10, 99), order=order, prior=3.0).collect()
+    score = plain_model(made, set(range(10, 100)), order, 3.0)
     assert len(out) == len(rows)
     wanted = sorted((-1 if i is None else i, score(text)) for i, text in rows)
-    assert np.allclose(sorted((-1 if r.doc_id is None else r.doc_id, r.score) for r in out), wanted)
+    # Counts of longer n-grams are rounded to steps of 0.05 %.
+    assert np.allclose(sorted((-1 if r.doc_id is None else r.doc_id, r.score) for r in out), wanted, rtol=3e-4)
+
+
+def test_tries_find_what_follows_a_context():
+    """Two made-up chunks that share words under different numbers."""
+    def cell(words, parts, n):
+        return {"words": np.array(words, np.uint64).tobytes(), "parts": [_pack(np.array(p)) for p in parts],
+                "n": [_pack(np.array(v)) for v in n]}
+    one = cell([5, 7, 9], [[2], [0, 2], [2, 1], [1, 2, 1]], [[4, 1], [2, 1, 1]])
+    two = cell([7, 9, 11], [[2], [1, 2], [1, 1], [0, 2]], [[3, 1], [3, 1]])
+    trie = Trie.from_arrays(Trie.add_up([one, two], 2).arrays())
+    words, pairs = trie.look_up(cell([5, 9, 11, 13], [[4], [0, 1, 2, 3], [2, 2, 1, 1], [1, 3, 2, 0, 1, 1]], []))
+    assert words.tolist() == [4, 4, 1, 0]
+    assert np.rint(np.exp2(pairs / STEPS) - 1).tolist() == [1, 0, 0, 0, 0, 0]
 
 
 def test_rare_phrases_count_in_a_large_corpus(spark):
