@@ -1,15 +1,15 @@
 """A word n-gram language model as tries in shards, and scores of texts under it.
 
 Counts cover every training text and every n-gram, so the model grows with its texts. Texts are
-handled in chunks. The n-grams of a chunk form a small trie, which is cut up and sent to the
-shards that hold its branches: once to add up the counts of training, once to look them up.
+handled in chunks. The n-grams of a chunk form a small trie, which is cut up and sent once to the
+shards that hold its branches. A shard merges them, and looks the n-grams of each chunk up.
 
 A branch lies in the shard of its first word. Below words and phrases that make up a fixed share
 of all tokens, branches are dealt out by their next word, so no shard holds a whole frequent word.
 
 A shard keeps each length of n-grams as one level: monotone pointers in Elias-Fano form give every
 n-gram the range of the words that follow it, and a word is searched in the range of its context
-only. Levels are plain arrays in a table in the shared folder, used where they lie in memory.
+only. First words are told apart by 64 bits; within a context, 31 bits of a rare word are enough.
 
 Counts become probabilities by a Dirichlet prior: each context counts ``prior`` further words, dealt
 out as the next shorter context expects them. This needs no sums over the words of a context.
@@ -31,9 +31,9 @@ from callqa.llm.batches import small_batches, text_bytes, word_hashes, write_out
 #: Hash of the end of a text, which counts as a token.
 END = np.uint64(0)
 #: Tokens handled at a time. A longer text is a chunk of its own.
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 1_500_000
 #: Bytes of text for each shard of the model.
-SHARD_BYTES = 24_000_000
+SHARD_BYTES = 16_000_000
 #: Branches below n-grams with this share of the tokens are dealt out; at most 2 / share are.
 FREQUENT_SHARE = 1e-5
 #: Steps of a doubling in which the counts of longer n-grams are kept.
@@ -64,22 +64,11 @@ class Sequence:
         bits = np.zeros(-(-size // 64) * 64, np.uint8)
         bits[high + np.arange(len(values))] = 1
         width = next(t for b, t in ((8, np.uint8), (16, np.uint16), (32, np.uint32), (64, np.uint64)) if low_bits <= b)
-        self._use(low_bits, np.packbits(bits, bitorder="little").view("<u8"), (values & ((1 << low_bits) - 1)).astype(width))
-
-    def _use(self, low_bits: int, high: np.ndarray, low: np.ndarray) -> None:
-        self.low_bits, self.high, self.low = low_bits, high, low
-        self.ones = np.append(0, np.cumsum(np.bitwise_count(high), dtype=np.int64))
+        self.low_bits, self.low = low_bits, (values & ((1 << low_bits) - 1)).astype(width)
+        self.high = np.packbits(bits, bitorder="little").view("<u8")
+        self.ones = np.append(0, np.cumsum(np.bitwise_count(self.high), dtype=np.int64))
         self.zeros = 64 * np.arange(len(self.ones)) - self.ones
 
-    def arrays(self) -> list[np.ndarray]:
-        return [np.array([self.low_bits]), self.high, self.low]
-
-    @classmethod
-    def from_arrays(cls, low_bits: np.ndarray, high: np.ndarray, low: np.ndarray) -> Sequence:
-        made = cls.__new__(cls)
-        made._use(int(low_bits[0]), high, low)
-        return made
-
     def get(self, places: np.ndarray) -> np.ndarray:
         """The values at these places."""
         word = np.searchsorted(self.ones, places, side="right") - 1
@@ -181,42 +170,69 @@ class Chunk:
     """A chunk of texts and the trie of its n-grams."""
 
     def __init__(self, row: dict, order: int):
-        self.ids, self.words, self.tokens = row["ids"], np.frombuffer(row["words"], np.uint64), _unpack(row["tokens"]).astype(np.int64)
+        self.ids, self.words, self.tokens = row["ids"], np.frombuffer(row["words"], np.uint64), _unpack(row["tokens"]).astype(np.int32)
         closed = self.words[self.tokens] == END
-        self.text = np.cumsum(closed) - closed
+        self.text = np.cumsum(closed, dtype=np.int32) - closed
         self.trains = np.array(row["trains"], bool)[self.text]
-        every = np.arange(len(self.words))
-        self.levels = [Level(np.zeros(len(every), np.int64), every, self.words, self.tokens, np.arange(len(closed)))]
+        every = np.arange(len(self.words), dtype=np.int32)
+        self.levels = [Level(np.zeros_like(every), every, self.words, self.tokens, np.arange(len(closed), dtype=np.int32))]
         for _ in range(order - 1):
             last = self.levels[-1]
             longer = ~closed[last.place]
-            place = last.place[longer] + 1
-            nodes, node = np.unique(last.node[longer] << 32 | self.tokens[place], return_inverse=True)
-            context, word = nodes >> 32, nodes & 0xFFFFFFFF
+            place = last.place[longer] + np.int32(1)
+            nodes, node = np.unique(last.node[longer].astype(np.int64) << 32 | self.tokens[place], return_inverse=True)
+            context, word = (nodes >> 32).astype(np.int32), (nodes & 0xFFFFFFFF).astype(np.int32)
             key = last.key[context] * np.uint64(0x9E3779B97F4A7C15) ^ self.words[word]
-            self.levels.append(Level(context, word, key ^ key >> np.uint64(29), node, place))
+            self.levels.append(Level(context, word, key ^ key >> np.uint64(29), node.astype(np.int32), place))
 
-    def cells(self, frequent: np.ndarray, bits: int) -> Iterator[tuple[int, list[np.ndarray], list[np.ndarray]]]:
+    def cells(self, frequent: Frequent, bits: int) -> Iterator[tuple[int, list[np.ndarray], list[np.ndarray]]]:
         """The part of the trie that each shard holds: the shard, its n-grams of each length, and
         which of them are its own. Others are just there as contexts."""
-        home, homes = None, []
-        for level in self.levels:
-            home = level.key if home is None else np.where(np.isin(above.key, frequent)[level.context], level.key, home[level.context])
-            homes.append((home * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits))
-            above = level
-        dealt = [(np.argsort(h, kind="stable"), np.append(0, np.cumsum(np.bincount(h.astype(np.int64), minlength=1 << bits))))
-                 for h in homes]
+        homes = [_home(self.words, bits)]
+        for above, level in zip(self.levels, self.levels[1:]):
+            split = frequent.rank(above.key) >= 0
+            homes.append(np.where(split[level.context], _home(level.key, bits), homes[-1][level.context]))
+        dealt = [(np.argsort(h, kind="stable"), np.append(0, np.cumsum(np.bincount(h, minlength=1 << bits)))) for h in homes]
         for shard in range(1 << bits):
             nodes, needed = [], np.zeros(0, np.int64)
             for level, (order, cuts) in reversed(list(zip(self.levels, dealt))):
                 own = order[cuts[shard]:cuts[shard + 1]]
                 held = np.union1d(own, needed) if len(needed) else own
                 nodes.insert(0, held)
-                needed = np.unique(level.context[held])
+                needed = _distinct(level.context[held])
             if len(nodes[0]):
                 yield shard, nodes, [h[n] == shard for h, n in zip(homes, nodes)]
 
 
+def _distinct(rising: np.ndarray) -> np.ndarray:
+    return rising[np.append(True, rising[1:] != rising[:-1])] if len(rising) else rising
+
+
+def _home(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The shard of an n-gram that is dealt out by its own key."""
+    return ((keys * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits)).astype(np.int32)
+
+
+class Frequent:
+    """The frequent n-grams, most frequent first."""
+
+    def __init__(self, keys: np.ndarray):
+        self.ranks = np.argsort(keys)
+        self.keys = keys[self.ranks]
+
+    def rank(self, keys: np.ndarray) -> np.ndarray:
+        """The rank of each n-gram, or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ranks[at], -1)
+
+    def codes(self, words: np.ndarray) -> np.ndarray:
+        """Short names of words: the rank of a frequent one, 31 bits of the hash of others."""
+        rank = self.rank(words)
+        return np.where(rank >= 0, rank, (words >> np.uint64(33)).astype(np.int64) | 1 << 31)
+
+
 def _frequent(order: int, share: float):
     """N-grams that make up a fixed share of their chunk, as whatever does so in all texts does in
     some chunk; the first row of a chunk brings its number of tokens."""
@@ -233,99 +249,84 @@ def _frequent(order: int, share: float):
     return run
 
 
-def _send(frequent: Broadcast, order: int, bits: int, counted: bool):
-    """Cut the tries of chunks up by shard, with the counts of training or for a lookup."""
+def _send(frequent: Broadcast, order: int, bits: int):
+    """Cut the tries of chunks up by shard, with the counts of training."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             chunk = Chunk(row, order)
-            counts = [np.bincount(v.node, chunk.trains[v.place], len(v.key)).astype(np.int64) for v in chunk.levels] if counted else []
-            if counted and not chunk.trains.any():
-                continue
-            out = []
-            for shard, nodes, own in chunk.cells(frequent.value, bits):
-                words = np.unique(np.concatenate([level.word[n] for level, n in zip(chunk.levels, nodes)]))
-                above, parts = np.zeros(1, np.int64), []
-                for level, n in zip(chunk.levels, nodes):
+            counts = [np.bincount(v.node[chunk.trains[v.place]], minlength=len(v.key)) for v in chunk.levels]
+            codes = frequent.value.codes(chunk.words)
+            for shard, nodes, _ in chunk.cells(frequent.value, bits):
+                parts = []
+                for above, level, n in zip(nodes, chunk.levels[1:], nodes[1:]):
                     # How many n-grams follow each context, and their last words.
-                    parts += [np.bincount(np.searchsorted(above, level.context[n]), minlength=len(above)),
-                              np.searchsorted(words, level.word[n])]
-                    above = n
-                n = [_pack(c[n] * o) for c, n, o in zip(counts, nodes, own)]
-                out.append((shard, row["chunk"], chunk.words[words].tobytes(), [_pack(p) for p in parts], n))
-            kinds = pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)],
-                                             ["shard", "chunk", "words", "parts", "n"])
+                    parts += np.bincount(np.searchsorted(above, level.context[n]), minlength=len(above)), codes[level.word[n]]
+                cell = [shard, row["chunk"], chunk.words[nodes[0]].tobytes(), [_pack(p) for p in parts],
+                        [_pack(c[n]) for c, n in zip(counts, nodes)]]
+                kinds = pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(cell, kinds)],
+                                                 ["shard", "chunk", "words", "parts", "n"])
     return run
 
 
-_CELL = "shard long, chunk long, words binary, parts array<binary>, n array<binary>"
-
-
 class Trie:
-    """The n-grams of one shard by length: pointers to what follows each context, last words, counts."""
-
-    def __init__(self, words: Sequence, levels: list[tuple[Sequence, np.ndarray, np.ndarray]]):
-        self.words, self.levels = words, levels
-
-    @classmethod
-    def add_up(cls, cells: list[dict], order: int) -> Trie:
-        """Merge the tries of many chunks."""
-        vocabulary = np.unique(np.concatenate([np.frombuffer(c["words"], np.uint64) for c in cells]))
-        places = [np.searchsorted(vocabulary, np.frombuffer(c["words"], np.uint64)) for c in cells]
-        above, size, levels = [np.zeros(1, np.int64)] * len(cells), 1, []
-        for k in range(order):
-            parts = [(_unpack(c["parts"][2 * k]), _unpack(c["parts"][2 * k + 1])) for c in cells]
-            keys = np.concatenate([np.repeat(a, follow) << 32 | place[word] for a, place, (follow, word) in zip(above, places, parts)])
-            nodes, node = np.unique(keys, return_inverse=True)
-            n = np.bincount(node, np.concatenate([_unpack(c["n"][k]) for c in cells]), len(nodes)).astype(np.int64)
-            begins = np.searchsorted(nodes >> 32, np.arange(size + 1))
+    """The n-grams of one shard by length: first words, and for each further length pointers to
+    what follows each context, last words and counts."""
+
+    def __init__(self, cells: list[dict], order: int):
+        """Merge the tries of many chunks, leaving out what only texts outside of training hold."""
+        counts = [_unpack(c["n"][0]) for c in cells]
+        words = np.concatenate([np.frombuffer(c["words"], np.uint64) for c in cells])
+        above, n, self.first = self._merge(words, counts)
+        self.words, self.n, self.levels = Sequence(self.first, 1 << 64), n, []
+        for k in range(1, order):
+            keys = np.concatenate([np.repeat(a, _unpack(c["parts"][2 * k - 2])) << 32 | _unpack(c["parts"][2 * k - 1]).astype(np.int64)
+                                   for a, c in zip(above, cells)])
+            size = len(n)
+            above, n, nodes = self._merge(keys, [_unpack(c["n"][k]) for c in cells])
+            pointers = Sequence(np.searchsorted(nodes >> 32, np.arange(size + 1)), len(nodes) + 1)
             # Words are counted exactly, longer n-grams in even steps of the logarithm.
-            kept = n if k == 0 else np.rint(np.log2(n + 1) * STEPS).astype(np.uint16)
-            levels.append((Sequence(begins, len(nodes) + 1), _narrow(nodes & 0xFFFFFFFF), _narrow(kept)))
-            above, size = np.split(node, np.cumsum([len(word) for _, word in parts])[:-1]), len(nodes)
-        return cls(Sequence(vocabulary, 1 << 64), levels)
-
-    def arrays(self) -> list[np.ndarray]:
-        return [*self.words.arrays(), *(a for pointers, *rest in self.levels for a in (*pointers.arrays(), *rest))]
-
-    @classmethod
-    def from_arrays(cls, arrays: list[np.ndarray]) -> Trie:
-        levels = [arrays[i:i + 5] for i in range(3, len(arrays), 5)]
-        return cls(Sequence.from_arrays(*arrays[:3]), [(Sequence.from_arrays(*v[:3]), v[3], v[4]) for v in levels])
+            self.levels.append((pointers, _narrow(nodes & 0xFFFFFFFF), np.rint(np.log2(n + 1) * STEPS).astype(np.uint16)))
+
+    @staticmethod
+    def _merge(keys: np.ndarray, counts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Where the n-grams of each cell are in the merged level, or -1; their counts; their keys."""
+        n = np.concatenate(counts)
+        known = n > 0
+        merged, place = np.unique(keys[known], return_inverse=True)
+        places = np.full(len(keys), -1)
+        places[known] = place
+        total = np.bincount(place, n[known], len(merged)).astype(np.int64)
+        return np.split(places, np.cumsum([len(c) for c in counts])[:-1]), total, merged
 
     def look_up(self, cell: dict) -> list[np.ndarray]:
         """The kept counts of all n-grams of a cell, by length; 0 for those not in the trie."""
-        place, above, found = self.words.find(np.frombuffer(cell["words"], np.uint64)), np.zeros(1, np.int64), []
-        for k, (pointers, words, kept) in enumerate(self.levels):
-            context, word = np.repeat(above, _unpack(cell["parts"][2 * k])), place[_unpack(cell["parts"][2 * k + 1])]
-            above, known = np.full(len(word), -1), np.nonzero((context >= 0) & (word >= 0))[0]
+        above = self.words.find(np.frombuffer(cell["words"], np.uint64))
+        found = [np.where(above >= 0, self.n[above], 0) if len(self.n) else np.zeros(len(above), np.int64)]
+        for (pointers, words, kept), follow, last in zip(self.levels, cell["parts"][::2], cell["parts"][1::2]):
+            context, last = np.repeat(above, _unpack(follow)), _unpack(last)
+            above, known = np.full(len(last), -1), np.nonzero(context >= 0)[0]
             if len(known):
-                begin, end = pointers.get(context[known]), pointers.get(context[known] + 1)
-                above[known] = successor(words, word[known], begin, end)
-            found.append(np.where(above >= 0, kept[above], 0) if len(kept) else np.zeros(len(word), np.int64))
+                context = context[known]
+                above[known] = successor(words, last[known], pointers.get(context), pointers.get(context + 1))
+            found.append(np.where(above >= 0, kept[above], 0) if len(kept) else np.zeros(len(last), np.int64))
         return found
 
 
-def _build(order: int):
-    def run(cells: pa.Table) -> pa.Table:
-        trie = Trie.add_up(list(_rows(cells.to_batches())), order)
-        arrays, n = trie.arrays(), trie.levels[0][2]
-        return pa.table({"shard": cells.column("shard").slice(0, 1), "n_tokens": [int(n.sum(dtype=np.int64))],
-                         "n_words": [int((n > 0).sum())], "kinds": [[a.dtype.str for a in arrays]],
-                         "arrays": pa.array([[a.tobytes() for a in arrays]], pa.list_(pa.binary()))})
+def _answer(order: int, bits: int):
+    """Merge what all chunks sent to a shard, and look the n-grams of each chunk up."""
+    def run(table: pa.Table) -> pa.Table:
+        cells = list(_rows(table.to_batches()))
+        trie, shard = Trie(cells, order), cells[0]["shard"]
+        own = _home(trie.first, bits) == shard
+        # The totals of the shard travel with its first row.
+        totals = [[int(v)] + [0] * (len(cells) - 1) for v in (trie.n[own].sum(), own.sum())]
+        found = pa.array([[_pack(v) for v in trie.look_up(cell)] for cell in cells], pa.list_(pa.binary()))
+        return pa.table([table.column("chunk"), table.column("shard"), found, *map(pa.array, totals)],
+                        ["chunk", "shard", "found", "n_tokens", "n_words"])
     return run
 
 
-def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
-    """Look the n-grams of many chunks up in one shard."""
-    trie = None
-    if model.num_rows:
-        kinds, arrays = (model.column(c)[0].values for c in ("kinds", "arrays"))
-        trie = Trie.from_arrays([np.frombuffer(a.as_buffer(), k.as_py()) for k, a in zip(kinds, arrays)])
-    found = [[_pack(v) for v in trie.look_up(cell)] if trie else None for cell in _rows(asked.to_batches())]
-    return pa.table({"chunk": asked.column("chunk"), "shard": asked.column("shard"), "found": pa.array(found, pa.list_(pa.binary()))})
-
-
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -376,15 +377,14 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
     seen = chunks.mapInArrow(_frequent(max(order - 1, 1), FREQUENT_SHARE), "key long, n long, tokens long")
     tokens = seen.agg(F.sum("tokens")).first()[0] or 0
     often = seen.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT_SHARE / 2 * tokens)
-    keys = np.array([row.key for row in often.select("key").collect()], np.int64).view(np.uint64)
-    frequent = docs.sparkSession.sparkContext.broadcast(np.sort(keys))
-
-    model = write_out(
-        chunks.mapInArrow(_send(frequent, order, bits, True), _CELL).groupBy("shard").applyInArrow(
-            _build(order), "shard long, n_tokens long, n_words long, kinds array<string>, arrays array<binary>"), "ngram-tries")
-    n_tokens, n_words = (int(v or 0) for v in model.agg(F.sum("n_tokens"), F.sum("n_words")).first())
-    answers = chunks.mapInArrow(_send(frequent, order, bits, False), _CELL).groupBy("shard").cogroup(
-        model.groupBy("shard")).applyInArrow(_answer, "chunk long, shard long, found array<binary>")
-    scores = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    keys = [row.key for row in often.orderBy(F.desc("n"), "key").collect()]
+    frequent = docs.sparkSession.sparkContext.broadcast(Frequent(np.array(keys, np.int64).view(np.uint64)))
+
+    answers = write_out(
+        chunks.mapInArrow(_send(frequent, order, bits), "shard long, chunk long, words binary, parts array<binary>, n array<binary>")
+        .groupBy("shard").applyInArrow(
+            _answer(order, bits), "chunk long, shard long, found array<binary>, n_tokens long, n_words long"), "ngram-counts")
+    n_tokens, n_words = (int(v or 0) for v in answers.agg(F.sum("n_tokens"), F.sum("n_words")).first())
+    scores = chunks.groupBy("chunk").cogroup(answers.select("chunk", "shard", "found").groupBy("chunk")).applyInArrow(
         _score(frequent, order, bits, n_tokens + 0.5 * (n_words + 1), prior), _SCORES)
     return scores.select("doc_id", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

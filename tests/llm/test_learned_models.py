@@ -117,16 +117,16 @@ def test_scores_equal_a_plain_model(spark, monkeypatch, order, share, chunk):
 
 
 def test_tries_find_what_follows_a_context():
-    """Two made-up chunks that share words under different numbers."""
+    """Two made-up chunks that train and one that is only looked up."""
     def cell(words, parts, n):
         return {"words": np.array(words, np.uint64).tobytes(), "parts": [_pack(np.array(p)) for p in parts],
                 "n": [_pack(np.array(v)) for v in n]}
-    one = cell([5, 7, 9], [[2], [0, 2], [2, 1], [1, 2, 1]], [[4, 1], [2, 1, 1]])
-    two = cell([7, 9, 11], [[2], [1, 2], [1, 1], [0, 2]], [[3, 1], [3, 1]])
-    trie = Trie.from_arrays(Trie.add_up([one, two], 2).arrays())
-    words, pairs = trie.look_up(cell([5, 9, 11, 13], [[4], [0, 1, 2, 3], [2, 2, 1, 1], [1, 3, 2, 0, 1, 1]], []))
+    one = cell([5, 9], [[2, 1], [70, 90, 50]], [[4, 1], [2, 1, 1]])
+    two = cell([9, 11], [[1, 1], [90, 50]], [[3, 1], [3, 1]])
+    asked = cell([5, 9, 11, 13], [[2, 2, 1, 1], [90, 60, 50, 90, 90, 70]], [[0] * 4, [0] * 6])
+    words, pairs = Trie([one, two, asked], 2).look_up(asked)
     assert words.tolist() == [4, 4, 1, 0]
-    assert np.rint(np.exp2(pairs / STEPS) - 1).tolist() == [1, 0, 0, 0, 0, 0]
+    assert np.rint(np.exp2(pairs / STEPS) - 1).tolist() == [1, 0, 1, 3, 0, 0]
 
 
 def test_rare_phrases_count_in_a_large_corpus(spark):
