@@ -17,7 +17,6 @@ out as the next shorter context expects them. This needs no sums over the words
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
