@@ -38,12 +38,15 @@ def word_hashes(text: bytes) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def write_out(df: DataFrame, job: str) -> DataFrame:
+def write_out(df: DataFrame, job: str, file_rows: int = 0) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back, so that later
-    steps neither repeat the work nor depend on the executors that did it."""
+    steps neither repeat the work nor depend on the executors that did it.
+
+    Spark writes and reads up to thousands of rows of a file at once. For tables with rows of
+    many megabytes, ``file_rows`` limits the rows in a file, and so the memory of a task."""
     spark: SparkSession = df.sparkSession
     path = f"{new_work_dir(spark, job)}/table.parquet"
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

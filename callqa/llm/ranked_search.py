@@ -33,6 +33,8 @@ _TABLE = bytes.maketrans(_APART + string.ascii_uppercase.encode(), b" " * len(_A
 
 #: Text in one block of the index, and documents.
 BLOCK_BYTES, BLOCK_DOCS = 8_000_000, 50_000
+#: Blocks in one file of the index: a task holds all blocks of a file in memory.
+FILE_BLOCKS = 4
 #: Query text that is held in memory at once; each such part reads the postings once.
 PART_BYTES = 4_000_000
 INDEX_SCHEMA = ("doc_ids array<long>, lengths array<long>, terms array<string>, sizes array<long>, "
@@ -92,7 +94,7 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """Index whole texts, in the session's shared folder: one row per block of documents, with
     their ids and lengths in terms, the terms, and for each term, one after the other, the
     documents that hold it (as places in the block) and how often."""
-    return write_out(id_and_text(docs, id_col, text_col).mapInArrow(_index, INDEX_SCHEMA), "search-index")
+    return write_out(id_and_text(docs, id_col, text_col).mapInArrow(_index, INDEX_SCHEMA), "search-index", FILE_BLOCKS)
 
 
 @dataclass
@@ -263,7 +265,8 @@ def search(index: DataFrame, items: DataFrame, k: int = 10, item_col: str = "ite
         rows = (terms.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
                 .groupBy("item_id").agg(F.collect_list(F.struct("term", "df"))).collect())
         queries = plan_queries([tuple(r) for r in rows], n_docs or 0)
-        impacts = write_out(index.mapInArrow(_weigh(queries, n_docs or 0, n_words or 1), IMPACT_SCHEMA), "search-impacts")
+        impacts = write_out(index.mapInArrow(_weigh(queries, n_docs or 0, n_words or 1), IMPACT_SCHEMA), "search-impacts",
+                            FILE_BLOCKS)
         found.append(impacts.mapInArrow(_search(queries, k), "item_id long, doc_id long, score long"))
     best = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     return (reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from callqa.llm import ranked_search
 
@@ -74,3 +75,10 @@ def test_nothing_to_rank(spark):
     assert ranked_search.rank_documents(docs.limit(0), items).count() == 0
     assert ranked_search.rank_documents(docs, items.limit(0)).count() == 0
     assert ranked_search.rank_documents(docs, items).count() == 1
+
+
+def test_index_files_hold_few_blocks(spark):
+    """A task reads all blocks of a file at once, so a large file would need as much memory."""
+    docs = spark.range(0, ranked_search.BLOCK_DOCS * 5, 1, 1).selectExpr("id as doc_id", "'tea' as text")
+    files = ranked_search.build_index(docs).groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files) == 5 and max(f["count"] for f in files) <= ranked_search.FILE_BLOCKS
