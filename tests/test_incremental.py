@@ -38,6 +38,13 @@ def test_drain_equals_single_ingest(spark):
     assert rounds == (n + 6) // 7
 
 
+def test_drain_goes_through_its_parts_in_order(spark, monkeypatch):
+    monkeypatch.setattr(audio, "PART_ROUNDS", 3)
+    drained = audio.drain_pending_in_batches(spark, data_root("sf0.01"), batch_size=5).collect()
+    files = sorted((r.filename, r.file_path, r.round) for r in drained)
+    assert len(files) > 15 and [f[2] for f in files] == [i // 5 + 1 for i in range(len(files))]
+
+
 def test_backfill_never_adds_rows_and_keeps_known_durations(spark):
     root = data_root("odd")
     before = spark.read.parquet(f"{root}/bronze_calls.parquet")
