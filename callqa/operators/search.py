@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -246,19 +247,18 @@ def embedding_sync_plan(gold: DataFrame, index: DataFrame) -> DataFrame:
 
 def hashed_embedding(text: F.Column, dim: int = DIM) -> F.Column:
     """Offline text embedding: signed feature hashing of lower-cased word tokens
-    into ``dim`` buckets, L2-normalised. Deterministic and JVM-side; stands in for an
-    embedding model where none is configured."""
+    into ``dim`` buckets, L2-normalised. Deterministic; stands in for an embedding
+    model where none is configured. Spark hashes the words, and NumPy adds them up
+    for a batch of texts at a time."""
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}']+")
-    words = F.filter(words, lambda w: w != "")
-    zero = F.array_repeat(F.lit(0.0), dim)
-
-    def add(acc, w):
-        h = F.xxhash64(w)
-        bucket = F.pmod(h, F.lit(dim)).cast("int")
-        sign = F.when(F.pmod(F.shiftright(h, 16), F.lit(2)) == 0, 1.0).otherwise(-1.0)
-        return F.transform(acc, lambda v, i: F.when(i == bucket, v + sign).otherwise(v))
-
-    raw = F.aggregate(words, zero, add)
-    norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda a, v: a + v * v))
-    return F.transform(raw, lambda v: F.when(norm > 0, v / norm).otherwise(F.lit(0.0))
-                       .cast("float"))
+    hashes = F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
+
+    @F.arrow_udf("array<float>")
+    def embed(batch: pa.Array) -> pa.Array:
+        h, row = batch.flatten().to_numpy(), np.repeat(np.arange(len(batch)), batch.value_lengths().to_numpy())
+        sums = np.bincount(row * dim + h % dim, 1.0 - 2 * (h >> 16 & 1), len(batch) * dim).reshape(-1, dim)
+        norm = np.sqrt((sums * sums).sum(axis=1, keepdims=True))
+        unit = (sums / np.where(norm > 0, norm, 1)).astype(np.float32)
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, unit.size + 1, dim), pa.int32()), pa.array(unit.ravel()))
+
+    return embed(hashes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +74,18 @@ def test_search_in_blocks_finds_the_same(spark):
 def test_sync_keeps_vectors_of_one_model(spark, tmp_path):
     index = search.sync_transcript_embeddings(spark, data_root("sf0.01"), target=str(tmp_path / "idx"))
     assert [r.model for r in index.select("model").distinct().collect()] == ["hashing-32"]
+
+
+def test_long_texts_are_embedded_in_one_pass(spark):
+    """Words that were made up for the test. One with known hashes checks buckets and signs."""
+    words = [f"word{i % 700}" for i in range(100_000)]
+    df = spark.createDataFrame([(" ".join(words),)] * 40, "t STRING")
+    hashes = [r.h for r in spark.createDataFrame([(w,) for w in words[:700]], "w STRING").select(F.xxhash64("w").alias("h")).collect()]
+    sums = [0] * 32
+    for i, h in enumerate(hashes):
+        sums[h % 32] += (-1 if h >> 16 & 1 else 1) * (143 if i < 600 else 142)
+    norm = sum(x * x for x in sums) ** 0.5
+    started = time.monotonic()
+    rows = df.select(srch.hashed_embedding(F.col("t")).alias("e")).collect()
+    assert time.monotonic() - started < 30
+    assert all(r.e == pytest.approx([x / norm for x in sums], abs=1e-6) for r in rows)
