@@ -8,7 +8,7 @@ top k carries questions x k x partitions rows, never questions x transcripts.
 
 Approximate search partitions the transcripts into inverted lists around k-means
 centroids (Spark MLlib) and compares each question only with the transcripts of
-its nearest lists.
+its nearest lists, a list and its questions in one matrix product.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callqa.session import new_work_dir
+from callqa.sources.sinks import write_replace
+
 DIM = 32
 # Questions that are shipped to the tasks at a time, and that one matrix product takes.
 BLOCK_QUESTIONS, PRODUCT_QUESTIONS = 20_000, 512
-# Approximate search ships all questions at once; more than this many is refused.
-MAX_QUESTIONS = 100_000
 
 QA_COLUMNS = ["agent_id", "call_category", "sentiment", "overall_qa_score", "requires_human_review"]
 
@@ -56,13 +57,6 @@ def latest_gold_qa(gold: DataFrame, more: list[str] | None = None) -> DataFrame:
             .select("file_path", *[F.col(f"g.{c}").alias(c) for c in columns]))
 
 
-def _collect_questions(qs: DataFrame) -> tuple[list[str], np.ndarray]:
-    rows = qs.limit(MAX_QUESTIONS + 1).collect()
-    if len(rows) > MAX_QUESTIONS:
-        raise ValueError(f"more than {MAX_QUESTIONS} questions: use exact search")
-    return _as_matrix(rows)
-
-
 def _as_matrix(rows: list) -> tuple[list[str], np.ndarray]:
     keys = [r["question_key"] for r in rows]
     mat = np.array([r["embedding"] for r in rows], dtype=np.float64).reshape(len(rows), DIM)
@@ -144,15 +138,48 @@ def rank_and_describe(pairs: DataFrame, gold: DataFrame, k: int) -> DataFrame:
                     "similarity", *QA_COLUMNS))
 
 
-def cosine(a: F.Column, b: F.Column) -> F.Column:
-    """Cosine similarity of two equal-length float arrays, in the JVM."""
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
-                      F.lit(0.0), lambda acc, v: acc + v)
-    na = F.sqrt(F.aggregate(F.transform(a, lambda x: x.cast("double") * x.cast("double")),
-                            F.lit(0.0), lambda acc, v: acc + v))
-    nb = F.sqrt(F.aggregate(F.transform(b, lambda x: x.cast("double") * x.cast("double")),
-                            F.lit(0.0), lambda acc, v: acc + v))
-    return dot / (na * nb)
+def _cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosine similarity row by row. Sums run in order of the elements, so that equal
+    pairs get equal values wherever they stand."""
+    dot = lambda x, y: np.cumsum(x * y, axis=1)[:, -1]
+    return dot(a, b) / (np.sqrt(dot(a, a)) * np.sqrt(dot(b, b)))
+
+
+def _first(found: list[pd.DataFrame], k: int) -> pd.DataFrame:
+    """The ``k`` most similar transcripts of every question, equal ones by path."""
+    rows = pd.concat(found, ignore_index=True).sort_values(["q", "similarity", "file_path"], ascending=[True, False, True])
+    return rows.groupby("q").head(k)
+
+
+def _lists_top_k(keys: list[str], qmat: np.ndarray, probed: np.ndarray, k: int):
+    """mapInPandas function: per partition, the best ``k`` transcripts of every question
+    among the lists that it probes (``probed``: questions x lists)."""
+    def run(batches):
+        unit = lambda m: m / np.linalg.norm(m, axis=1, keepdims=True)
+        found, limit, bar = [], 4 * k * len(keys), np.full(len(keys), -np.inf)
+        for pdf in batches:
+            vectors, paths = np.array(pdf["embedding"].tolist(), dtype=np.float64).reshape(-1, DIM), pdf["file_path"].to_numpy()
+            for number, rows in pdf.groupby("list").indices.items():
+                asked = np.nonzero(probed[:, number])[0]
+                for begin in range(0, len(asked), PRODUCT_QUESTIONS):
+                    q = asked[begin:begin + PRODUCT_QUESTIONS]
+                    sims = unit(qmat[q]) @ unit(vectors[rows]).T
+                    if len(rows) >= k:
+                        bar[q] = np.maximum(bar[q], np.partition(sims, -k, axis=1)[:, -k])
+                    # Products may differ in their last digits for equal pairs.
+                    at, row = np.nonzero(sims >= bar[q][:, None] - 1e-9)
+                    found.append(pd.DataFrame({"q": q[at], "file_path": paths[rows[row]],
+                                               "similarity": _cosine(qmat[q[at]], vectors[rows[row]])}))
+                if sum(map(len, found)) > limit:
+                    found = [_first(found, k)]
+                    limit = 2 * len(found[0]) + 4 * k * len(keys)
+                    last = found[0].groupby("q")["similarity"].agg(["size", "min"]).query("size == @k")["min"]
+                    bar[last.index] = np.maximum(bar[last.index], last)
+        if found:
+            best = _first(found, k)
+            yield pd.DataFrame({"question_key": np.array(keys, dtype=object)[best["q"].to_numpy(dtype=np.int64)],
+                                "file_path": best["file_path"].to_numpy(), "similarity": best["similarity"].to_numpy()})
+    return run
 
 
 MAX_LISTS = 1024
@@ -160,7 +187,7 @@ TRAIN_VECTORS = 200_000
 
 
 def approximate_search(index: DataFrame, gold: DataFrame, k: int = 5, lists: int | None = None,
-                       probes: int | None = None, seed: int = 7) -> DataFrame:
+                       probes: int | None = None, seed: int = 7, block_questions: int = BLOCK_QUESTIONS) -> DataFrame:
     """Inverted-list search: transcripts are clustered by k-means on unit vectors;
     each question is compared only with the transcripts of its ``probes`` nearest
     lists. A question whose probed lists hold fewer than ``k`` transcripts is
@@ -171,14 +198,15 @@ def approximate_search(index: DataFrame, gold: DataFrame, k: int = 5, lists: int
     most ``MAX_LISTS``, a quarter of them probed) keep recall of the exact top 5
     above 90% on 32-dim embeddings. Centroids are trained on a random subset of at
     most ``TRAIN_VECTORS`` vectors; every transcript is then assigned to its nearest
-    list, so no candidate is left out. Centroids and questions are both small
-    (checked); transcripts are only scanned and joined to their list.
+    list, so no candidate is left out. Questions go through the lists in blocks of
+    about ``block_questions``, so there may be any number of them.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     spark = index.sparkSession
-    keys, qmat = _collect_questions(questions(index))
+    qs = questions(index)
+    n_questions = qs.count()
     # An all-zero vector (of an empty transcript) has no direction, so nothing is near it.
     cands = candidates(index, gold).where(F.exists("embedding", lambda x: x != 0))
     unit = F.transform("embedding", lambda x: x / F.sqrt(F.aggregate(
@@ -186,7 +214,7 @@ def approximate_search(index: DataFrame, gold: DataFrame, k: int = 5, lists: int
     cands = cands.withColumn("features", array_to_vector(unit))
     n = cands.count()
     empty = spark.createDataFrame([], "question_key STRING, file_path STRING, similarity DOUBLE")
-    if n == 0 or not keys:
+    if n == 0 or not n_questions:
         return rank_and_describe(empty, gold, k)
     lists = min(lists or max(1, min(int(round(n ** 0.5)), MAX_LISTS)), n)
     probes = min(probes or max(1, (lists + 3) // 4), lists)
@@ -194,30 +222,25 @@ def approximate_search(index: DataFrame, gold: DataFrame, k: int = 5, lists: int
     model = KMeans(k=lists, seed=seed, featuresCol="features", predictionCol="list",
                    maxIter=20).fit(train)
     centers = np.array([c.tolist() for c in model.clusterCenters()], dtype=np.float64)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        qc = (qmat @ centers.T) / np.outer(np.linalg.norm(qmat, axis=1),
-                                            np.linalg.norm(centers, axis=1))
-    qc = np.nan_to_num(qc, nan=-2.0)
-    probe_rows = [(keys[qi], int(li)) for qi in range(len(keys))
-                  for li in np.argsort(-qc[qi], kind="stable")[:probes]]
-    probe = spark.createDataFrame(probe_rows, "question_key STRING, list INT")
-    qvec = spark.createDataFrame([(keys[i], qmat[i].tolist()) for i in range(len(keys))],
-                                 "question_key STRING, q ARRAY<DOUBLE>")
-    assigned = model.transform(cands).select("file_path", "embedding", F.col("list").cast("int"))
-    # Probes and question vectors are small local tables: Spark broadcasts them when
-    # their size is under the broadcast threshold and shuffles them otherwise.
-    pairs = (probe.join(qvec, "question_key")
-             .join(assigned, "list")
-             .select("question_key", "file_path",
-                     cosine(F.col("q"), F.col("embedding")).alias("similarity")))
-    # One count per question (bounded by MAX_QUESTIONS) is read on the driver.
-    counts = {r["question_key"]: r["count"] for r in pairs.groupBy("question_key").count().collect()}
-    short = [i for i, key in enumerate(keys) if counts.get(key, 0) < k]
-    if short:
-        exact = cands.mapInPandas(
-            _partition_top_k([keys[i] for i in short], qmat[short], k),
-            "question_key STRING, file_path STRING, similarity DOUBLE")
-        pairs = pairs.where(~F.col("question_key").isin([keys[i] for i in short])).unionByName(exact)
+    # Sorted by list, so that a batch holds few lists; a very long one is split.
+    assigned = write_replace(model.transform(cands).select("file_path", "embedding", "list")
+                             .repartitionByRange("list", "file_path").sortWithinPartitions("list"),
+                             f"{new_work_dir(spark, 'approximate_search')}/lists")
+    sizes = np.zeros(len(centers), dtype=np.int64)
+    for row in assigned.groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+    blocks = -(-n_questions // block_questions)
+    block = F.pmod(F.xxhash64("question_key", "embedding"), F.lit(blocks))
+    pairs = empty
+    for number in range(blocks):
+        keys, qmat = _as_matrix(qs.where(block == number).collect())
+        with np.errstate(divide="ignore", invalid="ignore"):
+            near = (qmat @ centers.T) / np.outer(np.linalg.norm(qmat, axis=1), np.linalg.norm(centers, axis=1))
+        nearest = np.argsort(-np.nan_to_num(near, nan=-2.0), axis=1, kind="stable")[:, :probes]
+        probed = np.zeros(near.shape, dtype=bool)
+        np.put_along_axis(probed, nearest, True, axis=1)
+        probed[probed @ sizes < k] = True
+        pairs = pairs.unionByName(assigned.mapInPandas(_lists_top_k(keys, qmat, probed, k), empty.schema))
     return rank_and_describe(pairs, gold, k)
 
 

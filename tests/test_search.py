@@ -71,6 +71,16 @@ def test_search_in_blocks_finds_the_same(spark):
     assert rows(srch.search_calls(index, gold, block_questions=n // 3)) == rows(srch.search_calls(index, gold))
 
 
+def test_approximate_search_takes_any_number_of_questions(spark):
+    root = data_root("sf0.01")
+    index = spark.read.parquet(f"{root}/embedding_cache.parquet")
+    gold = spark.read.parquet(f"{root}/enriched_calls.parquet")
+    rows = lambda found: sorted((r.question_key, r["rank"], r.file_path) for r in found.collect())
+    # With all lists probed, the answers are the exact ones.
+    found = srch.approximate_search(index, gold, lists=6, probes=6, block_questions=srch.questions(index).count() // 3)
+    assert rows(found) == rows(srch.search_calls(index, gold))
+
+
 def test_sync_keeps_vectors_of_one_model(spark, tmp_path):
     index = search.sync_transcript_embeddings(spark, data_root("sf0.01"), target=str(tmp_path / "idx"))
     assert [r.model for r in index.select("model").distinct().collect()] == ["hashing-32"]
