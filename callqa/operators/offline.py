@@ -9,6 +9,9 @@ data flow at scale and to give a deterministic baseline.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,7 +66,9 @@ def words_pattern(words: list[str]) -> str:
 
 
 def _count_words(text: Column, words: list[str]) -> Column:
-    return F.regexp_count(_low(text), F.lit(words_pattern(words)))
+    """How often any of ``words`` occurs. Texts that hold none of them skip the slower pattern."""
+    low = _low(text)
+    return F.when(reduce(or_, [low.contains(w) for w in words]), F.regexp_count(low, F.lit(words_pattern(words)))).otherwise(0)
 
 
 def signal_count(text: Column, patterns: list[str]) -> Column:
@@ -277,7 +282,11 @@ def explained_sentiment(said: Column) -> tuple[Column, Column, Column]:
 
 def customer_topics(transcript: Column) -> Column:
     """Names of the topics the customer speaks of, in a fixed order."""
-    said = customer_words(transcript)
+    return topics_in(customer_words(transcript))
+
+
+def topics_in(said: Column) -> Column:
+    """Names of the topics in what a customer says, in a fixed order."""
     return F.filter(F.array(*[F.when(_count_words(said, words) > 0, F.lit(name.lower()))
                               for name, words in TEXT_CATEGORY_KEYWORDS.items()]), lambda t: t.isNotNull())
 
@@ -324,10 +333,11 @@ def rubric_assessment_reply(text: Column, weights: dict[str, int],
         ((overall <= 2) | (F.size(flags) > 0)).alias("requires_human_review")))
 
 
-def summary_reply(transcript: Column, sig: Signals | None = None) -> Column:
-    """A summary of at most 20 words, from the whole call: topics, outcome and mood."""
+def summary_reply(transcript: Column, sig: Signals | None = None, topics: Column | None = None) -> Column:
+    """A summary of at most 20 words, from the whole call: topics, outcome and mood. Give the
+    ``customer_topics`` if they are known already."""
     sig = sig or Signals.of(transcript)
-    topics = F.array_join(F.slice(customer_topics(transcript), 1, 3), ", ")
+    topics = F.array_join(F.slice(customer_topics(transcript) if topics is None else topics, 1, 3), ", ")
     return F.concat(F.lit("Customer called about "), F.when(topics != "", topics).otherwise("a general question"),
                     F.when(sig.flag("resol"), ". The agent settled it.").otherwise(". It was left open."),
                     F.when(sig.fru > 0, " The customer was frustrated.").otherwise(""))

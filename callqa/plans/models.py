@@ -288,6 +288,9 @@ def score_conversations(spark: SparkSession, root: str, evaluated_at=None, targe
         silver.join(lines, "interaction_id", "left").join(names, "interaction_id", "left"),
         "full_transcript")
     sig = off.Signals.columns()
+    # Columns of their own, as an expression is worked out anew wherever it is used.
+    calls = calls.withColumn("_said", off.customer_words(t)).withColumns({
+        "_topics": off.topics_in(F.col("_said")), "_category": off.text_category_reply(t)})
     crit = off.criterion_scores(t, F.col("greeting"), F.col("closing"), sig)
     calls = calls.select("*", *[v.alias(f"_c_{k}") for k, v in crit.items()])
     weights = scoring.rubric_weights(rubric, "text", spark.createDataFrame([], schema_of("scorecards")))
@@ -300,11 +303,11 @@ def score_conversations(spark: SparkSession, root: str, evaluated_at=None, targe
         F.col("num_utterances"), F.col("call_duration_seconds").cast("int").alias("call_duration_seconds"),
         "full_transcript",
         text_sentiment(off.sentiment_reply(t, sig)).alias("sentiment"),
-        R.label_in(off.text_category_reply(t), rp.TEXT_CATEGORIES).alias("call_category"),
+        R.label_in(F.col("_category"), rp.TEXT_CATEGORIES).alias("call_category"),
         R.label_in(off.disposition_reply(t, sig), rp.DISPOSITIONS).alias("disposition"),
         R.label_in(off.protocol_reply(t, sig), rp.PROTOCOL_ADHERENCE).alias("protocol_adherence"),
         *card[1:11], card[11].alias("overall_qa_score"), card[12], card[13],
-        *_adherence(greeting_script, closing_script), off.summary_reply(t, sig).alias("call_summary"), _redacted(),
+        *_adherence(greeting_script, closing_script), off.summary_reply(t, sig, F.col("_topics")).alias("call_summary"), _redacted(),
         F.lit(evaluated_at).cast("timestamp").alias("evaluated_at"))
     return write_replace(scored.select(*columns), target)
 

@@ -9,6 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from callqa.functions.registry import register_sql_functions
+from callqa.operators import offline as off
 from callqa.operators.replies import (AUDIO_CATEGORIES, DISPOSITIONS, PROTOCOL_ADHERENCE,
                                       TEXT_CATEGORIES)
 from callqa.plans import audio, evaluation, models
@@ -171,3 +172,14 @@ def test_sentiment_shift_matches_a_plain_python_count(spark):
 
         want = (len(lines), label(said(lines[:third])), label(said(lines[len(lines) - third:])))
         assert got[call] == want
+
+
+def test_known_topics_give_the_same_summary(spark):
+    # Made-up calls for the test; the second has no topic, and 'planet' is no keyword.
+    df = spark.createDataFrame([("INTERNAL: Hello\nEXTERNAL: My bill is wrong, and I need a refill",),
+                                ("EXTERNAL: What a nice planet",), (None,)], "t STRING")
+    said = off.customer_words(F.col("t"))
+    rows = df.select(off.summary_reply(F.col("t")).alias("a"), off.topics_in(said).alias("topics"),
+                     off.summary_reply(F.col("t"), topics=off.topics_in(said)).alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
+    assert rows[0].topics == ["billing dispute", "prescription refill"] and rows[1].topics == []
