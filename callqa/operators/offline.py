@@ -10,12 +10,13 @@ data flow at scale and to give a deterministic baseline.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callqa.functions.text import matches
+from callqa.functions.text import matches, once
 from callqa.operators.evaluation import EMPATHY_PATTERNS, FRUSTRATION_PATTERNS
 
 POSITIVE_WORDS = ["thank", "thanks", "great", "perfect", "appreciate", "helpful", "wonderful",
@@ -66,11 +67,24 @@ def words_pattern(words: list[str]) -> str:
 
 
 def _count_words(text: Column, words: list[str]) -> Column:
-    """How often any of ``words`` occurs. Texts that hold none of them skip the slower pattern."""
-    low = _low(text)
+    """How often any of ``words`` occurs."""
+    return _count_in(_low(text), words)
+
+
+def _count_in(low: Column, words: list[str]) -> Column:
+    """The same for lower-cased text. Texts that hold none of the words skip the slower pattern."""
     return F.when(reduce(or_, [low.contains(w) for w in words]), F.regexp_count(low, F.lit(words_pattern(words)))).otherwise(0)
 
 
+def known_words(low: Column) -> Column:
+    """The words of lower-cased text that a mood or a text category looks for, in their order. They
+    are found in one pass, and counts over them are those over the text."""
+    words = sorted({*POSITIVE_WORDS, *NEGATIVE_WORDS, *sum(TEXT_CATEGORY_KEYWORDS.values(), [])})
+    # One branch for each first letter, as most words of a text are told apart by it.
+    by_letter = [f"{letter}(?:{'|'.join(w[1:] for w in group)})" for letter, group in groupby(words, lambda w: w[0])]
+    return F.array_join(F.regexp_extract_all(low, F.lit(words_pattern(by_letter)), F.lit(0)), " ")
+
+
 def signal_count(text: Column, patterns: list[str]) -> Column:
     """How many of ``patterns`` occur (between word edges) in lower-cased text."""
     low = _low(text)
@@ -117,9 +131,11 @@ class Signals:
         return self.values[name]
 
     @classmethod
-    def of(cls, text: Column) -> "Signals":
-        values = {"pos": _count_words(text, POSITIVE_WORDS),
-                  "neg": _count_words(text, NEGATIVE_WORDS),
+    def of(cls, text: Column, words: Column | None = None) -> "Signals":
+        """``words`` may be the ``known_words`` of the text."""
+        words = text if words is None else words
+        values = {"pos": _count_words(words, POSITIVE_WORDS),
+                  "neg": _count_words(words, NEGATIVE_WORDS),
                   "emp": signal_count(text, EMPATHY_PATTERNS),
                   "fru": signal_count(text, FRUSTRATION_PATTERNS)}
         values.update({name: _has(text, p) for name, p in FLAG_PATTERNS.items()})
@@ -131,10 +147,12 @@ class Signals:
 
 
 def with_signals(df, text_col: str):
-    """``df`` with every signal of ``text_col`` added as a ``_name`` column. The text
-    is lower-cased once, in its own projection, before the signals read it."""
+    """``df`` with every signal of ``text_col`` added as a ``_name`` column, and its
+    ``known_words`` as ``_words``. The text is lower-cased once, in its own projection,
+    before the signals read it."""
     low = df.select("*", _low(F.col(text_col)).alias("_lowtext"))
-    sig = Signals.of(F.col("_lowtext"))
+    low = low.select("*", known_words(F.col("_lowtext")).alias("_words"))
+    sig = Signals.of(F.col("_lowtext"), F.col("_words"))
     return low.select("*", *[v.alias(f"_{k}") for k, v in sig.values.items()]).drop("_lowtext")
 
 
@@ -161,22 +179,22 @@ def sentiment_detail_reply(text: Column, sig: Signals | None = None) -> Column:
     return F.to_json(F.struct(F.initcap(label).alias("sentiment"), conf.alias("confidence")))
 
 
-def category_reply(text: Column, keywords: dict[str, list[str]], default: str) -> Column:
-    """The label with the most keyword hits (ties: earlier label); ``default`` when
-    nothing matches."""
-    scored = [F.struct(_count_words(text, words).alias("n"), F.lit(-i).alias("o"),
-                       F.lit(label).alias("label"))
-              for i, (label, words) in enumerate(keywords.items())]
-    best = F.array_max(F.array(*scored))
-    return F.when(best["n"] > 0, best["label"]).otherwise(F.lit(default))
+def category_reply(low: Column, keywords: dict[str, list[str]], default: str) -> Column:
+    """The label with the most keyword hits in lower-cased text (ties: earlier label);
+    ``default`` when nothing matches."""
+    def best(low: Column) -> Column:
+        return F.array_max(F.array(*[
+            F.struct(_count_in(low, words).alias("n"), F.lit(-i).alias("o"), F.lit(label).alias("label"))
+            for i, (label, words) in enumerate(keywords.items())]))
+    return once(once(low, best), lambda b: F.when(b["n"] > 0, b["label"]).otherwise(F.lit(default)))
 
 
 def text_category_reply(text: Column) -> Column:
-    return category_reply(text, TEXT_CATEGORY_KEYWORDS, "General Inquiry")
+    return category_reply(known_words(_low(text)), TEXT_CATEGORY_KEYWORDS, "General Inquiry")
 
 
 def audio_category_reply(text: Column) -> Column:
-    return category_reply(text, AUDIO_CATEGORY_KEYWORDS, "Other")
+    return category_reply(_low(text), AUDIO_CATEGORY_KEYWORDS, "Other")
 
 
 def disposition_reply(text: Column, sig: Signals | None = None) -> Column:
@@ -287,8 +305,9 @@ def customer_topics(transcript: Column) -> Column:
 
 def topics_in(said: Column) -> Column:
     """Names of the topics in what a customer says, in a fixed order."""
-    return F.filter(F.array(*[F.when(_count_words(said, words) > 0, F.lit(name.lower()))
-                              for name, words in TEXT_CATEGORY_KEYWORDS.items()]), lambda t: t.isNotNull())
+    return once(known_words(_low(said)), lambda found: F.filter(F.array(*[
+        F.when(_count_in(found, words) > 0, F.lit(name.lower()))
+        for name, words in TEXT_CATEGORY_KEYWORDS.items()]), lambda t: t.isNotNull()))
 
 
 def topics_reply(text: Column, sig: Signals | None = None) -> Column:

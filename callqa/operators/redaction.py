@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from callqa.functions.text import once
+
 # Capitalised words that follow 'this is' or 'I am' without being names.
 NOT_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday", "January", "February", "March",
              "April", "May", "June", "July", "August", "September", "October", "November", "December",
@@ -46,13 +48,11 @@ def mask_pii(text: Column, names: Column | None = None,
         if entities is None or entity in entities:
             out = F.regexp_replace(out, pattern, mask)
     if names is not None:
-        quoted = F.transform(F.filter(names, lambda n: F.length(F.trim(n)) >= 2),
-                             lambda n: F.concat(F.lit(r"\b\Q"), n, F.lit(r"\E\b")))
-        out = F.aggregate(quoted, out, lambda acc, p: F.regexp_replace(acc, p, F.lit("[PERSON]")))
-        first_names = F.transform(F.filter(names, lambda n: F.length(F.trim(n)) >= 2),
-                                  lambda n: F.concat(F.lit(r"\b\Q"), F.split(n, " ")[0], F.lit(r"\E\b")))
-        out = F.aggregate(first_names, out,
-                          lambda acc, p: F.regexp_replace(acc, p, F.lit("[PERSON]")))
+        # Whole names go first. Most names are masked by then, and a text without one skips its pattern.
+        known = F.filter(names, lambda n: F.length(F.trim(n)) >= 2)
+        every = once(known, lambda k: F.concat(k, F.transform(k, lambda n: F.split(n, " ")[0])))
+        out = F.aggregate(every, out, lambda acc, n: F.when(acc.contains(n), F.regexp_replace(
+            acc, F.concat(F.lit(r"\b\Q"), n, F.lit(r"\E\b")), F.lit("[PERSON]"))).otherwise(acc))
     return out
 
 

@@ -290,7 +290,7 @@ def score_conversations(spark: SparkSession, root: str, evaluated_at=None, targe
     sig = off.Signals.columns()
     # Columns of their own, as an expression is worked out anew wherever it is used.
     calls = calls.withColumn("_said", off.customer_words(t)).withColumns({
-        "_topics": off.topics_in(F.col("_said")), "_category": off.text_category_reply(t)})
+        "_topics": off.topics_in(F.col("_said")), "_category": off.text_category_reply(F.col("_words"))})
     crit = off.criterion_scores(t, F.col("greeting"), F.col("closing"), sig)
     calls = calls.select("*", *[v.alias(f"_c_{k}") for k, v in crit.items()])
     weights = scoring.rubric_weights(rubric, "text", spark.createDataFrame([], schema_of("scorecards")))

@@ -183,3 +183,26 @@ def test_known_topics_give_the_same_summary(spark):
                      off.summary_reply(F.col("t"), topics=off.topics_in(said)).alias("b")).collect()
     assert all(r.a == r.b for r in rows)
     assert rows[0].topics == ["billing dispute", "prescription refill"] and rows[1].topics == []
+
+
+def test_a_call_is_searched_once_for_all_topics_categories_and_names(spark):
+    from callqa.functions.text import matches
+    from callqa.operators.redaction import introduced_names, mask_pii
+    # Calls made up for the test.
+    calls = ["Thanks! My bills and BILLING, the bill-payment; a billboard, rebooked plans", "Booked. Ann Lee: this is Ann Lee, Ann", "", None,
+             "I’m Zoë Ay. i understand; xi understand. so i'm sorry, wasted my time: waste of my time"]
+    df = spark.createDataFrame([(c,) for c in calls], "t string")
+    low, t = F.lower(F.coalesce("t", F.lit(""))), F.col("t")
+    for columns, search in [(off.topics_in(t), "lower("), (off.text_category_reply(t), "lower("),
+                            (mask_pii(t, introduced_names(t)), "regexp_extract_all(")]:
+        plan = df.select(columns)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count(search + "t#") + plan.count(search + "coalesce(t#") == 1
+    lists = [off.POSITIVE_WORDS, off.NEGATIVE_WORDS, *off.TEXT_CATEGORY_KEYWORDS.values()]
+    count = lambda text, words: F.regexp_count(text, F.lit(off.words_pattern(words)))
+    rows = df.select(F.array(*[count(low, w) for w in lists]).alias("text"),
+                     F.array(*[count(off.known_words(low), w) for w in lists]).alias("words")).collect()
+    assert [r.text for r in rows] == [r.words for r in rows] and sum(rows[0].text) == 6
+    phrases = [rf"\b{p}\b" for p in off.EMPATHY_PATTERNS + off.FRUSTRATION_PATTERNS] + list(off.FLAG_PATTERNS.values())
+    rows = df.select(F.array(*[matches(low, p) for p in phrases]).alias("found"),
+                     F.array(*[low.rlike(p) for p in phrases]).alias("plain")).collect()
+    assert [r.found for r in rows] == [r.plain for r in rows] and sum(rows[4].found) == 3
