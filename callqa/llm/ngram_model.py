@@ -90,12 +90,15 @@ class Sequence:
 
 def successor(rising: np.ndarray, values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Place of each value in its own range of ``rising``, whose ranges rise each, or -1."""
-    stop, last = end, max(len(rising) - 1, 0)
-    while (open_ := begin < end).any():
-        middle = (begin + end) // 2
-        below = open_ & (rising[np.minimum(middle, last)] < values)
-        begin, end = np.where(below, middle + 1, begin), np.where(open_ & ~below, middle, end)
-    found = begin < stop
+    begin, low, high, of = begin.copy(), begin, end, np.arange(len(begin))
+    while len(of := of[open_ := low < high]):
+        # Only values whose place is still open are looked at again.
+        low, high = low[open_], high[open_]
+        middle = (low + high) // 2
+        below = rising[middle] < values[of]
+        low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+        begin[of] = low
+    found = begin < end
     found[found] = rising[begin[found]] == values[found]
     return np.where(found, begin, -1)
 
@@ -179,10 +182,9 @@ class Chunk:
             last = self.levels[-1]
             longer = ~closed[last.place]
             place = last.place[longer] + np.int32(1)
-            nodes, node = np.unique(last.node[longer].astype(np.int64) << 32 | self.tokens[place], return_inverse=True)
-            context, word = (nodes >> 32).astype(np.int32), (nodes & 0xFFFFFFFF).astype(np.int32)
+            context, word, node = _distinct_pairs(last.node[longer], self.tokens[place])
             key = last.key[context] * np.uint64(0x9E3779B97F4A7C15) ^ self.words[word]
-            self.levels.append(Level(context, word, key ^ key >> np.uint64(29), node.astype(np.int32), place))
+            self.levels.append(Level(context, word, key ^ key >> np.uint64(29), node, place))
 
     def cells(self, frequent: Frequent, bits: int) -> Iterator[tuple[int, list[np.ndarray], list[np.ndarray]]]:
         """The part of the trie that each shard holds: the shard, its n-grams of each length, and
@@ -191,18 +193,36 @@ class Chunk:
         for above, level in zip(self.levels, self.levels[1:]):
             split = frequent.rank(above.key) >= 0
             homes.append(np.where(split[level.context], _home(level.key, bits), homes[-1][level.context]))
-        dealt = [(np.argsort(h, kind="stable"), np.append(0, np.cumsum(np.bincount(h, minlength=1 << bits)))) for h in homes]
+        dealt = [(np.argsort(_narrow(h), kind="stable"), np.append(0, np.cumsum(np.bincount(h, minlength=1 << bits)))) for h in homes]
         for shard in range(1 << bits):
             nodes, needed = [], np.zeros(0, np.int64)
-            for level, (order, cuts) in reversed(list(zip(self.levels, dealt))):
+            for k in reversed(range(len(homes))):
+                order, cuts = dealt[k]
                 own = order[cuts[shard]:cuts[shard + 1]]
-                held = np.union1d(own, needed) if len(needed) else own
+                held = np.insert(own, np.searchsorted(own, needed), needed) if len(needed) else own
                 nodes.insert(0, held)
-                needed = _distinct(level.context[held])
+                if k:  # Contexts that lie in other shards, as their branches are dealt out.
+                    context = self.levels[k].context[held]
+                    needed = _distinct(context[homes[k - 1][context] != shard])
             if len(nodes[0]):
                 yield shard, nodes, [h[n] == shard for h, n in zip(homes, nodes)]
 
 
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> list[np.ndarray]:
+    """Both parts of the distinct pairs, in order, and which of them each pair is."""
+    width, bits = int(second.max(initial=0)).bit_length(), len(first).bit_length()
+    keys = first.astype(np.int64) << width | second
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        pairs, which = np.unique(keys, return_inverse=True)
+    else:  # Numbers that carry their place in the lowest bits are sorted faster than places.
+        keys = np.sort(keys << bits | np.arange(len(keys)))
+        place, keys = keys & ((1 << bits) - 1), keys >> bits
+        new = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+        pairs, which = keys[new], np.empty(len(keys), np.int32)
+        which[place] = np.cumsum(new, dtype=np.int32) - 1
+    return [v.astype(np.int32) for v in (pairs >> width, pairs & ((1 << width) - 1), which)]
+
+
 def _distinct(rising: np.ndarray) -> np.ndarray:
     return rising[np.append(True, rising[1:] != rising[:-1])] if len(rising) else rising
 
@@ -255,11 +275,13 @@ def _send(frequent: Broadcast, order: int, bits: int):
             chunk = Chunk(row, order)
             counts = [np.bincount(v.node[chunk.trains[v.place]], minlength=len(v.key)) for v in chunk.levels]
             codes = frequent.value.codes(chunk.words)
+            places = [np.zeros(len(v.key), np.int32) for v in chunk.levels]
             for shard, nodes, _ in chunk.cells(frequent.value, bits):
                 parts = []
-                for above, level, n in zip(nodes, chunk.levels[1:], nodes[1:]):
+                for place, above, level, n in zip(places, nodes, chunk.levels[1:], nodes[1:]):
+                    place[above] = np.arange(len(above))
                     # How many n-grams follow each context, and their last words.
-                    parts += np.bincount(np.searchsorted(above, level.context[n]), minlength=len(above)), codes[level.word[n]]
+                    parts += np.bincount(place[level.context[n]], minlength=len(above)), codes[level.word[n]]
                 cell = [shard, row["chunk"], chunk.words[nodes[0]].tobytes(), [_pack(p) for p in parts],
                         [_pack(c[n]) for c, n in zip(counts, nodes)]]
                 kinds = pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.binary())
@@ -303,11 +325,12 @@ class Trie:
         above = self.words.find(np.frombuffer(cell["words"], np.uint64))
         found = [np.where(above >= 0, self.n[above], 0) if len(self.n) else np.zeros(len(above), np.int64)]
         for (pointers, words, kept), follow, last in zip(self.levels, cell["parts"][::2], cell["parts"][1::2]):
-            context, last = np.repeat(above, _unpack(follow)), _unpack(last)
-            above, known = np.full(len(last), -1), np.nonzero(context >= 0)[0]
-            if len(known):
-                context = context[known]
-                above[known] = successor(words, last[known], pointers.get(context), pointers.get(context + 1))
+            follow, last = _unpack(follow), _unpack(last)
+            context, follows = above[above >= 0], follow[above >= 0]
+            known, above = np.repeat(above >= 0, follow), np.full(len(last), -1)
+            if len(context):
+                begin, end = pointers.get(context), pointers.get(context + 1)
+                above[known] = successor(words, last[known], np.repeat(begin, follows), np.repeat(end, follows))
             found.append(np.where(above >= 0, kept[above], 0) if len(kept) else np.zeros(len(last), np.int64))
         return found
 

@@ -116,6 +116,21 @@ def test_scores_equal_a_plain_model(spark, monkeypatch, order, share, chunk):
     assert np.allclose(sorted((-1 if r.doc_id is None else r.doc_id, r.score) for r in out), wanted, rtol=3e-4)
 
 
+@pytest.mark.parametrize("high", [9, 2**30])
+def test_distinct_pairs_and_places_in_their_ranges(high):
+    """Also for numbers too large to be sorted together with their places."""
+    rng = np.random.default_rng(5)
+    first, second = (rng.integers(0, 9, 4000, np.int32) * np.int32(high // 9) for _ in range(2))
+    first, second = first[:3000], np.append(second[:2999], np.int32(high))
+    one, two, which = ngram_model._distinct_pairs(first, second)
+    assert list(zip(one.tolist(), two.tolist())) == sorted(set(zip(first.tolist(), second.tolist())))
+    assert np.array_equal(one[which], first) and np.array_equal(two[which], second)
+    begin, end = np.searchsorted(one, first), np.searchsorted(one, first, side="right")
+    assert np.array_equal(ngram_model.successor(two, second, begin, end), which)
+    assert (ngram_model.successor(two, second + 1, begin, begin) == -1).all()
+    assert [len(v) for v in ngram_model._distinct_pairs(first[:0], second[:0])] == [0, 0, 0]
+
+
 def test_tries_find_what_follows_a_context():
     """Two made-up chunks that train and one that is only looked up."""
     def cell(words, parts, n):
